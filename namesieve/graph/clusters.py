@@ -1,0 +1,125 @@
+"""Finding the parties that are listed twice and the news names that are spelled in several ways."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from namesieve.functions.names import NameRule
+from namesieve.graph.components import connected_components, unite
+from namesieve.operators.dictionary import listed_parties
+from namesieve.operators.joins import lookup_join
+from namesieve.operators.mentions import filter_names
+from namesieve.operators.neighbours import blocks_per_cell, every_block
+from namesieve.runtime import Measured, checkpoint, measure, spread
+from namesieve.vectors.block_search import CELL, CELLS
+from namesieve.vectors.cosine import Vectors, to_matrix
+
+# The mean number of vectors per hash bucket, at which comparing costs about as much as shuffling.
+_BUCKET_SIZE = 2000
+
+
+def party_clusters(dictionary: DataFrame, rule: NameRule = NameRule()) -> DataFrame:
+    """Group the ids that share a screenable name or alias, directly or through a chain."""
+    bearers = checkpoint(filter_names(listed_parties(dictionary), "entity_norm", rule))
+    # Linking each bearer of a name to its first bearer connects them all with one link each.
+    firsts = bearers.groupBy("entity_norm").agg(F.min("sanction_id").alias("left"))
+    links = lookup_join(bearers.withColumnRenamed("sanction_id", "right"), firsts, "entity_norm")
+    ids = dictionary.select(F.col("id").alias("node")).distinct()
+    clusters = connected_components(ids, links.where(F.col("left") != F.col("right")))
+    return clusters.toDF("sanction_id", "cluster_id", "cluster_size")
+
+
+def name_variant_clusters(
+    name_vectors: DataFrame, max_distance: float = 0.10, recall: float = 0.98
+) -> DataFrame:
+    """Group names by chains of vectors that lie within ``max_distance`` of each other.
+
+    ``name_vectors`` has one valid ``embedding`` per ``entity_norm``. Every link is verified, so
+    unrelated names are never joined; a link right at the cutoff is found with probability ``recall``
+    and closer ones more surely.
+    """
+    named = checkpoint(name_vectors.select(F.col("entity_norm").alias("node"), "embedding"))
+    distinct = measure(
+        named.groupBy("embedding").agg(F.min("node").alias("left"), F.count("*").alias("copies"))
+    )
+    twins = lookup_join(named, distinct.frame.where(F.col("copies") > 1), "embedding")
+    close = _close_links(distinct.select("left", "embedding"), max_distance, recall)
+    clusters = connected_components(named.select("node"), close.union(twins.select("left", "node")))
+    return clusters.toDF("entity_norm", "canonical_name", "cluster_size")
+
+
+def hashing_plan(vectors: int, max_distance: float, recall: float) -> tuple[int, int]:
+    """The bits per hash and the number of hashes that find a pair at the cutoff with ``recall``.
+
+    A random hyperplane parts two vectors with probability angle / pi (Charikar, STOC 2002).
+    """
+    bits = math.ceil(math.log2(max(vectors / _BUCKET_SIZE, 1)))
+    miss = 1 - (1 - math.acos(1 - max_distance) / math.pi) ** bits
+    return bits, math.ceil(math.log(1 - recall, miss)) if miss else 1
+
+
+def _close_links(vectors: Measured, max_distance: float, recall: float) -> DataFrame:
+    """Enough links to connect all close vectors that share a hash bucket.
+
+    A bucket too large for one task is cut into blocks, and each pair of blocks forms a tile.
+    """
+    bits, hashes = hashing_plan(vectors.rows, max_distance, recall)
+    hashed = vectors.frame.mapInArrow(
+        lambda batches: _hash_batches(batches, bits, hashes),
+        f"node string, packed binary, {CELLS} array<long>",
+    )
+    bucketed = checkpoint(hashed).select("node", "packed", F.explode(CELLS).alias(CELL))
+    blocked = lookup_join(bucketed, blocks_per_cell(bucketed, "blocks"), CELL).select(
+        *bucketed.columns,
+        F.pmod(F.xxhash64("node"), "blocks").alias("own"),
+        every_block("blocks").alias("other"),
+    )
+    tiled = blocked.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    tile = (CELL, "low", "high")
+    return (
+        spread(tiled, *tile)
+        .groupBy(*tile)
+        .applyInArrow(lambda rows: _link_tile(rows, max_distance), "left string, right string")
+    )
+
+
+def _hash_batches(
+    batches: Iterable[pa.RecordBatch], bits: int, hashes: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        matrix = to_matrix(batch["embedding"])
+        planes = np.random.default_rng(0).standard_normal((matrix.shape[1], hashes * bits))
+        sides = (Vectors(matrix).exact @ planes > 0).reshape(len(matrix), hashes, bits)
+        cells = sides @ (1 << np.arange(bits)) + (np.arange(hashes) << bits)
+        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * hashes
+        yield pa.record_batch(
+            {
+                "node": batch["left"],
+                # As bytes, a vector passes through the shuffle without value-by-value conversion.
+                "packed": pa.array([row.tobytes() for row in matrix], pa.binary()),
+                CELLS: pa.ListArray.from_arrays(offsets, cells.ravel()),
+            }
+        )
+
+
+def _link_tile(tile: pa.Table, max_distance: float) -> pa.Table:
+    """One link per vector to the first that it is connected to, rather than all close pairs."""
+    matrix = np.frombuffer(b"".join(tile["packed"].to_pylist())).reshape(len(tile), -1)
+    own = tile["own"].to_numpy()
+    low, high = (np.flatnonzero(own == tile[end][0].as_py()) for end in ("low", "high"))
+    roots = np.arange(len(tile))
+    if len(high):
+        vectors, others = Vectors(matrix), Vectors(matrix[high])
+        for rows, columns in vectors.shortlist(low, others, None, max_distance):
+            apart = roots[rows] != roots[high[columns]]
+            rows, columns = rows[apart], columns[apart]
+            close = vectors.distances(rows, others, columns) <= max_distance
+            unite(roots, rows[close], high[columns[close]])
+    linked = np.flatnonzero(roots != np.arange(len(tile)))
+    return pa.table({"left": tile["node"].take(roots[linked]), "right": tile["node"].take(linked)})
