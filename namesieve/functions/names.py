@@ -16,12 +16,13 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What a name key collapses into one space, and what it deletes.
+# What a name key collapses into one space, and what it deletes. \p{Alnum} is the ASCII letters and
+# digits; the JVM matches it several times faster than the same characters written as ranges.
 SPACING = r"[ \t\n\f\r]+"
-OUTSIDE_KEY = r"[^a-z0-9 ]"
+OUTSIDE_KEY = r"[^\p{Alnum} ]"
 
 # Possessive quantifiers keep the regex engine from recursing on very long texts.
-_PLAIN_WORDS = r"\A[A-Za-z0-9]++(?: [A-Za-z0-9]++)*+\z"
+_PLAIN_WORDS = r"\A\p{Alnum}++(?: \p{Alnum}++)*+\z"
 
 
 def trim_white_space(text: Column) -> Column:

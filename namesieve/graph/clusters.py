@@ -16,7 +16,7 @@ from namesieve.operators.dictionary import listed_parties
 from namesieve.operators.joins import lookup_join
 from namesieve.operators.mentions import filter_names
 from namesieve.operators.neighbours import blocks_per_cell, every_block
-from namesieve.runtime import Measured, checkpoint, measure, spread
+from namesieve.runtime import Measured, checkpoint, measure, partition_by
 from namesieve.vectors.block_search import CELL, CELLS
 from namesieve.vectors.cosine import Vectors, to_matrix
 
@@ -83,7 +83,7 @@ def _close_links(vectors: Measured, max_distance: float, recall: float) -> DataF
     tiled = blocked.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     tile = (CELL, "low", "high")
     return (
-        spread(tiled, *tile)
+        partition_by(tiled, *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: _link_tile(rows, max_distance), "left string, right string")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.operators.joins import SALT, HotKeys, lookup_join
-from namesieve.runtime import Measured, checkpoint, measure, spread
+from namesieve.runtime import Measured, checkpoint, measure, partition_by
 
 
 class Graph:
@@ -42,7 +42,7 @@ class Graph:
             return self.edges.frame.join(F.broadcast(values.frame), "node")
         if self._hubs is None:
             self._hubs = HotKeys(self.edges.frame, ["node"])
-            salted = spread(self._hubs.scatter(self.edges.frame), "node", SALT)
+            salted = partition_by(self._hubs.scatter(self.edges.frame), "node", SALT)
             self._partitioned = salted.sortWithinPartitions("node", SALT).persist()
         return self._partitioned.join(self._hubs.replicate(values.frame), ["node", SALT]).drop(SALT)
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from namesieve.operators.joins import lookup_join
 from namesieve.operators.ranking import top_per_group
-from namesieve.runtime import VECTORS_PER_BLOCK, checkpoint, measure, spread
+from namesieve.runtime import VECTORS_PER_BLOCK, checkpoint, measure, partition_by
 from namesieve.sources.schemas import DOUBLE, INT, VECTOR, columns, no_rows
 from namesieve.vectors.block_search import (
     CELL,
@@ -157,7 +157,7 @@ def _search_in_blocks(
             F.pmod(F.xxhash64(*_payload(rows).names), f"_{own}_blocks").alias(f"_{own}_block"),
             every_block(f"_{other}_blocks").alias(f"_{other}_block"),
         )
-        return spread(placed, *tile)
+        return partition_by(placed, *tile)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not asked.num_rows or not offered.num_rows:

@@ -76,8 +76,14 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are small to store but costly to process over the whole cluster.
 
-    Adaptive execution sizes partitions by bytes and would pack such rows into a few tasks.
+    Adaptive execution sizes partitions by bytes and would pack such rows into a few tasks. The keys
+    are hashed first, or Spark would drop this step after any shuffle on the same keys.
     """
+    return partition_by(rows, F.xxhash64(*keys))
+
+
+def partition_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle for a costly join or grouping on ``keys``, into tasks that are not merged again."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 

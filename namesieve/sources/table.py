@@ -25,7 +25,6 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class _Commit:
-    version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     rows_by_write: dict[str, int] = field(default_factory=dict)
@@ -129,7 +128,7 @@ class Table:
         return _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
 
     def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
-        if not commit.version and self.schema is None:
+        if commit.schema is None and self.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = self.schema or StructType.fromJson(commit.schema)
         if not folders:
@@ -138,19 +137,19 @@ class Table:
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
     def _write(self, rows: DataFrame, stays: Callable[[str], bool], properties: dict) -> int:
-        previous = self._commit()
+        version = self.version
+        previous = self._commit(version)
         folders = [name for name in previous.folders if stays(name)]
         schema = self.schema or (StructType.fromJson(previous.schema) if folders else rows.schema)
-        write = f"write=v{previous.version + 1}_{uuid.uuid4().hex[:12]}"
+        write = f"write=v{version + 1}_{uuid.uuid4().hex[:12]}"
         written = self._write_files(conform(rows, schema, self.path), f"{self.path}/{write}")
         if written:
             folders += self._partitions_in(write) if self.partition_by else [write]
-        properties = {**previous.properties, **properties}
-        if not previous.version or (folders, properties) != (previous.folders, previous.properties):
-            sizes = {**previous.rows_by_write, write: written}
-            live = {name: sizes[name] for name in (folder.split("/")[0] for folder in folders)}
-            commit = _Commit(previous.version + 1, schema.jsonValue(), folders, live, properties)
-            self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        sizes = {**previous.rows_by_write, write: written}
+        live = {name: sizes[name] for name in (folder.split("/")[0] for folder in folders)}
+        commit = _Commit(schema.jsonValue(), folders, live, {**previous.properties, **properties})
+        if commit != previous:
+            self._folder.publish_text(_commit_file(version + 1), json.dumps(asdict(commit)))
         return written
 
     def _write_files(self, rows: DataFrame, path: str) -> int:
