@@ -84,7 +84,7 @@ def country_exposure(corpus: DataFrame, hits: DataFrame) -> DataFrame:
     places = corpus.select("gkgrecordid", F.explode(F.split("locations", ";")).alias("place"))
     code = F.upper(F.split_part("place", F.lit("#"), F.lit(3)))
     countries = places.select("gkgrecordid", code.alias("country_code"))
-    countries = countries.where(F.col("country_code") != "").distinct()
+    countries = checkpoint(countries.where(F.col("country_code") != "").distinct())
     named = hits.select("gkgrecordid", "sanction_id").distinct()
     exposed = (
         countries.join(named, "gkgrecordid")

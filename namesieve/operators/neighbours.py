@@ -53,7 +53,8 @@ class QuerySteps:
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in embed_batches(batches, self.model, self.text) if self.model else batches:
             if self.model:
-                batch = batch.filter(pc.greater(pc.list_value_length(batch["embedding"]), 0))
+                embedded = pc.greater(pc.list_value_length(batch["embedding"]), 0)
+                batch = batch.filter(embedded) if embedded.false_count else batch
             if not batch.num_rows:
                 continue
             if self.centres is not None:

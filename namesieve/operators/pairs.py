@@ -1,13 +1,14 @@
 """Finding the members that share at least two articles, without pairing up wide articles.
 
-A round-up can name hundreds of people, and a reused record id pools any number of them. Such
-articles are handled by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), which is exact:
+A round-up can name hundreds of people, it can be syndicated many times, and a reused record id pools
+any number of names. Such articles are thinned out first, in ways that lose no pair:
 
-1. Every member sets its widest article aside. Two members that share two articles still meet in the
-   narrower of the two, so no pair is lost.
-2. A wide article now holds only members that are in an even wider one too. The widest article of
+1. Of wide articles with the same members, two stay and count for all the copies.
+2. Every member sets its widest article aside (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE
+   2006). Two members that share two articles still meet in the narrower of the two.
+3. A wide article now holds only members that are in an even wider one too. The widest article of
    all is left empty, whatever its size, and what remains of the others is cut into slices.
-3. Of the articles that a pair set aside, it can share only the narrower. One lookup settles that.
+4. Of the articles that a pair set aside, it can share only the narrower. One lookup settles that.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def recurring_pairs(
 
     Both inputs have distinct rows of ``article`` and ``member``. Without ``right``, the members of
     ``left`` are paired with each other, once per pair and with the lesser on the left. An article
-    weighs 1 unless ``weight`` gives an expression over its rows.
+    weighs 1 unless ``weight`` is given; articles with the same members must weigh the same.
     """
     weight = (F.lit(1.0) if weight is None else weight).alias("weight")
     members = left.select("article", "member", weight, F.lit("left").alias("side"))
@@ -39,15 +40,37 @@ def recurring_pairs(
         members = members.union(right.select("article", "member", weight, F.lit("right")))
     other_side = "left" if right is None else "right"
 
-    widths = members.groupBy("article").agg(F.count("*").alias("width"))
-    in_wide = measure(lookup_join(members, widths.where(F.col("width") > NARROW_ARTICLE), "article"))
-    set_aside = measure(
-        in_wide.frame.groupBy("side", "member").agg(F.max(F.struct("width", "article")).alias("aside"))
-    )
+    members = _merge_wide_copies(members)
+    in_wide = measure(members.where(F.isnotnull("width")))
+    widest = F.max(F.struct("width", "article")).alias("aside")
+    set_aside = measure(in_wide.frame.groupBy("side", "member").agg(widest))
     pairs = _count_direct_pairs(members, in_wide, set_aside, other_side)
     return _add_set_aside(pairs, in_wide, set_aside, other_side).where(F.col("shared") >= 2)
 
 
+def _merge_wide_copies(members: DataFrame) -> DataFrame:
+    """Add the ``copies`` that each article counts for, and its ``width`` if it is wide."""
+    contents = {
+        "width": F.count("*"),
+        "digest": F.bit_xor(F.xxhash64("side", "member")),
+        "second_digest": F.bit_xor(F.xxhash64("member", "side")),
+    }
+    articles = members.groupBy("article").agg(*(v.alias(name) for name, v in contents.items()))
+    wide = checkpoint(articles.where(F.col("width") > NARROW_ARTICLE))
+    editions = wide.groupBy(*contents).agg(
+        F.min("article").alias("first"), F.max("article").alias("last"), F.count("*").alias("all")
+    )
+    copies = (
+        F.when(F.col("article") == F.col("first"), 1)
+        .when(F.col("article") == F.col("last"), F.col("all") - 1)
+        .otherwise(0)
+    )
+    counted = lookup_join(wide, editions, list(contents)).withColumn("copies", copies)
+    tagged = lookup_join(members, counted.select("article", "width", "copies"), "article", "left")
+    kept = tagged.fillna({"copies": 1}).where(F.col("copies") > 0)
+    return kept.withColumn("weight", F.col("weight") * F.col("copies"))
+
+
 def _count_direct_pairs(
     members: DataFrame, in_wide: Measured, set_aside: Measured, other_side: str
 ) -> DataFrame:
@@ -56,10 +79,12 @@ def _count_direct_pairs(
     slices = F.ceil(F.pow(F.count("*"), 2) / ROWS_PER_TASK.of(members.sparkSession))
     sliced = remaining.groupBy("article").agg(F.least(slices, F.count("*")).alias("slices"))
     kept = lookup_join(members, aside, _MEMBERSHIP, "left_anti")
-    kept = lookup_join(kept, sliced, "article", "left").fillna({"slices": 1})
+    kept = lookup_join(kept, sliced.where(F.col("slices") > 1), "article", "left")
+    kept = kept.fillna({"slices": 1})
 
     left = kept.where(F.col("side") == "left").select(
         "article",
+        "copies",
         "weight",
         F.col("member").alias("left"),
         F.pmod(F.xxhash64("member"), "slices").alias("slice"),
@@ -73,15 +98,13 @@ def _count_direct_pairs(
     if other_side == "left":
         met = met.where(F.col("left") < F.col("right"))
     return met.groupBy("left", "right").agg(
-        F.count("*").alias("shared"), F.sum("weight").alias("direct_weight")
+        F.sum("copies").alias("direct_copies"), F.sum("weight").alias("direct_weight")
     )
 
 
 def _add_set_aside(
     pairs: DataFrame, in_wide: Measured, set_aside: Measured, other_side: str
 ) -> DataFrame:
-    if not in_wide.fits_broadcast:
-        pairs = checkpoint(pairs)
     for end, side in (("left", "left"), ("right", other_side)):
         aside = F.col("aside").alias(f"{end}_aside")
         lookup = set_aside.select("side", F.col("member").alias(end), aside)
@@ -99,6 +122,6 @@ def _add_set_aside(
     return lookup_join(asked, in_wide, _MEMBERSHIP, "left").select(
         "left",
         "right",
-        (F.col("shared") + F.isnotnull("width").cast("long")).alias("shared"),
+        (F.col("direct_copies") + F.zeroifnull("copies")).alias("shared"),
         (F.col("direct_weight") + F.zeroifnull("weight")).alias("weight"),
     )

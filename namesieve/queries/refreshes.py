@@ -1,4 +1,4 @@
-"""The whole refresh from empty state: plain, indexed, interrupted, and a month on."""
+"""The whole refresh from empty state: plain, indexed, multilingual, interrupted and a month on."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesieve.learning.romanisation import learn_romanisation
 from namesieve.operators.index import DEFAULT_PROBE_FRACTION
 from namesieve.operators.reports import rows_per_name
 from namesieve.plans.refresh import QuotaExhausted, ScreeningStore, refresh
@@ -16,6 +17,10 @@ from namesieve.queries.common import DEFAULTS, edited_watchlist_of, mentions_of
 from namesieve.runtime import scratch_folder
 from namesieve.settings import Quota, Settings
 from namesieve.sources.inputs import load
+from namesieve.vectors.onnx_model import OnnxModel
+
+# The session setting that names the folder of a pretrained multilingual encoder.
+MODEL_FOLDER = "spark.namesieve.modelFolder"
 
 
 def screening_refresh(
@@ -33,6 +38,22 @@ def screening_refresh_indexed(
     return screening_refresh(spark, data_dir, replace(settings, probe_fraction=fraction))
 
 
+def semantic_screening(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the refresh across scripts and languages, and return the hits with the ``model`` used.
+
+    Matching by meaning takes a pretrained encoder, named in ``spark.namesieve.modelFolder``. Without
+    one, a model is learned from the watchlist that matches across alphabets by spelling alone.
+    """
+    if folder := spark.conf.get(MODEL_FOLDER, None):
+        model = OnnxModel.from_folder(folder)
+    else:
+        model = learn_romanisation(load(spark, data_dir, "watchlist"))
+    multilingual = replace(settings, model=model, names=replace(settings.names, keep_scripts=True))
+    return screening_refresh(spark, data_dir, multilingual).withColumn("model", F.lit(model.name))
+
+
 def screening_refresh_resume(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

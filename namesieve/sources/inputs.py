@@ -14,17 +14,18 @@ Source = DataFrame | str
 def scan(spark: SparkSession, source: Source, schema: StructType, what: str) -> DataFrame:
     """Read an input and check it against its declared schema.
 
-    ``source`` is a DataFrame, the path of Parquet data or of a stored :class:`Table`, or the name of
-    a catalog table.
+    ``source`` is a DataFrame, the path of Parquet data or of a stored :class:`Table`, or, if it has
+    no slash, the name of a catalog table.
     """
     if isinstance(source, DataFrame):
         rows = source
-    elif "/" not in source and not source.endswith(".parquet"):
+    elif source.endswith(".parquet"):
+        rows = spark.read.parquet(source)
+    elif "/" not in source:
         rows = spark.table(source)
-    elif (stored := Table(spark, source)).version:
-        rows = stored.read()
     else:
-        rows = spark.read.parquet(source)
+        stored = Table(spark, source)
+        rows = stored.read() if stored.version else spark.read.parquet(source)
     return schemas.conform(rows, schema, what)
 
 

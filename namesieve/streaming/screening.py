@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from namesieve.operators import matching, trends
 from namesieve.operators.dictionary import name_dictionary
+from namesieve.operators.joins import lookup_join
 from namesieve.operators.mentions import CITATION, corpus_window, entity_mentions
 from namesieve.plans.lexicon import Lexicon, NameVectors
-from namesieve.runtime import checkpoint, measure, spread
+from namesieve.runtime import Measured, checkpoint, measure, spread
 from namesieve.settings import Settings
 from namesieve.sources.schemas import DATE, DOUBLE, HITS, LONG, MATCHES, TEXT, TIME, columns
 from namesieve.sources.table import Table
@@ -45,18 +46,26 @@ class LexiconStream(_ArticleJob):
         self.vectors = NameVectors(spark, f"{folder}/name_vectors", settings.model)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = measure(self.lexicon.new_names(batch))
+        self._learn_names(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.vectors.table.read()
+
+    def _learn_names(self, mentions: DataFrame, batch_id: int) -> Measured:
+        """Store what is new about a batch's names, and return the names."""
+        names = measure(mentions.select("entity_norm").distinct())
+        # Filtering the lexicon by the batch spares it a shuffle on every batch.
+        known = lookup_join(self.lexicon.table.read(), names, "entity_norm", "left_semi")
+        new = measure(lexicon_delta(names.frame, known))
         if new.rows:
-            self.take_in(new.frame, batch_id)
+            self._take_in(new.frame, batch_id)
             # The lexicon comes last: a name counts as seen only once all else about it is stored.
             self.lexicon.append(new.frame, self.settings.run_date)
+        return names
 
-    def take_in(self, new_names: DataFrame, batch_id: int) -> None:
+    def _take_in(self, new_names: DataFrame, batch_id: int) -> None:
         self.vectors.run_once(new_names, batch_id + 1)
 
-    def result(self) -> DataFrame:
-        return self.vectors.table.read()
-
 
 class HitStream(LexiconStream):
     """Appends the hits of arriving articles. Only names not seen before are embedded and matched.
@@ -75,22 +84,27 @@ class HitStream(LexiconStream):
         self._matcher = matching.Matcher(dictionary, settings)
         self._basis = f"{_fingerprint(watchlist)}/{settings.neighbours}/{settings.max_distance}"
         if self.matches.properties.get("basis", self._basis) != self._basis:
-            vectors = self.vectors.table.read()
-            names = self.lexicon.names().union(vectors.select("entity_norm")).distinct()
-            self.matches.replace(self._matcher.matches(names, vectors), basis=self._basis)
+            self._rematch_known_names()
 
-    def take_in(self, new_names: DataFrame, batch_id: int) -> None:
-        vectors = self.vectors.run_once(new_names, batch_id + 1)
-        matches = self._matcher.matches(new_names, vectors)
-        append_once(self.matches, matches, batch_id, basis=self._basis)
+    def _rematch_known_names(self) -> None:
+        names = self.lexicon.names()
+        vectors = self.vectors.table.read().join(names, "entity_norm", "left_semi")
+        # The names of an unfinished batch are not known yet, so it must be free to add its matches.
+        self.matches.replace(self._matcher.matches(names, vectors), basis=self._basis, batch=-1)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        append_once(self.hits, matching.article_hits(batch, self.matches.read()), batch_id)
+        names = self._learn_names(batch, batch_id)
+        matches = lookup_join(self.matches.read(), names, "entity_norm", "left_semi")
+        append_once(self.hits, matching.article_hits(batch, matches), batch_id)
 
     def result(self) -> DataFrame:
         return self.hits.read()
 
+    def _take_in(self, new_names: DataFrame, batch_id: int) -> None:
+        vectors = self.vectors.run_once(new_names, batch_id + 1)
+        matches = self._matcher.matches(new_names, vectors)
+        append_once(self.matches, matches, batch_id, basis=self._basis)
+
 
 def _fingerprint(rows: DataFrame) -> str:
     """A digest of a table's rows that does not depend on their order."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ DISTANCE_DECIMALS = 9
 # How many numbers a task works on at a time. Python memory cannot spill.
 _CELLS_AT_A_TIME = 2_000_000
 
+# Measuring a shortlisted pair costs as much as this many cells of a matrix product.
+_CELLS_PER_MEASURED_PAIR = 300
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of vectors as one matrix."""
@@ -26,13 +30,24 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column, with an empty vector for each unusable row."""
-    usable = _has_direction(matrix)
+    usable = _has_direction(_in_safe_range(matrix)[1])
     offsets = np.concatenate([[0], np.cumsum(usable) * matrix.shape[1]])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix[usable].ravel())
+    values = matrix if usable.all() else matrix[usable]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.ravel())
+
+
+def _in_safe_range(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows, rescaled if their squares would leave the range of a double, and their squares."""
+    squares = np.einsum("ij,ij->i", matrix, matrix)
+    if ((squares > 1e-100) & (squares < 1e100)).all():
+        return matrix, squares
+    # Scaling by a power of two is exact.
+    scaled = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None])
+    return scaled, np.einsum("ij,ij->i", scaled, scaled)
 
 
-def _has_direction(matrix: np.ndarray) -> np.ndarray:
-    return np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+def _has_direction(squares: np.ndarray) -> np.ndarray:
+    return np.isfinite(squares) & (squares > 0)
 
 
 def places(groups: np.ndarray) -> np.ndarray:
@@ -44,56 +59,74 @@ class Vectors:
     """Vectors in two precisions: single to shortlist pairs quickly, double to measure them."""
 
     def __init__(self, matrix: np.ndarray):
-        if not _has_direction(matrix).all():
+        self.exact, self._squares = _in_safe_range(matrix)
+        if not _has_direction(self._squares).all():
             raise ValueError("zero and non-finite vectors have no cosine distance")
-        # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
-        exponents = np.frexp(np.abs(matrix).max(axis=1))[1]
-        self.exact = np.ldexp(matrix, -exponents[:, None])
-        self.squares = np.einsum("ij,ij->i", self.exact, self.exact)
-        self.unit = (self.exact / np.sqrt(self.squares)[:, None]).astype(np.float32)
         # No two single-precision cosines can be misordered by more than this.
-        self.slack = 2 * (matrix.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        self._slack = 2 * (matrix.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     def __len__(self) -> int:
         return len(self.exact)
 
-    def cosines(self, rows: np.ndarray, other: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Single-precision cosines from ``rows`` to all of ``other``, a few rows at a time."""
-        if self.unit.shape[1] != other.unit.shape[1]:
-            raise ValueError("the two sides of a search have vectors of different lengths")
-        step = max(1, _CELLS_AT_A_TIME // len(other))
-        for start in range(0, len(rows), step):
-            some = rows[start : start + step]
-            yield some, self.unit[some] @ other.unit.T
+    @cached_property
+    def unit(self) -> np.ndarray:
+        """The vectors at length 1, in single precision."""
+        unit = np.empty(self.exact.shape, np.float32)
+        return np.multiply(self.exact, self._squares[:, None] ** -0.5, out=unit)
+
+    @cached_property
+    def _folded(self) -> np.ndarray:
+        """The length of each group of four values. Dot products of these bound the cosine."""
+        dimension = self.exact.shape[1]
+        groups = np.eye((dimension + 3) // 4, dtype=np.float32)[np.arange(dimension) // 4]
+        return np.sqrt(np.square(self.unit) @ groups)
 
     def distances(self, rows: np.ndarray, other: Vectors, columns: np.ndarray) -> np.ndarray:
         """The distance from each of ``rows`` to the corresponding one of ``columns``."""
         dots = np.empty(len(rows))
-        step = max(1, _CELLS_AT_A_TIME // self.exact.shape[1])
-        for start in range(0, len(rows), step):
-            part = slice(start, start + step)
+        for part in _slices(len(rows), width=self.exact.shape[1]):
             dots[part] = np.einsum("ij,ij->i", self.exact[rows[part]], other.exact[columns[part]])
-        distances = 1 - dots / np.sqrt(self.squares[rows] * other.squares[columns])
+        distances = 1 - dots / np.sqrt(self._squares[rows] * other._squares[columns])
         scale = 10.0**DISTANCE_DECIMALS
         return np.floor(np.clip(distances, 0, 2) * scale + 0.5) / scale
 
     def shortlist(
         self, rows: np.ndarray, other: Vectors, k: int | None, max_distance: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs sure to include each row's ``k`` nearest, or all, within ``max_distance``."""
-        floor = 1 - max_distance - self.slack
-        for some, cosines in self.cosines(rows, other):
-            hopeful = cosines.max(axis=1) >= floor
-            if not hopeful.all():
-                some, cosines = some[hopeful], cosines[hopeful]
-            bar = np.maximum(_kth_largest(cosines, k) - self.slack, floor)[:, None] if k else floor
-            at, columns = np.divmod(np.flatnonzero(cosines >= bar), len(other))
-            yield some[at], columns
+        """Pairs sure to include each row's ``k`` nearest, or all, within ``max_distance``.
+
+        For sparse vectors and a tight cutoff, the Cauchy-Schwarz bound of the folded vectors rules
+        out nearly all pairs at a quarter of the arithmetic. It is used for as long as it does.
+        """
+        if self.exact.shape[1] != other.exact.shape[1]:
+            raise ValueError("the two sides of a search have vectors of different lengths")
+        floor = 1 - max_distance - self._slack
+        bound_pays = floor > 0 and len(other) > _CELLS_PER_MEASURED_PAIR and not other.exact[0].all()
+        for part in _slices(len(rows), width=len(other)):
+            some = rows[part]
+            if bound_pays:
+                cells = np.flatnonzero(self._folded[some] @ other._folded.T >= floor)
+                bound_pays = len(cells) * _CELLS_PER_MEASURED_PAIR < len(some) * len(other)
+            if not bound_pays:
+                cosines = self.unit[some] @ other.unit.T
+                bar = np.maximum(_kth_largest(cosines, k) - self._slack, floor) if k else floor
+                cells = np.flatnonzero(cosines >= bar)
+            yield some[cells // len(other)], cells % len(other)
+
+
+def _slices(rows: int, width: int) -> Iterator[slice]:
+    step = max(1, _CELLS_AT_A_TIME // width)
+    return (slice(start, start + step) for start in range(0, rows, step))
 
 
 def _kth_largest(values: np.ndarray, k: int) -> np.ndarray:
-    # For small k, repeated vectorised maxima are several times faster than np.partition.
-    remaining, rows = values.copy(), np.arange(len(values))
+    """A column with each row's k-th largest value. For small k this beats ``np.partition``."""
+    rows, hidden = np.arange(len(values)), []
     for _ in range(min(k, values.shape[1]) - 1):
-        remaining[rows, remaining.argmax(axis=1)] = -np.inf
-    return remaining.max(axis=1)
+        top = values.argmax(axis=1)
+        hidden.append((top, values[rows, top]))
+        values[rows, top] = -np.inf
+    kth = values.max(axis=1, keepdims=True)
+    for top, value in hidden:
+        values[rows, top] = value
+    return kth

@@ -84,7 +84,9 @@ def embed_batches(
         encode = encode or model.load()
         texts = batch[column].dictionary_encode()
         matrix = _encode_or_isolate(encode, texts.dictionary.to_pylist(), model.dimension)
-        vectors = from_matrix(matrix).take(texts.indices).fill_null([])
+        vectors = from_matrix(matrix)
+        if len(vectors) < len(texts):
+            vectors = vectors.take(texts.indices).fill_null([])
         yield batch.append_column("embedding", vectors)
 
 
