@@ -25,7 +25,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-BROADCAST_BYTES = Limit("spark.namesieve.broadcastBytes", 128 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.namesieve.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_TASK = Limit("spark.namesieve.rowsPerTask", 2_000_000)
 VECTORS_PER_BLOCK = Limit("spark.namesieve.vectorsPerBlock", 20_000)
 

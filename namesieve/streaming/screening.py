@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from namesieve.operators import matching, trends
 from namesieve.operators.dictionary import name_dictionary
 from namesieve.operators.joins import lookup_join
-from namesieve.operators.mentions import CITATION, corpus_window, entity_mentions
+from namesieve.operators.mentions import CITATION, corpus_window, entity_mentions, lexicon_delta
 from namesieve.plans.lexicon import Lexicon, NameVectors
 from namesieve.runtime import Measured, checkpoint, measure, spread
 from namesieve.settings import Settings
