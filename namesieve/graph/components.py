@@ -8,45 +8,48 @@ long chain shrinks by a constant factor per pass, and hubs never gather their li
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.graph.edges import contract, follow_labels, name_groups
+from namesieve.graph.edges import ENDS, contract, follow_labels, name_groups
 from namesieve.runtime import ROWS_PER_TASK, measure
 from namesieve.vectors.block_search import encode
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct ``node`` with its ``group``, the least node connected to it, and its ``size``."""
-    label_locally = partial(_local_labels, chunk_rows=ROWS_PER_TASK.of(nodes.sparkSession))
-    remaining, levels = measure(links.select("left", "right")), []
+    """Each distinct ``node`` with its ``group``, the least node it is connected to, and ``size``."""
+    remaining, levels = measure(links.select(*ENDS)), []
     while remaining.rows or not levels:
-        ranks = [F.xxhash64(end, F.lit(len(levels))).alias(f"{end}_rank") for end in ("left", "right")]
-        proposals = remaining.frame.select("*", *ranks).mapInArrow(
-            label_locally, "node string, rank long, label string"
-        )
-        chosen = proposals.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
-        levels.append(measure(chosen, as_table=True))
-        remaining = measure(contract(remaining.frame, levels[-1]).select("left", "right").distinct())
+        levels.append(measure(_choose_labels(remaining.frame, seed=len(levels)), as_table=True))
+        remaining = measure(contract(remaining.frame, levels[-1]).distinct())
     labelled = nodes.join(follow_labels(levels), "node", "left")
     return name_groups(labelled.withColumn("label", F.coalesce("label", "node")))
 
 
-def _local_labels(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
-    for links in _chunks(batches, chunk_rows):
-        nodes, ends = encode(pa.chunked_array([*links["left"].chunks, *links["right"].chunks]))
-        ranks = np.empty(len(nodes), np.int64)
-        ranks[ends] = np.concatenate([links["left_rank"].to_numpy(), links["right_rank"].to_numpy()])
-        by_rank = np.argsort(ranks)
-        place = np.argsort(by_rank)
-        roots = np.arange(len(nodes))
-        unite(roots, *np.split(place[ends], 2))
-        labels = by_rank[roots[place]]
-        yield pa.record_batch({"node": nodes, "rank": ranks[labels], "label": nodes.take(labels)})
+def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
+    """Each linked ``node`` with a ``label``: the lowest-ranked node that any task connects it to."""
+    chunk_rows = ROWS_PER_TASK.of(links.sparkSession)
+    ranked = links.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ENDS})
+    proposals = ranked.mapInArrow(
+        lambda batches: map(_propose_labels, _chunks(batches, chunk_rows)),
+        "node string, rank long, label string",
+    )
+    return proposals.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
+
+
+def _propose_labels(links: pa.Table) -> pa.RecordBatch:
+    nodes, ends = encode(pa.chunked_array([chunk for end in ENDS for chunk in links[end].chunks]))
+    ranks = np.empty(len(nodes), np.int64)
+    ranks[ends] = np.concatenate([links[f"{end}_rank"].to_numpy() for end in ENDS])
+    by_rank = np.argsort(ranks)
+    place = np.argsort(by_rank)
+    roots = np.arange(len(nodes))
+    unite(roots, *np.split(place[ends], 2))
+    labels = by_rank[roots[place]]
+    return pa.record_batch({"node": nodes, "rank": ranks[labels], "label": nodes.take(labels)})
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from namesieve.operators.joins import SALT, HotKeys, lookup_join
 from namesieve.runtime import Measured, checkpoint, measure, partition_by
 
+# The two columns of a link.
+ENDS = ("left", "right")
+
 
 class Graph:
     """Stores links (``left``, ``right``, ``weight``) as ``edges`` from ``node`` to ``neighbour``.
@@ -49,10 +52,10 @@ class Graph:
 
 def contract(links: DataFrame, labels: Measured) -> DataFrame:
     """Replace both ends of each link by their ``label``, and drop the links within a label."""
-    for end in ("left", "right"):
+    for end in ENDS:
         lookup = labels.select(F.col("node").alias(end), "label")
         links = lookup_join(links, lookup, end).withColumn(end, F.col("label")).drop("label")
-    ordered = {"left": F.least("left", "right"), "right": F.greatest("left", "right")}
+    ordered = {"left": F.least(*ENDS), "right": F.greatest(*ENDS)}
     return links.where(F.col("left") != F.col("right")).withColumns(ordered)
 
 
@@ -68,7 +71,7 @@ def follow_labels(levels: list[Measured]) -> DataFrame:
 
 
 def name_groups(labelled: DataFrame, *extras: Column) -> DataFrame:
-    """Replace each ``label`` by its least node, as ``group``, and add ``size`` and more aggregates."""
+    """Replace each ``label`` by its least node, as ``group``; add ``size`` and ``extras``."""
     labelled = checkpoint(labelled)
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group"), F.count("*").alias("size"), *extras

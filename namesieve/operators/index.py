@@ -39,7 +39,7 @@ class VectorIndex:
 def build_ivf(vectors: DataFrame, lists: int = 100, seed: int = 0) -> VectorIndex:
     """Group rows with a valid ``embedding`` into at most ``lists`` lists by cosine distance."""
     # A fixed order makes the seeded clustering repeatable.
-    stored = measure(spread(vectors, "embedding").sortWithinPartitions("embedding"))
+    stored = measure(spread(vectors, *vectors.columns).sortWithinPartitions("embedding"))
     centres = _learn_centres(stored.frame, lists, seed) if stored.rows else np.empty((0, 0))
     placed = QuerySteps(centres=centres).apply(stored.frame)
     return VectorIndex(centres, placed.withColumn("list_id", F.col(CELLS)[0]).drop(CELLS))

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that shuffle as little as they can, and stay balanced when one key holds most rows."""
 
 from __future__ import annotations
 
@@ -16,6 +16,10 @@ SALT = "_salt"
 _MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_TASK = 200
 
+# Four keys per 64-bit word let about 0.5% of other keys through. The largest filter takes 64 MB.
+_FILTER_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 4_000_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more parts, by column name; a column that a part lacks is null."""
@@ -28,16 +32,41 @@ def lookup_join(
     """Join many, possibly skewed rows to a lookup that has few rows per key.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` are not
-    shuffled at all; otherwise both sides are shuffled, with the hot keys salted. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    shuffled at all. Otherwise only the rows that pass a Bloom filter of its keys are shuffled, with
+    the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
+    # Equal values of different types hash differently, and would miss each other when filtered.
+    if any(dict(rows.dtypes)[key] != dict(lookup.frame.dtypes)[key] for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), keys, how)
-    hot = HotKeys(rows, keys)
-    return hot.scatter(rows).join(hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
+
+    may_match, keeps_unmatched = F.col("_may_match"), how in ("left", "left_anti")
+    flagged = _flag_possible_matches(rows, lookup, keys)
+    # Looking for hot keys takes a pass of its own, which must not repeat the work behind the rows.
+    stored = checkpoint(flagged if keeps_unmatched else flagged.where(may_match))
+    possible, unmatched = (stored.where(test).drop(may_match) for test in (may_match, ~may_match))
+    hot = HotKeys(possible, keys)
+    joined = hot.scatter(possible).join(hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
+    return union_all([joined, unmatched]) if keeps_unmatched else joined
+
+
+def _flag_possible_matches(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:
+    """Add ``_may_match`` from a Bloom filter, kept as a table in which a key sets bits of one word."""
+    words = min(lookup.rows // _FILTER_KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright("_hash", 24), words)
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {at} & 63))" for at in (0, 6, 12, 18)))
+
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", F.xxhash64(*keys)).withColumn("_word", word)
+
+    bits = hashed(lookup.frame).groupBy("_word").agg(F.bit_or(mask).alias("_bits"))
+    may_match = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+    probed = hashed(rows).join(F.broadcast(bits), "_word", "left")
+    return probed.select(*rows.columns, may_match.alias("_may_match"))
 
 
 class HotKeys:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +51,12 @@ def closest_matches(matches: DataFrame, n: int = 20) -> DataFrame:
     return matches.select(*MATCH).orderBy(*_CLOSEST_FIRST).limit(n)
 
 
-def recent_samples(mentions: DataFrame, n: int = 3) -> DataFrame:
+def recent_samples(
+    mentions: DataFrame, n: int = 3, key: Sequence[str] = ("entity_norm",)
+) -> DataFrame:
     """The ``n`` latest mentions of each name, numbered by ``sample_rank``."""
-    latest = top_per_group(mentions, ["entity_norm"], [*map(F.desc, SAMPLE)], n, "sample_rank")
-    return latest.select("entity_norm", "sample_rank", *SAMPLE)
+    latest = top_per_group(mentions, key, [*map(F.desc, SAMPLE)], n, "sample_rank")
+    return latest.select(*key, "sample_rank", *SAMPLE)
 
 
 def match_context(
@@ -60,11 +64,14 @@ def match_context(
 ) -> DataFrame:
     """The closest matches with their latest articles, one row per match and article.
 
-    Equal matches among the closest ``n`` are merged, and a name without a mention drops out.
+    Equal matches among the closest ``n`` are merged, and a name without a mention drops out. Stored
+    hits may stand in for the ``mentions``, which spares a scan of the corpus.
     """
-    best = measure(top_rows(closest_matches(matches, n).distinct(), _CLOSEST_FIRST, n, "match_rank"))
-    named = lookup_join(mentions, best.select("entity_norm"), "entity_norm", "left_semi")
-    context = lookup_join(recent_samples(named, samples), best, "entity_norm")
+    key = [name for name in ("entity_norm", "sanction_id") if name in mentions.columns]
+    closest = closest_matches(matches, n).distinct()
+    best = measure(top_rows(closest, _CLOSEST_FIRST, n, "match_rank"))
+    named = lookup_join(mentions, best.select(*key), key, "left_semi")
+    context = lookup_join(recent_samples(named, samples, key), best, key)
     return context.select("match_rank", *MATCH, "sample_rank", *SAMPLE)
 
 

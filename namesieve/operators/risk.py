@@ -37,10 +37,14 @@ def top_risky(risk: DataFrame, n: int = 10) -> DataFrame:
     return top_rows(risk, [F.desc("risk_score"), "entity_norm"], n, "risk_rank")
 
 
-def risk_drilldown(hits: DataFrame, risk: DataFrame, n: int = 10) -> DataFrame:
-    """Every hit of the ``n`` riskiest names, each with its own score."""
-    top = top_risky(risk, n).select("entity_norm", "risk_rank")
-    return score_matches(lookup_join(hits, top, "entity_norm")).select(
+def risk_drilldown(mentions: DataFrame, matches: DataFrame, n: int = 10) -> DataFrame:
+    """Every hit of the ``n`` riskiest names, each with its own score.
+
+    ``matches`` are the resolved matches of the mentioned names. Only the top ones meet the mentions.
+    """
+    top = top_risky(entity_risk(matches), n).select("entity_norm", "risk_rank")
+    top_matches = score_matches(lookup_join(matches, top, "entity_norm"))
+    return lookup_join(mentions, top_matches, "entity_norm").select(
         "risk_rank", "entity_norm", "match_type", "distance", "risk_score"
     )
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.operators.embedding import embed_names, queue_names, shard_sizes
@@ -87,7 +89,8 @@ class NameVectors:
         else:
             tried, stored, backlog = pending.frame, self._append(pending.frame, self._next_run()), 0
         failed = pending.rows - stored - backlog
-        log.info("embedded %d names; %d failed and %d are waiting", stored, failed, backlog)
+        level = logging.WARNING if failed or backlog else logging.INFO
+        log.log(level, "embedded %d names; %d failed and %d are waiting", stored, failed, backlog)
         return EmbeddingReport(stored, failed, backlog, lexicon_delta(tried, self.table.read()))
 
     def run_once(self, new_names: DataFrame, run_no: int) -> DataFrame:
@@ -100,26 +103,21 @@ class NameVectors:
         return self.table.read().where(F.col("run_no") == run_no)
 
     def _fill_within(self, quota: Quota, pending: DataFrame) -> tuple[DataFrame, int, int]:
-        """Line the names up once, then let each run read just its stretch of every shard."""
-        queue = measure(queue_names(pending, quota).drop("run_no"), as_table=True).frame
-        sizes = dict(shard_sizes(queue).collect())
-        taken = dict.fromkeys(sizes, 0)
-        stored = runs = 0
-        while taken != sizes and runs != quota.max_runs:
-            run_no, places = self._next_run(), dict.fromkeys(sizes, quota.per_shard)
-            # Failed names use up no budget: their places go to the names next in line.
-            while (until := {s: min(sizes[s], taken[s] + places.get(s, 0)) for s in sizes}) != taken:
-                stretch = queue.where(_queued_between(taken, until))
-                appended = self._append(stretch, run_no)
-                all_stored = appended == sum(until.values()) - sum(taken.values())
-                places = {} if all_stored else self._failures_per_shard(stretch, run_no)
-                stored, taken = stored + appended, until
+        """Returns the names that were tried, how many were stored, and how many still wait."""
+        queue, stored, runs = _ShardQueues(pending, quota), 0, 0
+        while queue.waiting and runs != quota.max_runs:
+            run_no, places = self._next_run(), dict.fromkeys(range(quota.shards), quota.per_shard)
+            while count := queue.available(places):
+                names = queue.take(places)
+                appended = self._append(names, run_no)
+                stored += appended
+                # Failed names use up no budget: their places go to the names next in line.
+                places = self._failures_per_shard(names, run_no) if appended < count else {}
             runs += 1
-        tried = queue.where(_queued_between(dict.fromkeys(sizes, 0), taken))
-        return tried, stored, sum(sizes.values()) - sum(taken.values())
+        return queue.taken(), stored, queue.waiting
 
-    def _failures_per_shard(self, stretch: DataFrame, run_no: int) -> dict[int, int]:
-        failed = stretch.join(self._vectors_of(run_no), "entity_norm", "left_anti")
+    def _failures_per_shard(self, names: DataFrame, run_no: int) -> dict[int, int]:
+        failed = names.join(self._vectors_of(run_no), "entity_norm", "left_anti")
         return dict(shard_sizes(failed).collect())
 
     def _next_run(self) -> int:
@@ -130,10 +128,41 @@ class NameVectors:
         return self.table.append(vectors, model=self._identity, runs=run_no)
 
 
-def _queued_between(after: dict[int, int], until: dict[int, int]) -> Column:
-    """True for the names whose ``queue_no`` lies in their shard's stretch."""
-    stretches: dict[tuple[int, int], list[int]] = {}
-    for shard in until:
-        stretches.setdefault((after[shard] + 1, until[shard]), []).append(shard)
-    tests = (F.col("shard").isin(s) & F.col("queue_no").between(*span) for span, s in stretches.items())
-    return reduce(lambda one, other: one | other, tests)
+class _ShardQueues:
+    """Names lined up once in a sorted table, from which each run reads just its own stretch."""
+
+    def __init__(self, names: DataFrame, quota: Quota):
+        self._queued = measure(queue_names(names, quota).drop("run_no"), as_table=True).frame
+        self._sizes = dict(shard_sizes(self._queued).collect())
+        self._served = dict.fromkeys(self._sizes, 0)
+
+    @property
+    def waiting(self) -> int:
+        return sum(self._sizes.values()) - sum(self._served.values())
+
+    def available(self, places: dict[int, int]) -> int:
+        """How many of the given places per shard there are names for."""
+        return sum(self._advanced(places).values()) - sum(self._served.values())
+
+    def take(self, places: dict[int, int]) -> DataFrame:
+        before, self._served = self._served, self._advanced(places)
+        return self._served_since(before)
+
+    def taken(self) -> DataFrame:
+        return self._served_since(dict.fromkeys(self._sizes, 0))
+
+    def _advanced(self, places: dict[int, int]) -> dict[int, int]:
+        return {
+            shard: min(size, self._served[shard] + places.get(shard, 0))
+            for shard, size in self._sizes.items()
+        }
+
+    def _served_since(self, before: dict[int, int]) -> DataFrame:
+        shards_by_stretch = defaultdict(list)
+        for shard, last in self._served.items():
+            shards_by_stretch[before[shard] + 1, last].append(shard)
+        stretches = (
+            F.col("shard").isin(shards) & F.col("queue_no").between(first, last)
+            for (first, last), shards in shards_by_stretch.items()
+        )
+        return self._queued.where(reduce(or_, stretches))

@@ -105,8 +105,8 @@ class ScreeningStore:
         if fraction:
             found = knn_ivf(names, self.index.load(), Ranking(k, matching.PARTY), fraction)
         else:
-            dimension = self.settings.model.dimension
-            found = matching.exact_search(self.watchlist_vectors.read(), dimension, k).nearest(names)
+            spellings, dimension = self.watchlist_vectors.read(), self.settings.model.dimension
+            found = matching.exact_search(spellings, dimension, k).nearest(names)
         self.neighbours.replace(found)
         tagged = matching.union_matches(self.exact_matches(), self.vector_matches())
         self.matches.replace(matching.resolve_matches(tagged))
@@ -120,24 +120,16 @@ class ScreeningStore:
 
     def publish(self) -> None:
         """Replace the hits, the reports on them and the checks of match quality."""
-        mentions = self.mentions()
-        histogram = distance_histogram(self.neighbours.read(), self.settings.max_distance)
-        together(
-            self.spark,
-            lambda: self._publish_hits(mentions),
-            lambda: self.histogram.replace(histogram),
-            lambda: self.preview.replace(
-                reports.nest_samples(reports.match_context(self.vector_matches(), mentions))
-            ),
-        )
-
-    def _publish_hits(self, mentions: DataFrame) -> None:
-        self.hits.replace(matching.article_hits(mentions, self.matches.read()))
-        hits = self.hits.read()
+        self.hits.replace(matching.article_hits(self.mentions(), self.matches.read()))
+        hits, cutoff = self.hits.read(), self.settings.max_distance
         together(
             self.spark,
             lambda: self.leaderboard.replace(reports.mentions_top(reports.match_totals(hits))),
             lambda: self.daily.replace(reports.mentions_daily(hits)),
+            lambda: self.histogram.replace(distance_histogram(self.neighbours.read(), cutoff)),
+            lambda: self.preview.replace(
+                reports.nest_samples(reports.match_context(self.vector_matches(), hits))
+            ),
         )
         self.counts.replace(reports.sanity_counts(hits, self.leaderboard.read(), self.daily.read()))
 

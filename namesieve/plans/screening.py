@@ -20,7 +20,7 @@ class Screening:
     """Every stage from news and a watchlist to hits, each computed on first use and only once.
 
     The news is scanned once to total its names. Reports that need no more than those totals work
-    from :attr:`matches`; :meth:`hits` scans it a second time and shuffles nothing.
+    from :attr:`matches`; :meth:`hits` scans it a second time.
     """
 
     def __init__(self, news: DataFrame, watchlist: DataFrame, settings: Settings):
@@ -53,15 +53,13 @@ class Screening:
 
     @cached_property
     def matches(self) -> Measured:
-        """The resolved matches, each with its name's ``mentions``, ``first_seen``, ``last_seen``."""
+        """The resolved matches with their names' ``mentions``, ``first_seen`` and ``last_seen``."""
         names, matcher = self._sides
         return measure(matcher.matches(names))
 
     def hits(self, keep: Sequence[str] | None = None) -> DataFrame:
-        """One row per mention and matched party. ``keep`` picks other article columns to carry."""
-        if keep is None:
-            return matching.article_hits(self.mentions, self.matches)
-        mentions = entity_mentions(self.corpus, self.settings.names, keep)
+        """One row per mention and matched party, with all mention columns or those in ``keep``."""
+        mentions = self.mentions if keep is None else self.mentions.select(*keep, "entity_norm")
         return matching.article_hits(mentions, self.matches)
 
     def relations(self) -> Relations:

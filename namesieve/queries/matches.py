@@ -80,7 +80,8 @@ def match_type_conflicts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Likely false hits: people matched to firms or vessels, and the reverse."""
-    return audits.match_type_conflicts(article_hits(spark, data_dir, settings))
+    hits = screening_of(spark, data_dir, settings).hits(keep=["entity_type"])
+    return audits.match_type_conflicts(hits)
 
 
 def match_unicode(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

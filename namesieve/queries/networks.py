@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesieve.graph import clusters, communities, exposure
+from namesieve.graph import communities, exposure, parties, variants
 from namesieve.operators.dictionary import name_dictionary
 from namesieve.queries.common import (
     DEFAULTS,
@@ -19,12 +19,12 @@ from namesieve.settings import Settings
 def party_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids of the edited watchlist, grouped by chains of shared names."""
     edited = name_dictionary(edited_watchlist_of(spark, data_dir), settings.names)
-    return clusters.party_clusters(edited, settings.names)
+    return parties.party_clusters(edited, settings.names)
 
 
 def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored news names, grouped by chains of very close vectors."""
-    return clusters.name_variant_clusters(hosted_name_vectors(spark, data_dir))
+    return variants.name_variant_clusters(hosted_name_vectors(spark, data_dir))
 
 
 def exposure_hops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -20,13 +20,13 @@ def mentions_top(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def mentions_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of hits on each date."""
-    return reports.mentions_daily(screening_of(spark, data_dir, settings).hits())
+    return reports.mentions_daily(screening_of(spark, data_dir, settings).hits(keep=["d"]))
 
 
 def sanity_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The row counts of the hits, the leaderboard and the daily series."""
     screening = screening_of(spark, data_dir, settings)
-    dates = checkpoint(screening.hits().select("d"))
+    dates = checkpoint(screening.hits(keep=["d"]).select("d"))
     top = reports.mentions_top(screening.matches.frame)
     return reports.sanity_counts(dates, top, reports.mentions_daily(dates))
 
@@ -46,7 +46,7 @@ def daily_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def party_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dates on which a party's hits jump above its own previous week."""
-    hits = screening_of(spark, data_dir, settings).hits()
+    hits = screening_of(spark, data_dir, settings).hits(keep=["d"])
     return trends.party_spikes(hits, settings.window_start, settings.run_date)
 
 
@@ -54,7 +54,8 @@ def program_exposure(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The weekly news exposure of each sanctions programme."""
-    return trends.program_exposure(screening_of(spark, data_dir, settings).hits())
+    hits = screening_of(spark, data_dir, settings).hits(keep=["gkgrecordid", "d"])
+    return trends.program_exposure(hits)
 
 
 def country_exposure(
@@ -62,7 +63,7 @@ def country_exposure(
 ) -> DataFrame:
     """The share of each country's news that names a listed party."""
     screening = screening_of(spark, data_dir, settings)
-    return coverage.country_exposure(screening.corpus, screening.hits())
+    return coverage.country_exposure(screening.corpus, screening.hits(keep=["gkgrecordid"]))
 
 
 def party_media_profile(

@@ -19,7 +19,7 @@ def score_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def hits_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every hit, reduced to its name, party, match type and distance."""
-    return risk.hits_export(screening_of(spark, data_dir, settings).hits())
+    return risk.hits_export(screening_of(spark, data_dir, settings).hits(keep=[]))
 
 
 def scored_hits_export(
@@ -42,7 +42,7 @@ def top_risky(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def risk_drilldown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every hit behind the ten riskiest news names."""
     screening = screening_of(spark, data_dir, settings)
-    return risk.risk_drilldown(screening.hits(), risk.entity_risk(screening.matches.frame))
+    return risk.risk_drilldown(screening.mentions, screening.matches.frame)
 
 
 def risk_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

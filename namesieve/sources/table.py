@@ -104,9 +104,9 @@ class Table:
         dropped = _labels(values)
         return self._write(rows, lambda name: _label_of(name) not in dropped, properties)
 
-    def write_sizes(self) -> list[int]:
-        """How many rows each write behind the current version brought, oldest first."""
-        return list(self._commit().rows_by_write.values())
+    def write_sizes(self, version: int | None = None) -> list[int]:
+        """How many rows each write behind a version brought, oldest first."""
+        return list(self._commit(version).rows_by_write.values())
 
     def locations(self) -> list[str]:
         """The plain Parquet folders of the current version, for readers outside this library."""
@@ -157,8 +157,11 @@ class Table:
         order = [*partitioning, *self.cluster_by]
         if self.cluster_by:
             # The input partition comes last, so that even a flood of equal rows spans many tasks.
-            rows = rows.withColumn("_origin", F.spark_partition_id())
-            rows = rows.repartitionByRange(task_count(self.spark), *order, "_origin").drop("_origin")
+            rows = (
+                rows.withColumn("_origin", F.spark_partition_id())
+                .repartitionByRange(task_count(self.spark), *order, "_origin")
+                .drop("_origin")
+            )
         elif partitioning:
             rows = rows.hint("rebalance", *partitioning)
         count = Observation()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from namesieve.runtime import ROWS_PER_TASK
 from namesieve.sources.table import Table
 
 _MAX_UNMERGED_BATCHES = 64
@@ -21,7 +22,8 @@ _MAX_UNMERGED_BATCHES = 64
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
     """The Parquet files that arrive under a folder. ``maxBytesPerTrigger`` bounds a batch."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(folder)
 
 
 class StreamJob(ABC):
@@ -65,9 +67,9 @@ def append_once(table: Table, rows: DataFrame, batch_id: int, **properties) -> N
 class UpsertTable:
     """A table that a stream upserts into at a cost that follows the batch, not the table.
 
-    ``merge`` folds the rows of one key together, and gives the same result in any grouping. A batch is
-    appended and merged on reading, until the appended rows outnumber the merged ones; then the table
-    is rewritten. So a row is rewritten a constant number of times on average.
+    ``merge`` folds the rows of one key together, and gives the same result in any grouping. A small
+    table is merged and rewritten with every batch. To a large one, batches are appended and merged
+    on reading, until there are enough of them to be worth a rewrite.
     """
 
     def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame]):
@@ -77,11 +79,14 @@ class UpsertTable:
         if has_batch(self.table, batch_id):
             return
         merged, *appended = self.table.write_sizes() or [0]
-        if sum(appended) >= merged or len(appended) >= _MAX_UNMERGED_BATCHES:
+        is_small = merged <= ROWS_PER_TASK.of(self.table.spark)
+        if is_small or sum(appended) >= merged or len(appended) >= _MAX_UNMERGED_BATCHES:
             self.table.replace(self._merge(self.table.read().unionByName(rows)), batch=batch_id)
         else:
             self.table.append(rows, batch=batch_id)
 
     def read(self) -> DataFrame:
-        """One current row per key."""
-        return self._merge(self.table.read())
+        """The current rows, without superseded ones."""
+        version = self.table.version
+        rows = self.table.read(version)
+        return self._merge(rows) if len(self.table.write_sizes(version)) > 1 else rows

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from namesieve.graph import clusters
+from namesieve.graph import variants
 from namesieve.graph.communities import co_mention_communities
 from namesieve.graph.components import connected_components
 from namesieve.graph.exposure import exposure_hops, risk_propagation
@@ -15,6 +15,12 @@ from tests.support import bag, frame, plain_components, plain_distance, run_sql
 
 LINKS = "left string, right string, weight double"
 NAMES = "node string, sanction_id string"
+VECTORS = "entity_norm string, embedding array<double>"
+
+
+def close_pairs(vectors):
+    pairs = combinations(vectors, 2)
+    return [(a, b) for a, b in pairs if plain_distance(vectors[a], vectors[b]) <= 0.1]
 
 
 def plain_propagation(nodes, listed, edges, passes):
@@ -42,15 +48,16 @@ def test_components_of_a_chain_a_hub_and_loners(spark, any_size):
 
 
 def test_variant_clusters_never_join_and_rarely_split(spark, monkeypatch, any_size):
-    monkeypatch.setattr(clusters, "_BUCKET_SIZE", 40)
+    monkeypatch.setattr(variants, "_BUCKET_SIZE", 40)
     random = np.random.default_rng(3)
     matrix = np.repeat(random.normal(size=(40, 16)), 5, axis=0) + random.normal(0, 0.3, (200, 16))
-    vectors = {f"n{n:03}": vector for n, vector in enumerate(matrix.tolist() + [matrix[0].tolist()] * 60)}
-    links = [(a, b) for a, b in combinations(vectors, 2) if plain_distance(vectors[a], vectors[b]) <= 0.1]
+    with_copies = matrix.tolist() + [matrix[0].tolist()] * 60
+    vectors = {f"n{n:03}": vector for n, vector in enumerate(with_copies)}
+    links = close_pairs(vectors)
     truth = plain_components(vectors, links)
 
-    named = frame(spark, "entity_norm string, embedding array<double>", vectors.items())
-    rows = clusters.name_variant_clusters(named).collect()
+    named = frame(spark, VECTORS, vectors.items())
+    rows = variants.name_variant_clusters(named).collect()
     found = {row.entity_norm: row.canonical_name for row in rows}
     sizes = Counter(found.values())
     assert len(rows) == len(vectors)
@@ -60,10 +67,20 @@ def test_variant_clusters_never_join_and_rarely_split(spark, monkeypatch, any_si
     assert len(unequal) > 100 and sum(found[a] != found[b] for a, b in links) <= 0.05 * len(unequal)
 
 
+def test_crowded_bucket_is_compared_in_full(spark, as_if_large):
+    # One bucket holds everything: a crowd of near copies, and a chain that leads away from it.
+    random = np.random.default_rng(4)
+    angles = [*random.uniform(-0.01, 0.01, 150), *np.arange(0.45, 3, 0.44), 4.0, 4.4, 5.2]
+    vectors = {f"n{n:03}": [np.cos(angle), np.sin(angle)] for n, angle in enumerate(angles)}
+    named = frame(spark, VECTORS, vectors.items())
+    found = variants.name_variant_clusters(named).select("entity_norm", "canonical_name")
+    assert dict(found.collect()) == plain_components(vectors, close_pairs(vectors))
+
+
 def test_hashing_keeps_buckets_small_and_recall_high_as_data_grows():
-    assert clusters.hashing_plan(0, 0.1, 0.98) == (0, 1)
+    assert variants.hashing_plan(0, 0.1, 0.98) == (0, 1)
     for vectors in (10**4, 10**6, 10**9):
-        bits, hashes = clusters.hashing_plan(vectors, 0.1, 0.98)
+        bits, hashes = variants.hashing_plan(vectors, 0.1, 0.98)
         assert vectors / 2**bits <= 2000
         assert (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** hashes <= 0.02
 

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from namesieve.operators.joins import lookup_join
+from namesieve.operators.joins import HotKeys, lookup_join
 from namesieve.queries.catalog import QUERIES
 from namesieve.runtime import BROADCAST_BYTES, measure, shared_folder
 from namesieve.sources.feeds import is_accepted, parse_news_lines
@@ -57,6 +57,20 @@ def test_broadcast_depends_on_measured_bytes_and_not_on_rows(spark, plan_of):
         assert (is_salted(10), is_salted(1000)) == (False, True)
 
 
+def test_rows_without_a_partner_are_filtered_before_the_shuffle(spark, as_if_large, monkeypatch):
+    shuffled, scatter = [], HotKeys.scatter
+    monkeypatch.setattr(
+        HotKeys, "scatter", lambda hot, rows: shuffled.append(rows.count()) or scatter(hot, rows)
+    )
+    assert lookup_join(spark.range(100_000), spark.range(1000), "id", "left").count() == 100_000
+    assert 1000 <= shuffled[0] < 2500
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

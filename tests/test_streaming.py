@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -119,12 +120,13 @@ def test_restart_with_another_watchlist_rematches_known_names(spark, tmp_path, f
     assert bag(job.result(), "gkgrecordid", "sanction_id") == bag([("a0", "W0"), ("a1", "W1")])
 
 
-def test_upserts_append_until_a_rewrite_pays(spark, folder):
+def test_large_table_is_appended_to_until_a_rewrite_pays(spark, folder, as_if_large):
     table = Table(spark, folder, columns(id=LONG, total=LONG))
     totals = UpsertTable(table, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
-    sizes = []
-    for batch_id, keys in enumerate([4, 2, 2, 1]):
+    expected, sizes = Counter(), []
+    for batch_id, keys in enumerate([10, 40, 20, 20, 1]):
         totals.upsert(spark.range(keys).withColumn("total", F.lit(1)), batch_id)
+        expected.update(range(keys))
+        assert dict(totals.read().collect()) == expected
         sizes.append(table.write_sizes())
-    assert sizes == [[4], [4, 2], [4, 2, 2], [4]]
-    assert bag(totals.read()) == bag([(0, 4), (1, 3), (2, 1), (3, 1)])
+    assert sizes == [[10], [40], [40, 20], [40, 20, 20], [40]]
