@@ -9,5 +9,6 @@ from namesieve.settings import Quota, Settings
 
 __all__ = ["NameRule", "Quota", "Settings"]
 
-# The few functions that run inside tasks travel with them, so executors need no copy of the package.
+# The few functions that run inside tasks travel with them, so executors need no copy of the
+# package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

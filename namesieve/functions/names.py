@@ -79,8 +79,8 @@ def shard_of(name: Column, shards: int) -> Column:
 class NameRule:
     """Which key names are compared by, and which news names are specific enough to screen.
 
-    One short token (``al``, ``of``, ``ltd``, an initial) disqualifies a whole name. That keeps noise
-    out at the price of some true matches, which the ``filter_missed_matches`` report lists.
+    One short token (``al``, ``of``, ``ltd``, an initial) disqualifies a whole name. That keeps
+    noise out at the price of some true matches, which the ``filter_missed_matches`` report lists.
     """
 
     min_tokens: int = 2

@@ -37,8 +37,9 @@ def find_communities(links: DataFrame, sweeps: int = 2, min_gain: float = 0.02)
     total = nodes.frame.agg(F.sum("strength")).first()[0] or 1.0
     levels, modularity = [], 0.0
     while True:
+        alone = {"label": F.col("node"), "mass": F.col("strength")}
+        state = measure(nodes.frame.withColumns(alone))
         with graph:
-            state = measure(nodes.frame.withColumns({"label": F.col("node"), "mass": F.col("strength")}))
             for sweep in range(sweeps):
                 state, nodes = _sweep(graph, state, total, sweep)
         levels.append(state.select("node", "label"))

@@ -20,7 +20,7 @@ from namesieve.vectors.block_search import encode
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct ``node`` with its ``group``, the least node it is connected to, and ``size``."""
+    """Each distinct ``node`` with the least node connected to it, ``group``, and its ``size``."""
     remaining, levels = measure(links.select(*ENDS)), []
     while remaining.rows or not levels:
         levels.append(measure(_choose_labels(remaining.frame, seed=len(levels)), as_table=True))
@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked ``node`` with a ``label``: the lowest-ranked node that any task connects it to."""
+    """Each linked ``node`` with a ``label``: the lowest-ranked node a task connects it to."""
     chunk_rows = ROWS_PER_TASK.of(links.sparkSession)
     ranked = links.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ENDS})
     proposals = ranked.mapInArrow(

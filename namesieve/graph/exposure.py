@@ -40,7 +40,7 @@ class CoMentionNetwork:
         return recurring_pairs(self._members)
 
     def discounted_links(self) -> DataFrame:
-        """The links, where an article of n names weighs 1 / (n - 1), so round-ups count little."""
+        """The links, where an article of n names weighs 1 / (n - 1), so long lists count little."""
         sizes = self._members.groupBy("article").count().where(F.col("count") > 1)
         sized = checkpoint(lookup_join(self._members, sizes, "article"))
         return recurring_pairs(sized, weight=1 / (F.col("count") - 1))
@@ -50,13 +50,14 @@ def exposure_hops(names: DataFrame, links: DataFrame) -> DataFrame:
     """Each name that has a path to a listed name, with the ``hops`` and the party at its end."""
     listed = names.where(F.col("sanction_id").isNotNull())
     levels = [measure(listed.select("node", F.lit(0).alias("hops"), "sanction_id"))]
+    nearest = F.min(F.struct("hops", "sanction_id")).alias("nearest")
     with Graph(links) as graph:
         while levels[-1].rows:
             reached = graph.send(levels[-1]).select("neighbour", F.col("hops") + 1, "sanction_id")
             # A neighbour of the frontier is either new or on one of the last two levels.
             sightings = union_all(level.frame for level in levels[-2:]).union(reached)
-            best = sightings.groupBy("node").agg(F.min(F.struct("hops", "sanction_id")).alias("best"))
-            levels.append(measure(best.select("node", "best.*").where(F.col("hops") == len(levels))))
+            best = sightings.groupBy("node").agg(nearest).select("node", "nearest.*")
+            levels.append(measure(best.where(F.col("hops") == len(levels))))
     return union_all(level.frame for level in levels).withColumnRenamed("node", "entity_norm")
 
 
@@ -72,7 +73,7 @@ def risk_propagation(
     with Graph(links) as graph:
         flagged = names.select("node", F.isnotnull("sanction_id").alias("is_listed"))
         nodes = checkpoint(flagged.join(graph.strengths(), "node", "left"))
-        listed, unlinked = nodes.agg(F.count_if(is_listed), F.count_if(is_listed & ~is_linked)).first()
+        listed, unlinked = nodes.where(is_listed).agg(F.count("*"), F.count_if(~is_linked)).first()
 
         def restart(share: float) -> DataFrame:
             score = F.when(is_listed, share).otherwise(0.0)

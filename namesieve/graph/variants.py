@@ -82,15 +82,16 @@ def _hash_into_buckets(vectors: Measured, max_distance: float, recall: float) ->
             packed = pa.array([row.tobytes() for row in matrix], pa.binary())
             yield pa.record_batch({"node": batch[0], "packed": packed, CELLS: list(buckets)})
 
-    hashed = vectors.frame.mapInArrow(add_hashes, f"node string, packed binary, {CELLS} array<long>")
-    return checkpoint(hashed).select("node", "packed", F.explode(CELLS).alias(CELL))
+    schema = f"node string, packed binary, {CELLS} array<long>"
+    hashed = checkpoint(vectors.frame.mapInArrow(add_hashes, schema))
+    return hashed.select("node", "packed", F.explode(CELLS).alias(CELL))
 
 
 def _tiles_left_to_compare(members: DataFrame) -> DataFrame:
     """Cut the buckets that overfill a task into blocks, and pair up those that could add a link.
 
-    Vectors that are in one ``group`` already need no comparison. So the blocks of a bucket's largest
-    group meet only the other blocks, and a flood of near copies costs linear work.
+    Vectors that are in one ``group`` already need no comparison. So the blocks of a bucket's
+    largest group meet only the other blocks, and a flood of near copies costs linear work.
     """
     block_size = VECTORS_PER_BLOCK.of(members.sparkSession)
     group_sizes = members.groupBy(CELL, "group").count()

@@ -23,15 +23,12 @@ _MAX_TONE = 100.0
 def press_features(
     news: DataFrame, dictionary: DataFrame, rule: NameRule = NameRule()
 ) -> tuple[DataFrame, list[str]]:
-    """One row per unlisted name, with its tone, themes and listed company, and the feature names."""
+    """Each unlisted name with its tone, themes and listed company, and the feature names."""
     mentions = entity_mentions(news, rule, ("gkgrecordid", "avg_tone", "themes"))
     listed = listed_names(dictionary).withColumn("is_listed", F.lit(True))
     tone = F.when(F.abs("avg_tone") <= _MAX_TONE, F.col("avg_tone"))
-    appearances = checkpoint(
-        lookup_join(mentions, listed, "entity_norm", "left")
-        .select("entity_norm", "entity_type", "is_listed", "gkgrecordid", "themes", tone.alias("tone"))
-        .distinct()
-    )
+    toned = mentions.withColumn("tone", tone).drop("avg_tone", "entity_raw")
+    appearances = checkpoint(lookup_join(toned, listed, "entity_norm", "left").distinct())
     company = appearances.where("is_listed").groupBy("gkgrecordid").count()
     unlisted = appearances.where(F.isnull("is_listed"))
 

@@ -49,7 +49,7 @@ def _likeness() -> dict[str, Column]:
 def review_features(
     reviews: DataFrame, dictionary: DataFrame, settings: Settings
 ) -> tuple[DataFrame, list[str]]:
-    """The reviews with features of the name, its type and the party alone, and the feature names."""
+    """The reviews with features of name, type and party alone, and the feature names."""
     pair, likeness = ["entity_norm", "sanction_id"], _likeness()
     keyed = normalize_names(reviews, "entity_raw", "entity_norm", settings.names)
     pairs = checkpoint(spread(keyed.select(*pair).distinct(), *pair))
@@ -87,4 +87,5 @@ def classify_matches(
     )
     rows, features = review_features(reviews.withColumn("subset", subset), dictionary, settings)
     outcome = learn_probability(rows, features, "is_match", folder)
-    return Outcome(outcome.predictions.select("review_id", "subset", "probability"), outcome.quality)
+    scored = outcome.predictions.select("review_id", "subset", "probability")
+    return Outcome(scored, outcome.quality)

@@ -39,7 +39,7 @@ _CUT = "\x1f"
 
 
 def candidate_spans(articles: DataFrame, rule: NameRule = NameRule()) -> DataFrame:
-    """One row per screenable run in ``text_stub``: the other columns, ``entity_norm`` and ``cues``."""
+    """One row per screenable run in ``text_stub``, with its ``entity_norm`` and ``cues``."""
     kept = [name for name in articles.columns if name != "text_stub"]
     marked = F.regexp_replace(F.replace("text_stub", F.lit(_CUT)), _RUN, f"{_CUT}$0{_CUT}")
     # Cutting around each run leaves the runs at the odd positions, between their surroundings.
@@ -78,13 +78,18 @@ def train_tagger(news: DataFrame, folder: str, rule: NameRule = NameRule()) -> P
         for kind, number in _CLASSES.items()
     ]
     spans = candidate_spans(news.select("text_stub", *keys), rule)
-    examples = checkpoint(spans.groupBy("cues", F.coalesce(*classes, F.lit(0.0)).alias("label")).count())
+    label = F.coalesce(*classes, F.lit(0.0)).alias("label")
+    examples = checkpoint(spans.groupBy("cues", label).count())
     if examples.where(F.col("label") > 0).isEmpty():
         return None
     stages = [
         HashingTF(inputCol="cues", outputCol="features", numFeatures=1 << 15, binary=True),
         LogisticRegression(
-            family="multinomial", weightCol="count", regParam=1e-4, standardization=False, maxIter=25
+            family="multinomial",
+            weightCol="count",
+            regParam=1e-4,
+            standardization=False,
+            maxIter=25,
         ),
     ]
     return fit_and_reload(stages, examples, folder)
@@ -131,5 +136,8 @@ def learn_and_tag(
 ) -> Outcome:
     """Train on some articles, then tag others and judge the tags by their name lists."""
     model = train_tagger(training, folder, rule)
-    tags = checkpoint(tag_names(model, unseen, rule)) if model else no_rows(unseen.sparkSession, TAGS)
+    if model:
+        tags = checkpoint(tag_names(model, unseen, rule))
+    else:
+        tags = no_rows(unseen.sparkSession, TAGS)
     return record_outcome(tags, tagging_quality(tags, unseen, rule), folder)

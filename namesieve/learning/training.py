@@ -41,8 +41,8 @@ def record_outcome(predictions: DataFrame, quality: dict, folder: str) -> Outcom
 def learn_probability(rows: DataFrame, features: Sequence[str], label: str, folder: str) -> Outcome:
     """Fit a logistic regression on the rows whose ``subset`` is ``train``, and score all rows.
 
-    Quality is measured where ``subset`` is ``test``. Without examples of both classes there is nothing
-    to fit or save, and every row gets the smoothed share of positive examples.
+    Quality is measured where ``subset`` is ``test``. Without examples of both classes there is
+    nothing to fit or save, and every row gets the smoothed share of positive examples.
     """
     rows = checkpoint(rows.withColumn("label", F.col(label).cast("double")))
     counted = rows.groupBy("subset", label).count().collect()

@@ -24,7 +24,9 @@ from namesieve.operators.mentions import (
 from namesieve.runtime import measure
 
 
-def text_mentions(corpus: DataFrame, dictionary: DataFrame, rule: NameRule = NameRule()) -> DataFrame:
+def text_mentions(
+    corpus: DataFrame, dictionary: DataFrame, rule: NameRule = NameRule()
+) -> DataFrame:
     """Listed names in the articles' text, and whether the articles' name lists have them too."""
     names = measure(filter_names(listed_names(dictionary), "entity_norm", rule))
     in_text = _runs_that_open_a_name(corpus, names.frame, rule)
@@ -35,7 +37,10 @@ def text_mentions(corpus: DataFrame, dictionary: DataFrame, rule: NameRule = Nam
     found = (
         lookup_join(sightings, names, "entity_norm", "left_semi")
         .groupBy("gkgrecordid", "entity_norm")
-        .agg(F.count_if(~F.col("listed")).alias("occurrences"), F.bool_or("listed").alias("in_lists"))
+        .agg(
+            F.count_if(~F.col("listed")).alias("occurrences"),
+            F.bool_or("listed").alias("in_lists"),
+        )
         .where(F.col("occurrences") > 0)
     )
     return lookup_join(found, listed_parties(dictionary), "entity_norm").select(

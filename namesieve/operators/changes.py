@@ -24,7 +24,8 @@ def is_removal() -> Column:
 
 def unstamped(rows: DataFrame) -> DataFrame:
     """Give rows that predate all changes the null ``change_id``, ``changed_at`` and ``op``."""
-    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in CHANGE_STAMP})
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in CHANGE_STAMP}
+    return rows.withColumns(nulls)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def pending_changes(stamped: DataFrame, changes: DataFrame) -> DataFrame:
-    """The newest change of each party, if it is newer than the one its ``stamped`` rows came from."""
+    """The newest change of each party, if it is newer than the party's ``stamped`` rows."""
     applied = (
         stamped.where(F.col("change_id").isNotNull())
         .groupBy("id")
@@ -64,7 +65,8 @@ def current_entries(stamped: DataFrame) -> DataFrame:
 
 def edited_watchlist(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
     """The watchlist after all changes."""
-    return current_entries(replace_parties(unstamped(watchlist), checkpoint(latest_changes(changes))))
+    latest = checkpoint(latest_changes(changes))
+    return current_entries(replace_parties(unstamped(watchlist), latest))
 
 
 def watchlist_history(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
@@ -110,7 +112,9 @@ def point_in_time_hits(
     )
 
 
-def new_listings(changes: DataFrame, dictionary: DataFrame, rule: NameRule = NameRule()) -> DataFrame:
+def new_listings(
+    changes: DataFrame, dictionary: DataFrame, rule: NameRule = NameRule()
+) -> DataFrame:
     """The screenable names that changes add to a dictionary, with the date ``listed_on``."""
     spellings = name_dictionary(changes.where(~is_removal()), rule, ["changed_at"])
     first = (

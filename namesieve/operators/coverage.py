@@ -17,7 +17,7 @@ from namesieve.runtime import Measured, checkpoint
 
 
 def party_associates(mentions: DataFrame, matches: DataFrame | Measured, n: int = 10) -> DataFrame:
-    """For each party, the ``n`` unmatched names that share the most articles with it, two at least."""
+    """The ``n`` unmatched names that share the most articles with each party, two at least."""
     tagged = lookup_join(
         mentions, matches.select("entity_norm", "sanction_id"), "entity_norm", "left"
     )
@@ -99,7 +99,9 @@ def country_exposure(corpus: DataFrame, hits: DataFrame) -> DataFrame:
     return joined.withColumn("hit_share", F.col("hit_articles") / F.col("articles"))
 
 
-def frequent_unlisted_names(names: DataFrame, dictionary: DataFrame, one_in: int = 1000) -> DataFrame:
+def frequent_unlisted_names(
+    names: DataFrame, dictionary: DataFrame, one_in: int = 1000
+) -> DataFrame:
     """The unlisted names that make up more than one in ``one_in`` of all unlisted mentions.
 
     ``names`` holds the ``mentions`` of each name, which screening counts anyway, so the figures are

@@ -57,7 +57,8 @@ def compact_vectors(name_vectors: DataFrame, dimension: int) -> DataFrame:
     The least vector is kept, so the choice does not depend on the order of the rows.
     """
     vector = F.col("embedding")
-    checked = name_vectors.withColumn("embedding", F.when(is_valid_vector(vector, dimension), vector))
+    if_valid = F.when(is_valid_vector(vector, dimension), vector)
+    checked = name_vectors.withColumn("embedding", if_valid)
     per_name = checked.groupBy("entity_norm").agg(
         F.min(vector).alias("embedding"),
         F.count("*").alias("stored_rows"),

@@ -21,12 +21,12 @@ from namesieve.vectors.block_search import CELL, CELLS, Ranking
 
 DEFAULT_PROBE_FRACTION = 0.1
 
-_KMEANS_ITERATIONS = 10
+_KMEANS_PASSES = 10
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``centres[i]`` is the centre of list ``i``; ``members`` are the rows with their ``list_id``."""
+    """``centres[i]`` is the centre of list ``i``; ``members`` are rows with a ``list_id``."""
 
     centres: np.ndarray
     members: DataFrame
@@ -50,7 +50,7 @@ def _learn_centres(vectors: DataFrame, lists: int, seed: int) -> np.ndarray:
     scaled = F.transform("embedding", lambda value: value / F.col("peak"))
     points = vectors.withColumn("peak", peak).select(array_to_vector(scaled).alias("features"))
     # KMeans wants two centres at least; a single list holds everything whatever its centre.
-    kmeans = KMeans(k=max(lists, 2), distanceMeasure="cosine", maxIter=_KMEANS_ITERATIONS, seed=seed)
+    kmeans = KMeans(k=max(lists, 2), distanceMeasure="cosine", maxIter=_KMEANS_PASSES, seed=seed)
     return np.array(kmeans.fit(points).clusterCenters())[:lists]
 
 

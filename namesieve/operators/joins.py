@@ -55,7 +55,7 @@ def lookup_join(
 
 
 def _flag_possible_matches(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:
-    """Add ``_may_match`` from a Bloom filter, kept as a table in which a key sets bits of one word."""
+    """Add ``_may_match`` from a Bloom filter: a table in which each key sets bits of one word."""
     words = min(lookup.rows // _FILTER_KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
     word = F.pmod(F.shiftright("_hash", 24), words)
     mask = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {at} & 63))" for at in (0, 6, 12, 18)))

@@ -100,7 +100,7 @@ class Matcher:
         self._search = NeighbourSearch(candidates, Ranking(k, PARTY))
 
     def neighbours(self, names: DataFrame, max_distance: float) -> DataFrame:
-        """Each name's nearest dictionary rows. Names without an ``embedding`` get one on the way."""
+        """Each name's nearest dictionary rows. Names without an ``embedding`` are given one."""
         model = None if "embedding" in names.columns else self._settings.model
         return self._search.nearest(names, max_distance, QuerySteps(model))
 

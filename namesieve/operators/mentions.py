@@ -49,8 +49,8 @@ def normalize_names(
 ) -> DataFrame:
     """Add the match key of ``column`` as ``out``.
 
-    The key comes out of a one-element generator. As a plain projection it would be copied into every
-    later filter and computed again for each.
+    The key comes out of a one-element generator. As a plain projection it would be copied into
+    every later filter and computed again for each.
     """
     return rows.withColumn(out, F.explode(F.array(rule.key(F.col(column)))))
 

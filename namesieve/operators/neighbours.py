@@ -1,8 +1,8 @@
 """Nearest-neighbour joins by cosine distance.
 
 Vectors are compared by matrix products inside tasks, and only the best ``k`` rows per query come
-out. A side that is measured to be small is broadcast. When it is not, both sides are cut into blocks
-of bounded size, which meet in a cogroup.
+out. A side that is measured to be small is broadcast. When it is not, both sides are cut into
+blocks of bounded size, which meet in a cogroup.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ class NeighbourSearch:
 
 
 def nearest_among_many(queries: DataFrame, candidates: DataFrame, k: int, key: str) -> DataFrame:
-    """As :meth:`NeighbourSearch.nearest`, for few queries and many candidates with a unique ``key``.
+    """As :meth:`NeighbourSearch.nearest`, for few queries and many candidates, unique by ``key``.
 
     The candidates stay where they are, and each task keeps its own best ``k`` per query.
     """

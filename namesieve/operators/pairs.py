@@ -1,7 +1,7 @@
 """Finding the members that share at least two articles, without pairing up wide articles.
 
-A round-up can name hundreds of people, it can be syndicated many times, and a reused record id pools
-any number of names. Such articles are thinned out first, in ways that lose no pair:
+An article can name hundreds of people, it can be syndicated many times, and a reused record id
+pools any number of names. Such articles are thinned out first, in ways that lose no pair:
 
 1. Of wide articles with the same members, two stay and count for all the copies.
 2. Every member sets its widest article aside (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE

@@ -40,7 +40,8 @@ def top_risky(risk: DataFrame, n: int = 10) -> DataFrame:
 def risk_drilldown(mentions: DataFrame, matches: DataFrame, n: int = 10) -> DataFrame:
     """Every hit of the ``n`` riskiest names, each with its own score.
 
-    ``matches`` are the resolved matches of the mentioned names. Only the top ones meet the mentions.
+    ``matches`` are the resolved matches of the mentioned names. Only the top ones meet the
+    mentions.
     """
     top = top_risky(entity_risk(matches), n).select("entity_norm", "risk_rank")
     top_matches = score_matches(lookup_join(matches, top, "entity_norm"))
@@ -95,7 +96,9 @@ def early_warnings(totals: DataFrame) -> DataFrame:
     )
 
 
-def counterparty_screen(requests: DataFrame, dictionary: DataFrame, settings: Settings) -> DataFrame:
+def counterparty_screen(
+    requests: DataFrame, dictionary: DataFrame, settings: Settings
+) -> DataFrame:
     """Match submitted names straight against the watchlist, however short they are.
 
     A request gets one row per matched party, or a single row with ``match_type`` ``none``.

@@ -40,11 +40,11 @@ def party_spikes(
     hits: DataFrame, start: date, end: date, days: int = 7, factor: float = 2.0, min_hits: int = 5
 ) -> DataFrame:
     """The dates on which a party's hits jump above its own mean of the ``days`` dates before."""
-    daily = hits.where(F.col("d") <= end).groupBy("sanction_id", "d").agg(F.count("*").alias("hits"))
+    daily = hits.groupBy("sanction_id", "d").agg(F.count("*").alias("hits"))
     previous = Window.partitionBy("sanction_id").orderBy(F.unix_date("d")).rangeBetween(-days, -1)
     return (
         daily.withColumn("before", F.zeroifnull(F.sum("hits").over(previous)))
-        .where(F.col("d") >= start + timedelta(days))
+        .where(F.col("d").between(start + timedelta(days), end))
         .where((F.col("hits") >= min_hits) & _exceeds_baseline(days, factor))
         .select("sanction_id", "d", "hits", (F.col("before") / days).alias("baseline"))
     )
@@ -131,7 +131,9 @@ def daily_reach(hits: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(hashed, _SKETCH_BITS)
 
     return hits.groupBy("sanction_id", "d").agg(
-        F.count("*").alias("hits"), sketch("url").alias("urls"), sketch("source_name").alias("sources")
+        F.count("*").alias("hits"),
+        sketch("url").alias("urls"),
+        sketch("source_name").alias("sources"),
     )
 
 

@@ -55,8 +55,8 @@ def distance_quantiles(
         F.count("*").alias("row_count"),
         estimates.alias("distance"),
     )
-    unpacked = ranks.select("neighbour_rank", "row_count", F.inline(F.arrays_zip("pct", "distance")))
-    return unpacked.select(*ranks.columns)
+    one_per_pct = F.inline(F.arrays_zip("pct", "distance"))
+    return ranks.select("neighbour_rank", "row_count", one_per_pct).select(*ranks.columns)
 
 
 def cutoff_sweep(totals: DataFrame, mentions: DataFrame, cutoffs_pct: Sequence[int]) -> DataFrame:
@@ -142,5 +142,6 @@ def _accumulate(parts: Sequence[DataFrame], cutoffs_pct: Sequence[int]) -> DataF
     stacked = union_all([wanted, *parts])
     # Distances end at 2, so the window sees 201 rows at most.
     so_far = Window.orderBy("cutoff_pct")
-    sums = [F.zeroifnull(F.sum(F.sum(name)).over(so_far)).alias(name) for name in stacked.columns[1:]]
+    counts = stacked.columns[1:]
+    sums = [F.zeroifnull(F.sum(F.sum(name)).over(so_far)).alias(name) for name in counts]
     return stacked.groupBy("cutoff_pct").agg(*sums).where(F.col("cutoff_pct").isin(*cutoffs_pct))

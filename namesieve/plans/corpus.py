@@ -51,7 +51,8 @@ class Corpus:
 
         stale_dates = [d for (d,) in superseded.select("d").distinct().collect() if d >= start]
         expired_dates = [d for d in self._dates() if d < start]
-        others = lookup_join(self.table.read_partitions(stale_dates), ids, "gkgrecordid", "left_anti")
+        rewritten = self.table.read_partitions(stale_dates)
+        others = lookup_join(rewritten, ids, "gkgrecordid", "left_anti")
         self.table.replace_partitions(
             stale_dates + expired_dates, others.unionByName(corpus_window(winners, start))
         )

@@ -19,7 +19,8 @@ REJECTED_NEWS_LINES = columns(schemas.NEWS_FEED_LINES, status=TEXT)
 LIST_ENTRIES = columns(CSV_ENTRY, dataset=TEXT, published_on=DATE, line_id=LONG)
 REJECTED_LIST_LINES = columns(schemas.WATCHLIST_FEED_LINES, status=TEXT)
 
-# What identifies a news line, most significant first. The greatest line of an article is its latest.
+# What identifies a news line, most significant first. The greatest line of an article is its
+# latest.
 LINE_KEY = ("received_at", "line_id", "file_name")
 
 

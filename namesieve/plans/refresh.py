@@ -139,8 +139,8 @@ def refresh(
 ) -> ScreeningStore:
     """Bring the screening under ``folder`` up to date, starting from whatever is stored there.
 
-    ``news`` and ``watchlist`` are DataFrames, paths or table names. Both are checked before anything
-    is written, and the previous hits stay in place until the new ones are complete.
+    ``news`` and ``watchlist`` are DataFrames, paths or table names. Both are checked before
+    anything is written, and the previous hits stay in place until the new ones are complete.
     """
     news, watchlist = news_scan(spark, news), watchlist_scan(spark, watchlist)
     store = ScreeningStore(spark, folder, settings)

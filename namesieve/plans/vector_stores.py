@@ -19,7 +19,7 @@ CENTRES = columns(list_id=INT, centre=VECTOR)
 
 
 def validate_vectors(vectors: DataFrame, dimension: int, folder: str) -> Ingested:
-    """Store the rows with a valid ``embedding``, and quarantine the others with their ``status``."""
+    """Store the rows with a valid ``embedding``, and quarantine the rest with their ``status``."""
     spark = vectors.sparkSession
     judged = vectors.withColumn("status", vector_status(F.col("embedding"), dimension))
     valid, quarantine = Table(spark, f"{folder}/valid"), Table(spark, f"{folder}/quarantine")

@@ -101,7 +101,7 @@ def valid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split both vector stores into valid and quarantined rows, and count them by text and status."""
+    """Split both vector stores into valid and quarantined rows, counted by text and status."""
 
     def judged(store: str, text: str) -> DataFrame:
         folder = scratch_folder(spark, store)

@@ -121,7 +121,7 @@ def lexicon_delta(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def table_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append the collected names to a table that is missing, then the new ones, and read it back."""
+    """Append the collected names to a missing table, then the new ones, and read it back."""
     table = Table(spark, scratch_folder(spark, "names"), LEXICON)
     table.append(load(spark, data_dir, "entity_lexicon"))
     table.append(lexicon_delta(spark, data_dir, settings))

@@ -54,7 +54,7 @@ def listing_risk_model(
 
 
 def name_tagger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The names found in the raw text of the run date's month, by a tagger trained on earlier news."""
+    """The names that a tagger trained on earlier months finds in the text of newer articles."""
     news = load(spark, data_dir, "news_articles")
     is_earlier = F.col("d") < settings.run_date.replace(day=1)
     folder = scratch_folder(spark, "name-tagger")

@@ -43,8 +43,9 @@ def semantic_screening(
 ) -> DataFrame:
     """Run the refresh across scripts and languages, and return the hits with the ``model`` used.
 
-    Matching by meaning takes a pretrained encoder, named in ``spark.namesieve.modelFolder``. Without
-    one, a model is learned from the watchlist that matches across alphabets by spelling alone.
+    Matching by meaning takes a pretrained encoder, named in ``spark.namesieve.modelFolder``.
+    Without one, a model is learned from the watchlist that matches across alphabets by spelling
+    alone.
     """
     if folder := spark.conf.get(MODEL_FOLDER, None):
         model = OnnxModel.from_folder(folder)

@@ -2,8 +2,8 @@
 
 The statements favour clarity over speed, and the tests compare the Spark jobs with them. Each file
 is one ``SELECT`` over the input tables. A first line ``-- uses: a, b`` lets it read the results of
-other files by their names. ``NAME(x, y)`` in capitals stands for ``macros/name.sql``, with ``x`` and
-``y`` in place of ``$1`` and ``$2``.
+other files by their names. ``NAME(x, y)`` in capitals stands for ``macros/name.sql``, with ``x``
+and ``y`` in place of ``$1`` and ``$2``.
 """
 
 from __future__ import annotations

@@ -94,7 +94,7 @@ def watchlist_rescreen(
 def listing_lead_time(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How long newly listed names were in the news before their listing, and if they were flagged."""
+    """How long newly listed names were in the news beforehand, and whether they were flagged."""
     before = dictionary_of(spark, data_dir, settings)
     edits = load(spark, data_dir, "watchlist_changes")
     return changes.listing_lead_time(

@@ -31,8 +31,9 @@ VECTORS_PER_BLOCK = Limit("spark.namesieve.vectorsPerBlock", 20_000)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh or a stream's batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -117,8 +118,8 @@ def measure(rows: DataFrame, *, as_table: bool = False) -> Measured:
     inherits the planner's size estimate, which would be squared on every pass.
     """
     spark, size = rows.sparkSession, Observation()
-    row_bytes = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    observed = rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+    row_bytes = " + ".join(map(_bytes_sql, rows.schema))
+    observed = rows.observe(size, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes"))
     if as_table:
         path = scratch_folder(spark, "table")
         observed.write.parquet(path)
@@ -129,17 +130,18 @@ def measure(rows: DataFrame, *, as_table: bool = False) -> Measured:
     return Measured(frame, totals["rows"], totals["bytes"] or 0)
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    slot = F.lit(8).cast("long")
+def _bytes_sql(field: T.StructField) -> str:
+    """A generous size of a column's value: 8 bytes for its slot, and whatever it points to."""
+    name, kind = f"`{field.name}`", field.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return slot + F.zeroifnull(F.octet_length(value))
-    if isinstance(kind, T.StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return slot * (1 + F.zeroifnull(F.array_size(value)))
-    if isinstance(kind, (T.ArrayType, T.MapType)):
-        return _value_bytes(F.to_json(value), T.StringType())
-    return slot
+        content = f"octet_length({name})"
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = f"8L * array_size({name})"
+    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        content = f"2L * octet_length(string({name}))"
+    else:
+        return "8L"
+    return f"8L + coalesce({content}, 0)"
 
 
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -26,7 +26,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path component of every entry that matches a glob pattern."""
-        return sorted(e.getPath().getName() for e in self._files.globStatus(self._at(pattern)) or [])
+        entries = self._files.globStatus(self._at(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

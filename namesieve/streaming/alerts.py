@@ -84,7 +84,8 @@ class LookupAlertStream(StreamJob):
         )
         caught = lookup_join(watches, tallies, ["entity_norm", "d"])
         caught = caught.where(F.col("is_new") | F.col("is_news_new"))
-        return _merge_alerts(caught.withColumns({"first_seen": F.col("d"), "last_seen": F.col("d")}))
+        seen = {"first_seen": F.col("d"), "last_seen": F.col("d")}
+        return _merge_alerts(caught.withColumns(seen))
 
 
 def _merge_alerts(parts: DataFrame) -> DataFrame:

@@ -16,9 +16,11 @@ from namesieve.sources.schemas import CHANGE_STAMP, DICTIONARY, LONG, columns
 from namesieve.sources.table import Table
 from namesieve.streaming.job import StreamJob, UpsertTable, append_once
 
+STAMPED_SPELLINGS = columns(DICTIONARY, CHANGE_STAMP, batch_id=LONG)
+
 
 class ArticleFeedStream(StreamJob):
-    """Parses arriving feed lines, keeps the latest version of each record and quarantines bad lines."""
+    """Keeps the latest version of each record from arriving lines, and quarantines bad lines."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -51,7 +53,7 @@ class DictionaryStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self._rule = rule
-        table = Table(spark, f"{folder}/dictionary", columns(DICTIONARY, CHANGE_STAMP, batch_id=LONG))
+        table = Table(spark, f"{folder}/dictionary", STAMPED_SPELLINGS)
         self.spellings = UpsertTable(table, _newest_spellings)
         if not table.version:
             table.replace(self._spell_out(unstamped(watchlist), batch_id=-1))

@@ -101,7 +101,8 @@ class Vectors:
         if self.exact.shape[1] != other.exact.shape[1]:
             raise ValueError("the two sides of a search have vectors of different lengths")
         floor = 1 - max_distance - self._slack
-        bound_pays = floor > 0 and len(other) > _CELLS_PER_MEASURED_PAIR and not other.exact[0].all()
+        looks_sparse = not other.exact[0].all()
+        bound_pays = looks_sparse and floor > 0 and len(other) > _CELLS_PER_MEASURED_PAIR
         for part in _slices(len(rows), width=len(other)):
             some = rows[part]
             if bound_pays:

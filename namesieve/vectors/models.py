@@ -49,8 +49,8 @@ class FunctionModel:
 class TrigramModel:
     """Counts of hashed character trigrams (Weinberger et al., ICML 2009).
 
-    It needs no weights and measures spelling, not meaning. A text is padded with a space at each end,
-    and every trigram adds 1 at the position given by the first byte of its MD5.
+    It needs no weights and measures spelling, not meaning. A text is padded with a space at each
+    end, and every trigram adds 1 at the position given by the first byte of its MD5.
     """
 
     name = "md5-trigrams-256"

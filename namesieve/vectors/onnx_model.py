@@ -20,7 +20,8 @@ class OnnxModel:
     """The mean of a transformer's token states. Needs ``onnxruntime`` and ``tokenizers``.
 
     ``folder`` holds ``model.onnx`` and ``tokenizer.json``, and must exist on every executor, for
-    instance through ``--archives``. A text longer than ``max_tokens`` is encoded in several windows.
+    instance through ``--archives``. A text longer than ``max_tokens`` is encoded in several
+    windows.
     """
 
     folder: str
@@ -82,6 +83,10 @@ class _OnnxEncoder:
         mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
         ids = np.zeros(mask.shape, np.int64)
         ids[mask] = [token for window in windows for token in window]
-        offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": 0 * ids}
+        offered = {
+            "input_ids": ids,
+            "attention_mask": mask.astype(np.int64),
+            "token_type_ids": np.zeros_like(ids),
+        }
         feed = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
         return (self._session.run(None, feed)[0] * mask[:, :, None]).sum(axis=1)

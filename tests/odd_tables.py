@@ -71,8 +71,8 @@ NEWS = [
     *(article(f"chain-a{n}", "2025-09-10", "Quiet Bakery;Second Cousin") for n in range(2)),
     *(article(f"chain-b{n}", "2025-09-11", "Second Cousin;Guest 1030") for n in range(3)),
     *(article(f"apart-{n}", "2025-09-12", "Lone Couple;Lone Partner") for n in range(2)),
-    article("round-up-1", "2025-09-13", ";".join(_GUESTS[:45]), "Norvik Star"),
-    article("round-up-2", "2025-09-14", ";".join(_GUESTS[22:]), "Norvik Star"),
+    article("guest-list-1", "2025-09-13", ";".join(_GUESTS[:45]), "Norvik Star"),
+    article("guest-list-2", "2025-09-14", ";".join(_GUESTS[22:]), "Norvik Star"),
 ]
 
 WATCHLIST = [
@@ -127,7 +127,7 @@ LIST_LINES = [
     ("csv", 'L2,Person,"Cut short'),
     ("csv", "L3,Person,Too Wide,,P1,note"),
     ("csv", ""),
-    ("json", '{"id": "L4", "name": "", "aliases": ["One", null, "Two"], "program_ids": [], "x": 1}'),
+    ("json", '{"id": "L4", "name": "", "aliases": ["A", null, "B"], "program_ids": [], "x": 1}'),
     ("json", '{"id": "id"}'),
     ("json", '{"id": null, "name": "No Id"}'),
     ("json", '{"id": "L5", "name": "Cut'),

@@ -38,7 +38,9 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> Data
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def article(record_id: str, day: str | None = "2025-09-30", persons=None, orgs=None, **more) -> dict:
+def article(
+    record_id: str, day: str | None = "2025-09-30", persons=None, orgs=None, **more
+) -> dict:
     d = day and date.fromisoformat(day)
     return {"gkgrecordid": record_id, "d": d, "persons": persons, "orgs": orgs, **more}
 

@@ -65,7 +65,7 @@ def test_a_model_that_breaks_its_promise_fails_the_job():
 
 def test_each_dictionary_text_is_sent_to_the_model_once(spark, any_size):
     model, sent = counting_model(spark)
-    entries = watchlist(spark, *((f"W{n}", None, "Same Name", "SAME NAME;Other") for n in range(30)))
+    entries = watchlist(spark, *[("W1", None, "Same Name", "SAME NAME;Other")] * 30)
     assert len(embed_dictionary(name_dictionary(entries), model).collect()) == 90
     assert sent.value == 2
 

@@ -21,7 +21,7 @@ from namesieve.sources.feeds import (
 )
 from tests.support import bag, configured, feed_line, frame
 
-BAD_DATES = ["2025-02-29", "2025-1-01", "2025-10-01 ", "2025-10-01T00", "01/10/2025", "0000-01-01", " "]
+BAD_DATES = ["2025-02-29", "2025-1-01", "2025-10-01 ", "2025-10-01T00", "01/10/2025", "0000-01-01"]
 BAD_TIMES = ["20251001240000", "20251001006000", "20251001000060", "20250931000000", "202510011200"]
 BAD_TONES = ["NaN", "1e3", "+1", "1.", ".5", "1,5", " 1", "1d", "٣", "-", "1\n"]
 
@@ -34,6 +34,7 @@ NEWS_STATUS = {
     feed_line("gkgrecordid", "d"): "header",
     feed_line("", "never"): "no_id",
     feed_line("   "): "no_id",
+    feed_line(d=" "): "bad_value",
     **{feed_line(d=text): "bad_value" for text in BAD_DATES},
     **{feed_line(dt=text): "bad_value" for text in BAD_TIMES},
     **{feed_line(avg_tone=text): "bad_value" for text in BAD_TONES},
@@ -108,7 +109,8 @@ def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path, as_if_larg
 def test_loading_news_files_again_adds_only_new_ones(spark, tmp_path, folder):
     files = tmp_path / "files"
     files.mkdir()
-    (files / "1.tsv").write_text("\n".join([feed_line("a"), feed_line("a"), "", feed_line("b", "")]))
+    lines = [feed_line("a"), feed_line("a"), "", feed_line("b", "")]
+    (files / "1.tsv").write_text("\n".join(lines))
     ingest_news(read_news_files(spark, str(files)), folder)
     (files / "2.tsv").write_text(feed_line("a"))
     loaded = ingest_news(read_news_files(spark, str(files)), folder)

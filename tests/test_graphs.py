@@ -43,7 +43,9 @@ def test_components_of_a_chain_a_hub_and_loners(spark, any_size):
     nodes = [*chain, *spokes, "hub", "x", "alone"]
     least = plain_components(nodes, links)
     sizes = Counter(least.values())
-    found = connected_components(frame(spark, "node string", zip(nodes)), frame(spark, LINKS, links))
+    found = connected_components(
+        frame(spark, "node string", zip(nodes)), frame(spark, LINKS, links)
+    )
     assert bag(found) == bag((node, group, sizes[group]) for node, group in least.items())
 
 

@@ -39,10 +39,12 @@ def test_match_classifier_generalises_and_ignores_test_verdicts(spark, data_root
     reviews = load(spark, data_dir, "match_reviews")
     verdicts = dict(reviews.select("review_id", "is_match").collect())
     rows = predictions.match_classifier(spark, data_dir).collect()
-    area = area_under_roc([(r.probability, verdicts[r.review_id]) for r in rows if r.subset == "test"])
+    held_out = [row for row in rows if row.subset == "test"]
+    area = area_under_roc([(row.probability, verdicts[row.review_id]) for row in held_out])
     assert len(rows) == len(verdicts) and area >= 0.84
 
-    flipped = reviews.withColumn("is_match", F.col("is_match") != (F.to_date("opened_at") >= SEPTEMBER))
+    is_held_out = F.to_date("opened_at") >= SEPTEMBER
+    flipped = reviews.withColumn("is_match", F.col("is_match") != is_held_out)
     dictionary = dictionary_of(spark, data_dir, SETTINGS)
     outcome = classify_matches(flipped, dictionary, SETTINGS, SEPTEMBER, folder)
     assert probabilities(outcome.predictions.collect()) == pytest.approx(probabilities(rows))
@@ -52,7 +54,8 @@ def test_match_classifier_generalises_and_ignores_test_verdicts(spark, data_root
 def test_listing_model_generalises_and_ignores_test_labels(spark, data_root, folder):
     data_dir = f"{data_root}/sf0.1"
     rows = predictions.listing_risk_model(spark, data_dir).collect()
-    assert area_under_roc([(r.probability, r.later_listed) for r in rows if r.subset == "test"]) >= 0.68
+    held_out = [row for row in rows if row.subset == "test"]
+    assert area_under_roc([(row.probability, row.later_listed) for row in held_out]) >= 0.68
 
     dictionary = dictionary_of(spark, data_dir, SETTINGS)
     listings = new_listings(load(spark, data_dir, "watchlist_changes"), dictionary)
@@ -69,7 +72,8 @@ def test_odd_rows_still_get_a_probability(spark, odd_dir, query):
 
 
 def test_candidate_spans_cover_the_whole_text(spark):
-    text = "Plain words. " * 3000 + "It needs Sean O'Keefe's and Anna-Lena  Dörsch\x1f's nod, Depot 2040"
+    ending = "It needs Sean O'Keefe's and Anna-Lena  Dörsch\x1f's nod, Depot 2040"
+    text = "Plain words. " * 3000 + ending
     spans = candidate_spans(frame(spark, "text_stub string", [(text,), ("",), (None,)]))
     assert bag(spans, "entity_norm") == bag(zip(["sean okeefe", "annalena drsch", "depot 2040"]))
 

@@ -31,7 +31,8 @@ def message(*fields: tuple[int, int | str | bytes]) -> bytes:
     """Encode numbered fields as a protocol buffer, the format of ONNX files."""
 
     def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+        high, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(high) if high else bytes([low])
 
     encoded = b""
     for number, value in fields:

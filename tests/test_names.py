@@ -41,12 +41,14 @@ UNTIDY_NAMES = st.lists(
 def test_keys_and_filter_of_list_items(spark):
     articles = news(spark, article("a", persons=";".join(item for item, _, _ in ITEMS)))
     assert bag(keyed_items(articles), "entity_norm") == bag((key,) for _, key, _ in ITEMS)
-    assert bag(entity_mentions(articles), "entity_norm") == bag((k,) for _, k, kept in ITEMS if kept)
+    screenable = [(key,) for _, key, kept in ITEMS if kept]
+    assert bag(entity_mentions(articles), "entity_norm") == bag(screenable)
 
 
 def test_line_feed_drops_an_item_only_before_its_comma(spark):
     articles = news(spark, article("a", orgs="Norvik\nShipping,1;Olsen Freight,\n2"))
-    assert bag(entity_mentions(articles), "entity_type", "entity_raw") == {("org", "Olsen Freight"): 1}
+    (mention,) = entity_mentions(articles).collect()
+    assert (mention.entity_type, mention.entity_raw) == ("org", "Olsen Freight")
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -59,7 +61,8 @@ def test_keys_follow_their_plain_definitions(spark, names):
 
 def test_very_long_name_is_processed_whole(spark):
     name = " ".join(["Word"] * 200_000)
-    assert entity_mentions(news(spark, article("a", persons=name))).first().entity_norm == name.lower()
+    (mention,) = entity_mentions(news(spark, article("a", persons=name))).collect()
+    assert mention.entity_norm == name.lower()
 
 
 def test_rule_can_be_relaxed_and_keep_scripts(spark):
@@ -81,7 +84,7 @@ def test_dictionary_keeps_null_blank_and_repeated_spellings(spark):
 def test_unicode_matches_fold_accents_but_do_not_transliterate(spark):
     articles = news(
         spark,
-        article("a", persons="JÜRGEN\nMÖLLER,1;Ju\N{COMBINING DIAERESIS}rgen-Moller;...;Anna Dorsh"),
+        article("a", persons="JÜRGEN\nMÖLLER,1;Ju\N{COMBINING DIAERESIS}rgen-Moller;.;Anna Dorsh"),
         article("a", orgs="анна  дорш"),
         article("b", persons="Jurgen Moller;"),
     )
@@ -96,7 +99,8 @@ def test_unicode_matches_fold_accents_but_do_not_transliterate(spark):
 def test_shard_is_the_md5_prefix_modulo_the_shard_count(spark):
     names = ["", "marko velten", "анна"]
     shards = frame(spark, "name string", zip(names)).select(shard_of(F.col("name"), 40))
-    assert bag(shards) == bag((int(hashlib.md5(n.encode()).hexdigest()[:8], 16) % 40,) for n in names)
+    prefixes = [hashlib.md5(name.encode()).hexdigest()[:8] for name in names]
+    assert bag(shards) == bag((int(prefix, 16) % 40,) for prefix in prefixes)
 
 
 @pytest.mark.parametrize(

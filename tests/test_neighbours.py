@@ -43,7 +43,7 @@ def candidates(spark):
 
 def brute_force(max_distance=2.0, one_per_party=False, candidates=CANDIDATES):
     for query, vector in QUERIES:
-        scored = [(party, alias, plain_distance(vector, other)) for party, alias, other in candidates]
+        scored = [(*labels, plain_distance(vector, other)) for *labels, other in candidates]
         scored.sort(key=lambda row: (row[2], row[0], row[1] is not None, row[1]))
         if one_per_party:
             firsts = {row[0]: row for row in reversed(scored)}
@@ -86,7 +86,8 @@ def test_pruning_by_bounds_loses_no_match(suffix):
     texts = sorted({"".join(random.choice(list("abcdefgh "), 14)) + suffix for _ in range(900)})
     encode = TrigramModel().load()
     offered, asked = encode(texts), encode(["x" + text[1:] for text in texts[:200]])
-    block = CandidateBlock(pa.table({"text": texts, "embedding": from_matrix(offered)}), Ranking(3, ("text",)))
+    table = pa.table({"text": texts, "embedding": from_matrix(offered)})
+    block = CandidateBlock(table, Ranking(3, ("text",)))
     found = block.nearest(pa.table({"row": range(200), "embedding": from_matrix(asked)}), 0.22)
 
     lengths = np.outer((asked**2).sum(axis=1), (offered**2).sum(axis=1)) ** 0.5
@@ -145,7 +146,7 @@ def test_recall_report_equals_real_indexed_searches(queries, index):
     assert report[0].recall < report[-1].recall == 1
 
 
-def test_fraction_of_lists_rounds_up_without_float_noise():
+def test_part_of_a_list_counts_as_a_whole_one_but_float_noise_does_not():
     index = VectorIndex(np.zeros((100, 2)), None)
     assert [index.probes(fraction) for fraction in (0.001, 0.07, 0.101)] == [1, 7, 11]
 

@@ -26,7 +26,8 @@ OTHER_NAMES = {
     "stream_watchlist_dictionary": "edited_dictionary",
     "stream_lookup_alerts": "lookup_alerts",
 }
-STATEMENTS = {name: name for name in QUERIES if (files(sql) / f"{name}.sql").is_file()} | OTHER_NAMES
+SAME_NAMES = {name: name for name in QUERIES if (files(sql) / f"{name}.sql").is_file()}
+STATEMENTS = SAME_NAMES | OTHER_NAMES
 
 
 @pytest.fixture(scope="module")

@@ -55,7 +55,7 @@ def test_command_line_lists_and_runs_queries(spark, folder, odd_dir, capsys):
 
 def test_bad_input_is_refused_before_anything_is_written(spark, folder):
     with pytest.raises(SchemaError, match="dataset is missing"):
-        refresh(spark, news(spark, article("a")), watchlist(spark).drop("dataset"), folder, SETTINGS)
+        refresh(spark, news(spark), watchlist(spark).drop("dataset"), folder, SETTINGS)
     assert not Path(folder).exists()
 
 
@@ -76,7 +76,8 @@ def test_resumed_refresh_embeds_only_what_is_left(spark, folder, odd_dir, as_if_
 def test_index_follows_the_watchlist(spark, folder):
     settings = replace(SETTINGS, probe_fraction=0.1)
     articles = news(spark, article("a", persons="Marko Veltens", orgs="Norvik Shippings"))
-    store = refresh(spark, articles, watchlist(spark, ("W1", None, "Marko Velten")), folder, settings)
+    entries = watchlist(spark, ("W1", None, "Marko Velten"))
+    store = refresh(spark, articles, entries, folder, settings)
     differences = store.rescreen(watchlist(spark, ("W2", None, "Norvik Shipping")))
     assert bag(differences, "sanction_id", "outcome") == bag([("W1", "cleared"), ("W2", "new")])
 

@@ -33,7 +33,7 @@ def lookup_settings(vectors: dict):
 @pytest.fixture(scope="module")
 def screening(spark):
     articles = [
-        article("g1", "2025-09-30", "Marko Velten,10;Marko Velten,250;Li Wen,40;", "Norvik Shipping"),
+        article("g1", "2025-09-30", "Marko Velten,1;Marko Velten,25;Li Wen,4;", "Norvik Shipping"),
         article("g2", "2025-09-29", "MARCO  VELTEN,5"),
         article("g3", "2025-09-29", None, "Norvik Shipping Group,12;Stone & River;Quiet Bakery,55"),
         article("g4", "2025-07-02", "Anna-Lena Dorsch,3", ""),
@@ -90,7 +90,8 @@ def test_preview_lists_the_latest_articles_first(screening):
 
 
 def test_lookup_misses_punctuated_names_unless_normalised(spark, screening, any_size):
-    names = frame(spark, "name string", zip([" Marco Velten", "Quiet Bakery", "Anna-Lena Dorsch", None]))
+    typed = [" Marco Velten", "Quiet Bakery", "Anna-Lena Dorsch", None]
+    names = frame(spark, "name string", zip(typed))
     assert bag(risk.risk_lookup(names, risk.entity_risk(screening.hits()))) == bag(
         [
             (" Marco Velten", 1 - CLOSER, 1 - CLOSER),

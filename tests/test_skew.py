@@ -50,7 +50,8 @@ def test_only_hot_keys_are_salted_even_if_their_rows_are_equal(skewed, as_if_lar
 
 def test_sliced_numbering_and_successors_equal_a_window(skewed, any_size):
     rows, window = skewed.dropna(), Window.partitionBy("key").orderBy("id")
-    numbered = rows.select("*", F.count("*").over(Window.partitionBy("key")), F.row_number().over(window))
+    size = F.count("*").over(Window.partitionBy("key"))
+    numbered = rows.select("*", size, F.row_number().over(window))
     assert bag(number_in_order(rows, ["key"], ["id"], "number", "size")) == bag(numbered)
     followed = rows.select("*", F.lead("id").over(window))
     assert bag(next_in_order(rows, ["key"], ["id"], "id", "next")) == bag(followed)
@@ -62,7 +63,8 @@ def test_pairs_equal_brute_force(spark, any_size):
         for pair in combinations(sorted(names), 2):
             shared[pair] += 1
             weights[pair] += len(names)
-    sized = members(spark, articles).withColumn("n", F.count("*").over(Window.partitionBy("article")))
+    width = F.count("*").over(Window.partitionBy("article"))
+    sized = members(spark, articles).withColumn("n", width)
     found = recurring_pairs(sized, weight=F.col("n"))
     assert bag(found) == bag((*pair, n, weights[pair]) for pair, n in shared.items() if n >= 2)
 

@@ -51,7 +51,7 @@ def test_appending_nothing_makes_no_version(spark, folder):
 def test_failed_and_half_written_output_is_ignored(spark, folder):
     table = Table(spark, folder, IDS)
     table.replace(spark.range(2))
-    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("x")))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made up for the test'))")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.replace(failing.toDF("id"))
     spark.range(100).write.parquet(f"{folder}/write=v2_unfinished")
@@ -79,7 +79,9 @@ def test_missing_and_mistyped_columns_are_all_named(spark):
 
 
 def test_lossless_variants_of_a_type_are_accepted(spark):
-    rows = spark.sql("SELECT 1 AS ID, array(0.5F) AS v, TIMESTAMP '2025-11-02 09:30:00Z' AS t, 0 AS x")
+    rows = spark.range(1).selectExpr(
+        "1 AS ID", "array(0.5F) AS v", "TIMESTAMP '2025-11-02 09:30:00Z' AS t", "0 AS extra"
+    )
     conformed = conform(rows, columns(id=LONG, v=VECTOR, t=TIME), "rows")
     assert conformed.dtypes == [("id", "bigint"), ("v", "array<double>"), ("t", "timestamp_ntz")]
     assert conformed.first().t == datetime(2025, 11, 2, 9, 30)
@@ -96,7 +98,7 @@ def test_inputs_may_be_paths_stored_tables_or_catalog_names(spark, folder):
 
 def test_corpus_is_replaced_whole_and_sorted_within_dates(spark, folder):
     corpus = Corpus(spark, folder)
-    articles = [article(f"a{n}", f"2025-09-0{1 + n % 3}", url=f"u{n * 7 % 30:02}") for n in range(30)]
+    articles = [article("a", f"2025-09-0{1 + n % 3}", url=f"u{n * 7 % 30:02}") for n in range(30)]
     corpus.replace(news(spark, *articles), date(2025, 9, 1))
     corpus.replace(news(spark, *articles, article("undated", None)), date(2025, 9, 2))
     assert corpus.table.partitions() == ["2025-09-02", "2025-09-03"]
@@ -119,7 +121,8 @@ def test_copies_of_one_article_are_written_by_many_tasks(spark, folder):
 def test_upsert_rewrites_only_touched_dates_and_can_be_repeated(spark, folder):
     corpus, quarantine = Corpus(spark, f"{folder}/c"), news_quarantine(spark, f"{folder}/q")
     days = {"expires": "01", "moves": "02", "stays": "02", "untouched": "03"}
-    corpus.replace(news(spark, *(article(k, f"2025-09-{d}") for k, d in days.items())), date(2025, 9, 1))
+    articles = [article(record_id, f"2025-09-{day}") for record_id, day in days.items()]
+    corpus.replace(news(spark, *articles), date(2025, 9, 1))
     untouched = corpus.read(date(2025, 9, 3), date(2025, 9, 3)).inputFiles()
     texts = [feed_line("moves", "2025-09-04"), feed_line("added", "2025-09-04"), "cut short"]
     lines = [(n, "f", datetime(2025, 10, 1), text) for n, text in enumerate(texts)]
