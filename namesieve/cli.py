@@ -70,8 +70,11 @@ def _ingest_lists(args: Namespace) -> None:
 def _query(args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     query = QUERIES[args.name]
-    takes_settings = "settings" in inspect.signature(query).parameters
-    options = {"settings": _settings(args, DEFAULTS)} if takes_settings else {}
+    accepted = inspect.signature(query).parameters
+    if args.state and "folder" not in accepted:
+        raise SystemExit(f"{args.name} keeps no state")
+    offered = {"settings": _settings(args, DEFAULTS), "folder": args.state}
+    options = {name: value for name, value in offered.items() if name in accepted}
     result = query(build_session(), args.data, **options)
     if args.out:
         result.write.parquet(args.out)
@@ -131,6 +134,7 @@ def _parser() -> ArgumentParser:
     )
     query = command("query", _query, "--data", tuned=True)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--state", metavar="PATH", help="where a storing query keeps its tables")
     query.add_argument("--out", metavar="PATH", help="a new folder for the result, as Parquet")
     command("queries", _queries)
     command("unused", _unused, "--table")

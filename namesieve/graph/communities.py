@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.graph.edges import Graph, contract, follow_labels, name_groups
+from namesieve.graph.edges import Graph, follow_labels, name_groups, relabel
 from namesieve.operators.joins import lookup_join
 from namesieve.runtime import Measured, measure
 
@@ -44,7 +44,7 @@ def find_communities(links: DataFrame, sweeps: int = 2, min_gain: float = 0.02)
                 state, nodes = _sweep(graph, state, total, sweep)
         levels.append(state.select("node", "label"))
         once = graph.edges.frame.where(F.col("node") < F.col("neighbour"))
-        between = contract(once.toDF("left", "right", "weight"), levels[-1])
+        between = relabel(once.toDF("left", "right", "weight"), levels[-1])
         graph = Graph(between.groupBy("left", "right").agg(F.sum("weight").alias("weight")))
         previous, modularity = modularity, _modularity(graph, nodes.frame, total)
         if not graph.edges.rows or modularity - previous < min_gain:

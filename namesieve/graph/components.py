@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.graph.edges import ENDS, contract, follow_labels, name_groups
+from namesieve.graph.edges import ENDS, follow_labels, name_groups, relabel
 from namesieve.runtime import ROWS_PER_TASK, measure
 from namesieve.vectors.block_search import encode
 
@@ -24,7 +24,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     remaining, levels = measure(links.select(*ENDS)), []
     while remaining.rows or not levels:
         levels.append(measure(_choose_labels(remaining.frame, seed=len(levels)), as_table=True))
-        remaining = measure(contract(remaining.frame, levels[-1]).distinct())
+        remaining = measure(relabel(remaining.frame, levels[-1]).distinct())
     labelled = nodes.join(follow_labels(levels), "node", "left")
     return name_groups(labelled.withColumn("label", F.coalesce("label", "node")))
 

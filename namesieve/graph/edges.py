@@ -50,7 +50,7 @@ class Graph:
         return self._partitioned.join(self._hubs.replicate(values.frame), ["node", SALT]).drop(SALT)
 
 
-def contract(links: DataFrame, labels: Measured) -> DataFrame:
+def relabel(links: DataFrame, labels: Measured) -> DataFrame:
     """Replace both ends of each link by their ``label``, and drop the links within a label."""
     for end in ENDS:
         lookup = labels.select(F.col("node").alias(end), "label")

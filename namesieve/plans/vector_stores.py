@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.functions.vectors import is_valid_vector, vector_status
+from namesieve.functions.vectors import vector_status
 from namesieve.operators.embedding import compact_vectors, valid_vectors
 from namesieve.operators.index import VectorIndex, build_ivf
 from namesieve.plans.ingest import Ingested
-from namesieve.runtime import together
+from namesieve.runtime import measure, together
 from namesieve.sources.schemas import INT, VECTOR, columns
 from namesieve.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 CENTRES = columns(list_id=INT, centre=VECTOR)
 
 
@@ -46,16 +50,13 @@ class StoredIndex:
 
     def rebuild(self, vectors: DataFrame, dimension: int, lists: int) -> int:
         """Replace the index, and return how many invalid vectors were left out."""
-        spark = vectors.sparkSession
-        index, left_out = together(
-            spark,
-            lambda: build_ivf(valid_vectors(vectors, dimension), lists),
-            vectors.where(~is_valid_vector(F.col("embedding"), dimension)).count,
-        )
+        spark, offered = vectors.sparkSession, measure(vectors)
+        index = build_ivf(valid_vectors(offered.frame, dimension), lists)
         centres = {"list_id": np.arange(len(index.centres)), "centre": index.centres.tolist()}
         self.centres.replace(spark.createDataFrame(pa.table(centres), CENTRES).coalesce(1))
-        self.members.replace(index.members, centres=self.centres.version, left_out=left_out)
-        return left_out
+        indexed = self.members.replace(index.members, centres=self.centres.version)
+        log.info("indexed %d vectors and left out %d invalid ones", indexed, offered.rows - indexed)
+        return offered.rows - indexed
 
     def load(self) -> VectorIndex:
         members = self.members.read()

@@ -1,6 +1,6 @@
 """Ready-made jobs and reports over a folder of input tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame, and most also accept
-``settings``. Queries that store something do so in a new folder under ``spark.checkpoint.dir`` and
-return what they read back; to keep state between runs, use the classes in ``namesieve.plans``.
+``settings``. Queries that store something return what they read back. They store it under
+``folder``, where the next run finds it, or else in a new folder under ``spark.checkpoint.dir``.
 """

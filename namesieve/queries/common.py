@@ -59,9 +59,9 @@ def hosted_dictionary_vectors(spark: SparkSession, data_dir: str, settings: Sett
     return attach_embeddings(dictionary_of(spark, data_dir, settings), text_vectors)
 
 
-def stored_copy(rows: DataFrame, label: str) -> Table:
-    """A new table that holds ``rows``."""
-    table = Table(rows.sparkSession, scratch_folder(rows.sparkSession, label))
+def replace_table(rows: DataFrame, folder: str | None = None) -> Table:
+    """Make ``rows`` the whole table in ``folder``, or in a new scratch folder."""
+    table = Table(rows.sparkSession, folder or scratch_folder(rows.sparkSession, "output"))
     table.replace(rows)
     return table
 

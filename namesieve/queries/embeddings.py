@@ -19,7 +19,7 @@ from namesieve.queries.common import (
     dims,
     edited_watchlist_of,
     hosted_dictionary_vectors,
-    stored_copy,
+    replace_table,
 )
 from namesieve.runtime import scratch_folder, together
 from namesieve.settings import Quota, Settings
@@ -40,23 +40,27 @@ def distinct_texts(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def table_replace(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage the watchlist's texts, replace them by those of the edited list, and read them back."""
-    staged = stored_copy(distinct_texts(spark, data_dir, settings), "texts")
+    staged = replace_table(distinct_texts(spark, data_dir, settings))
     edited = name_dictionary(edited_watchlist_of(spark, data_dir), settings.names)
     staged.replace(embedding.distinct_texts(edited, "norm_name"))
     return staged.read()
 
 
-def watchlist_embed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def watchlist_embed(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
     """Embed and store every watchlist name and alias."""
     vectors = embedding.embed_dictionary(dictionary_of(spark, data_dir, settings), settings.model)
-    stored = stored_copy(vectors, "watchlist-vectors").read()
+    stored = replace_table(vectors, folder).read()
     return stored.select("*", dims(), counts()).drop("embedding")
 
 
-def lexicon_embed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def lexicon_embed(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
     """Embed and store the whole lexicon, in as many budgeted runs as it takes."""
     quota = _quota(settings)
-    vectors = NameVectors(spark, scratch_folder(spark, "name-vectors"), settings.model)
+    vectors = NameVectors(spark, folder or scratch_folder(spark, "name-vectors"), settings.model)
     vectors.fill(load(spark, data_dir, "entity_lexicon"), quota)
     sharded = embedding.assign_shards(vectors.table.read(), quota.shards)
     return sharded.select("doc_id", "entity_norm", "shard", "run_no", counts())
@@ -100,12 +104,13 @@ def valid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("entity_norm", vector_checksum(F.col("embedding")).alias("checksum"))
 
 
-def vector_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split both vector stores into valid and quarantined rows, counted by text and status."""
+    folder = folder or scratch_folder(spark, "validation")
 
     def judged(store: str, text: str) -> DataFrame:
-        folder = scratch_folder(spark, store)
-        split = validate_vectors(load(spark, data_dir, store), HOSTED_DIMENSION, folder)
+        vectors = load(spark, data_dir, store)
+        split = validate_vectors(vectors, HOSTED_DIMENSION, f"{folder}/{store}")
         valid = split.accepted.read().withColumn("status", F.lit("valid"))
         rows = valid.unionByName(split.quarantine.read())
         return rows.select(F.lit(store).alias("store"), F.col(text).alias("content"), "status")
@@ -118,22 +123,24 @@ def vector_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.union(texts).groupBy(*names.columns).agg(F.count("*").alias("row_count"))
 
 
-def embedding_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_store_compact(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Reduce a stored copy of the name vectors to one valid vector per name."""
-    table = stored_copy(load(spark, data_dir, "entity_embeddings"), "name-vectors")
+    table = replace_table(load(spark, data_dir, "entity_embeddings"), folder)
     compact_vector_table(table, HOSTED_DIMENSION)
     checksum = vector_checksum(F.col("embedding")).alias("checksum")
     return table.read().select("entity_norm", "stored_rows", "valid_rows", checksum)
 
 
 def attach_embeddings(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Store each dictionary row with the hosted model's vector for its text."""
     attached = hosted_dictionary_vectors(spark, data_dir, settings)
     vector = F.col("embedding")
     return (
-        stored_copy(attached, "watchlist-vectors")
+        replace_table(attached, folder)
         .read()
         .withColumn("is_valid", is_valid_vector(vector, HOSTED_DIMENSION))
         .withColumn("checksum", F.when(F.col("is_valid"), vector_checksum(vector)))

@@ -29,9 +29,10 @@ def news_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "news_articles")
 
 
-def news_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the raw feed into an article table and a quarantine, and account for every line."""
-    loaded = ingest_news(load(spark, data_dir, "news_feed_lines"), scratch_folder(spark, "feed"))
+    lines = load(spark, data_dir, "news_feed_lines")
+    loaded = ingest_news(lines, folder or scratch_folder(spark, "feed"))
     accepted = loaded.accepted.read().select("line_id", F.lit(OK).alias("status"), *NEWS.names)
     rejected = loaded.quarantine.read().select("line_id", "status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
@@ -49,33 +50,38 @@ def corpus_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def corpus_materialize(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Store the window's articles as the date-partitioned corpus, and read it back."""
-    return _stored_corpus(spark, data_dir, settings).read(settings.window_start)
+    return _stored_corpus(spark, data_dir, settings, folder).read(settings.window_start)
 
 
 def corpus_bounded_read(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Store the corpus, then read only the run date's month up to the run date."""
-    corpus = _stored_corpus(spark, data_dir, settings)
+    corpus = _stored_corpus(spark, data_dir, settings, folder)
     return corpus.read(settings.run_date.replace(day=1), settings.run_date)
 
 
-def corpus_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def corpus_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
     """Apply the next days' feed to the stored corpus, and tell where each row came from."""
-    corpus = _stored_corpus(spark, data_dir, settings)
+    folder = folder or scratch_folder(spark, "upsert")
+    corpus = _stored_corpus(spark, data_dir, settings, f"{folder}/corpus")
     start = settings.window_start + timedelta(FEED_DAYS)
-    quarantine = news_quarantine(spark, scratch_folder(spark, "quarantine"))
+    quarantine = news_quarantine(spark, f"{folder}/quarantine")
     origins = corpus.upsert(load(spark, data_dir, "news_feed_lines"), start, quarantine)
     return lookup_join(corpus.read(start), origins, "gkgrecordid", "left").select(
         *NEWS.names, F.coalesce("origin", F.lit("kept")).alias("origin")
     )
 
 
-def _stored_corpus(spark: SparkSession, data_dir: str, settings: Settings) -> Corpus:
-    corpus = Corpus(spark, scratch_folder(spark, "corpus"))
+def _stored_corpus(
+    spark: SparkSession, data_dir: str, settings: Settings, folder: str | None
+) -> Corpus:
+    corpus = Corpus(spark, folder or scratch_folder(spark, "corpus"))
     corpus.replace(load(spark, data_dir, "news_articles"), settings.window_start)
     return corpus
 
@@ -128,15 +134,18 @@ def table_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return table.read()
 
 
-def lexicon_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def lexicon_append(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
     """Grow the stored lexicon twice over, and show each name's rows and whether it is new."""
-    lexicon = Lexicon(spark, scratch_folder(spark, "lexicon"))
+    lexicon = Lexicon(spark, folder or scratch_folder(spark, "lexicon"))
     lexicon.adopt(load(spark, data_dir, "entity_lexicon"))
     mentioned = mentions_of(spark, data_dir, settings)
     for _ in range(2):
         lexicon.grow(mentioned, settings.run_date)
+    added_now = F.col("added_on").eqNullSafe(settings.run_date)
     return (
         lexicon.table.read()
         .groupBy("entity_norm")
-        .agg(F.bool_or(F.isnotnull("added_on")).alias("is_new"), F.count("*").alias("stored_rows"))
+        .agg(F.bool_or(added_now).alias("is_new"), F.count("*").alias("stored_rows"))
     )

@@ -1,4 +1,7 @@
-"""Training, saving and applying the models. Each query logs its quality on held-out rows."""
+"""Training, saving and applying the models.
+
+Each query saves its model, and its quality on held-out rows, in a folder that must be new.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def match_classifier(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """The chance that each suspected match is real. The run date's month is held out."""
     outcome = classify_matches(
@@ -30,7 +33,7 @@ def match_classifier(
         dictionary_of(spark, data_dir, settings),
         settings,
         test_from=settings.run_date.replace(day=1),
-        folder=scratch_folder(spark, "match-classifier"),
+        folder=folder or scratch_folder(spark, "match-classifier"),
     )
     return _reported("match classifier", outcome)
 
@@ -39,6 +42,7 @@ def listing_risk_model(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
+    folder: str | None = None,
     edits_from: date = date(2025, 8, 1),
 ) -> DataFrame:
     """The chance that each unlisted name gets listed, from the news before the edits began."""
@@ -47,17 +51,19 @@ def listing_risk_model(
         load(spark, data_dir, "news_articles").where(F.col("d") < edits_from),
         dictionary,
         new_listings(load(spark, data_dir, "watchlist_changes"), dictionary, settings.names),
-        scratch_folder(spark, "listing-risk"),
+        folder or scratch_folder(spark, "listing-risk"),
         settings.names,
     )
     return _reported("listing risk model", outcome)
 
 
-def name_tagger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def name_tagger(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
     """The names that a tagger trained on earlier months finds in the text of newer articles."""
     news = load(spark, data_dir, "news_articles")
     is_earlier = F.col("d") < settings.run_date.replace(day=1)
-    folder = scratch_folder(spark, "name-tagger")
+    folder = folder or scratch_folder(spark, "name-tagger")
     outcome = learn_and_tag(news.where(is_earlier), news.where(~is_earlier), folder, settings.names)
     return _reported("name tagger", outcome)
 

@@ -8,7 +8,7 @@ from namesieve.operators import coverage, reports, trends
 from namesieve.operators.joins import union_all
 from namesieve.operators.mentions import name_totals
 from namesieve.plans import views
-from namesieve.queries.common import DEFAULTS, screening_of, stored_copy
+from namesieve.queries.common import DEFAULTS, replace_table, screening_of
 from namesieve.runtime import checkpoint
 from namesieve.settings import Settings
 
@@ -75,11 +75,11 @@ def party_media_profile(
 
 
 def party_reach_approx(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Each party's distinct pages and publishers over 7, 30 and 90 days, from stored sketches."""
     summaries = trends.daily_reach(screening_of(spark, data_dir, settings).hits())
-    return trends.party_reach(stored_copy(summaries, "daily-reach").read(), settings.run_date)
+    return trends.party_reach(replace_table(summaries, folder).read(), settings.run_date)
 
 
 def party_associates(

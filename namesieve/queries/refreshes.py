@@ -1,4 +1,4 @@
-"""The whole refresh from empty state: plain, indexed, multilingual, interrupted and a month on."""
+"""The whole refresh: plain, indexed, multilingual, interrupted and a month on."""
 
 from __future__ import annotations
 
@@ -24,22 +24,23 @@ MODEL_FOLDER = "spark.namesieve.modelFolder"
 
 
 def screening_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Run the refresh, storing all state and reports, and return the hits."""
-    return _refresh(spark, data_dir, scratch_folder(spark, "screening"), settings).hits.read()
+    folder = folder or scratch_folder(spark, "screening")
+    return _refresh(spark, data_dir, folder, settings).hits.read()
 
 
 def screening_refresh_indexed(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Run the refresh with a search that visits a part of a stored index, by default a tenth."""
     fraction = settings.probe_fraction or DEFAULT_PROBE_FRACTION
-    return screening_refresh(spark, data_dir, replace(settings, probe_fraction=fraction))
+    return screening_refresh(spark, data_dir, replace(settings, probe_fraction=fraction), folder)
 
 
 def semantic_screening(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Run the refresh across scripts and languages, and return the hits with the ``model`` used.
 
@@ -52,7 +53,8 @@ def semantic_screening(
     else:
         model = learn_romanisation(load(spark, data_dir, "watchlist"))
     multilingual = replace(settings, model=model, names=replace(settings.names, keep_scripts=True))
-    return screening_refresh(spark, data_dir, multilingual).withColumn("model", F.lit(model.name))
+    hits = screening_refresh(spark, data_dir, multilingual, folder)
+    return hits.withColumn("model", F.lit(model.name))
 
 
 def screening_refresh_resume(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators import risk
-from namesieve.queries.common import DEFAULTS, dictionary_of, screening_of, stored_copy
+from namesieve.queries.common import DEFAULTS, dictionary_of, replace_table, screening_of
 from namesieve.settings import Settings
 from namesieve.sources.inputs import load
 from namesieve.sources.schemas import MATCHES
@@ -23,10 +23,11 @@ def hits_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def scored_hits_export(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
-    """Write every hit with its risk score to a folder for analysts, and read it back."""
-    return stored_copy(risk.score_matches(hits_export(spark, data_dir, settings)), "export").read()
+    """Replace the analysts' export of every hit with its risk score, and read it back."""
+    scored = risk.score_matches(hits_export(spark, data_dir, settings))
+    return replace_table(scored, folder).read()
 
 
 def entity_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -65,19 +65,21 @@ def stored_state_hits(
 
 
 def vector_index_build(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Build and store an index of the watchlist texts, and show each text's list and its size."""
-    members = _stored_index(load(spark, data_dir, "watchlist_vectors"), settings).members
+    members = _stored_index(load(spark, data_dir, "watchlist_vectors"), settings, folder).members
     sizes = members.groupBy("list_id").agg(F.count("*").alias("list_size"))
     return lookup_join(members, sizes, "list_id").select("content", "list_id", "list_size")
 
 
-def knn_ivf(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def knn_ivf(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
     """Each stored name's nearest watchlist rows within a part of the index, by default a tenth."""
     return index.knn_ivf(
         _names(spark, data_dir),
-        _dictionary_index(spark, data_dir, settings),
+        _stored_index(_candidates(spark, data_dir, settings), settings, folder),
         Ranking(settings.neighbours, matching.PARTY),
         settings.probe_fraction or index.DEFAULT_PROBE_FRACTION,
     )
@@ -87,7 +89,7 @@ def index_recall(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """How many true matches the index finds as more of its lists are searched."""
     return index.index_recall(
         _names(spark, data_dir),
-        _dictionary_index(spark, data_dir, settings),
+        index.build_ivf(_candidates(spark, data_dir, settings), settings.index_lists),
         Ranking(settings.neighbours, matching.PARTY),
         settings.max_distance,
     )
@@ -105,13 +107,13 @@ def _nearest_rows(
     return search.nearest(_names(spark, data_dir), max_distance)
 
 
-def _dictionary_index(spark: SparkSession, data_dir: str, settings: Settings) -> index.VectorIndex:
+def _candidates(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     attached = hosted_dictionary_vectors(spark, data_dir, settings)
-    candidates = matching.search_candidates(attached, HOSTED_DIMENSION, settings.neighbours)
-    return _stored_index(candidates, settings)
+    return matching.search_candidates(attached, HOSTED_DIMENSION, settings.neighbours)
 
 
-def _stored_index(vectors: DataFrame, settings: Settings) -> index.VectorIndex:
-    stored = StoredIndex(vectors.sparkSession, scratch_folder(vectors.sparkSession, "index"))
+def _stored_index(vectors: DataFrame, settings: Settings, folder: str | None) -> index.VectorIndex:
+    spark = vectors.sparkSession
+    stored = StoredIndex(spark, folder or scratch_folder(spark, "index"))
     stored.rebuild(vectors, HOSTED_DIMENSION, settings.index_lists)
     return stored.load()

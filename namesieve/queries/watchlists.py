@@ -16,7 +16,7 @@ from namesieve.queries.common import (
     dictionary_of,
     edited_watchlist_of,
     mentions_of,
-    stored_copy,
+    replace_table,
 )
 from namesieve.runtime import checkpoint, scratch_folder, together
 from namesieve.settings import Settings
@@ -29,10 +29,12 @@ def watchlist_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "watchlist")
 
 
-def watchlist_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_feed_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load the publishers' CSV and JSON lines into one table, and account for every line."""
     lines = load(spark, data_dir, "watchlist_feed_lines")
-    loaded = ingest_watchlists(lines, scratch_folder(spark, "lists"))
+    loaded = ingest_watchlists(lines, folder or scratch_folder(spark, "lists"))
     source = ("line_id", "dataset", "published_on")
     accepted = loaded.accepted.read().select(*source, F.lit(OK).alias("status"), *CSV_ENTRY.names)
     rejected = loaded.quarantine.read().select(*source, "status")
@@ -49,17 +51,18 @@ def name_dictionary(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return dictionary_of(spark, data_dir, settings)
 
 
-def watchlist_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the watchlist, merge the delivered edits into it, and read it back."""
-    stored = StoredWatchlist(spark, scratch_folder(spark, "watchlist"))
-    stored.replace(load(spark, data_dir, "watchlist"))
+def watchlist_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the delivered edits into the stored watchlist, which starts as the given one."""
+    stored = StoredWatchlist(spark, folder or scratch_folder(spark, "watchlist"))
+    if not stored.table.version:
+        stored.replace(load(spark, data_dir, "watchlist"))
     stored.merge(load(spark, data_dir, "watchlist_changes"))
     return stored.read()
 
 
-def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store every version of every entry with the period that it was in force."""
-    return stored_copy(_history(spark, data_dir), "history").read()
+    return replace_table(_history(spark, data_dir), folder).read()
 
 
 def point_in_time_hits(

@@ -47,6 +47,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which must outlive any executor.
 
@@ -55,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="namesieve-")
     if not context.getCheckpointDir():
@@ -69,9 +73,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks keep all cores busy, including those that a cluster has yet to allocate."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

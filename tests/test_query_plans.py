@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from namesieve.operators.joins import HotKeys, lookup_join
+from namesieve.operators.neighbours import QuerySteps
 from namesieve.queries.catalog import QUERIES
 from namesieve.runtime import BROADCAST_BYTES, measure, shared_folder
 from namesieve.sources.feeds import is_accepted, parse_news_lines
 from namesieve.sources.inputs import load
+from namesieve.vectors.block_search import CandidateBlock, Ranking
+from namesieve.vectors.models import TrigramModel
 from tests.support import configured
 
 
@@ -71,6 +78,21 @@ def test_keys_of_different_types_are_refused(spark):
         lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    steps = QuerySteps(TrigramModel(), "text")
+
+    def task():
+        (batch,) = steps.run([pa.record_batch({"text": ["marko velten"]})])
+        block = CandidateBlock(batch, Ranking(1, ("text",)))
+        return block.nearest(batch.drop_columns("text"), 0.0).num_rows
+
+    script = "import pickle, sys; sys.modules['namesieve'] = None; "
+    script += "print(pickle.load(sys.stdin.buffer)())"
+    command = [sys.executable, "-c", script]
+    output = subprocess.check_output(command, input=cloudpickle.dumps(task), cwd=tmp_path)
+    assert output.strip() == b"1"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from namesieve.plans.corpus import Corpus
 from namesieve.plans.ingest import news_quarantine
 from namesieve.plans.watchlist import StoredWatchlist
+from namesieve.queries.catalog import QUERIES
 from namesieve.sources import schemas
 from namesieve.sources.inputs import watchlist_scan
 from namesieve.sources.schemas import LONG, TIME, VECTOR, SchemaError, columns, conform
@@ -96,6 +97,15 @@ def test_inputs_may_be_paths_stored_tables_or_catalog_names(spark, folder):
         assert ids(watchlist_scan(spark, source)) == ["W1"]
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["news_feed_ingest", "lexicon_append", "lexicon_embed", "watchlist_merge", "watchlist_embed"],
+)
+def test_running_a_job_again_in_its_folder_changes_nothing(spark, odd_dir, folder, name):
+    QUERIES[name](spark, odd_dir, folder=folder)
+    assert bag(QUERIES[name](spark, odd_dir, folder=folder)) == bag(run_sql(odd_dir, name)[1])
+
+
 def test_corpus_is_replaced_whole_and_sorted_within_dates(spark, folder):
     corpus = Corpus(spark, folder)
     articles = [article("a", f"2025-09-0{1 + n % 3}", url=f"u{n * 7 % 30:02}") for n in range(30)]
