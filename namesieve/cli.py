@@ -10,7 +10,7 @@ from dataclasses import replace
 from datetime import date
 
 from namesieve.functions.names import NameRule
-from namesieve.plans.ingest import Ingested, ingest_news, ingest_watchlists
+from namesieve.plans.ingest import Ingested, ingest_news, ingest_watchlists, latest_entries
 from namesieve.plans.refresh import refresh
 from namesieve.queries.catalog import QUERIES
 from namesieve.queries.common import DEFAULTS
@@ -62,9 +62,12 @@ def _ingest_news(args: Namespace) -> None:
 
 
 def _ingest_lists(args: Namespace) -> None:
-    """Load the CSV and JSON files of several watchlists into one table."""
+    """Load the CSV and JSON files of several lists; OUT/latest is the watchlist that they give."""
+    spark = build_session()
     lists = {dataset: ListFiles(folder, file_format) for dataset, file_format, folder in args.list}
-    _show_rejections(ingest_watchlists(read_watchlist_files(build_session(), lists), args.out))
+    loaded = ingest_watchlists(read_watchlist_files(spark, lists), args.out)
+    Table(spark, f"{args.out}/latest").replace(latest_entries(loaded.accepted.read()))
+    _show_rejections(loaded)
 
 
 def _query(args: Namespace) -> None:

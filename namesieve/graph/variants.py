@@ -28,6 +28,9 @@ _BUCKET_SIZE = 2000
 # How many rows of a tile are compared first, to find a crowd of near copies if there is one.
 _SCOUTS = 64
 
+# A block is compared with itself in strips of this many rows, each with the rows from there on.
+_STRIP = 1024
+
 
 def name_variant_clusters(
     name_vectors: DataFrame, max_distance: float = 0.10, recall: float = 0.98
@@ -38,19 +41,15 @@ def name_variant_clusters(
     unrelated names are never joined. A link right at the cutoff is found with probability
     ``recall``, and closer ones more surely.
     """
-    named = checkpoint(name_vectors.select(F.col("entity_norm").alias("node"), "embedding"))
-    distinct = measure(
-        named.groupBy("embedding").agg(F.min("node").alias("left"), F.count("*").alias("copies"))
-    )
-    twins = lookup_join(named, distinct.frame.where(F.col("copies") > 1), "embedding")
-    bucketed = _hash_into_buckets(distinct.select("left", "embedding"), max_distance, recall)
+    named = measure(name_vectors.select(F.col("entity_norm").alias("node"), "embedding"))
+    nodes, bucketed = named.frame.select("node"), _hash_into_buckets(named, max_distance, recall)
 
+    # A bucket that would overfill a task is first compared only within blocks.
     crowded = measure(blocks_per_cell(bucketed, "blocks").where(F.col("blocks") > 1))
     block = F.zeroifnull(F.pmod(F.xxhash64("node", CELL), "blocks"))
     blocked = lookup_join(bucketed, crowded, CELL, "left")
     within_blocks = _link_tiles(blocked.withColumns({"own": block, "other": block}), max_distance)
-    nodes = named.select("node")
-    clusters = connected_components(nodes, within_blocks.union(twins.select("left", "node")))
+    clusters = connected_components(nodes, within_blocks)
     if crowded.rows:
         known = clusters.select("group", "node")
         members = checkpoint(lookup_join(bucketed, crowded, CELL, "left_semi").join(known, "node"))
@@ -80,7 +79,7 @@ def _hash_into_buckets(vectors: Measured, max_distance: float, recall: float) ->
             sides = (Vectors(matrix).exact @ planes > 0).reshape(len(matrix), hashes, bits)
             buckets = sides @ (1 << np.arange(bits)) + (np.arange(hashes) << bits)
             packed = pa.array([row.tobytes() for row in matrix], pa.binary())
-            yield pa.record_batch({"node": batch[0], "packed": packed, CELLS: list(buckets)})
+            yield pa.record_batch({"node": batch["node"], "packed": packed, CELLS: list(buckets)})
 
     schema = f"node string, packed binary, {CELLS} array<long>"
     hashed = checkpoint(vectors.frame.mapInArrow(add_hashes, schema))
@@ -139,7 +138,12 @@ def _link_tile(tile: pa.Table, max_distance: float) -> pa.Table:
     low, high = (np.flatnonzero(own == tile[end][0].as_py()) for end in ("low", "high"))
     compare(low[:_SCOUTS], high)
     in_crowd = roots == np.bincount(roots).argmax()
-    compare(low[~in_crowd[low]], high)
-    compare(low[in_crowd[low]], high[~in_crowd[high]])
+    low_rest, high_rest = low[~in_crowd[low]], high[~in_crowd[high]]
+    compare(low[in_crowd[low]], high_rest)
+    if np.array_equal(low, high):
+        for start in range(0, len(low_rest), _STRIP):
+            compare(low_rest[start : start + _STRIP], low_rest[start:])
+    else:
+        compare(low_rest, high)
     linked = np.flatnonzero(roots != np.arange(len(tile)))
     return pa.table({"left": tile["node"].take(roots[linked]), "right": tile["node"].take(linked)})

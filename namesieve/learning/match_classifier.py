@@ -28,7 +28,7 @@ def _likeness() -> dict[str, Column]:
 
     def edits_between(one: Column, other: Column) -> Column:
         count = F.levenshtein(F.array_join(one, " "), F.array_join(other, " "), _MAX_EDITS)
-        return F.coalesce(F.nullif(count, F.lit(-1)), F.lit(_MAX_EDITS))
+        return F.when(count >= 0, count).otherwise(_MAX_EDITS)
 
     edits = F.least(
         edits_between(name, spelling), edits_between(F.sort_array(name), F.sort_array(spelling))

@@ -83,3 +83,10 @@ def ingest_watchlists(lines: DataFrame, folder: str) -> Ingested:
         lambda: quarantine.replace(parsed.where(~is_accepted())),
     )
     return Ingested(entries, quarantine)
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """A watchlist to screen against: each list's last published entry for each party."""
+    latest_first = map(F.desc, ("published_on", "line_id", *CSV_ENTRY.names[1:]))
+    latest = top_per_group(entries, ["dataset", "id"], list(latest_first))
+    return latest.select(*schemas.WATCHLIST.names, "published_on")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from namesieve.operators.embedding import embed_names, queue_names, shard_sizes
 from namesieve.operators.mentions import lexicon_delta
-from namesieve.runtime import measure
+from namesieve.runtime import measure, task_count
 from namesieve.settings import Quota
 from namesieve.sources.schemas import DATE, INT, LEXICON, NAME_VECTORS, columns
 from namesieve.sources.table import Table
@@ -22,6 +22,9 @@ from namesieve.vectors.models import TextModel
 
 log = logging.getLogger(__name__)
 
+# Even without a quota, a large backlog is stored in several runs, so that a stop loses little.
+_NAMES_PER_TASK_AND_RUN = 100_000
+
 
 class Lexicon:
     """Every name ever seen, with the run date that it was ``added_on``. Nothing is evicted."""
@@ -84,6 +87,9 @@ class NameVectors:
         pending = measure(lexicon_delta(names, self.table.read()))
         if not pending.rows:
             return EmbeddingReport(0, 0, 0, pending.frame)
+        names_per_run = _NAMES_PER_TASK_AND_RUN * task_count(self.table.spark)
+        if not quota and pending.rows > names_per_run:
+            quota = Quota(shards=1, per_shard=names_per_run)
         if quota:
             tried, stored, backlog = self._fill_within(quota, pending.frame)
         else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namesieve.operators import changes, dictionary
 from namesieve.operators.matching import Matcher
 from namesieve.operators.mentions import name_totals
-from namesieve.plans.ingest import ingest_watchlists
+from namesieve.plans.ingest import ingest_watchlists, latest_entries
 from namesieve.plans.refresh import ScreeningStore
 from namesieve.plans.watchlist import StoredWatchlist
 from namesieve.queries.common import (
@@ -20,7 +20,7 @@ from namesieve.queries.common import (
 )
 from namesieve.runtime import checkpoint, scratch_folder, together
 from namesieve.settings import Settings
-from namesieve.sources.feeds import CSV_ENTRY, OK
+from namesieve.sources.feeds import CSV_ENTRY, OK, is_accepted, parse_watchlist_lines
 from namesieve.sources.inputs import load
 
 
@@ -41,6 +41,14 @@ def watchlist_feed_ingest(
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def watchlist_feed_latest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store the publishers' latest entry for each party, as a watchlist that a refresh can read."""
+    parsed = parse_watchlist_lines(load(spark, data_dir, "watchlist_feed_lines"))
+    return replace_table(latest_entries(parsed.where(is_accepted())), folder).read()
+
+
 def explode_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per alias on the watchlist."""
     return dictionary.explode_aliases(load(spark, data_dir, "watchlist"))

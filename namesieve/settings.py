@@ -39,7 +39,7 @@ class Settings:
         max_distance: The greatest cosine distance that counts as a match. Tune it per model.
         index_lists: How many lists a vector index has at most.
         probe_fraction: The share of index lists that a refresh searches; ``None`` searches exactly.
-        quota: The embedding budget of a refresh; ``None`` embeds all new names in one run.
+        quota: The embedding budget of a refresh; ``None`` for a model that is not metered.
     """
 
     run_date: date = field(default_factory=lambda: datetime.now(UTC).date())

@@ -15,6 +15,9 @@ from namesieve.vectors.cosine import from_matrix
 
 Encoder = Callable[[list[str]], np.ndarray | Sequence[Sequence[float] | None]]
 
+# So many errors without a success between them are taken for an outage, and fail the task.
+_OUTAGE_ERRORS = 200
+
 
 class TextModel(Protocol):
     """A picklable description of a model.
@@ -79,37 +82,50 @@ def embed_batches(
     batches: Iterable[pa.RecordBatch], model: TextModel, column: str
 ) -> Iterator[pa.RecordBatch]:
     """Append ``embedding`` to each batch. Null and failed texts get an empty vector."""
-    encode = None
+    encoder = None
     for batch in batches:
-        encode = encode or model.load()
+        encoder = encoder or _GuardedEncoder(model)
         texts = batch[column].dictionary_encode()
-        matrix = _encode_or_isolate(encode, texts.dictionary.to_pylist(), model.dimension)
-        vectors = from_matrix(matrix)
+        vectors = from_matrix(encoder.encode(texts.dictionary.to_pylist()))
         if len(vectors) < len(texts):
             vectors = vectors.take(texts.indices).fill_null([])
         yield batch.append_column("embedding", vectors)
 
 
-def _encode_or_isolate(encode: Encoder, texts: list[str], dimension: int) -> np.ndarray:
-    """One row per text, all zero for a failed one. A batch that raises is halved and retried."""
-    matrix = np.zeros((len(texts), dimension))
-    try:
-        vectors = encode(texts) if texts else matrix
-    except MemoryError:
-        raise
-    except Exception as error:
-        if len(texts) == 1:
+class _GuardedEncoder:
+    """Keeps a bad text from failing its batch, but does not hide a model that is down."""
+
+    def __init__(self, model: TextModel):
+        self._encode, self._dimension = model.load(), model.dimension
+        self._errors_in_a_row = 0
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        """One row per text, all zero for a failed one. A batch that raises is retried in halves."""
+        try:
+            vectors = self._encode(texts) if texts else []
+        except Exception as error:
+            self._errors_in_a_row += 1
+            if self._errors_in_a_row >= _OUTAGE_ERRORS:
+                raise
+            if len(texts) > 1:
+                middle = len(texts) // 2
+                return np.vstack([self.encode(texts[:middle]), self.encode(texts[middle:])])
             logging.getLogger(__name__).warning("the model failed on a text: %r", error)
-            return matrix
-        halves = texts[: len(texts) // 2], texts[len(texts) // 2 :]
-        return np.vstack([_encode_or_isolate(encode, half, dimension) for half in halves])
-    if len(vectors) != len(texts):
-        raise ValueError(f"the model returned {len(vectors)} vectors for {len(texts)} texts")
-    if isinstance(vectors, np.ndarray):
-        if vectors.shape != matrix.shape:
-            raise ValueError(f"the model returned shape {vectors.shape}, not {matrix.shape}")
-        return vectors.astype(np.float64, copy=False)
-    for row, vector in enumerate(vectors):
-        if vector is not None and len(vector) == dimension:
-            matrix[row] = vector
-    return matrix
+            vectors = [None]
+        else:
+            self._errors_in_a_row = 0
+        return self._as_matrix(vectors, len(texts))
+
+    def _as_matrix(self, vectors: np.ndarray | Sequence, texts: int) -> np.ndarray:
+        shape = (texts, self._dimension)
+        if len(vectors) != texts:
+            raise ValueError(f"the model returned {len(vectors)} vectors for {texts} texts")
+        if isinstance(vectors, np.ndarray):
+            if vectors.shape != shape:
+                raise ValueError(f"the model returned shape {vectors.shape}, not {shape}")
+            return vectors.astype(np.float64, copy=False)
+        matrix = np.zeros(shape)
+        for row, vector in enumerate(vectors):
+            if vector is not None and len(vector) == self._dimension:
+                matrix[row] = vector
+        return matrix

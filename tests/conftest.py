@@ -48,6 +48,7 @@ def as_if_large(spark):
         VECTORS_PER_BLOCK.key: "25",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
     }
     with configured(spark, limits):
         yield

@@ -13,6 +13,7 @@ from namesieve import Quota
 from namesieve.operators.dictionary import name_dictionary
 from namesieve.operators.embedding import embed_dictionary, queue_names
 from namesieve.plans.lexicon import ModelMismatch, NameVectors
+from namesieve.runtime import task_count
 from namesieve.vectors.models import FunctionModel, TrigramModel, embed_batches
 from tests.support import bag, counting_model, frame, watchlist
 
@@ -56,6 +57,14 @@ def test_a_failing_text_does_not_take_its_batch_down():
     assert embed(model, ["raises", *replies, "fine"]) == [[], [1, 2], [], [], [], [], [1, 2]]
 
 
+def test_many_bad_texts_are_tolerated_but_an_outage_is_not():
+    texts = [str(number) for number in range(600)]
+    odd_only = FunctionModel("odd", 1, lambda batch: [[1 / (int(text) % 2)] for text in batch])
+    assert embed(odd_only, texts) == [[], [1]] * 300
+    with pytest.raises(ZeroDivisionError):
+        embed(odd_only, texts[::2])
+
+
 def test_a_model_that_breaks_its_promise_fails_the_job():
     with pytest.raises(ValueError, match="shape"):
         embed(FunctionModel("wide", 2, lambda texts: np.ones((len(texts), 3))), ["a"])
@@ -91,6 +100,14 @@ def test_backlog_drains_over_runs_and_jobs(spark, folder):
     assert (vectors.table.version, sent.value) == (version, len(NAMES))
 
 
+def test_a_large_backlog_is_stored_in_parts_even_without_a_quota(spark, folder, monkeypatch):
+    monkeypatch.setattr("namesieve.plans.lexicon._NAMES_PER_TASK_AND_RUN", 1)
+    names = [f"name {number}" for number in range(task_count(spark) + 1)]
+    vectors = NameVectors(spark, folder, TrigramModel())
+    assert vectors.fill(lexicon(spark, names)).backlog == 0
+    assert vectors.table.write_sizes() == [task_count(spark), 1]
+
+
 def test_failed_names_are_reported_and_use_no_budget(spark, folder):
     vectors, quota = NameVectors(spark, folder, TrigramModel()), Quota(shards=1, per_shard=2)
     report = vectors.fill(lexicon(spark, ["", " ", "  ", *NAMES[:3]]), quota)

@@ -69,7 +69,9 @@ def test_variant_clusters_never_join_and_rarely_split(spark, monkeypatch, any_si
     assert len(unequal) > 100 and sum(found[a] != found[b] for a, b in links) <= 0.05 * len(unequal)
 
 
-def test_crowded_bucket_is_compared_in_full(spark, as_if_large):
+def test_crowded_bucket_is_compared_in_full(spark, monkeypatch, any_size):
+    monkeypatch.setattr(variants, "_SCOUTS", 1)
+    monkeypatch.setattr(variants, "_STRIP", 2)
     # One bucket holds everything: a crowd of near copies, and a chain that leads away from it.
     random = np.random.default_rng(4)
     angles = [*random.uniform(-0.01, 0.01, 150), *np.arange(0.45, 3, 0.44), 4.0, 4.4, 5.2]

@@ -1,3 +1,5 @@
+"""Match keys and the name filter. The names are made up, and untidy on purpose."""
+
 from __future__ import annotations
 
 import hashlib

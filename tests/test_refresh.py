@@ -12,6 +12,7 @@ from namesieve.plans.views import publish_views
 from namesieve.queries import matches, refreshes
 from namesieve.queries.catalog import QUERIES
 from namesieve.sources.schemas import SchemaError
+from namesieve.sources.table import Table
 from tests.support import SETTINGS, article, bag, counting_model, news, run_sql, watchlist
 
 
@@ -53,6 +54,15 @@ def test_command_line_lists_and_runs_queries(spark, folder, odd_dir, capsys):
     assert bag(spark.read.parquet(folder)) == bag(run_sql(odd_dir, "watchlist_scan")[1])
 
 
+def test_command_line_loads_raw_files_and_screens_them_as_a_stream(spark, tmp_path, folder):
+    (tmp_path / "list.csv").write_text("W1,Person,Old Spelling,,\nW1,Person,Marko Velten,,\n")
+    main(["ingest-lists", "--list", "a", "csv", f"{tmp_path}/list.csv", f"--out={folder}/lists"])
+    news(spark, article("a", persons="Marko Velten;Old Spelling")).write.parquet(f"{folder}/in")
+    paths = [f"--news={folder}/in", f"--watchlist={folder}/lists/latest", f"--state={folder}/live"]
+    main(["stream", *paths, "--run-date=2025-09-30"])
+    assert bag(Table(spark, f"{folder}/live/hits").read(), "entity_norm") == {("marko velten",): 1}
+
+
 def test_bad_input_is_refused_before_anything_is_written(spark, folder):
     with pytest.raises(SchemaError, match="dataset is missing"):
         refresh(spark, news(spark), watchlist(spark).drop("dataset"), folder, SETTINGS)
