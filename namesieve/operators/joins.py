@@ -49,11 +49,17 @@ def lookup_join(
     # Looking for hot keys takes a pass of its own, which must not repeat the work behind the rows.
     stored = checkpoint(flagged if keeps_unmatched else flagged.where(may_match))
     possible, unmatched = (stored.where(test).drop(may_match) for test in (may_match, ~may_match))
-    hot = HotKeys(possible, keys)
-    joined = hot.scatter(possible).join(hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
+    joined = _salted_join(possible, lookup.frame, keys, how)
     return union_all([joined, unmatched]) if keeps_unmatched else joined
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return rows.join(lookup, keys, how)
+    return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
+
+
 def _flag_possible_matches(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:
     """Add ``_may_match`` from a Bloom filter: a table in which each key sets bits of one word."""
     words = min(lookup.rows // _FILTER_KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
@@ -79,7 +85,7 @@ class HotKeys:
         rows_per_task = ROWS_PER_TASK.of(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
         self._key_hash = F.xxhash64(*keys)
-        self._salts = checkpoint(
+        self._salts = measure(
             rows.sample(fraction, seed=0)
             .groupBy(self._key_hash.alias("_hot_key"))
             .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_salts"))
@@ -88,6 +94,9 @@ class HotKeys:
             .limit(_MAX_HOT_KEYS)
         )
 
+    def __len__(self) -> int:
+        return self._salts.rows
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 
@@ -106,5 +115,5 @@ class HotKeys:
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         hashed = rows.withColumn("_hot_key", self._key_hash)
-        sized = hashed.join(F.broadcast(self._salts), "_hot_key", "left")
+        sized = hashed.join(F.broadcast(self._salts.frame), "_hot_key", "left")
         return sized.select(*rows.columns, salt.alias(SALT))

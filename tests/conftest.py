@@ -13,6 +13,7 @@ from tests.support import configured
 def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",

@@ -40,7 +40,7 @@ def results(request, spark, data_root, odd_dir):
         return result.columns, result.collect(), *run_sql(data_dir, STATEMENTS[name])
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
