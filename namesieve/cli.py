@@ -21,9 +21,11 @@ from namesieve.sources.inputs import watchlist_scan
 from namesieve.sources.schemas import NEWS
 from namesieve.sources.table import Table
 from namesieve.streaming.job import file_stream
-from namesieve.streaming.screening import HitStream
+from namesieve.streaming.screening import BurstStream, DailyHitStream, HitStream
 from namesieve.vectors.onnx_model import OnnxModel
 
+_STREAM_JOBS = {"hits": HitStream, "daily": DailyHitStream, "bursts": BurstStream}
+
 _SETTING_OPTIONS = {
     "run_date": (date.fromisoformat, "the day that the news window is counted back from"),
     "window_days": (int, "the length of the news window"),
@@ -50,7 +52,7 @@ def _stream(args: Namespace) -> None:
     """Screen the Parquet files of articles that arrive in a folder."""
     spark = build_session()
     watchlist = watchlist_scan(spark, args.watchlist)
-    job = HitStream(spark, args.state, watchlist, _settings(args, Settings()))
+    job = _STREAM_JOBS[args.keep](spark, args.state, watchlist, _settings(args, Settings()))
     articles = file_stream(spark, args.news, NEWS, maxBytesPerTrigger=args.batch_bytes)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(articles, **trigger).awaitTermination()
@@ -129,6 +131,7 @@ def _parser() -> ArgumentParser:
 
     command("refresh", _refresh, "--news", "--watchlist", "--state", tuned=True)
     stream = command("stream", _stream, "--news", "--watchlist", "--state", tuned=True)
+    stream.add_argument("--keep", choices=_STREAM_JOBS, default="hits", help="what to store")
     stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")
     stream.add_argument("--batch-bytes", type=int, default=64 << 30, help="input size of a batch")
     command("ingest-news", _ingest_news, "--files", "--out")

@@ -87,7 +87,7 @@ def country_exposure(corpus: DataFrame, hits: DataFrame) -> DataFrame:
     countries = checkpoint(countries.where(F.col("country_code") != "").distinct())
     named = hits.select("gkgrecordid", "sanction_id").distinct()
     exposed = (
-        countries.join(named, "gkgrecordid")
+        lookup_join(countries, named, "gkgrecordid")
         .groupBy("country_code")
         .agg(
             F.count_distinct("gkgrecordid").alias("hit_articles"),

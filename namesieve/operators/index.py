@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.operators.neighbours import ANY_DISTANCE, NeighbourSearch, QuerySteps
-from namesieve.runtime import measure, spread
+from namesieve.runtime import checkpoint, measure, spread
 from namesieve.vectors.block_search import CELL, CELLS, Ranking
 
 DEFAULT_PROBE_FRACTION = 0.1
@@ -46,9 +46,12 @@ def build_ivf(vectors: DataFrame, lists: int = 100, seed: int = 0) -> VectorInde
 
 
 def _learn_centres(vectors: DataFrame, lists: int, seed: int) -> np.ndarray:
+    # Scaling keeps the squares of extreme values in range. The peak stays outside the lambda, where
+    # it would be computed anew for every value.
     peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-    scaled = F.transform("embedding", lambda value: value / F.col("peak"))
-    points = vectors.withColumn("peak", peak).select(array_to_vector(scaled).alias("features"))
+    peaks = F.array_repeat(peak, F.size("embedding"))
+    scaled = F.zip_with("embedding", peaks, lambda value, peak: value / peak)
+    points = checkpoint(vectors.select(array_to_vector(scaled).alias("features")))
     # KMeans wants two centres at least; a single list holds everything whatever its centre.
     kmeans = KMeans(k=max(lists, 2), distanceMeasure="cosine", maxIter=_KMEANS_PASSES, seed=seed)
     return np.array(kmeans.fit(points).clusterCenters())[:lists]

@@ -15,7 +15,7 @@ from namesieve.operators.embedding import embed_text, valid_vectors
 from namesieve.operators.joins import lookup_join
 from namesieve.operators.neighbours import NeighbourSearch, QuerySteps
 from namesieve.operators.ranking import top_per_group
-from namesieve.runtime import Measured
+from namesieve.runtime import Measured, measure, together
 from namesieve.settings import Settings
 from namesieve.sources.schemas import MATCHES
 from namesieve.vectors.block_search import Ranking
@@ -31,9 +31,16 @@ _AS_PARTY = {"id": "sanction_id", "doc_id": "sanction_id", "original_name": "san
 
 def match_exact(names: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Pair distinct names with the distinct spellings that have the same key."""
+    return _pair_by_key(names, _distinct_spellings(dictionary))
+
+
+def _distinct_spellings(dictionary: DataFrame) -> Measured:
     spellings = dictionary.withColumnsRenamed({**_AS_PARTY, "norm_name": "entity_norm"})
-    paired = names.join(spellings.select("entity_norm", *PARTY).distinct(), "entity_norm")
-    return paired.withColumn("distance", F.lit(0.0))
+    return measure(spellings.select("entity_norm", *PARTY).distinct())
+
+
+def _pair_by_key(names: DataFrame, spellings: Measured) -> DataFrame:
+    return lookup_join(names, spellings, "entity_norm").withColumn("distance", F.lit(0.0))
 
 
 def search_candidates(dictionary_vectors: DataFrame, dimension: int, k: int) -> DataFrame:
@@ -87,17 +94,21 @@ def article_hits(mentions: DataFrame, matches: DataFrame | Measured) -> DataFram
 class Matcher:
     """Matches any number of sets of names against one dictionary, without storing vectors.
 
-    The dictionary is embedded and prepared for search when the matcher is made. The methods take
+    The dictionary is read, embedded and prepared once, when the matcher is made. The methods take
     distinct ``entity_norm`` values, which should be spread over the cluster.
     """
 
     def __init__(self, dictionary: DataFrame, settings: Settings):
-        self._dictionary, self._settings = dictionary, settings
+        self._settings = settings
         k, model = settings.neighbours, settings.model
         rows = _first_rows_of_each_text(dictionary.where(has_text(F.col("norm_name"))), k)
         embedded = embed_text(rows.select(*PARTY, "norm_name"), model, "norm_name")
         candidates = embedded.where(F.size("embedding") > 0).drop("norm_name")
-        self._search = NeighbourSearch(candidates, Ranking(k, PARTY))
+        self._spellings, self._search = together(
+            dictionary.sparkSession,
+            lambda: _distinct_spellings(dictionary),
+            lambda: NeighbourSearch(candidates, Ranking(k, PARTY)),
+        )
 
     def neighbours(self, names: DataFrame, max_distance: float) -> DataFrame:
         """Each name's nearest dictionary rows. Names without an ``embedding`` are given one."""
@@ -114,5 +125,5 @@ class Matcher:
         Without them ``names`` is read twice, so it should be stored or checkpointed.
         """
         searched = names if vectors is None else vectors.select("entity_norm", "embedding")
-        exact = match_exact(names, self._dictionary)
+        exact = _pair_by_key(names, self._spellings)
         return resolve_matches(union_matches(exact, self.vector_matches(searched)))

@@ -50,19 +50,8 @@ class CandidateBlock:
 
     def nearest(self, queries: Rows, max_distance: float) -> pa.Table:
         """Query columns, ``neighbour_rank``, candidate columns and ``distance``."""
-        vectors = Vectors(to_matrix(queries["embedding"]))
-        # The k nearest vectors could all compete for one place, so then only the cutoff prunes.
-        depth = None if self._ranking.one_per else self._ranking.k
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for cell, asking in _rows_by_cell(queries):
-            if cell not in self._positions:
-                continue
-            distinct, holders = self._cell(cell)
-            for rows, columns in vectors.shortlist(asking, distinct, depth, max_distance):
-                distances = vectors.distances(rows, distinct, columns)
-                positions = holders[columns]
-                pair, slot = np.nonzero((positions >= 0) & (distances <= max_distance)[:, None])
-                found.append(self._best(rows[pair], positions[pair, slot], distances[pair]))
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        found = [nothing, *self._search_cells(queries, max_distance)]
         rows, positions, distances = self._best(*map(np.concatenate, zip(*found)))
         asked, answers = _payload(queries).take(rows), self._payload.take(positions)
         return pa.table(
@@ -70,6 +59,27 @@ class CandidateBlock:
             [*asked.column_names, "neighbour_rank", *answers.column_names, "distance"],
         )
 
+    def _search_cells(self, queries: Rows, max_distance: float) -> Iterator[tuple]:
+        """The best of each cell, as arrays of query rows, candidate positions and distances."""
+        vectors, k = Vectors(to_matrix(queries["embedding"])), self._ranking.k
+        # The k nearest vectors could all compete for one place, so then only the cutoff prunes.
+        depth = None if self._ranking.one_per else k
+        reach = np.full(len(vectors), max_distance, np.float64)
+        for cell, asking in _rows_by_cell(queries):
+            if cell not in self._positions:
+                continue
+            distinct, holders = self._cell(cell)
+            for rows, columns in vectors.shortlist(asking, distinct, depth, reach[asking]):
+                distances, positions = vectors.distances(rows, distinct, columns), holders[columns]
+                pair, slot = np.nonzero((positions >= 0) & (distances <= reach[rows])[:, None])
+                rows, positions, distances = self._best(
+                    rows[pair], positions[pair, slot], distances[pair]
+                )
+                yield rows, positions, distances
+                # A query that has k results need not look further than the last in other cells.
+                is_last = places(rows) == k - 1
+                reach[rows[is_last]] = distances[is_last]
+
     def _best(self, rows: np.ndarray, positions: np.ndarray, distances: np.ndarray) -> tuple:
         ranked = np.lexsort((positions, distances, rows))
         if self._ranking.one_per:

@@ -91,20 +91,20 @@ class Vectors:
         return np.floor(np.clip(distances, 0, 2) * scale + 0.5) / scale
 
     def shortlist(
-        self, rows: np.ndarray, other: Vectors, k: int | None, max_distance: float
+        self, rows: np.ndarray, other: Vectors, k: int | None, reach: float | np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs sure to include each row's ``k`` nearest, or all, within ``max_distance``.
+        """Pairs sure to include each row's ``k`` nearest, or all, within its ``reach``.
 
         For sparse vectors and a tight cutoff, the Cauchy-Schwarz bound of the folded vectors rules
         out nearly all pairs at a quarter of the arithmetic. It is used for as long as it does.
         """
         if self.exact.shape[1] != other.exact.shape[1]:
             raise ValueError("the two sides of a search have vectors of different lengths")
-        floor = 1 - max_distance - self._slack
+        floors = (1 - self._slack - np.broadcast_to(reach, len(rows))).astype(np.float32)
         looks_sparse = not other.exact[0].all()
-        bound_pays = looks_sparse and floor > 0 and len(other) > _CELLS_PER_MEASURED_PAIR
+        bound_pays = looks_sparse and (floors > 0).all() and len(other) > _CELLS_PER_MEASURED_PAIR
         for part in _slices(len(rows), width=len(other)):
-            some = rows[part]
+            some, floor = rows[part], floors[part, None]
             if bound_pays:
                 cells = np.flatnonzero(self._folded[some] @ other._folded.T >= floor)
                 bound_pays = len(cells) * _CELLS_PER_MEASURED_PAIR < len(some) * len(other)
