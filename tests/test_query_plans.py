@@ -12,7 +12,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from namesieve.operators.joins import HotKeys, lookup_join
+from namesieve.operators.joins import SALT, HotKeys, lookup_join
 from namesieve.operators.neighbours import QuerySteps
 from namesieve.queries.catalog import QUERIES
 from namesieve.runtime import BROADCAST_BYTES, measure, shared_folder
@@ -56,19 +56,31 @@ def test_filtering_on_status_does_not_repeat_the_parser(spark, odd_dir, plan_of)
 
 
 def test_broadcast_depends_on_measured_bytes_and_not_on_rows(spark, plan_of):
-    def is_salted(text_length):
+    def is_broadcast(text_length):
         lookup = spark.range(2).withColumn("text", F.repeat(F.lit("x"), text_length))
-        return "_salt" in plan_of(lookup_join(spark.range(9), measure(lookup), "id"))
+        return "Broadcast" in plan_of(lookup_join(spark.range(9), measure(lookup), "id"))
 
-    with configured(spark, {BROADCAST_BYTES.key: "1000"}):
-        assert (is_salted(10), is_salted(1000)) == (False, True)
+    limits = {BROADCAST_BYTES.key: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, limits):
+        assert (is_broadcast(10), is_broadcast(1000)) == (True, False)
+
+
+def test_a_shuffled_join_is_salted_only_if_a_key_is_hot(spark, plan_of, as_if_large):
+    def is_salted(key):
+        rows = spark.range(100).selectExpr(f"{key} AS id")
+        return SALT in plan_of(lookup_join(rows, spark.range(100), "id"))
+
+    assert (is_salted("id"), is_salted("id % 2")) == (False, True)
 
 
 def test_rows_without_a_partner_are_filtered_before_the_shuffle(spark, as_if_large, monkeypatch):
-    shuffled, scatter = [], HotKeys.scatter
-    monkeypatch.setattr(
-        HotKeys, "scatter", lambda hot, rows: shuffled.append(rows.count()) or scatter(hot, rows)
-    )
+    shuffled = []
+
+    def note_shuffled_rows(rows, keys):
+        shuffled.append(rows.count())
+        return HotKeys(rows, keys)
+
+    monkeypatch.setattr("namesieve.operators.joins.HotKeys", note_shuffled_rows)
     assert lookup_join(spark.range(100_000), spark.range(1000), "id", "left").count() == 100_000
     assert 1000 <= shuffled[0] < 2500
 
