@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.runtime import ROWS_PER_TASK, Measured, checkpoint, measure
+from namesieve.runtime import ROWS_PER_TASK, Measured, measure
 
 SALT = "_salt"
 
@@ -16,10 +16,6 @@ SALT = "_salt"
 _MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_TASK = 200
 
-# Four keys per 64-bit word let about 0.5% of other keys through. The largest filter takes 64 MB.
-_FILTER_KEYS_PER_WORD = 4
-_MAX_FILTER_WORDS = 4_000_000
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more parts, by column name; a column that a part lacks is null."""
@@ -32,47 +28,22 @@ def lookup_join(
     """Join many, possibly skewed rows to a lookup that has few rows per key.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` are not
-    shuffled at all. Otherwise only the rows that pass a Bloom filter of its keys are shuffled, with
-    the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    shuffled at all. Otherwise a pass over the key columns alone finds the hot keys, which are
+    salted; ``rows`` are never stored. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
-    # Equal values of different types hash differently, and would miss each other when filtered.
+    # Equal values of different types hash differently, and would get different salts.
     if any(dict(rows.dtypes)[key] != dict(lookup.frame.dtypes)[key] for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides")
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), keys, how)
-
-    may_match, keeps_unmatched = F.col("_may_match"), how in ("left", "left_anti")
-    flagged = _flag_possible_matches(rows, lookup, keys)
-    # Looking for hot keys takes a pass of its own, which must not repeat the work behind the rows.
-    stored = checkpoint(flagged if keeps_unmatched else flagged.where(may_match))
-    possible, unmatched = (stored.where(test).drop(may_match) for test in (may_match, ~may_match))
-    joined = _salted_join(possible, lookup.frame, keys, how)
-    return union_all([joined, unmatched]) if keeps_unmatched else joined
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot = HotKeys(rows, keys)
     if not hot:
-        return rows.join(lookup, keys, how)
-    return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
-
-
-def _flag_possible_matches(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:
-    """Add ``_may_match`` from a Bloom filter: a table in which each key sets bits of one word."""
-    words = min(lookup.rows // _FILTER_KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
-    word = F.pmod(F.shiftright("_hash", 24), words)
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {at} & 63))" for at in (0, 6, 12, 18)))
-
-    def hashed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*keys)).withColumn("_word", word)
-
-    bits = hashed(lookup.frame).groupBy("_word").agg(F.bit_or(mask).alias("_bits"))
-    may_match = F.zeroifnull("_bits").bitwiseAND(mask) == mask
-    probed = hashed(rows).join(F.broadcast(bits), "_word", "left")
-    return probed.select(*rows.columns, may_match.alias("_may_match"))
+        return rows.join(lookup.frame, keys, how)
+    return hot.scatter(rows).join(hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
 
 
 class HotKeys:
@@ -81,12 +52,13 @@ class HotKeys:
     Sizes are estimated from a sample. They steer where rows go and never which rows match.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        rows_per_task = ROWS_PER_TASK.of(rows.sparkSession)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None):
+        rows_per_task = rows_per_task or ROWS_PER_TASK.of(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
         self._key_hash = F.xxhash64(*keys)
         self._salts = measure(
-            rows.sample(fraction, seed=0)
+            rows.select(*keys)
+            .sample(fraction, seed=0)
             .groupBy(self._key_hash.alias("_hot_key"))
             .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_salts"))
             .where(F.col("_salts") > 1)
@@ -109,11 +81,19 @@ class HotKeys:
         """Repeat each row under all of its key's salts."""
         return self._salted(lookup, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
+    def only_hot(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_semi").select(*rows.columns)
+
+    def without_hot(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_anti").select(*rows.columns)
+
     @staticmethod
     def _salt_count() -> Column:
         return F.coalesce("_salts", F.lit(1))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return self._joined(rows, "left").select(*rows.columns, salt.alias(SALT))
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         hashed = rows.withColumn("_hot_key", self._key_hash)
-        sized = hashed.join(F.broadcast(self._salts.frame), "_hot_key", "left")
-        return sized.select(*rows.columns, salt.alias(SALT))
+        return hashed.join(F.broadcast(self._salts.frame), "_hot_key", how)

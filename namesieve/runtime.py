@@ -32,6 +32,9 @@ VECTORS_PER_BLOCK = Limit("spark.namesieve.vectorsPerBlock", 20_000)
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark frees each checkpoint once no DataFrame refers to it, so a stream's do not pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
     # A refresh or a stream's batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small job.
@@ -48,7 +51,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this process, and so see its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -100,6 +104,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, from which later steps read only their own columns."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Rows that were computed into the shared folder, with their true size."""
@@ -123,15 +134,10 @@ def measure(rows: DataFrame, *, as_table: bool = False) -> Measured:
     ``as_table`` writes Parquet instead. Loops that join a result to itself need that: a checkpoint
     inherits the planner's size estimate, which would be squared on every pass.
     """
-    spark, size = rows.sparkSession, Observation()
+    size = Observation()
     row_bytes = " + ".join(map(_bytes_sql, rows.schema))
     observed = rows.observe(size, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes"))
-    if as_table:
-        path = scratch_folder(spark, "table")
-        observed.write.parquet(path)
-        frame = spark.read.schema(rows.schema).parquet(path)
-    else:
-        frame = checkpoint(observed)
+    frame = scratch_table(observed) if as_table else checkpoint(observed)
     totals = size.get
     return Measured(frame, totals["rows"], totals["bytes"] or 0)
 
