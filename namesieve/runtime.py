@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,12 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.namesieve.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_TASK = Limit("spark.namesieve.rowsPerTask", 2_000_000)
 VECTORS_PER_BLOCK = Limit("spark.namesieve.vectorsPerBlock", 20_000)
+KEPT_VERSIONS = Limit("spark.namesieve.keptVersions", 3)
+
+# Building a broadcast takes several times its size, and one plan may build several at once.
+_HEAP_PER_BROADCAST_BYTE = 32
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -84,6 +91,26 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast: ``BROADCAST_BYTES``, or less if the session's heap is small."""
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(BROADCAST_BYTES.of(spark), heap // _HEAP_PER_BROADCAST_BYTE)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle as it ends, for a job whose steps store their results.
+
+    Otherwise the shuffles of all steps stay on disk until the next garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are small to store but costly to process over the whole cluster.
 
@@ -121,7 +148,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
+        return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
     def select(self, *columns: str | Column) -> Measured:
         """Rename or drop columns; the measured size stays an upper bound."""
@@ -135,11 +162,19 @@ def measure(rows: DataFrame, *, as_table: bool = False) -> Measured:
     inherits the planner's size estimate, which would be squared on every pass.
     """
     size = Observation()
-    row_bytes = " + ".join(map(_bytes_sql, rows.schema))
-    observed = rows.observe(size, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes"))
+    observed = rows.observe(size, *_size_of(rows))
     frame = scratch_table(observed) if as_table else checkpoint(observed)
-    totals = size.get
-    return Measured(frame, totals["rows"], totals["bytes"] or 0)
+    return Measured(frame, **size.get)
+
+
+def measure_stored(rows: DataFrame) -> Measured:
+    """Take the size of rows that come straight from a table, and need not be stored again."""
+    return Measured(rows, *rows.agg(*_size_of(rows)).first())
+
+
+def _size_of(rows: DataFrame) -> list[Column]:
+    row_bytes = " + ".join(map(_bytes_sql, rows.schema))
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")]
 
 
 def _bytes_sql(field: T.StructField) -> str:
