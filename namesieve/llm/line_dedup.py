@@ -3,13 +3,15 @@
 The join is PPJoin (Xiao, Wang, Lin and Yu, WWW 2008). A line is the set of its words, ordered from
 rare to common. Two similar sets must share a word in their short prefixes, so only prefixes are
 shuffled. Their lengths, the shared word's positions and a bitmap of each set (Sandes, Teodoro and
-Melo, 2017) then rule out pairs that cannot be similar, and the rest are verified on their words.
+Melo, 2017) then rule out pairs that cannot be similar, and the rest are verified on all their
+words. Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from namesieve.llm.expressions import let, words
 from namesieve.llm.rows import KEY, ROW, pack_documents, unpack
 from namesieve.operators.joins import SALT, HotKeys, lookup_join
-from namesieve.runtime import ROWS_PER_TASK, Measured, checkpoint, measure, scratch_table
+from namesieve.runtime import ROWS_PER_TASK, checkpoint, freeing_shuffles, measure, scratch_table
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 # Lines that agree in these columns have the same set of words.
@@ -26,30 +28,37 @@ _SET = ("set_hash", "bitmap", "size")
 _PLACE = (*KEY, "line")
 # A prefix token of more sets than this is compared in several tasks.
 _SETS_PER_TASK = 20_000
+# A set of this many words saturates one bitmap, and has one for each quarter of the hash values
+# too. The last quarter's follows from the others.
+_LARGE_SET = 90
+_QUARTERS = ("quarter0", "quarter1", "quarter2")
+# For every so many words, a prefix gets one more token and must share one more (Wang, Li and Feng,
+# SIGMOD 2012). Two long lines often share a single rare word by chance.
+_WORDS_PER_WITNESS = 64
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_buckets: int = 2**19
+    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 19
 ) -> DataFrame:
     """Remove from ``text`` each line whose words are similar to those of any earlier line.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. The
-    earlier line counts even if it is removed itself. Adds ``n_lines``, ``n_removed`` and the numbers
-    from 0 of the ``removed_lines``; input columns of these names are replaced.
+    earlier line counts even if it is removed itself. Adds ``n_lines``, ``n_removed`` and the
+    numbers from 0 of the ``removed_lines``; input columns of these names are replaced.
 
     Args:
         threshold: The least Jaccard similarity of two sets of words, with case and punctuation.
-        rarity_buckets: Words are counted over all documents in this many hash buckets. More of them
-            give fewer candidates in a large corpus, and never another result.
+        rarity_bits: Words are counted over all documents in ``2 ** rarity_bits`` hash buckets. More
+            of them give fewer candidates in a large corpus, and never another result.
 
-    Every row is returned. Lines without a word always stay, and a null text stays null. Rows without
-    a ``doc_id`` come last, and rows that share one are ordered by a hash of their content. Rows that
-    are equal in every column are one document, and get the same result.
+    Every row is returned. Lines without a word always stay, and a null text stays null. Rows
+    without a ``doc_id`` come last, and rows that share one are ordered by a hash of their content.
+    Rows that are equal in every column are one document, and get the same result.
     """
     text, removed = F.col(ROW)["text"].cast("string"), F.col("removed")
     breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return unpack(
-        _cleaned(docs, threshold, rarity_buckets),
+        _cleaned(docs, threshold, rarity_bits),
         text=F.col("text"),
         n_lines=F.zeroifnull(breaks + 1).cast("long"),
         n_removed=F.zeroifnull(F.array_size(removed)).cast("long"),
@@ -58,26 +67,40 @@ def remove_similar_lines(
 
 
 def without_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_buckets: int = 2**19
+    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 19
 ) -> DataFrame:
-    """``remove_similar_lines`` as a filter: it adds no column, and drops the rows that it empties."""
-    cleaned = _cleaned(docs, threshold, rarity_buckets)
+    """``remove_similar_lines`` as a filter: it adds no column, and drops the rows it empties."""
+    cleaned = _cleaned(docs, threshold, rarity_bits)
     lines_with_words = F.regexp_count(F.col(ROW)["text"], F.lit(rf"{_WORD_CHARACTER}[^\n]*+"))
     emptied = F.col("removed").isNotNull() & (F.size("removed") == lines_with_words)
     return unpack(cleaned.where(~emptied), text=F.col("text"))
 
 
-def _cleaned(docs: DataFrame, threshold: float, rarity_buckets: int) -> DataFrame:
+def _cleaned(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:
     """The packed rows with their ``removed`` lines, null if none, and the ``text`` that is left."""
-    rule = _Jaccard.at_least(threshold)
     packed = pack_documents(docs)
-    lines = scratch_table(_describe_lines(packed, rarity_buckets, rule))
+    with freeing_shuffles(docs.sparkSession):
+        removed = measure(_removed_lines(packed, rarity_bits, _Jaccard.at_least(threshold)))
+
+    def rest(contents: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(contents) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda number: contents[number]), "\n")
+
+    text = F.col(ROW)["text"].cast("string")
+    return lookup_join(packed.drop("text"), removed, KEY, "left").withColumn(
+        "text", F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), rest))
+    )
+
+
+def _removed_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
+    """The numbers of the lines to be ``removed``, per document that has any."""
+    lines = scratch_table(_describe_lines(packed, rarity_bits, rule))
     sets = scratch_table(
         lines.groupBy(*_SET)
         .agg(
             F.min(F.struct(*_PLACE)).alias("first"),
             F.count("*").alias("copies"),
-            F.first("prefix").alias("prefix"),
+            *(F.first(name).alias(name) for name in ("prefix", *_QUARTERS)),
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
@@ -85,22 +108,13 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_buckets: int) -> DataFram
     affected = lookup_join(sets.drop("prefix"), repeats, "set_id", "left").where(
         F.col("repeats") | (F.col("copies") > 1)
     )
-    removed = (
+    return (
         lookup_join(lines.drop("prefix"), affected.select(*_SET, "first", "repeats"), _SET)
         .where(F.col("repeats") | (F.struct(*_PLACE) != F.col("first")))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list("line")).alias("removed"))
     )
 
-    def rest(contents: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(contents) - 1), "removed")
-        return F.array_join(F.transform(kept, lambda number: contents[number]), "\n")
-
-    text = F.col(ROW)["text"].cast("string")
-    return lookup_join(packed.drop("text"), removed, KEY, "left").withColumn(
-        "text", F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), rest))
-    )
-
 
 @dataclass(frozen=True)
 class _Jaccard:
@@ -111,25 +125,37 @@ class _Jaccard:
 
     @classmethod
     def at_least(cls, threshold: float) -> _Jaccard:
-        if not 0 < threshold <= 1:
-            raise ValueError("threshold must be above 0 and at most 1")
+        if not 0.1 <= threshold <= 1:
+            raise ValueError("threshold must be from 0.1 to 1")
         return cls(*map(float, Fraction(threshold).limit_denominator().as_integer_ratio()))
 
     def prefix_length(self, size: Column) -> Column:
-        return (size - F.ceil(size * self.shared / self.total) + 1).cast("int")
+        return (size - F.ceil(size * self.shared / self.total) + _witnesses(size)).cast("int")
 
     def reached(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap * (self.shared + self.total) >= both_sizes * self.shared
 
     def possible(self) -> Column:
-        """Whether the prefix entries ``a`` and ``b`` can be the first that similar sets share."""
+        """Whether the prefix entries ``a`` and ``b`` can bear witness to similar sets."""
         one, other = (F.col(f"{side}.size").cast("double") for side in "ab")
-        # Each bit in which the bitmaps differ stands for a word that only one of the sets has.
-        unshared = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
-        by_bitmap = self.reached((one + other - unshared) * 0.5, one + other)
-        by_length = F.least(one, other) * self.total >= F.greatest(one, other) * self.shared
+        shorter, both = F.least(one, other), one + other
+        by_length = shorter * self.total >= F.greatest(one, other) * self.shared
         rest = F.least(one - F.col("a.pos"), other - F.col("b.pos"))
-        return by_bitmap & by_length & self.reached(rest, one + other)
+        by_position = self.reached(rest + (_witnesses(shorter) - 1), both)
+
+        # Each bit in which two bitmaps differ stands for a word that only one of the sets has.
+        whole, *parts = (
+            F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bitmap", *_QUARTERS)
+        )
+        parts.append(reduce(lambda left, part: left.bitwiseXOR(part), parts, whole))
+        by_bitmap = self.reached((both - F.bit_count(whole)) * 0.5, both)
+        by_quarters = self.reached((both - F.zeroifnull(sum(map(F.bit_count, parts)))) * 0.5, both)
+        return by_bitmap & by_length & by_position & by_quarters
+
+
+def _witnesses(size: Column) -> Column:
+    """How many tokens the prefixes of similar sets share at least, if the smaller has this size."""
+    return F.floor(size / _WORDS_PER_WITNESS) + 1
 
 
 def _word_hashes(line: Column) -> Column:
@@ -137,31 +163,31 @@ def _word_hashes(line: Column) -> Column:
 
 
 def _commonness(lines: DataFrame, buckets: int) -> Column:
-    """An array with a byte per hash bucket, which grows with the logarithm of its word count."""
+    """An array with a number per hash bucket, whose top byte is a logarithm of its word count."""
     counted = lines.select(F.explode(words(F.col("content"))).alias("word"))
-    counted = counted.select(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id"))
+    counted = counted.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("id"))
     counts = counted.union(lines.sparkSession.range(buckets)).groupBy("id").count()
-    coded = F.col("id") * 128 + F.floor(2 * F.log2("count"))
-    table = F.transform(F.sort_array(F.collect_list(coded)), lambda c: (c % 128).cast("byte"))
-    return counts.agg(table).scalar()
+    coded = F.sort_array(F.collect_list(F.col("id") * 256 + F.floor(2 * F.log2("count"))))
+    return counts.agg(F.transform(coded, lambda code: F.shiftleft(code, 56))).scalar()
 
 
-def _describe_lines(packed: DataFrame, buckets: int, rule: _Jaccard) -> DataFrame:
+def _describe_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
     """Each line that has a word, with its place, the identity of its set, and its ``prefix``."""
 
     def token(word_hash: Column) -> Column:
-        """A number for a word, with its commonness in the top byte so that rare ones sort first."""
-        level = F.col("commonness")[F.pmod(word_hash, F.lit(buckets))]
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+        """A number for a word, by which rare words sort first."""
+        level = F.col("commonness")[word_hash.bitwiseAND(2**rarity_bits - 1)]
+        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    def flip_bit(bitmap: Column, member: Column) -> Column:
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), member))
+    def quarter(number: int) -> Column:
+        members = F.filter("short", lambda member: F.shiftrightunsigned(member, 30) == number)
+        return F.when(F.size("short") >= _LARGE_SET, _bitmap(members))
 
     lines = packed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
     by_rarity = F.sort_array(F.transform(_word_hashes(F.col("content")), token))
     ordered = (
         lines.where(F.col("content").rlike(_WORD_CHARACTER))
-        .withColumn("commonness", _commonness(lines, buckets))
+        .withColumn("commonness", _commonness(lines, 2**rarity_bits))
         .select(*_PLACE, by_rarity.alias("tokens"))
         # Once they are in order, shorter tokens can only add candidates, and halve the bytes moved.
         .withColumn("short", F.transform("tokens", lambda member: F.hash(member)))
@@ -169,9 +195,18 @@ def _describe_lines(packed: DataFrame, buckets: int, rule: _Jaccard) -> DataFram
     return ordered.select(
         *_PLACE,
         F.xxhash64("tokens").alias("set_hash"),
-        F.aggregate("short", F.lit(0).cast("long"), flip_bit).alias("bitmap"),
         F.size("short").alias("size"),
         F.slice("short", 1, rule.prefix_length(F.size("short"))).alias("prefix"),
+        _bitmap(F.col("short")).alias("bitmap"),
+        *(quarter(number).alias(name) for number, name in enumerate(_QUARTERS)),
+    )
+
+
+def _bitmap(members: Column) -> Column:
+    """A long in which each member has flipped the bit that its lowest six bits name."""
+    zero, one = (F.lit(number).cast("long") for number in (0, 1))
+    return F.aggregate(
+        members, zero, lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", one, at))
     )
 
 
@@ -182,33 +217,29 @@ def _sets_with_earlier_match(packed: DataFrame, sets: DataFrame, rule: _Jaccard)
     tokens, which settles a large group of near copies without pairing its members up. Only the sets
     that are left are compared with all others.
     """
-    entries = sets.select("set_id", "size", "bitmap", F.posexplode("prefix").alias("pos", "token"))
+    exploded = sets.select("*", F.posexplode("prefix").alias("pos", "token"))
+    entries = exploded.drop("set_hash", "first", "copies", "prefix")
     hot = HotKeys(entries, ["token"], min(_SETS_PER_TASK, ROWS_PER_TASK.of(sets.sparkSession)))
     suspects = checkpoint(_suspects(entries, hot, rule))
     suspects = checkpoint(suspects.join(sets.select("set_id", "first"), "set_id"))
-    members = measure(_members(packed, suspects))
-    later = rule.possible() & (F.col("a.first") > F.col("b.first"))
+    members = checkpoint(_members(packed, suspects))
 
-    def verified(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.where(later).select("a.set_id", F.col("b.set_id").alias("earlier_id"))
-        return _verify(pairs.distinct(), members, rule)
-
-    entry = F.struct("first", "pos", "set_id", "size", "bitmap")
+    entry = F.struct("first", *entries.columns[:-1])
     earliest = suspects.groupBy("token").agg(F.min(entry).alias("b"))
-    probes = suspects.select("token", entry.alias("a"))
-    settled = measure(verified(lookup_join(probes, earliest, "token")))
+    probes = hot.scatter(suspects.select("token", entry.alias("a")))
+    settled = measure(_verify(probes.join(hot.replicate(earliest), ["token", SALT]), members, rule))
 
     unsettled = lookup_join(suspects, settled, "set_id", "left_anti")
     probes = hot.replicate(unsettled.select("token", entry.alias("a")))
     index = hot.scatter(suspects.select("token", entry.alias("b")))
-    return settled.frame.union(verified(probes.join(index, ["token", SALT])))
+    return settled.frame.union(_verify(probes.join(index, ["token", SALT]), members, rule))
 
 
 def _suspects(entries: DataFrame, hot: HotKeys, rule: _Jaccard) -> DataFrame:
-    """The prefix entries that may have a partner: a semi join, which emits no pairs."""
+    """The prefix entries that may have a partner: a semi join of one shuffle with itself."""
     usual = hot.without_hot(entries) if hot else entries
-    partner = (F.col("a.token") == F.col("b.token")) & (F.col("a.set_id") != F.col("b.set_id"))
-    found = usual.alias("a").join(usual.alias("b"), rule.possible() & partner, "left_semi")
+    meet = (F.col("a.token") == F.col("b.token")) & (F.col("a.set_id") != F.col("b.set_id"))
+    found = usual.alias("a").join(usual.alias("b"), rule.possible() & meet, "left_semi")
     return found.unionByName(hot.only_hot(entries)) if hot else found
 
 
@@ -225,10 +256,20 @@ def _members(packed: DataFrame, suspects: DataFrame) -> DataFrame:
     return picked.select("set_id", _word_hashes(F.col("content")).alias("members"))
 
 
-def _verify(pairs: DataFrame, members: Measured, rule: _Jaccard) -> DataFrame:
-    """The distinct ``set_id`` of the pairs whose sets are similar."""
-    earlier = members.select(F.col("set_id").alias("earlier_id"), F.col("members").alias("earlier"))
-    filled = lookup_join(lookup_join(checkpoint(pairs), earlier, "earlier_id"), members, "set_id")
+def _candidates(meetings: DataFrame, rule: _Jaccard) -> DataFrame:
+    """The pairs of ``set_id`` and ``earlier_id`` that enough pairs of entries bear witness to."""
+    witnesses = meetings.where(rule.possible() & (F.col("a.first") > F.col("b.first")))
+    needed = _witnesses(F.least("a.size", "b.size")).alias("needed")
+    counted = witnesses.groupBy("a.set_id", F.col("b.set_id").alias("earlier_id"), needed).count()
+    return counted.where(F.col("count") >= F.col("needed")).select("set_id", "earlier_id")
+
+
+def _verify(meetings: DataFrame, members: DataFrame, rule: _Jaccard) -> DataFrame:
+    """The distinct ``set_id`` of the entries ``a`` that meet a similar, earlier set ``b``."""
+    pairs = checkpoint(_candidates(meetings, rule))
+    paired = pairs.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).distinct()
+    members = lookup_join(members, paired, "set_id", "left_semi")
+    filled = pairs.join(members.toDF("earlier_id", "earlier"), "earlier_id").join(members, "set_id")
     overlap = F.size(F.array_intersect("members", "earlier"))
     similar = filled.where(rule.reached(overlap, F.size("members") + F.size("earlier")))
     return similar.select("set_id").distinct()
