@@ -31,7 +31,9 @@ class BkTree:
         waiting, parents, size = values[1:].copy(), np.zeros(len(values) - 1, np.int64), 1
         while len(waiting):
             keys = np.bitwise_count(waiting ^ values[parents]) - 1
-            _, firsts, child = np.unique(parents * 64 + keys, return_index=True, return_inverse=True)
+            _, firsts, child = np.unique(
+                parents * 64 + keys, return_index=True, return_inverse=True
+            )
             values[size : size + len(firsts)] = waiting[firsts]
             np.bitwise_or.at(edges, parents[firsts], np.uint64(1) << keys[firsts])
             waiting, parents = np.delete(waiting, firsts), np.delete(size + child, firsts)
@@ -53,7 +55,9 @@ class BkTree:
             found.append(np.stack([probe[near], node[near]]))
             edges = self.edges[node]
             skipped = np.bitwise_count(edges & _UP_TO.take(distance - radius - 1, mode="clip"))
-            followed = np.bitwise_count(edges & _UP_TO.take(distance + radius, mode="clip")) - skipped
+            followed = np.bitwise_count(
+                edges & _UP_TO.take(distance + radius, mode="clip")
+            ) - skipped
             starts = first_child[node] + skipped - offsets_of(followed)[:-1]
             probe = np.repeat(probe, followed)
             node = np.repeat(starts, followed) + np.arange(len(probe))

@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from namesieve.llm.expressions import offsets_of, sliced_udf
-from namesieve.llm.rows import as_text, column
+from namesieve.llm.rows import as_text, column, pack, unpack
 
 _PACKED_ID = np.dtype("<u4")
 _NO_MERGE = np.iinfo(np.int64).max
@@ -31,7 +32,7 @@ _CACHED_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 150
 
 # Unicode's white space. Pre-tokenizers never join a word to the white space that follows it.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 # Vocabulary files spell visible Latin-1 bytes as themselves, and the others from U+0100 upwards.
@@ -46,13 +47,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     read them. No special token is added, but one that the text spells out gets its id. Null and
     empty texts have no tokens. Rows are independent and all kept; a ``token_ids`` is replaced.
     """
-    encoder = _Encoder(vocabulary)
+    encoder = Encoder(vocabulary)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         encoded = encoder.encode(texts.to_pylist())
-        if packed:
-            return pa.array(encoded, pa.binary())
-        return pa.array([np.frombuffer(ids, "<i4") for ids in encoded], pa.list_(pa.int32()))
+        return pa.array(encoded, pa.binary()) if packed else _unpacked(encoded)
 
     to_ids = sliced_udf(encode_texts, "binary" if packed else "array<int>")
     # This keeps the planner from encoding again for each use of the column.
@@ -64,23 +63,28 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
 
     Null gives an empty text, and null or unknown ids are skipped. A ``decoded`` column is replaced.
     """
-    pieces, separator = vocabulary.pieces, pa.scalar(vocabulary.separator)
     packed = isinstance(docs.schema[ids].dataType, BinaryType)
 
     def decode_ids(batch: pa.Array) -> pa.Array:
-        if packed:
-            unpacked = [np.frombuffer(row or b"", "<i4") for row in batch.to_pylist()]
-            batch = pa.array(unpacked, pa.list_(pa.int32()))
-        values = batch.flatten().fill_null(-1).to_numpy()
-        known = (values >= 0) & (values < len(pieces))
-        bounds = offsets_of(known)[offsets_of(batch.value_lengths().fill_null(0).to_numpy())]
-        spelled = pa.LargeListArray.from_arrays(bounds, pieces.take(values[known]))
-        joined = pc.binary_join(spelled, separator).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        return vocabulary.spell(_unpacked(batch.to_pylist()) if packed else batch)
 
     return docs.withColumn("decoded", sliced_udf(decode_ids, "string")(column(ids)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Packed ``encode``, then ``decode``, in one Python worker per task instead of two."""
+    encoder = Encoder(vocabulary)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoded = encoder.encode(texts.to_pylist())
+        both = [pa.array(encoded, pa.binary()), vocabulary.spell(_unpacked(encoded))]
+        return pa.StructArray.from_arrays(both, ["ids", "text"])
+
+    trip = sliced_udf(round_trip, "ids binary, text string").asNondeterministic()
+    travelled = pack(docs, trip=trip(as_text("text")))
+    return unpack(travelled, token_ids=F.col("trip.ids"), decoded=F.col("trip.text"))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A byte-level vocabulary as lookup arrays, which travel with the tasks.
@@ -142,6 +146,15 @@ class Vocabulary:
             separator=b"" if joins_bytes else b" ",
         )
 
+    def spell(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        known = (ids >= 0) & (ids < len(self.pieces))
+        bounds = offsets_of(known)[offsets_of(rows.value_lengths().fill_null(0).to_numpy())]
+        spelled = pa.LargeListArray.from_arrays(bounds, self.pieces.take(ids[known]))
+        joined = pc.binary_join(spelled, self.separator).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
     def words(self, chunk: str) -> list[str]:
         """The words of a piece of text, spelled as in the vocabulary file."""
         if self.normalizer:
@@ -188,10 +201,12 @@ class Vocabulary:
         keys, repeats = np.unique(_pair_keys(ids[at], ids[following]), return_inverse=True)
         found = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         ranks = np.where(self.pairs[found] == keys, self.ranks[found], _NO_MERGE)[repeats]
-        return np.where((following > at) & (fragments[following] == fragments[at]), ranks, _NO_MERGE)
+        return np.where(
+            (following > at) & (fragments[following] == fragments[at]), ranks, _NO_MERGE
+        )
 
 
-class _Encoder:
+class Encoder:
     """Encodes texts chunk by chunk, and remembers a bounded number of chunks within a task."""
 
     def __init__(self, vocabulary: Vocabulary):
@@ -227,6 +242,10 @@ class _Encoder:
         self._held += len(data) + sum(map(len, chunks)) + _BYTES_PER_ENTRY * len(chunks)
 
 
+def _unpacked(rows: list[bytes | None]) -> pa.ListArray:
+    return pa.array([np.frombuffer(ids or b"", "<i4") for ids in rows], pa.list_(pa.int32()))
+
+
 def _bytes_of(spelled: str) -> bytes:
     return spelled.translate(_BYTE_OF_LETTER).encode("latin-1")
 
@@ -243,7 +262,9 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
 
 def _require_plain_bpe(spec: dict) -> None:
     model = spec["model"]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [
+        model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
+    ]
     for token in spec["added_tokens"]:
         options += [token["single_word"], token["lstrip"], token["rstrip"]]
         options.append(token["normalized"] and spec["normalizer"])

@@ -24,7 +24,9 @@ from namesieve.operators.ranking import number_in_order
 from namesieve.runtime import measure
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_FORMATTED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN), "n_escaped": pa.int64()})
+_FORMATTED = pa.struct(
+    {"text": pa.string(), "loss_spans": pa.list_(_SPAN), "n_escaped": pa.int64()}
+)
 _FORMATTED_DDL = "text string, loss_spans array<struct<start: long, end: long>>, n_escaped long"
 
 
@@ -103,7 +105,9 @@ class ChatTemplate:
                 name_start, opening = opening.end(), next(markers, None)
                 if not opening or opening[0] != self.other_role[1]:
                     return None
-                role, expected = self.unescape(text[name_start : opening.start()]), self.other_role[2]
+                role, expected = self.unescape(
+                    text[name_start : opening.start()]
+                ), self.other_role[2]
             closing = next(markers, None)
             if not closing or closing[0] != expected:
                 return None
@@ -145,9 +149,9 @@ def format_conversations(
     ``turns_per_part`` turns. Then it is cut into ``parts``, numbered from 0 in ``part``, which give
     the whole text when they are joined; spans count from the start of their part.
 
-    A null text or role is empty, and rows with a null ``conv_id`` form one conversation. Turns go by
-    ``turn`` with null last, then by role and text; a repeated row is a further turn. Other columns
-    are ignored, and no rows give no conversations.
+    A null text or role is empty, and rows with a null ``conv_id`` form one conversation. Turns go
+    by ``turn`` with null last, then by role and text; a repeated row is a further turn. Other
+    columns are ignored, and no rows give no conversations.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
@@ -172,7 +176,9 @@ def format_conversations(
         ).alias("turn"),
     )
     parts = _cut_into_parts(rows, turns_per_part).groupBy("conversation", "part", "parts")
-    spoken = F.struct("part", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+    spoken = F.struct(
+        "part", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts")
+    )
     return (
         parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumn("formatted", render(spoken))
@@ -188,7 +194,9 @@ def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     if not long.rows:
         return rows.withColumns(whole)
     numbered = number_in_order(
-        lookup_join(rows, long, "conversation", "left_semi"), ["conversation"], ["turn"], "nth", "all"
+        lookup_join(
+            rows, long, "conversation", "left_semi"
+        ), ["conversation"], ["turn"], "nth", "all"
     )
     cut = numbered.select(
         *rows.columns,

@@ -33,6 +33,7 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Ca
         for batch in batches:
             yield from map(function, _slices(batch))
 
+    apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)
 
 

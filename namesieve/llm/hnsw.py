@@ -49,10 +49,10 @@ def build_graphs(
 def approximate_top_k(index: DataFrame, queries: DataFrame, k: int, beam: int = 160) -> DataFrame:
     """The ``k`` nearest rows found per query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    A wider ``beam`` finds more of the true neighbours. The score is the inner product of the original
-    vectors in double precision. Queries are read like the indexed rows. Candidates are the rows of
-    the same dimension with another id, and ties go to the smaller ``vec_id``. Queries that share an
-    id share one ranking.
+    A wider ``beam`` finds more of the true neighbours. The score is the inner product of the
+    original vectors in double precision. Queries are read like the indexed rows. Candidates are the
+    rows of the same dimension with another id, and ties go to the smaller ``vec_id``. Queries that
+    share an id share one ranking.
     """
     return search_shards(index, _usable(queries), partial(_search, k=k, beam=max(beam, 2 * k)), k)
 
@@ -62,7 +62,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _build(vectors: np.ndarray, links: int, beam: int) -> Shard:
-    """Insert the nodes in batches that stay small beside the graph, as they cannot see each other."""
+    """Insert nodes in batches that are small beside the graph, as they cannot see each other."""
     distinct, nodes = np.unique(vectors, axis=0, return_inverse=True)
     order = np.random.default_rng(0).permutation(len(distinct))
     points, sizes = _single_precision(distinct[order]), [len(distinct)]
@@ -193,5 +193,7 @@ def _link_back(points: np.ndarray, layer: np.ndarray, new: np.ndarray) -> None:
     for start in range(0, len(crowded), _NODES_AT_ONCE):
         some = crowded[start : start + _NODES_AT_ONCE]
         offered = offers[some, : (offers[some] >= 0).sum(axis=1).max()]
-        ranked = best_first(offered, _products(points, offered, points[nodes[some]]), offered.shape[1])
+        ranked = best_first(
+            offered, _products(points, offered, points[nodes[some]]), offered.shape[1]
+        )
         layer[nodes[some]] = _choose(points, *ranked, width)

@@ -130,9 +130,9 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged on the whole ``text`` alone.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. A dead heat goes to the first label. All rows are kept, repeated ones too, and input
-    columns named like a result are replaced.
+    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
+    no language. A dead heat goes to the first label. All rows are kept, repeated ones too, and
+    input columns named like a result are replaced.
     """
     predict = sliced_udf(model.predict, "lang string, score double").asNondeterministic()
     judged = pack(docs, verdict=predict(as_text("text")))
@@ -148,7 +148,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     if not model.languages:
         return docs.where(as_text("text").rlike(_LETTER))
     judged = identify_language(pack(docs, text=as_text("text")), model)
-    return unpack(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
+    return unpack(
+        judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    )
 
 
 def _hold_contests(sample: DataFrame, languages: dict[str, list[str]], examples: int) -> dict:
@@ -162,7 +164,9 @@ def _hold_contests(sample: DataFrame, languages: dict[str, list[str]], examples:
         for sign, side in zip((1, -1), sides)
         for label in (languages[side] if family is None else [side])
     ]
-    seating = sample.sparkSession.createDataFrame(pa.table([*zip(*seats)], ["contest", "sign", "lang"]))
+    seating = sample.sparkSession.createDataFrame(
+        pa.table([*zip(*seats)], ["contest", "sign", "lang"])
+    )
     entered = top_per_group(
         sample.join(F.broadcast(seating), "lang"), ["contest", "sign"], ["lot", "lang"], examples
     )
@@ -175,7 +179,7 @@ def _hold_contests(sample: DataFrame, languages: dict[str, list[str]], examples:
 
 
 def _fit_machine(contest: pa.Table) -> pa.Table:
-    """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., ICML 2008)."""
+    """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
     order = pc.sort_indices(contest, [("lot", "ascending"), ("lang", "ascending")]).to_numpy()
     rows = [row.values.to_numpy() for row in contest["features"]]
     signs = contest["sign"].to_pylist()

@@ -35,7 +35,7 @@ class Mix:
     visits: DataFrame
 
     def report(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the tokens ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and what is ``taken``."""
         described = ["doc_id", "size", "source_size", "target"]
         repeats = F.count_if("in_budget")
         return (
@@ -45,7 +45,7 @@ class Mix:
         )
 
     def documents(self, position: str | None = "position") -> DataFrame:
-        """The input rows in training order, one per visit, numbered in ``position`` if it is set."""
+        """The input rows in training order, one per visit, numbered in ``position`` if set."""
         taken = self.visits.where("in_budget").select(*KEY, "position")
         rows = one_per_key(pack_documents(self.docs).select(ROW, *KEY))
         mixed = rows.join(taken, [*KEY]).orderBy("position")
@@ -85,7 +85,9 @@ def plan_mix(
         size=F.zeroifnull(F.size(words(as_text("text"))) if size is None else size).cast("long"),
         lot=F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), as_text("text")),
     )
-    sized = checkpoint(sized.drop(ROW, "text").withColumn("serial", F.monotonically_increasing_id()))
+    sized = checkpoint(
+        sized.drop(ROW, "text").withColumn("serial", F.monotonically_increasing_id())
+    )
     queues, budget = _queues(sized, weights, budget_share, max_epochs)
 
     visits = lookup_join(sized, queues, "queue").withColumn(

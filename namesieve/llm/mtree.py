@@ -39,8 +39,9 @@ def build_mtrees(
     """Index each ``embedding`` under its ``vec_id``, with every component x as floor(scale * x).
 
     Returns a row per shard. Rows take no part that lack an id, whose vector is null, empty or holds
-    a null or non-finite value, or is so long that its products might not fit 64 bits. Rows with equal
-    id and quantised vector count once. Other columns are ignored; no rows give an empty index.
+    a null or non-finite value, or is so long that its products might not fit 64 bits. Rows with
+    equal id and quantised vector count once. Other columns are ignored; no rows give an empty
+    index.
     """
     if page_size < 2:
         raise ValueError("a page holds at least two entries")
@@ -58,7 +59,9 @@ def exact_top_k(index: DataFrame, queries: DataFrame, k: int, scale: int = 256)
 
 
 def _quantised(rows: DataFrame, scale: int) -> DataFrame:
-    square = F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + F.pow(F.abs(x) * scale + 1, 2))
+    square = F.aggregate(
+        "vector", F.lit(0.0), lambda sum_, x: sum_ + F.pow(F.abs(x) * scale + 1, 2)
+    )
     fitting = finite_vectors(rows).where(square < 2.0**63)
     return fitting.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
 

@@ -137,8 +137,8 @@ def find_personal_data(
     the order of ``detectors``; those of different kinds may overlap. At the default ``min_score``,
     doubt alone never removes an email, IP address, card, phone number or IBAN.
 
-    Every row is judged on its own whole text. A null or empty text has no spans, repeated rows stay,
-    and a ``pii`` column of the input is replaced.
+    Every row is judged on its own whole text. A null or empty text has no spans, repeated rows
+    stay, and a ``pii`` column of the input is replaced.
     """
     text = as_text("text")
     found = F.concat(*(_spans(text, detector, rank) for rank, detector in enumerate(detectors)))
@@ -188,7 +188,9 @@ def _running_sums(numbers: Column) -> Column:
 
     def widen(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda total, at: total + F.ifnull(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda total, at: total + F.ifnull(F.get(sums, at - reach), F.lit(0))
+        )
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, widen)

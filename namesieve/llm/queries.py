@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of near-equal bytes, cut by language, source and length."""
+    """Each document's place in 16 shards of near-equal bytes, by language, source and length."""
     dimensions = ["lang", "source", "n_chars"]
     described = read_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -53,8 +53,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Each row's packed ``token_ids``, their number, and digests of them and of their decoding."""
-    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary).select(
+    return bpe.encode_and_decode(docs, bpe.Vocabulary.load(VOCABULARY_FILE)).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -99,7 +98,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spelled, ",")
 
-    return pii.find_personal_data(read_table(spark, data_dir, "documents", "doc_id", "text")).select(
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return pii.find_personal_data(docs).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_KINDS),
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
@@ -109,7 +109,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fair_queue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the ``standard_mix`` takes."""
-    return standard_mix(read_table(spark, data_dir, "documents", "doc_id", "source", "text")).report()
+    return standard_mix(
+        read_table(spark, data_dir, "documents", "doc_id", "source", "text")
+    ).report()
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
@@ -121,4 +123,6 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 def hnsw_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every 20th vector, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return hnsw.approximate_top_k(hnsw.build_graphs(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+    return hnsw.approximate_top_k(
+        hnsw.build_graphs(vectors), vectors.where("vec_id % 20 = 0"), k=20
+    )

@@ -31,7 +31,9 @@ def as_text(name: str) -> Column:
 def row_digest(rows: DataFrame) -> Column:
     """A hash of all columns. It breaks ties the same way however the rows are partitioned."""
     values = [column(name) for name in rows.columns]
-    return F.xxhash64(*(part for value in values for part in (value.isNull(), value.cast("string"))))
+    return F.xxhash64(
+        *(part for value in values for part in (value.isNull(), value.cast("string")))
+    )
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:

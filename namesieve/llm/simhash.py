@@ -37,10 +37,11 @@ def simhash_groups(
     """Per row: ``doc_id``, its hexadecimal ``fingerprint``, and its group's ``component_id``.
 
     Fingerprints link if at most ``max_distance`` bits differ, and ``component_id`` is the least
-    ``doc_id`` that links lead to. ``tree_size`` bounds the work of one search and changes no result.
+    ``doc_id`` that links lead to. ``tree_size`` bounds the work of one search and changes no
+    result.
 
-    Null and wordless texts have the fingerprint zero and link like any other. Repeated rows each get
-    a row. A row without a ``doc_id`` takes part; a group of only such rows has a null
+    Null and wordless texts have the fingerprint zero and link like any other. Repeated rows each
+    get a row. A row without a ``doc_id`` takes part; a group of only such rows has a null
     ``component_id``. Other columns play no part, and no input gives no rows.
     """
     members = _group_members(docs.select("doc_id", "text"), shingle_words, max_distance, tree_size)
@@ -147,7 +148,9 @@ def _plant_trees(distinct: Measured, radius: int, tree_size: int) -> Measured:
 
 def _search(trees: Measured, radius: int) -> DataFrame:
     """Links that connect the same fingerprints as all close pairs would, but are far fewer."""
-    probes = trees.frame.select("shard", F.col("part").alias("from"), F.col("values").alias("probes"))
+    probes = trees.frame.select(
+        "shard", F.col("part").alias("from"), F.col("values").alias("probes")
+    )
     meetings = lookup_join(probes, trees, "shard").where(F.col("from") <= F.col("part"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
