@@ -14,17 +14,14 @@ from pyspark.sql import functions as F
 
 from namesieve.operators.embedding import embed_names, queue_names, shard_sizes
 from namesieve.operators.mentions import lexicon_delta
-from namesieve.runtime import measure, task_count
+from namesieve.runtime import measure
 from namesieve.settings import Quota
-from namesieve.sources.schemas import DATE, INT, LEXICON, NAME_VECTORS, columns
+from namesieve.sources.schemas import DATE, INT, LEXICON, NAME_VECTORS, columns, no_rows
 from namesieve.sources.table import Table
 from namesieve.vectors.models import TextModel
 
 log = logging.getLogger(__name__)
 
-# Even without a quota, a large backlog is stored in several runs, so that a stop loses little.
-_NAMES_PER_TASK_AND_RUN = 100_000
-
 
 class Lexicon:
     """Every name ever seen, with the run date that it was ``added_on``. Nothing is evicted."""
@@ -79,17 +76,26 @@ class NameVectors:
         if stored != self._identity:
             raise ModelMismatch(f"{path} holds vectors of {stored}, not of {self._identity}")
 
+    def create(self) -> NameVectors:
+        """Store the empty table with its model's identity, unless it exists."""
+        if not self.table.version:
+            self.table.append(no_rows(self.table.spark, self.table.schema), model=self._identity)
+        return self
+
+    @property
+    def runs(self) -> int:
+        """The number of the last run that is stored."""
+        return self.table.properties.get("runs", 0)
+
     def fill(self, names: DataFrame, quota: Quota | None = None) -> EmbeddingReport:
         """Embed the names that have no vector yet.
 
-        What is left to do follows from the table alone, so a stopped job is simply run again.
+        What is left to do follows from the table alone, so a stopped job is simply run again. All
+        names are stored in one run, unless a ``quota`` divides them so that a stop loses less.
         """
         pending = measure(lexicon_delta(names, self.table.read()))
         if not pending.rows:
             return EmbeddingReport(0, 0, 0, pending.frame)
-        names_per_run = _NAMES_PER_TASK_AND_RUN * task_count(self.table.spark)
-        if not quota and pending.rows > names_per_run:
-            quota = Quota(shards=1, per_shard=names_per_run)
         if quota:
             tried, stored, backlog = self._fill_within(quota, pending.frame)
         else:
@@ -127,7 +133,7 @@ class NameVectors:
         return dict(shard_sizes(failed).collect())
 
     def _next_run(self) -> int:
-        return self.table.properties.get("runs", 0) + 1
+        return self.runs + 1
 
     def _append(self, names: DataFrame, run_no: int) -> int:
         vectors = embed_names(names, self._model).withColumn("run_no", F.lit(run_no))

@@ -15,9 +15,6 @@ from namesieve.vectors.cosine import from_matrix
 
 Encoder = Callable[[list[str]], np.ndarray | Sequence[Sequence[float] | None]]
 
-# So many errors without a success between them are taken for an outage, and fail the task.
-_OUTAGE_ERRORS = 200
-
 
 class TextModel(Protocol):
     """A picklable description of a model.
@@ -92,29 +89,39 @@ def embed_batches(
         yield batch.append_column("embedding", vectors)
 
 
+class ModelOutage(RuntimeError):
+    """The model fails on a text that it embedded before. Spark runs the task again."""
+
+
 class _GuardedEncoder:
-    """Keeps a bad text from failing its batch, but does not hide a model that is down."""
+    """Keeps any number of bad texts from failing the job, but does not hide an outage."""
 
     def __init__(self, model: TextModel):
         self._encode, self._dimension = model.load(), model.dimension
-        self._errors_in_a_row = 0
+        self._known_good: str | None = None
 
     def encode(self, texts: list[str]) -> np.ndarray:
         """One row per text, all zero for a failed one. A batch that raises is retried in halves."""
         try:
             vectors = self._encode(texts) if texts else []
         except Exception as error:
-            self._errors_in_a_row += 1
-            if self._errors_in_a_row >= _OUTAGE_ERRORS:
-                raise
             if len(texts) > 1:
                 middle = len(texts) // 2
                 return np.vstack([self.encode(texts[:middle]), self.encode(texts[middle:])])
+            self._rule_out_outage()
             logging.getLogger(__name__).warning("the model failed on a text: %r", error)
             vectors = [None]
-        else:
-            self._errors_in_a_row = 0
-        return self._as_matrix(vectors, len(texts))
+        matrix = self._as_matrix(vectors, len(texts))
+        if self._known_good is None and matrix.any():
+            self._known_good = texts[matrix.any(axis=1).argmax()]
+        return matrix
+
+    def _rule_out_outage(self) -> None:
+        try:
+            if self._known_good is not None:
+                self._encode([self._known_good])
+        except Exception as error:
+            raise ModelOutage("the model now fails on a text that it has embedded") from error
 
     def _as_matrix(self, vectors: np.ndarray | Sequence, texts: int) -> np.ndarray:
         shape = (texts, self._dimension)

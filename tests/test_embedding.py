@@ -11,10 +11,9 @@ from hypothesis import strategies as st
 
 from namesieve import Quota
 from namesieve.operators.dictionary import name_dictionary
-from namesieve.operators.embedding import embed_dictionary, queue_names
+from namesieve.operators.embedding import cap_shards, embed_dictionary, queue_names
 from namesieve.plans.lexicon import ModelMismatch, NameVectors
-from namesieve.runtime import task_count
-from namesieve.vectors.models import FunctionModel, TrigramModel, embed_batches
+from namesieve.vectors.models import FunctionModel, ModelOutage, TrigramModel, embed_batches
 from tests.support import bag, counting_model, frame, watchlist
 
 NAMES = [f"name {number:02}" for number in range(14)]
@@ -57,12 +56,30 @@ def test_a_failing_text_does_not_take_its_batch_down():
     assert embed(model, ["raises", *replies, "fine"]) == [[], [1, 2], [], [], [], [], [1, 2]]
 
 
-def test_many_bad_texts_are_tolerated_but_an_outage_is_not():
+def test_any_number_of_bad_texts_is_tolerated():
     texts = [str(number) for number in range(600)]
     odd_only = FunctionModel("odd", 1, lambda batch: [[1 / (int(text) % 2)] for text in batch])
     assert embed(odd_only, texts) == [[], [1]] * 300
-    with pytest.raises(ZeroDivisionError):
-        embed(odd_only, texts[::2])
+    assert embed(odd_only, texts[::2]) == [[]] * 300
+    assert embed(odd_only, ["1", *texts[::2]]) == [[1]] + [[]] * 300
+
+
+def test_a_model_that_fails_on_a_known_good_text_is_down():
+    replies = [[[1.0]]]
+    model = FunctionModel("answers once", 1, lambda texts: replies.pop())
+    batches = [pa.record_batch({"text": [text]}) for text in "ab"]
+    with pytest.raises(ModelOutage):
+        list(embed_batches(batches, model, "text"))
+
+
+def test_rejected_names_do_not_fail_later_runs(spark, folder):
+    def encode(texts):
+        return [[1 / (int(text) % 50)] for text in texts]
+
+    vectors = NameVectors(spark, folder, FunctionModel("picky", 1, encode))
+    names = spark.range(30_000).selectExpr("string(id) AS entity_norm")
+    reports = [vectors.fill(names) for _ in range(3)]
+    assert [(r.stored, r.failed) for r in reports] == [(29_400, 600), (0, 600), (0, 600)]
 
 
 def test_a_model_that_breaks_its_promise_fails_the_job():
@@ -83,6 +100,8 @@ def test_queue_plans_runs_within_the_budget(spark, any_size):
     quota = Quota(shards=3, per_shard=2)
     queue = queue_names(lexicon(spark, NAMES), quota)
     assert bag(queue, "entity_norm", "run_no") == bag(planned_runs(NAMES, quota))
+    first_run = [(name,) for name, run_no in planned_runs(NAMES, quota) if run_no == 1]
+    assert bag(cap_shards(queue), "entity_norm") == bag(first_run) and len(first_run) <= 6
 
 
 def test_backlog_drains_over_runs_and_jobs(spark, folder):
@@ -100,12 +119,10 @@ def test_backlog_drains_over_runs_and_jobs(spark, folder):
     assert (vectors.table.version, sent.value) == (version, len(NAMES))
 
 
-def test_a_large_backlog_is_stored_in_parts_even_without_a_quota(spark, folder, monkeypatch):
-    monkeypatch.setattr("namesieve.plans.lexicon._NAMES_PER_TASK_AND_RUN", 1)
-    names = [f"name {number}" for number in range(task_count(spark) + 1)]
-    vectors = NameVectors(spark, folder, TrigramModel())
-    assert vectors.fill(lexicon(spark, names)).backlog == 0
-    assert vectors.table.write_sizes() == [task_count(spark), 1]
+def test_without_a_quota_any_backlog_is_one_run(spark, folder):
+    vectors = NameVectors(spark, folder, FunctionModel("flat", 1, lambda t: np.ones((len(t), 1))))
+    assert vectors.fill(spark.range(450_000).selectExpr("string(id) AS entity_norm")).backlog == 0
+    assert bag(vectors.table.read().groupBy("run_no").count()) == {(1, 450_000): 1}
 
 
 def test_failed_names_are_reported_and_use_no_budget(spark, folder):
