@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.functions.names import tokens
+from namesieve.functions.names import has_text, tokens
 from namesieve.learning.training import Outcome, learn_probability
 from namesieve.operators.joins import lookup_join
 from namesieve.operators.mentions import normalize_names
@@ -15,29 +15,22 @@ from namesieve.operators.tuning import nearest_spellings
 from namesieve.runtime import checkpoint, spread
 from namesieve.settings import Settings
 
-# A name is compared in detail with this many of the party's closest spellings.
-_SPELLINGS_COMPARED = 3
 
-# Names that are further apart than this many edits count as equally unlike.
-_MAX_EDITS = 8
+def _edits() -> Column:
+    """The edits between ``entity_norm`` and ``norm_name``, with their words as given or sorted."""
+    sides = [tokens(F.col("entity_norm")), tokens(F.col("norm_name"))]
+    orders = (sides, map(F.sort_array, sides))
+    return F.least(*(F.levenshtein(*(F.array_join(words, " ") for words in two)) for two in orders))
 
 
 def _likeness() -> dict[str, Column]:
     """Measures of how alike ``entity_norm`` and ``norm_name`` are, where 0 is not at all."""
     name, spelling = tokens(F.col("entity_norm")), tokens(F.col("norm_name"))
-
-    def edits_between(one: Column, other: Column) -> Column:
-        count = F.levenshtein(F.array_join(one, " "), F.array_join(other, " "), _MAX_EDITS)
-        return F.when(count >= 0, count).otherwise(_MAX_EDITS)
-
-    edits = F.least(
-        edits_between(name, spelling), edits_between(F.sort_array(name), F.sort_array(spelling))
-    )
+    edits, longer = F.col("edits"), F.greatest(F.length("entity_norm"), F.length("norm_name"))
     common = F.size(F.array_intersect(name, spelling))
     name_words, spelling_words = F.size(F.array_distinct(name)), F.size(F.array_distinct(spelling))
     return {
-        "cosine": 1 - F.col("distance"),
-        "edit_closeness": 1 - edits / _MAX_EDITS,
+        "edit_closeness": 1 - edits / longer,
         **{f"within_{n}_edits": edits <= n for n in range(4)},
         "shared_words": F.try_divide(common, F.greatest(name_words, spelling_words)),
         "name_is_shortened": (common == name_words) & (common < spelling_words),
@@ -53,11 +46,20 @@ def review_features(
     pair, likeness = ["entity_norm", "sanction_id"], _likeness()
     keyed = normalize_names(reviews, "entity_raw", "entity_norm", settings.names)
     pairs = checkpoint(spread(keyed.select(*pair).distinct(), *pair))
-    best = (
-        nearest_spellings(pairs, dictionary, settings, _SPELLINGS_COMPARED)
+    spellings = dictionary.where(has_text(F.col("norm_name"))).select(
+        F.col("id").alias("sanction_id"), "norm_name"
+    )
+    # Each measure takes its best value over all of the party's spellings.
+    alike = (
+        lookup_join(
+            pairs.where(has_text(F.col("entity_norm"))), spellings.distinct(), "sanction_id"
+        )
+        .withColumn("edits", _edits())
         .groupBy(*pair)
         .agg(*(F.max(value.cast("double")).alias(name) for name, value in likeness.items()))
     )
+    nearest = nearest_spellings(pairs, dictionary, settings)
+    best = alike.join(nearest.select(*pair, (1 - F.col("distance")).alias("cosine")), pair, "left")
     kinds = dictionary.groupBy(F.col("id").alias("sanction_id")).agg(
         F.bool_or(F.col("schema") == "Person").alias("is_person"),
         F.bool_or(F.col("schema") != "Person").alias("is_org"),
@@ -68,7 +70,7 @@ def review_features(
     )
     typing = {"types_agree": agrees.cast("double"), "types_clash": (~agrees).cast("double")}
     joined = lookup_join(lookup_join(keyed, best, pair, "left"), kinds, "sanction_id", "left")
-    features = [*likeness, *typing]
+    features = ["cosine", *likeness, *typing]
     filled = joined.withColumns(typing).fillna(0.0, features)
     return filled.select(*reviews.columns, *features), features
 

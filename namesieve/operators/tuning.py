@@ -85,15 +85,13 @@ def cutoff_sweep(totals: DataFrame, mentions: DataFrame, cutoffs_pct: Sequence[i
     return _accumulate([hits, *ones], cutoffs_pct)
 
 
-def nearest_spellings(
-    pairs: DataFrame, dictionary: DataFrame, settings: Settings, k: int = 1
-) -> DataFrame:
-    """For distinct pairs of ``entity_norm`` and ``sanction_id``, that party's closest spellings."""
+def nearest_spellings(pairs: DataFrame, dictionary: DataFrame, settings: Settings) -> DataFrame:
+    """For distinct pairs of ``entity_norm`` and ``sanction_id``, that party's closest spelling."""
     spellings = dictionary.where(has_text(F.col("norm_name"))).select(
         F.col("id").alias(CELL), "norm_name"
     )
     embedded = embed_text(spellings.distinct(), settings.model, "norm_name")
-    search = NeighbourSearch(embedded.where(F.size("embedding") > 0), Ranking(k, ("norm_name",)))
+    search = NeighbourSearch(embedded.where(F.size("embedding") > 0), Ranking(1, ("norm_name",)))
     asking = pairs.where(has_text(F.col("entity_norm"))).withColumn(CELLS, F.array("sanction_id"))
     return search.nearest(asking, steps=QuerySteps(settings.model))
 

@@ -11,15 +11,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from namesieve.learning.listing_risk import predict_listings
-from namesieve.learning.match_classifier import classify_matches
+from namesieve.learning.match_classifier import classify_matches, review_features
 from namesieve.learning.name_tagger import candidate_spans, learn_and_tag, tag_names
 from namesieve.operators import trends
 from namesieve.operators.changes import new_listings
+from namesieve.operators.dictionary import name_dictionary
 from namesieve.operators.mentions import entity_mentions
 from namesieve.queries import predictions, press
 from namesieve.queries.common import dictionary_of
 from namesieve.sources.inputs import load
-from tests.support import RUN_DATE, SETTINGS, article, bag, frame, news, run_sql
+from tests import odd_tables
+from tests.support import RUN_DATE, SETTINGS, article, bag, frame, news, run_sql, watchlist
 
 SEPTEMBER = date(2025, 9, 1)
 
@@ -51,6 +53,18 @@ def test_match_classifier_generalises_and_ignores_test_verdicts(spark, data_root
     assert outcome.quality["area_under_roc"] == pytest.approx(1 - area)
 
 
+def test_every_alias_of_a_party_counts_towards_its_features(spark):
+    # The last alias is the furthest by trigrams, but the only one that the name extends.
+    aliases = "Marko Antonn Velten;Markko Anton Velten"
+    entries = [("three", None, "Marko Anton Veltenn", aliases)]
+    entries.append(("four", None, "Marko Anton Veltenn", f"{aliases};Velten"))
+    schema = "entity_raw string, entity_type string, sanction_id string"
+    reviews = frame(spark, schema, [("Marko Anton Velten", None, party) for party, *_ in entries])
+    rows, _ = review_features(reviews, name_dictionary(watchlist(spark, *entries)), SETTINGS)
+    found = bag(rows, "sanction_id", "name_is_extended", "edit_closeness")
+    assert found == bag([("three", 0.0, 18 / 19), ("four", 1.0, 18 / 19)])
+
+
 def test_listing_model_generalises_and_ignores_test_labels(spark, data_root, folder):
     data_dir = f"{data_root}/sf0.1"
     rows = predictions.listing_risk_model(spark, data_dir).collect()
@@ -97,6 +111,17 @@ def test_tagger_finds_names_in_unseen_text(spark, data_root, folder):
     assert bag(tag_names(PipelineModel.load(f"{folder}/model"), texts_only)) == bag(tags)
 
 
+def test_tagger_query_learns_from_august_and_tags_september(spark, tmp_path):
+    stub = {"text_stub": "Marko Velten spoke."}
+    articles = [
+        article("august", "2025-08-31", "Marko Velten", **stub),
+        article("september", "2025-09-01", orgs="Marko Velten", **stub),
+        article("undated", None, **stub),
+    ]
+    tags = predictions.name_tagger(spark, odd_tables.write(tmp_path, {"news_articles": articles}))
+    assert bag(tags) == {("september", "marko velten", "person"): 1}
+
+
 @pytest.mark.parametrize(("persons", "found"), [(None, 0), ("Marko Velten", 1)])
 def test_tagger_copes_with_a_single_class(spark, folder, persons, found):
     articles = news(spark, article("a", persons=persons, text_stub="Marko Velten spoke."))
