@@ -1,23 +1,27 @@
 """Circles of names, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Nodes move to the neighbouring community that raises modularity most. Then the communities become
-the nodes of a smaller graph, and the same is done there, for as long as it pays.
+Nodes move to the neighbouring community that raises modularity most, for as long as that pays. Then
+the communities become the nodes of a smaller graph, and the same is done there.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.graph.edges import Graph, follow_labels, name_groups, relabel
+from namesieve.graph.exposure import CoMentionNetwork
 from namesieve.operators.joins import lookup_join
-from namesieve.runtime import Measured, measure
+from namesieve.runtime import Measured, measure, scratch_table
 
 
-def co_mention_communities(names: DataFrame, links: DataFrame) -> DataFrame:
+def co_mention_communities(network: CoMentionNetwork) -> DataFrame:
     """Each linked name with its ``community``, and how many names and listed names that holds."""
-    flagged = names.select("node", F.isnotnull("sanction_id").alias("is_listed"))
-    labelled = find_communities(links).join(flagged, "node")
+    labelled = lookup_join(network.names, find_communities(network.discounted_links()), "node")
+    labelled = labelled.select(F.col("entity_norm").alias("node"), "is_listed", "label")
     return name_groups(labelled, F.count_if("is_listed").alias("listed_names")).select(
         F.col("node").alias("entity_norm"),
         "is_listed",
@@ -27,63 +31,88 @@ def co_mention_communities(names: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def find_communities(links: DataFrame, sweeps: int = 2, min_gain: float = 0.02) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Each linked ``node`` with the ``label`` of its community.
 
-    Levels are added until one raises the modularity by less than ``min_gain``.
+    Sweeps and levels go on until one raises the modularity by less than ``tolerance``. One that
+    lowers it is discarded.
     """
     graph = Graph(links)
-    nodes = measure(graph.strengths())
-    total = nodes.frame.agg(F.sum("strength")).first()[0] or 1.0
-    levels, modularity = [], 0.0
+    nodes = measure(graph.strengths()).frame
+    total = nodes.agg(F.sum("strength")).first()[0] or 1.0
+    levels = []
     while True:
-        alone = {"label": F.col("node"), "mass": F.col("strength")}
-        state = measure(nodes.frame.withColumns(alone))
         with graph:
-            for sweep in range(sweeps):
-                state, nodes = _sweep(graph, state, total, sweep)
+            state, gain = _settle(graph, nodes, total, tolerance)
         levels.append(state.select("node", "label"))
+        if gain < tolerance:
+            return follow_labels(levels)
         once = graph.edges.frame.where(F.col("node") < F.col("neighbour"))
         between = relabel(once.toDF("left", "right", "weight"), levels[-1])
         graph = Graph(between.groupBy("left", "right").agg(F.sum("weight").alias("weight")))
-        previous, modularity = modularity, _modularity(graph, nodes.frame, total)
-        if not graph.edges.rows or modularity - previous < min_gain:
-            return follow_labels(levels)
+        nodes = state.frame.select("label", "mass").distinct().toDF("node", "strength")
 
 
-def _sweep(graph: Graph, state: Measured, total: float, sweep: int) -> tuple[Measured, Measured]:
-    """Move the nodes once. Returns their new state, and the communities as nodes with a strength.
+def _settle(
+    graph: Graph, nodes: DataFrame, total: float, tolerance: float
+) -> tuple[Measured, float]:
+    """The best state that sweeps reach from every node on its own, and the modularity gained.
 
     A state has each ``node``'s ``strength`` and ``label``, and that community's ``mass``.
     """
-    offers = graph.send(state).select(F.col("neighbour").alias("node"), "label", "mass", "weight")
+    state = measure(nodes.withColumns({"label": F.col("node"), "mass": F.col("strength")}))
+    best, qualities = state, [-math.inf]
+    for sweep in count():
+        moves = scratch_table(_sweep(graph, state, total, sweep))
+        quality, promised = moves.agg(
+            *(F.zeroifnull(F.sum(c)) for c in ("quality", "promise"))
+        ).first()
+        paid = quality - qualities[-1]
+        if paid > 0:
+            best = state
+            qualities.append(quality)
+        if paid < tolerance or promised < tolerance:
+            return best, qualities[-1] - qualities[1]
+        moved = moves.select("node", "strength", "label")
+        masses = moved.groupBy("label").agg(F.round(F.sum("strength"), 9).alias("mass"))
+        state = measure(lookup_join(moved, masses, "label"))
+
+
+def _sweep(graph: Graph, state: Measured, total: float, sweep: int) -> DataFrame:
+    """Each node's next ``label``.
+
+    Beside it stand the node's part of the modularity before the move, ``quality``, and what its
+    best move would add if it moved alone, ``promise``.
+    """
+    offers = graph.send(state).where(F.col("node") != F.col("neighbour"))
     pulls = (
-        offers.union(state.frame.select("node", "label", "mass", F.lit(0.0)))
+        offers.select(F.col("neighbour").alias("node"), "label", "mass", "weight")
+        .union(state.frame.select("node", "label", "mass", F.lit(0.0)))
         .groupBy("node", "label", "mass")
         .agg(F.sum("weight").alias("pull"))
     )
     home = state.select("node", "strength", F.struct("mass", "label").alias("home"))
     option, strength = F.struct("mass", "label"), F.col("strength")
-    others = F.col("mass") - F.when(option == F.col("home"), strength).otherwise(0.0)
+    is_home = option == F.col("home")
+    others = F.col("mass") - F.when(is_home, strength).otherwise(0.0)
     gain = F.round(F.col("pull") - strength * others / total, 9)
     choices = (
         lookup_join(pulls, home, "node")
         .groupBy("node", "strength", "home")
-        .agg(F.max(F.struct(gain, option.alias("option")))["option"].alias("best"))
+        .agg(
+            F.max(F.struct(gain.alias("gain"), option.alias("option"))).alias("best"),
+            F.max(F.when(is_home, gain)).alias("at_home"),
+        )
     )
     # If all nodes moved at once, neighbours would only swap places. Moves to a heavier community
     # cannot swap; of the others, a changing half is let through after the first sweep.
-    may_move = F.col("best") > F.col("home")
+    may_move = F.col("best.option") > F.col("home")
     if sweep:
         may_move |= F.xxhash64("node", F.lit(sweep)) > 0
-    label = F.when(may_move, F.col("best.label")).otherwise(F.col("home.label"))
-    moved = measure(choices.select("node", "strength", label.alias("label")), as_table=True).frame
-    masses = measure(moved.groupBy("label").agg(F.round(F.sum("strength"), 9).alias("mass")))
-    communities = masses.select(F.col("label").alias("node"), F.col("mass").alias("strength"))
-    return measure(lookup_join(moved, masses, "label")), communities
-
-
-def _modularity(between: Graph, communities: DataFrame, total: float) -> float:
-    cut = between.edges.frame.select((F.col("weight") / total).alias("loss"))
-    chance = communities.select(F.pow(F.col("strength") / total, 2))
-    return 1 - (cut.union(chance).agg(F.sum("loss")).first()[0] or 0.0)
+    return choices.select(
+        "node",
+        "strength",
+        F.when(may_move, F.col("best.option.label")).otherwise(F.col("home.label")).alias("label"),
+        (F.col("at_home") / total).alias("quality"),
+        (2 * (F.col("best.gain") - F.col("at_home")) / total).alias("promise"),
+    )

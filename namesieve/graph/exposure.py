@@ -1,82 +1,124 @@
 """The co-mention network, and how exposure to listed names spreads over it.
 
-Two names are linked if they occur together in at least two articles.
+Two names are linked if they occur together in at least two articles. Names that occur in exactly
+the same articles, and are all listed or all unlisted, cannot be told apart in the network. They
+form one node, so a long list that is printed twice gives one link instead of one for every pair on
+it.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.graph.edges import Graph
+from namesieve.graph.edges import ENDS, Graph
 from namesieve.operators.dictionary import listed_parties
 from namesieve.operators.joins import lookup_join, union_all
-from namesieve.operators.pairs import recurring_pairs
+from namesieve.operators.pairs import article_sets, recurring_pairs
 from namesieve.runtime import checkpoint, measure
 
 _PASSES_PER_CHECKPOINT = 4
 
 
 class CoMentionNetwork:
-    """The names of a set of mentions and the links between them."""
+    """The names of a set of mentions, their nodes, and the links between those.
+
+    Attributes:
+        names: Each ``entity_norm`` with its ``node``, and the least ``sanction_id`` that bears it.
+        nodes: Each ``node``, called after its least name, with its number of ``twins`` and their
+            least ``sanction_id``.
+    """
 
     def __init__(self, mentions: DataFrame, dictionary: DataFrame):
-        self._dictionary = dictionary
         self._members = checkpoint(
             mentions.select("gkgrecordid", "entity_norm").distinct().toDF("article", "member")
         )
-
-    def names(self) -> DataFrame:
-        """Each ``node``, with the least ``sanction_id`` that bears the name, or null."""
-        bearers = listed_parties(self._dictionary).groupBy(F.col("entity_norm").alias("node"))
-        listed = bearers.agg(F.min("sanction_id").alias("sanction_id"))
-        nodes = self._members.select(F.col("member").alias("node")).distinct()
-        return nodes.join(listed, "node", "left")
+        party = F.min("sanction_id").alias("sanction_id")
+        listed = listed_parties(dictionary).groupBy("entity_norm").agg(party)
+        names = article_sets(self._members).withColumnRenamed("member", "entity_norm")
+        names = names.join(listed, "entity_norm", "left")
+        names = checkpoint(names.withColumn("is_listed", F.isnotnull("sanction_id")))
+
+        alike = ["articles", "is_listed"]
+        node, twins = F.min("entity_norm").alias("node"), F.count("*").alias("twins")
+        self._nodes = measure(names.groupBy(*alike).agg(node, twins, party))
+        self.nodes = self._nodes.frame.drop("articles")
+        self.names = lookup_join(names, self._nodes.select(*alike, "node"), alike).drop("articles")
 
     def links(self) -> DataFrame:
-        """The links, weighted by their number of articles."""
-        return recurring_pairs(self._members)
+        """The links between nodes, weighted by the articles that all their pairs of names share."""
+        return self._links(self._members, F.lit(1.0))
 
     def discounted_links(self) -> DataFrame:
         """The links, where an article of n names weighs 1 / (n - 1), so long lists count little."""
         sizes = self._members.groupBy("article").count().where(F.col("count") > 1)
-        sized = checkpoint(lookup_join(self._members, sizes, "article"))
-        return recurring_pairs(sized, weight=1 / (F.col("count") - 1))
+        return self._links(lookup_join(self._members, sizes, "article"), 1 / (F.col("count") - 1))
+
+    def _links(self, members: DataFrame, weight: Column) -> DataFrame:
+        """A node is linked to itself with the weight of all pairs within it."""
+
+        def twins_of(name: str):
+            return self._nodes.select(
+                F.col("node").alias(name), F.col("twins").alias(f"{name}_twins")
+            )
+
+        leading = checkpoint(lookup_join(members, twins_of("member"), "member"))
+        between = recurring_pairs(leading, weight=weight)
+        for end in ENDS:
+            between = lookup_join(between, twins_of(end), end)
+        between = between.select(
+            *ENDS, F.col("weight") * F.col("left_twins") * F.col("right_twins")
+        )
+
+        twins = F.col("member_twins")
+        within = (
+            leading.where(twins > 1)
+            .groupBy("member")
+            .agg(
+                F.count("*").alias("shared"),
+                F.sum(weight * twins * (twins - 1) / 2).alias("weight"),
+            )
+            .where(F.col("shared") >= 2)
+            .select("member", "member", "weight")
+        )
+        return between.union(within).toDF(*ENDS, "weight")
 
 
-def exposure_hops(names: DataFrame, links: DataFrame) -> DataFrame:
+def exposure_hops(network: CoMentionNetwork) -> DataFrame:
     """Each name that has a path to a listed name, with the ``hops`` and the party at its end."""
-    listed = names.where(F.col("sanction_id").isNotNull())
+    listed = network.nodes.where("is_listed")
     levels = [measure(listed.select("node", F.lit(0).alias("hops"), "sanction_id"))]
     nearest = F.min(F.struct("hops", "sanction_id")).alias("nearest")
-    with Graph(links) as graph:
+    with Graph(network.links()) as graph:
         while levels[-1].rows:
             reached = graph.send(levels[-1]).select("neighbour", F.col("hops") + 1, "sanction_id")
             # A neighbour of the frontier is either new or on one of the last two levels.
             sightings = union_all(level.frame for level in levels[-2:]).union(reached)
             best = sightings.groupBy("node").agg(nearest).select("node", "nearest.*")
             levels.append(measure(best.where(F.col("hops") == len(levels))))
-    return union_all(level.frame for level in levels).withColumnRenamed("node", "entity_norm")
+    paths = union_all(level.frame for level in levels).withColumnRenamed("sanction_id", "reached")
+    party = F.coalesce("sanction_id", "reached").alias("sanction_id")
+    return lookup_join(network.names, paths, "node").select("entity_norm", "hops", party)
 
 
 def risk_propagation(
-    names: DataFrame, links: DataFrame, passes: int = 20, damping: float = 0.85
+    network: CoMentionNetwork, passes: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Personalised PageRank from the listed names, which share a total score of 1 at the start.
 
     In each pass a name hands ``damping`` of its score to its neighbours, by link weight. The rest,
     and the whole score of names without links, returns to the listed names in equal shares.
     """
-    is_listed, is_linked = F.col("is_listed"), F.col("strength").isNotNull()
-    with Graph(links) as graph:
-        flagged = names.select("node", F.isnotnull("sanction_id").alias("is_listed"))
-        nodes = checkpoint(flagged.join(graph.strengths(), "node", "left"))
-        listed, unlinked = nodes.where(is_listed).agg(F.count("*"), F.count_if(~is_linked)).first()
+    is_listed, is_linked, twins = F.col("is_listed"), F.col("strength").isNotNull(), F.col("twins")
+    with Graph(network.links()) as graph:
+        nodes = checkpoint(network.nodes.join(graph.strengths(), "node", "left"))
+        counts = (F.zeroifnull(F.sum(names)) for names in (twins, F.when(~is_linked, twins)))
+        listed, unlinked = nodes.where(is_listed).agg(*counts).first()
 
         def restart(share: float) -> DataFrame:
-            score = F.when(is_listed, share).otherwise(0.0)
+            score = F.when(is_listed, share * twins).otherwise(0.0)
             return nodes.where(is_linked).select("node", "strength", score.alias("score"))
 
         # A listed name without links only ever holds the common share, so the share follows from
@@ -97,8 +139,6 @@ def risk_propagation(
                 summed = checkpoint(summed)
             # The nodes are the same in every pass, and so is the size that was measured.
             scores = replace(scores, frame=summed)
-    return nodes.join(scores.frame.drop("strength"), "node", "left").select(
-        F.col("node").alias("entity_norm"),
-        is_listed,
-        F.coalesce("score", F.when(is_listed, share), F.lit(0.0)).alias("score"),
-    )
+    score = F.coalesce(F.col("score") / twins, F.when(is_listed, share), F.lit(0.0)).alias("score")
+    per_name = nodes.join(scores.frame.drop("strength"), "node", "left").select("node", score)
+    return lookup_join(network.names, per_name, "node").select("entity_norm", is_listed, "score")

@@ -1,8 +1,9 @@
 """Grouping the spellings of one news entity, by a similarity self-join of the name vectors.
 
-Vectors are hashed into buckets by random hyperplanes (Charikar, STOC 2002), several times over, and
-compared by matrix products inside each bucket. A task gives out one link per vector, however many
-pairs are close.
+Each vector goes to the buckets of the few random directions that it is closest to (Eshghi and
+Rajaram, KDD 2008), and vectors are compared by matrix products inside each bucket. More names get
+more directions, but a vector is always shuffled the same number of times. A task gives out one link
+per vector, however many pairs are close.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from namesieve.runtime import VECTORS_PER_BLOCK, Measured, checkpoint, measure,
 from namesieve.vectors.block_search import CELL, CELLS
 from namesieve.vectors.cosine import Vectors, to_matrix
 
-# The mean number of vectors per hash bucket, at which comparing costs about as much as shuffling.
-_BUCKET_SIZE = 2000
+# How many products of vectors and directions a task holds at a time.
+_PRODUCTS_AT_A_TIME = 4_000_000
 
 # How many rows of a tile are compared first, to find a crowd of near copies if there is one.
 _SCOUTS = 64
@@ -33,16 +34,17 @@ _STRIP = 1024
 
 
 def name_variant_clusters(
-    name_vectors: DataFrame, max_distance: float = 0.10, recall: float = 0.98
+    name_vectors: DataFrame, max_distance: float = 0.10, probes: int = 8
 ) -> DataFrame:
     """Group names by chains of vectors that lie within ``max_distance`` of each other.
 
     ``name_vectors`` has one valid ``embedding`` per ``entity_norm``. Every link is verified, so
-    unrelated names are never joined. A link right at the cutoff is found with probability
-    ``recall``, and closer ones more surely.
+    unrelated names are never joined. Each vector is in ``probes`` buckets. With the defaults, a
+    link right at the cutoff is found 98 times in 100 among a hundred million names, and more surely
+    if it is closer or names are fewer.
     """
     named = measure(name_vectors.select(F.col("entity_norm").alias("node"), "embedding"))
-    nodes, bucketed = named.frame.select("node"), _hash_into_buckets(named, max_distance, recall)
+    nodes, bucketed = named.frame.select("node"), _hash_into_buckets(named, probes)
 
     # A bucket that would overfill a task is first compared only within blocks.
     crowded = measure(blocks_per_cell(bucketed, "blocks").where(F.col("blocks") > 1))
@@ -58,28 +60,23 @@ def name_variant_clusters(
     return clusters.toDF("entity_norm", "canonical_name", "cluster_size")
 
 
-def hashing_plan(vectors: int, max_distance: float, recall: float) -> tuple[int, int]:
-    """The bits per hash and the number of hashes that find a pair at the cutoff with ``recall``.
-
-    A random hyperplane parts two vectors with probability angle / pi, whatever the data.
-    """
-    bits = math.ceil(math.log2(max(vectors / _BUCKET_SIZE, 1)))
-    miss = 1 - (1 - math.acos(1 - max_distance) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall, miss)) if miss else 1
-
-
-def _hash_into_buckets(vectors: Measured, max_distance: float, recall: float) -> DataFrame:
+def _hash_into_buckets(vectors: Measured, probes: int) -> DataFrame:
     """One row per ``node`` and bucket, with the vector ``packed`` into bytes for a fast shuffle."""
-    bits, hashes = hashing_plan(vectors.rows, max_distance, recall)
+    # With this many, choosing a vector's buckets costs about as much as comparing it within them.
+    count = math.ceil(probes * max(math.sqrt(vectors.rows) / 2, 1))
 
     def add_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = to_matrix(batch["embedding"])
-            planes = np.random.default_rng(0).standard_normal((matrix.shape[1], hashes * bits))
-            sides = (Vectors(matrix).exact @ planes > 0).reshape(len(matrix), hashes, bits)
-            buckets = sides @ (1 << np.arange(bits)) + (np.arange(hashes) << bits)
+            drawn = np.random.default_rng(0).standard_normal((count, matrix.shape[1]))
+            directions, pieces = Vectors(drawn).unit, len(matrix) * count // _PRODUCTS_AT_A_TIME + 1
+            buckets = [
+                closest
+                for some in np.array_split(Vectors(matrix).unit, pieces)
+                for closest in np.argpartition(some @ directions.T, -probes)[:, -probes:].copy()
+            ]
             packed = pa.array([row.tobytes() for row in matrix], pa.binary())
-            yield pa.record_batch({"node": batch["node"], "packed": packed, CELLS: list(buckets)})
+            yield pa.record_batch({"node": batch["node"], "packed": packed, CELLS: buckets})
 
     schema = f"node string, packed binary, {CELLS} array<long>"
     hashed = checkpoint(vectors.frame.mapInArrow(add_hashes, schema))

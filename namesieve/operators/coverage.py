@@ -11,16 +11,15 @@ from namesieve.functions.names import NameRule
 from namesieve.operators.dictionary import listed_names
 from namesieve.operators.joins import lookup_join
 from namesieve.operators.mentions import NAME_LISTS, keyed_items
-from namesieve.operators.pairs import recurring_pairs
+from namesieve.operators.pairs import article_sets, recurring_pairs
 from namesieve.operators.ranking import top_per_group
-from namesieve.runtime import Measured, checkpoint
+from namesieve.runtime import Measured, checkpoint, measure
 
 
 def party_associates(mentions: DataFrame, matches: DataFrame | Measured, n: int = 10) -> DataFrame:
     """The ``n`` unmatched names that share the most articles with each party, two at least."""
-    tagged = lookup_join(
-        mentions, matches.select("entity_norm", "sanction_id"), "entity_norm", "left"
-    )
+    named = mentions.select("gkgrecordid", "entity_norm")
+    tagged = lookup_join(named, matches.select("entity_norm", "sanction_id"), "entity_norm", "left")
     members = checkpoint(
         tagged.select(
             F.col("gkgrecordid").alias("article"),
@@ -29,13 +28,16 @@ def party_associates(mentions: DataFrame, matches: DataFrame | Measured, n: int
         ).distinct()
     )
     others = members.where(~F.col("is_party"))
+    # Of the names that are in exactly the same articles, only the first n can get a place.
+    contenders = measure(top_per_group(article_sets(others), ["articles"], ["member"], n))
+    others = checkpoint(lookup_join(others, contenders.select("member"), "member", "left_semi"))
     pairs = recurring_pairs(members.where("is_party"), others).withColumnsRenamed(
         {"left": "sanction_id", "right": "entity_norm", "shared": "shared_articles"}
     )
     order = [F.desc("shared_articles"), "entity_norm"]
     closest = top_per_group(pairs, ["sanction_id"], order, n, "associate_rank")
-    reach = others.groupBy(F.col("member").alias("entity_norm")).agg(
-        F.count("*").alias("name_articles")
+    reach = contenders.frame.select("member", "articles.number").toDF(
+        "entity_norm", "name_articles"
     )
     return closest.join(reach, "entity_norm").select(
         "sanction_id", "entity_norm", "associate_rank", "shared_articles", "name_articles"

@@ -48,6 +48,18 @@ def recurring_pairs(
     return _add_set_aside(pairs, in_wide, set_aside, other_side).where(F.col("shared") >= 2)
 
 
+def article_sets(members: DataFrame) -> DataFrame:
+    """Each ``member`` with ``articles``: their ``number``, and a 128-bit digest of which they are.
+
+    Members that agree in it pair up alike, so callers let one of them stand for all.
+    """
+    digests = (
+        F.bit_xor(F.xxhash64(F.lit(half), "article")).alias(half) for half in ("low", "high")
+    )
+    articles = F.struct(F.count("*").alias("number"), *digests)
+    return members.groupBy("member").agg(articles.alias("articles"))
+
+
 def _merge_wide_copies(members: DataFrame) -> DataFrame:
     """Add the ``copies`` that each article counts for, and its ``width`` if it is wide."""
     contents = {

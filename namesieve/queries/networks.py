@@ -29,24 +29,21 @@ def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_hops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many co-mention steps separate each news name from a listed party."""
-    network = _network(spark, data_dir, settings)
-    return exposure.exposure_hops(network.names(), network.links())
+    return exposure.exposure_hops(_network(spark, data_dir, settings))
 
 
 def risk_propagation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each news name's share of the risk that spreads from listed names along co-mentions."""
-    network = _network(spark, data_dir, settings)
-    return exposure.risk_propagation(network.names(), network.links())
+    return exposure.risk_propagation(_network(spark, data_dir, settings))
 
 
 def co_mention_communities(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The circles of names that appear together, and how many listed names each holds."""
-    network = _network(spark, data_dir, settings)
-    return communities.co_mention_communities(network.names(), network.discounted_links())
+    return communities.co_mention_communities(_network(spark, data_dir, settings))
 
 
 def _network(spark: SparkSession, data_dir: str, settings: Settings) -> exposure.CoMentionNetwork:

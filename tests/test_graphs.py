@@ -5,19 +5,29 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from namesieve.graph import variants
 from namesieve.graph.communities import co_mention_communities
 from namesieve.graph.components import connected_components
-from namesieve.graph.exposure import exposure_hops, risk_propagation
+from namesieve.graph.exposure import CoMentionNetwork, exposure_hops, risk_propagation
 from namesieve.queries import networks
+from namesieve.queries.common import hosted_name_vectors
+from namesieve.runtime import measure
 from tests.support import bag, frame, plain_components, plain_distance, run_sql
 
 LINKS = "left string, right string, weight double"
-NAMES = "node string, sanction_id string"
 VECTORS = "entity_norm string, embedding array<double>"
 
 
+def network_of(spark, articles, listed):
+    mentions = [(f"a{number}", name) for number, names in enumerate(articles) for name in names]
+    return CoMentionNetwork(
+        frame(spark, "gkgrecordid string, entity_norm string", mentions),
+        frame(spark, "norm_name string, id string", listed.items()),
+    )
+
+
 def close_pairs(vectors):
     pairs = combinations(vectors, 2)
     return [(a, b) for a, b in pairs if plain_distance(vectors[a], vectors[b]) <= 0.1]
@@ -49,8 +59,7 @@ def test_components_of_a_chain_a_hub_and_loners(spark, any_size):
     assert bag(found) == bag((node, group, sizes[group]) for node, group in least.items())
 
 
-def test_variant_clusters_never_join_and_rarely_split(spark, monkeypatch, any_size):
-    monkeypatch.setattr(variants, "_BUCKET_SIZE", 40)
+def test_variant_clusters_never_join_and_rarely_split(spark, any_size):
     random = np.random.default_rng(3)
     matrix = np.repeat(random.normal(size=(40, 16)), 5, axis=0) + random.normal(0, 0.3, (200, 16))
     with_copies = matrix.tolist() + [matrix[0].tolist()] * 60
@@ -72,37 +81,61 @@ def test_variant_clusters_never_join_and_rarely_split(spark, monkeypatch, any_si
 def test_crowded_bucket_is_compared_in_full(spark, monkeypatch, any_size):
     monkeypatch.setattr(variants, "_SCOUTS", 1)
     monkeypatch.setattr(variants, "_STRIP", 2)
-    # One bucket holds everything: a crowd of near copies, and a chain that leads away from it.
+    # A crowd of near copies overfills its buckets, and a chain leads away from it.
     random = np.random.default_rng(4)
     angles = [*random.uniform(-0.01, 0.01, 150), *np.arange(0.45, 3, 0.44), 4.0, 4.4, 5.2]
     vectors = {f"n{n:03}": [np.cos(angle), np.sin(angle)] for n, angle in enumerate(angles)}
     named = frame(spark, VECTORS, vectors.items())
-    found = variants.name_variant_clusters(named).select("entity_norm", "canonical_name")
+    found = variants.name_variant_clusters(named, probes=16).select("entity_norm", "canonical_name")
     assert dict(found.collect()) == plain_components(vectors, close_pairs(vectors))
 
 
-def test_hashing_keeps_buckets_small_and_recall_high_as_data_grows():
-    assert variants.hashing_plan(0, 0.1, 0.98) == (0, 1)
-    for vectors in (10**4, 10**6, 10**9):
-        bits, hashes = variants.hashing_plan(vectors, 0.1, 0.98)
-        assert vectors / 2**bits <= 2000
-        assert (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** hashes <= 0.02
+@pytest.mark.parametrize("count", [400, 40_000])
+def test_vectors_are_shuffled_a_fixed_number_of_times_into_small_buckets(spark, count):
+    values = F.array(*(F.randn(seed * 100) for seed in range(32)))
+    vectors = spark.range(count).select(
+        F.col("id").cast("string"), values
+    ).toDF("node", "embedding")
+    sizes = dict(variants._hash_into_buckets(measure(vectors), 8).groupBy("cell").count().collect())
+    assert sum(sizes.values()) == 8 * count and max(sizes.values()) < 4 * count**0.5
+
+
+def test_variant_query_splits_few_linked_pairs(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    names, vectors = zip(*hosted_name_vectors(spark, data_dir).collect())
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = [(names[a], names[b]) for a, b in np.argwhere(unit @ unit.T >= 0.9) if a < b]
+    found = dict(networks.name_variant_clusters(spark, data_dir).drop("cluster_size").collect())
+    truth = plain_components(names, links)
+    assert found.keys() == truth.keys() and all(truth[a] == truth[b] for a, b in found.items())
+    assert sum(found[a] != found[b] for a, b in links) <= 0.01 * len(links)
 
 
 def test_hops_prefer_the_nearest_then_the_least_party(spark, any_size):
-    names = [("a", "W2"), ("b", None), ("c", None), ("d", None), ("e", "W1"), ("alone", "W3")]
-    links = [(*pair, 2.0) for pair in [*pairwise("abcde"), ("x", "y")]]
-    found = exposure_hops(frame(spark, NAMES, [*names, ("x",), ("y",)]), frame(spark, LINKS, links))
+    articles = [*pairwise("abcde"), ("x", "y"), ("p", "q", "r", "s")] * 2 + [("alone", "x")]
+    listed = {"a": "W2", "e": "W1", "alone": "W3", "p": "W5", "q": "W4"}
+    found = exposure_hops(network_of(spark, articles, listed))
     assert {row.entity_norm: (row.hops, row.sanction_id) for row in found.collect()} == {
-        "a": (0, "W2"),
+        **{name: (0, party) for name, party in listed.items()},
         "b": (1, "W2"),
         "c": (2, "W1"),
         "d": (1, "W1"),
-        "e": (0, "W1"),
-        "alone": (0, "W3"),
+        "r": (1, "W4"),
+        "s": (1, "W4"),
     }
 
 
+def test_a_long_list_that_is_printed_twice_is_not_paired_up(spark):
+    guests = [f"guest {number:05}" for number in range(20_000)]
+    network = network_of(spark, [guests, guests], {guests[7]: "W1"})
+    assert network.links().count() == 2
+    assert bag(exposure_hops(network), "hops") == {(0,): 1, (1,): 19_999}
+    scores = dict(risk_propagation(network, passes=2).drop("is_listed").collect())
+    listed_score = 0.15 + 0.85 * 0.85 / 19_999
+    assert scores.pop(guests[7]) == pytest.approx(listed_score)
+    assert list(scores.values()) == pytest.approx([(1 - listed_score) / 19_999] * 19_999)
+
+
 def test_propagation_equals_brute_force(spark, odd_dir):
     nodes = [row[0] for row in run_sql(odd_dir, "name_totals")[1]]
     listed = {row[0] for row in run_sql(odd_dir, "match_exact")[1]}
@@ -116,21 +149,20 @@ def test_propagation_equals_brute_force(spark, odd_dir):
 
 @pytest.mark.parametrize("listed", [{"s1", "alone"}, set()])
 def test_propagation_through_a_split_hub(spark, listed, as_if_large):
-    links = [("hub", f"s{n}", 2.0 + n) for n in range(80)]
+    links = [("hub", f"s{n}", 2 + n) for n in range(80)]
     nodes = ["hub", "alone", *(spoke for _, spoke, _ in links)]
-    names = frame(spark, NAMES, [(node, "W1" if node in listed else None) for node in nodes])
-    rows = risk_propagation(names, frame(spark, LINKS, links), passes=2).collect()
+    articles = [("alone",), *(ends for *ends, weight in links for _ in range(weight))]
+    network = network_of(spark, articles, dict.fromkeys(listed, "W1"))
+    rows = risk_propagation(network, passes=2).collect()
     expected = plain_propagation(nodes, listed, links + [(b, a, w) for a, b, w in links], 2)
     assert {row.entity_norm: row.score for row in rows} == pytest.approx(expected, abs=1e-12)
 
 
 def test_communities_separate_loosely_joined_circles(spark, any_size):
     circles = [[f"{letter}{n}" for n in range(5)] for letter in "abc"] + [["x0", "x1"]]
-    links = [(*pair, 1.0) for circle in circles for pair in combinations(circle, 2)]
-    links += [("a0", "b0", 0.2), ("b1", "c1", 0.2)]
-    nodes = ["unlinked", *(node for circle in circles for node in circle)]
-    names = frame(spark, NAMES, [(node, "W1" if node == "b3" else None) for node in nodes])
-    assert bag(co_mention_communities(names, frame(spark, LINKS, links))) == bag(
+    pairs = [pair for circle in circles for pair in combinations(circle, 2)]
+    articles = pairs * 10 + [("a0", "b0"), ("b1", "c1")] * 2 + [("unlinked", "a0")]
+    assert bag(co_mention_communities(network_of(spark, articles, {"b3": "W1"}))) == bag(
         (node, node == "b3", circle[0], len(circle), circle.count("b3"))
         for circle in circles
         for node in circle
