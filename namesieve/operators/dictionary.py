@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.names import NameRule, trim_white_space
 from namesieve.operators.mentions import normalize_names
+from namesieve.sources.schemas import WATCHLIST
 
 ALIAS_SEPARATORS = "[;|]"
 
@@ -49,3 +50,9 @@ def listed_parties(dictionary: DataFrame) -> DataFrame:
         F.col("norm_name").alias("entity_norm"), F.col("id").alias("sanction_id")
     )
     return pairs.dropna().distinct()
+
+
+def list_fingerprint(watchlist: DataFrame) -> str:
+    """A digest of a watchlist's rows that does not depend on their order."""
+    digest = F.xxhash64(F.to_json(F.struct(*sorted(WATCHLIST.names)))).cast("decimal(38, 0)")
+    return str(watchlist.agg(F.sum(digest)).first()[0])

@@ -17,7 +17,7 @@ NAME_LISTS = {"person": "persons", "org": "orgs"}
 CITATION = ("gkgrecordid", "d", "url", "source_name")
 
 
-def corpus_window(news: DataFrame, start: date) -> DataFrame:
+def corpus_window(news: DataFrame, start: date | Column) -> DataFrame:
     """The articles dated ``start`` or later. Future dates stay and undated articles go."""
     return news.where(F.col("d") >= start)
 

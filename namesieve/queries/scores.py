@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators import risk
-from namesieve.queries.common import DEFAULTS, dictionary_of, replace_table, screening_of
+from namesieve.queries.common import DEFAULTS, dictionary_of, screening_of
+from namesieve.runtime import scratch_folder
 from namesieve.settings import Settings
+from namesieve.sources.export import replace_export
 from namesieve.sources.inputs import load
 from namesieve.sources.schemas import MATCHES
 
@@ -27,7 +29,7 @@ def scored_hits_export(
 ) -> DataFrame:
     """Replace the analysts' export of every hit with its risk score, and read it back."""
     scored = risk.score_matches(hits_export(spark, data_dir, settings))
-    return replace_table(scored, folder).read()
+    return replace_export(scored, folder or scratch_folder(spark, "export"))
 
 
 def entity_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
+# Per folder, the entries that this run created. Nothing else is ever removed.
+_CLAIMED: dict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
@@ -21,6 +25,21 @@ class Folder:
     def create(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 
+    def claim(self, name: str) -> str:
+        """Note that this run is about to create an entry, so that it may remove it again."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name} exists already")
+        _CLAIMED[self.path].add(name)
+        return name
+
+    def claimed(self) -> set[str]:
+        return set(_CLAIMED[self.path])
+
+    def release(self, name: str) -> None:
+        """Remove an entry that this run claimed; any other name raises a ``KeyError``."""
+        _CLAIMED[self.path].remove(name)
+        self._files.delete(self._at(name), True)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

@@ -62,11 +62,11 @@ MATCHES = columns(
     match_type=TEXT,
     distance=DOUBLE,
 )
-HITS = columns(
-    columns(gkgrecordid=TEXT, d=DATE, url=TEXT, source_name=TEXT),
-    columns(entity_type=TEXT, entity_raw=TEXT),
-    MATCHES,
+_OCCURRENCE = columns(
+    gkgrecordid=TEXT, d=DATE, url=TEXT, source_name=TEXT, entity_type=TEXT, entity_raw=TEXT
 )
+MENTIONS = columns(_OCCURRENCE, LEXICON)
+HITS = columns(_OCCURRENCE, MATCHES)
 
 LOOKUP_REQUESTS = columns(request_id=LONG, requested_at=TIME, desk=TEXT, name=TEXT)
 MATCH_REVIEWS = columns(

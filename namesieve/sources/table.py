@@ -3,6 +3,9 @@
 Spark's overwrite mode deletes before it writes, and its append mode repeats rows when a job is
 retried. So every write here goes to a new Parquet folder, and a small commit file then lists the
 folders that make up the table. A job that stops midway leaves the previous version readable.
+
+A run removes the folders that it wrote itself once the last few versions do without them, so a
+stream or a loop of refreshes uses bounded space. What earlier runs wrote is never removed.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namesieve.runtime import task_count
+from namesieve.runtime import KEPT_VERSIONS, task_count
 from namesieve.sources.folders import Folder
 from namesieve.sources.schemas import conform, no_rows
 
@@ -77,8 +80,12 @@ class Table:
     def properties(self) -> dict:
         return self._commit().properties
 
+    @property
+    def is_empty(self) -> bool:
+        return not self._commit().folders
+
     def read(self, version: int | None = None) -> DataFrame:
-        """The current or an earlier version. Later writes do not change the returned rows."""
+        """The current or an earlier version, which reads the same for as long as it is kept."""
         commit = self._commit(version)
         return self._scan(commit, commit.folders)
 
@@ -104,10 +111,6 @@ class Table:
         dropped = _labels(values)
         return self._write(rows, lambda name: _label_of(name) not in dropped, properties)
 
-    def write_sizes(self, version: int | None = None) -> list[int]:
-        """How many rows each write behind a version brought, oldest first."""
-        return list(self._commit(version).rows_by_write.values())
-
     def locations(self) -> list[str]:
         """The plain Parquet folders of the current version, for readers outside this library."""
         return [f"{self.path}/{name}" for name in self._commit().folders]
@@ -141,7 +144,7 @@ class Table:
         previous = self._commit(version)
         folders = [name for name in previous.folders if stays(name)]
         schema = self.schema or (StructType.fromJson(previous.schema) if folders else rows.schema)
-        write = f"write=v{version + 1}_{uuid.uuid4().hex[:12]}"
+        write = self._folder.claim(f"write=v{version + 1}_{uuid.uuid4().hex[:12]}")
         written = self._write_files(conform(rows, schema, self.path), f"{self.path}/{write}")
         if written:
             folders += self._partitions_in(write) if self.partition_by else [write]
@@ -149,9 +152,18 @@ class Table:
         live = {name: sizes[name] for name in (folder.split("/")[0] for folder in folders)}
         commit = _Commit(schema.jsonValue(), folders, live, {**previous.properties, **properties})
         if commit != previous:
-            self._folder.publish_text(_commit_file(version + 1), json.dumps(asdict(commit)))
+            version += 1
+            self._folder.publish_text(_commit_file(version), json.dumps(asdict(commit)))
+        self._release_superseded_writes(version)
         return written
 
+    def _release_superseded_writes(self, version: int) -> None:
+        kept = range(version, 0, -1)[: max(KEPT_VERSIONS.of(self.spark), 2)]
+        needed = {write for number in kept for write in self._commit(number).rows_by_write}
+        for name in self._folder.claimed() - needed:
+            if name.startswith("write="):
+                self._folder.release(name)
+
     def _write_files(self, rows: DataFrame, path: str) -> int:
         partitioning = [self.partition_by] if self.partition_by else []
         order = [*partitioning, *self.cluster_by]

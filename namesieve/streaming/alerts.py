@@ -19,7 +19,7 @@ from namesieve.runtime import checkpoint
 from namesieve.settings import Settings
 from namesieve.sources.schemas import DATE, LONG, TEXT, columns
 from namesieve.sources.table import Table
-from namesieve.streaming.job import StreamJob, UpsertTable, append_once, has_batch
+from namesieve.streaming.job import StreamJob, UpsertTable, append_once, has_batch, hash_bucket
 
 # A request, or with a null request_id the mentions of a name on a date.
 EVENTS = columns(entity_norm=TEXT, d=DATE, request_id=LONG, mentions=LONG)
@@ -38,7 +38,9 @@ class LookupAlertStream(StreamJob):
         super().__init__(spark, folder)
         self._settings, self._watch_days = settings, watch_days
         self.events = Table(spark, f"{folder}/events", EVENTS)
-        self.alerts = UpsertTable(Table(spark, f"{folder}/alerts", ALERTS), _merge_alerts)
+        # Requests are numbered as they come, so those that are still watching share a few buckets.
+        by_age = hash_bucket(F.shiftright("request_id", 20), 1024)
+        self.alerts = UpsertTable(spark, f"{folder}/alerts", ALERTS, by_age)
 
     def prepare(self, requests: DataFrame, articles: DataFrame) -> DataFrame:
         rule = self._settings.names
@@ -53,7 +55,7 @@ class LookupAlertStream(StreamJob):
         new = checkpoint(batch.groupBy(*batch.columns).agg(F.count("*").alias("mentions")))
         # The alerts come first, while the stored events are still those of earlier batches only.
         if not has_batch(self.alerts.table, batch_id):
-            self.alerts.upsert(self._new_catches(new), batch_id)
+            self.alerts.upsert(self._new_catches(new), _merge_alerts, batch_id)
         append_once(self.events, new.sortWithinPartitions("d"), batch_id)
 
     def result(self) -> DataFrame:

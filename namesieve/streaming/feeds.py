@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.functions.names import NameRule
-from namesieve.operators.changes import RECENCY, is_removal, latest_changes, unstamped
-from namesieve.operators.dictionary import ENTRY, name_dictionary
+from namesieve.operators.changes import is_removal, latest_changes
+from namesieve.operators.dictionary import name_dictionary
 from namesieve.operators.joins import lookup_join
 from namesieve.plans.ingest import FEED_ARTICLES, latest_lines, news_quarantine
-from namesieve.runtime import together
+from namesieve.runtime import measure, together
 from namesieve.sources.feeds import is_accepted, parse_news_lines
-from namesieve.sources.schemas import CHANGE_STAMP, DICTIONARY, LONG, columns
-from namesieve.sources.table import Table
-from namesieve.streaming.job import StreamJob, UpsertTable, append_once
-
-STAMPED_SPELLINGS = columns(DICTIONARY, CHANGE_STAMP, batch_id=LONG)
+from namesieve.sources.schemas import DICTIONARY, WATCHLIST_CHANGES
+from namesieve.streaming.job import StreamJob, UpsertTable, append_once, hash_bucket
 
 
 class ArticleFeedStream(StreamJob):
@@ -24,7 +21,10 @@ class ArticleFeedStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.articles = UpsertTable(Table(spark, f"{folder}/articles", FEED_ARTICLES), latest_lines)
+        # A record id starts with its day of delivery, so the new articles of a batch share a
+        # bucket.
+        by_day = hash_bucket(F.substring("gkgrecordid", 1, 8), 4096)
+        self.articles = UpsertTable(spark, f"{folder}/articles", FEED_ARTICLES, by_day)
         self.quarantine = news_quarantine(spark, f"{folder}/quarantine")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ class ArticleFeedStream(StreamJob):
         together(
             self.spark,
             lambda: append_once(self.quarantine, batch.where(~is_accepted()), batch_id),
-            lambda: self.articles.upsert(accepted, batch_id),
+            lambda: self.articles.upsert(accepted, latest_lines, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -45,32 +45,28 @@ class ArticleFeedStream(StreamJob):
 class DictionaryStream(StreamJob):
     """Applies arriving watchlist edits to a stored dictionary, which starts from ``watchlist``.
 
-    A removal is stored like any edit and hidden on reading, so a late edit cannot revive the party.
+    A second table holds each party's latest edit, removals too, so a late edit cannot revive it.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, watchlist: DataFrame, rule: NameRule = NameRule()
     ):
         super().__init__(spark, folder)
-        self._rule = rule
-        table = Table(spark, f"{folder}/dictionary", STAMPED_SPELLINGS)
-        self.spellings = UpsertTable(table, _newest_spellings)
-        if not table.version:
-            table.replace(self._spell_out(unstamped(watchlist), batch_id=-1))
+        self._rule, by_party = rule, hash_bucket(F.col("id"), 16)
+        self.edits = UpsertTable(spark, f"{folder}/latest_edits", WATCHLIST_CHANGES, by_party)
+        self.spellings = UpsertTable(spark, f"{folder}/dictionary", DICTIONARY, by_party)
+        if not self.spellings.table.version:
+            self.spellings.fill(name_dictionary(watchlist, rule))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.spellings.upsert(self._spell_out(latest_changes(batch), batch_id), batch_id)
+        self.edits.upsert(latest_changes(batch), latest_changes, batch_id)
+        self.spellings.update(batch.select("id").distinct(), self._spell_out_again, batch_id)
 
     def result(self) -> DataFrame:
-        return self.spellings.read().where(~is_removal()).select(*DICTIONARY.names)
-
-    def _spell_out(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        spellings = name_dictionary(entries, self._rule, [*ENTRY, *CHANGE_STAMP.names])
-        return spellings.withColumn("batch_id", F.lit(batch_id).cast(LONG))
-
+        return self.spellings.read()
 
-def _newest_spellings(spellings: DataFrame) -> DataFrame:
-    # The batch number tells the copies of a redelivered change apart.
-    versioned = spellings.withColumn("version", F.struct(*RECENCY, "batch_id"))
-    newest = versioned.groupBy("id").agg(F.max("version").alias("version"))
-    return lookup_join(versioned, newest, ["id", "version"], "left_semi").drop("version")
+    def _spell_out_again(self, spellings: DataFrame, parties: DataFrame) -> DataFrame:
+        edited = measure(parties)
+        entries = lookup_join(self.edits.read().where(~is_removal()), edited, "id", "left_semi")
+        others = lookup_join(spellings, edited, "id", "left_anti")
+        return others.unionByName(name_dictionary(entries, self._rule))

@@ -10,14 +10,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from namesieve.runtime import ROWS_PER_TASK
+from namesieve.runtime import checkpoint
+from namesieve.sources.schemas import INT, columns
 from namesieve.sources.table import Table
 
-_MAX_UNMERGED_BATCHES = 64
+_BUCKET = "bucket"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
@@ -64,29 +66,41 @@ def append_once(table: Table, rows: DataFrame, batch_id: int, **properties) -> N
         table.append(rows, batch=batch_id, **properties)
 
 
+def hash_bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 class UpsertTable:
-    """A table that a stream upserts into at a cost that follows the batch, not the table.
+    """A table that never holds a superseded row, in buckets that are rewritten one by one.
 
-    ``merge`` folds the rows of one key together, and gives the same result in any grouping. A small
-    table is merged and rewritten with every batch. To a large one, batches are appended and merged
-    on reading, until there are enough of them to be worth a rewrite.
+    ``bucket`` computes a row's bucket from its key. A batch rewrites only the buckets that it has
+    rows for, so keys that change together should share one.
     """
 
-    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame]):
-        self.table, self._merge = table, merge
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket: Column):
+        self.table = Table(spark, path, columns(schema, bucket=INT), partition_by=_BUCKET)
+        self._bucket = bucket.cast("int").alias(_BUCKET)
+
+    def fill(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, before the first batch."""
+        self.table.replace(rows.select("*", self._bucket))
+
+    def upsert(
+        self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
+    ) -> None:
+        """Add a batch's rows; ``merge`` folds the stored and new rows of each key together."""
+        self.update(rows, lambda stored, new: merge(stored.unionByName(new)), batch_id)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def update(
+        self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int
+    ) -> None:
+        """Replace the buckets that ``changes`` touch by ``apply`` of their rows and the changes."""
         if has_batch(self.table, batch_id):
             return
-        merged, *appended = self.table.write_sizes() or [0]
-        is_small = merged <= ROWS_PER_TASK.of(self.table.spark)
-        if is_small or sum(appended) >= merged or len(appended) >= _MAX_UNMERGED_BATCHES:
-            self.table.replace(self._merge(self.table.read().unionByName(rows)), batch=batch_id)
-        else:
-            self.table.append(rows, batch=batch_id)
+        changes = checkpoint(changes)
+        touched = [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]
+        updated = apply(self.table.read_partitions(touched).drop(_BUCKET), changes)
+        self.table.replace_partitions(touched, updated.select("*", self._bucket), batch=batch_id)
 
     def read(self) -> DataFrame:
-        """The current rows, without superseded ones."""
-        version = self.table.version
-        rows = self.table.read(version)
-        return self._merge(rows) if len(self.table.write_sizes(version)) > 1 else rows
+        return self.table.read().drop(_BUCKET)

@@ -2,48 +2,70 @@
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesieve.functions.scores import is_exact
 from namesieve.operators import matching, trends
-from namesieve.operators.dictionary import name_dictionary
+from namesieve.operators.dictionary import list_fingerprint, name_dictionary
 from namesieve.operators.joins import lookup_join
 from namesieve.operators.mentions import CITATION, corpus_window, entity_mentions, lexicon_delta
 from namesieve.plans.lexicon import Lexicon, NameVectors
 from namesieve.runtime import Measured, checkpoint, measure, spread
 from namesieve.settings import Settings
-from namesieve.sources.schemas import DATE, DOUBLE, HITS, LONG, MATCHES, TEXT, TIME, columns
+from namesieve.sources import schemas
+from namesieve.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, columns
 from namesieve.sources.table import Table
-from namesieve.streaming.job import StreamJob, UpsertTable, append_once
+from namesieve.streaming.job import StreamJob, UpsertTable, append_once, has_batch, hash_bucket
+
+log = logging.getLogger(__name__)
 
 DAILY_TOTALS = columns(d=DATE, sanction_id=TEXT, hits=LONG, exact_hits=LONG, risk_score=DOUBLE)
 BURSTS = columns(sanction_id=TEXT, first_at=TIME, last_at=TIME, hits=LONG, risk_score=DOUBLE)
 
 
 class _ArticleJob(StreamJob):
-    """A job whose batches are the mentions in a stream of articles."""
+    """A job whose batches are the mentions in a stream of articles.
+
+    With ``follows_clock`` set, each batch counts the news window back from its own day in UTC.
+    """
 
     article_columns: tuple[str, ...] = ()
+    follows_clock = False
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         super().__init__(spark, folder)
         self.settings = settings
 
+    @property
+    def run_date(self) -> date:
+        return datetime.now(UTC).date() if self.follows_clock else self.settings.run_date
+
     def prepare(self, articles: DataFrame) -> DataFrame:
-        current = corpus_window(articles, self.settings.window_start)
+        start = self.settings.window_start
+        if self.follows_clock:
+            today = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
+            start = F.date_sub(today, self.settings.window_days)
+        current = corpus_window(articles, start)
         return entity_mentions(current, self.settings.names, self.article_columns)
 
 
 class LexiconStream(_ArticleJob):
-    """Appends each new name to the lexicon and embeds it once."""
+    """Appends each new name to the lexicon and embeds it once.
+
+    Names that the model fails on are listed in ``failed``, and tried again with every batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         super().__init__(spark, folder, settings)
         self.lexicon = Lexicon(spark, f"{folder}/lexicon")
         self.vectors = NameVectors(spark, f"{folder}/name_vectors", settings.model)
+        self.failed = Table(spark, f"{folder}/failed_names", schemas.LEXICON)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._learn_names(batch, batch_id)
@@ -56,62 +78,82 @@ class LexiconStream(_ArticleJob):
         names = measure(mentions.select("entity_norm").distinct())
         # Filtering the lexicon by the batch spares it a shuffle on every batch.
         known = lookup_join(self.lexicon.table.read(), names, "entity_norm", "left_semi")
-        new = measure(lexicon_delta(names.frame, known))
+        due = new = measure(lexicon_delta(names.frame, known))
+        if not self.failed.is_empty:
+            due = measure(new.frame.union(self.failed.read()).distinct())
+        if due.rows:
+            vectors = self.vectors.run_once(due.frame, batch_id + 1)
+            self._take_in(new, due, vectors, batch_id)
+            self._note_failures(measure(lexicon_delta(due.frame, vectors)), batch_id)
         if new.rows:
-            self._take_in(new.frame, batch_id)
             # The lexicon comes last: a name counts as seen only once all else about it is stored.
-            self.lexicon.append(new.frame, self.settings.run_date)
+            self.lexicon.append(new.frame, self.run_date)
         return names
 
-    def _take_in(self, new_names: DataFrame, batch_id: int) -> None:
-        self.vectors.run_once(new_names, batch_id + 1)
+    def _take_in(self, new: Measured, due: Measured, vectors: DataFrame, batch_id: int) -> None:
+        """Store what follows from the ``vectors`` that the ``due`` names, new or retried, got."""
+
+    def _note_failures(self, failed: Measured, batch_id: int) -> None:
+        if failed.rows:
+            log.warning("the model failed on %d names; see %s", failed.rows, self.failed.path)
+        if (failed.rows or not self.failed.is_empty) and not has_batch(self.failed, batch_id):
+            self.failed.replace(failed.frame, batch=batch_id)
 
 
 class HitStream(LexiconStream):
     """Appends the hits of arriving articles. Only names not seen before are embedded and matched.
 
-    When the job is restarted with another watchlist, the known names are matched again from their
-    stored vectors. Hits that are already stored stay as they are.
+    The mentions of a name that has no vector yet are ``held``, and get their vector hits when it
+    has. When the job is restarted with another watchlist, the known names are matched again from
+    their stored vectors. Hits that are already stored stay as they are.
     """
 
     article_columns = CITATION
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame, settings: Settings):
         super().__init__(spark, folder, settings)
-        self.matches = Table(spark, f"{folder}/matches", MATCHES)
-        self.hits = Table(spark, f"{folder}/hits", HITS)
+        self.matches = Table(spark, f"{folder}/matches", schemas.MATCHES)
+        self.hits = Table(spark, f"{folder}/hits", schemas.HITS)
+        self.held = Table(spark, f"{folder}/held_mentions", schemas.MENTIONS)
         dictionary = name_dictionary(watchlist, settings.names)
         self._matcher = matching.Matcher(dictionary, settings)
-        self._basis = f"{_fingerprint(watchlist)}/{settings.neighbours}/{settings.max_distance}"
+        self._basis = f"{list_fingerprint(watchlist)}/{settings.neighbours}/{settings.max_distance}"
         if self.matches.properties.get("basis", self._basis) != self._basis:
             self._rematch_known_names()
 
     def _rematch_known_names(self) -> None:
         names = self.lexicon.names()
-        vectors = self.vectors.table.read().join(names, "entity_norm", "left_semi")
+        settled = lexicon_delta(names, self.failed.read())
+        vectors = self.vectors.table.read().join(settled, "entity_norm", "left_semi")
         # The names of an unfinished batch are not known yet, so it must be free to add its matches.
         self.matches.replace(self._matcher.matches(names, vectors), basis=self._basis, batch=-1)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         names = self._learn_names(batch, batch_id)
-        matches = lookup_join(self.matches.read(), names, "entity_norm", "left_semi")
-        append_once(self.hits, matching.article_hits(batch, matches), batch_id)
+        matches, held = self.matches.read(), self.held.read()
+        hits = matching.article_hits(batch, lookup_join(matches, names, "entity_norm", "left_semi"))
+        if not self.held.is_empty:
+            hits = hits.unionByName(matching.article_hits(held, matches.where(~is_exact())))
+        append_once(self.hits, hits, batch_id)
+        if not (self.held.is_empty and self.failed.is_empty) and not has_batch(self.held, batch_id):
+            mentions = held.unionByName(batch)
+            waiting = lookup_join(mentions, self.failed.read(), "entity_norm", "left_semi")
+            self.held.replace(waiting, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.hits.read()
 
-    def _take_in(self, new_names: DataFrame, batch_id: int) -> None:
-        vectors = self.vectors.run_once(new_names, batch_id + 1)
-        matches = self._matcher.matches(new_names, vectors)
+    def _take_in(self, new: Measured, due: Measured, vectors: DataFrame, batch_id: int) -> None:
+        vectors = lookup_join(vectors, due, "entity_norm", "left_semi")
+        matches = self._matcher.matches(due.frame, vectors)
+        if due.rows > new.rows:
+            # A name that is tried again has had its exact matches since it was new.
+            flagged = new.select("entity_norm", F.lit(True).alias("is_new"))
+            matches = lookup_join(matches, flagged, "entity_norm", "left")
+            matches = matches.where(F.col("is_new") | ~is_exact())
         append_once(self.matches, matches, batch_id, basis=self._basis)
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """A digest of a table's rows that does not depend on their order."""
-    digest = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)))).cast("decimal(38, 0)")
-    return str(rows.agg(F.sum(digest)).first()[0])
-
-
 class _HitSummaryStream(_ArticleJob):
     """A job that matches each batch on its own and upserts a summary of its hits."""
 
@@ -125,10 +167,14 @@ class _HitSummaryStream(_ArticleJob):
     def summarise(self, hits: DataFrame) -> DataFrame:
         """The rows that a batch's hits add to the summaries."""
 
+    @abstractmethod
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        """Fold stored and added rows together."""
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         names = checkpoint(spread(batch.select("entity_norm").distinct(), "entity_norm"))
         hits = matching.article_hits(batch, self._matcher.matches(names))
-        self.summaries.upsert(self.summarise(hits), batch_id)
+        self.summaries.upsert(self.summarise(hits), self.merge, batch_id)
 
     def result(self) -> DataFrame:
         return self.summaries.read()
@@ -141,12 +187,15 @@ class DailyHitStream(_HitSummaryStream):
 
     @cached_property
     def summaries(self) -> UpsertTable:
-        table = Table(self.spark, f"{self.folder}/daily_totals", DAILY_TOTALS)
-        return UpsertTable(table, trends.merge_daily_party_hits)
+        by_week = F.floor(F.unix_date("d") / 7)
+        return UpsertTable(self.spark, f"{self.folder}/daily_totals", DAILY_TOTALS, by_week)
 
     def summarise(self, hits: DataFrame) -> DataFrame:
         return trends.daily_party_hits(hits)
 
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return trends.merge_daily_party_hits(summaries)
+
 
 class BurstStream(_HitSummaryStream):
     """Keeps each party's bursts of coverage current. A late article may join two bursts."""
@@ -155,7 +204,11 @@ class BurstStream(_HitSummaryStream):
 
     @cached_property
     def summaries(self) -> UpsertTable:
-        return UpsertTable(Table(self.spark, f"{self.folder}/bursts", BURSTS), trends.merge_bursts)
+        by_party = hash_bucket(F.col("sanction_id"), 32)
+        return UpsertTable(self.spark, f"{self.folder}/bursts", BURSTS, by_party)
 
     def summarise(self, hits: DataFrame) -> DataFrame:
         return trends.burst_pieces(hits)
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return trends.merge_bursts(summaries)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,7 @@ from namesieve.streaming.alerts import LookupAlertStream
 from namesieve.streaming.feeds import ArticleFeedStream, DictionaryStream
 from namesieve.streaming.job import UpsertTable, file_stream
 from namesieve.streaming.screening import BurstStream, DailyHitStream, HitStream, LexiconStream
+from namesieve.vectors.models import FunctionModel, TrigramModel
 from tests import odd_tables
 from tests.support import SETTINGS, article, bag, frame, run_sql, watchlist
 
@@ -91,7 +93,8 @@ def test_feed_keeps_latest_lines_and_quarantines_once(spark, folder, odd_dir, ru
 def test_late_edit_does_not_revive_a_party(spark, folder, odd_dir, run_with_stops, any_size):
     job = DictionaryStream(spark, folder, load(spark, odd_dir, "watchlist"))
     dictionary = run_with_stops(job, "watchlist_changes")
-    assert bag(dictionary) == bag(run_sql(odd_dir, "edited_dictionary")[1])
+    stored = Table(spark, f"{folder}/dictionary").read().drop("bucket")
+    assert bag(dictionary) == bag(stored) == bag(run_sql(odd_dir, "edited_dictionary")[1])
 
 
 def test_alerts_do_not_depend_on_which_side_comes_first(spark, folder, odd_dir, run_with_stops):
@@ -120,13 +123,48 @@ def test_restart_with_another_watchlist_rematches_known_names(spark, tmp_path, f
     assert bag(job.result(), "gkgrecordid", "sanction_id") == bag([("a0", "W0"), ("a1", "W1")])
 
 
-def test_large_table_is_appended_to_until_a_rewrite_pays(spark, folder, as_if_large):
-    table = Table(spark, folder, columns(id=LONG, total=LONG))
-    totals = UpsertTable(table, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
-    expected, sizes = Counter(), []
-    for batch_id, keys in enumerate([10, 40, 20, 20, 1]):
-        totals.upsert(spark.range(keys).withColumn("total", F.lit(1)), batch_id)
-        expected.update(range(keys))
-        assert dict(totals.read().collect()) == expected
-        sizes.append(table.write_sizes())
-    assert sizes == [[10], [40], [40, 20], [40, 20, 20], [40]]
+def test_upsert_stores_no_superseded_row_and_rewrites_only_touched_buckets(spark, folder, any_size):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    totals = UpsertTable(spark, folder, columns(id=LONG, total=LONG), F.expr("id DIV 10"))
+    expected = Counter()
+    for batch_id, (start, end, buckets) in enumerate(
+        [(0, 40, 4), (5, 15, 2), (39, 45, 2), (0, 0, 0)]
+    ):
+        before = set(totals.table.locations())
+        totals.upsert(spark.range(start, end).withColumn("total", F.lit(1)), add_up, batch_id)
+        expected.update(range(start, end))
+        assert bag(Table(spark, folder).read(), "id", "total") == bag(expected.items())
+        assert len(set(totals.table.locations()) - before) == buckets
+
+
+def test_hits_are_made_up_for_after_the_model_was_down(spark, tmp_path, folder, odd_dir):
+    outage, encode = tmp_path / "outage", TrigramModel().load()
+
+    def unless_down(texts):
+        if outage.exists():
+            raise ConnectionError("made up for the test")
+        return encode(texts)
+
+    settings = replace(SETTINGS, model=FunctionModel("flaky", TrigramModel.dimension, unless_down))
+    job = HitStream(spark, folder, load(spark, odd_dir, "watchlist"), settings)
+    outage.touch()
+    job.catch_up(deliver(spark, tmp_path / "in", schemas.NEWS, odd_tables.NEWS[:6]))
+    assert job.failed.read().count() == job.lexicon.names().count() > 0
+    assert job.result().where("match_type = 'vector'").isEmpty()
+
+    outage.unlink()
+    job.catch_up(deliver(spark, tmp_path / "in", schemas.NEWS, odd_tables.NEWS[6:]))
+    assert job.failed.is_empty and job.held.is_empty
+    assert bag(job.vectors.table.read(), "entity_norm") == bag(job.lexicon.names())
+    assert bag(job.result()) == bag(run_sql(odd_dir, "article_hits")[1])
+
+
+def test_window_can_follow_the_clock(spark, tmp_path, folder):
+    today = datetime.now(UTC).date()
+    arrivals = [article("a", str(today - timedelta(age)), f"Aged {age:04}") for age in (88, 92)]
+    job = LexiconStream(spark, folder, SETTINGS)
+    job.follows_clock = True
+    job.catch_up(deliver(spark, tmp_path / "in", schemas.NEWS, arrivals))
+    assert bag(job.lexicon.names()) == {("aged 0088",): 1}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from namesieve.plans.corpus import Corpus
 from namesieve.plans.ingest import news_quarantine
 from namesieve.plans.watchlist import StoredWatchlist
 from namesieve.queries.catalog import QUERIES
-from namesieve.sources import schemas
+from namesieve.sources import folders, schemas
+from namesieve.sources.export import replace_export
 from namesieve.sources.inputs import watchlist_scan
 from namesieve.sources.schemas import LONG, TIME, VECTOR, SchemaError, columns, conform
 from namesieve.sources.table import Table
@@ -40,6 +42,28 @@ def test_append_replace_and_earlier_versions(spark, folder):
     assert table.unused_locations() == old_locations
 
 
+def test_a_run_removes_its_own_superseded_writes_and_no_others(spark, folder, monkeypatch):
+    table = Table(spark, folder, IDS)
+    table.replace(spark.range(1))
+    (of_earlier_run,) = table.locations()
+    monkeypatch.setattr(folders, "_CLAIMED", defaultdict(set))
+    for size in range(2, 12):
+        table.replace(spark.range(size))
+    assert len(table.unused_locations()) == 3 and of_earlier_run in table.unused_locations()
+    assert [table.read(version).count() for version in (1, 9, 10, 11)] == [1, 9, 10, 11]
+    with pytest.raises(KeyError):
+        folders.Folder(spark, folder).release("_commits")
+
+
+def test_plain_readers_see_only_the_latest_export(spark, folder, monkeypatch):
+    replace_export(spark.range(5), folder)
+    monkeypatch.setattr(folders, "_CLAIMED", defaultdict(set))
+    for size in (4, 0, 3):
+        assert ids(replace_export(spark.range(size), folder)) == list(range(size))
+    assert sorted(pq.read_table(folder)["id"].to_pylist()) == [0, 1, 2]
+    assert pq.read_table(f"{folder}/_replaced").num_rows == 5
+
+
 def test_appending_nothing_makes_no_version(spark, folder):
     table = Table(spark, folder, IDS)
     for number in range(5):
@@ -99,7 +123,14 @@ def test_inputs_may_be_paths_stored_tables_or_catalog_names(spark, folder):
 
 @pytest.mark.parametrize(
     "name",
-    ["news_feed_ingest", "lexicon_append", "lexicon_embed", "watchlist_merge", "watchlist_embed"],
+    [
+        "news_feed_ingest",
+        "lexicon_append",
+        "lexicon_embed",
+        "watchlist_merge",
+        "watchlist_embed",
+        "scored_hits_export",
+    ],
 )
 def test_running_a_job_again_in_its_folder_changes_nothing(spark, odd_dir, folder, name):
     QUERIES[name](spark, odd_dir, folder=folder)
