@@ -10,6 +10,8 @@ from dataclasses import replace
 from datetime import date
 
 from namesieve.functions.names import NameRule
+from namesieve.plans.daily import daily_run
+from namesieve.plans.desk import AnalystDesk
 from namesieve.plans.ingest import Ingested, ingest_news, ingest_watchlists, latest_entries
 from namesieve.plans.refresh import refresh
 from namesieve.queries.catalog import QUERIES
@@ -17,8 +19,8 @@ from namesieve.queries.common import DEFAULTS
 from namesieve.runtime import build_session
 from namesieve.settings import Settings
 from namesieve.sources.feeds import ListFiles, read_news_files, read_watchlist_files
-from namesieve.sources.inputs import watchlist_scan
-from namesieve.sources.schemas import NEWS
+from namesieve.sources.inputs import scan, watchlist_scan
+from namesieve.sources.schemas import MATCH_REVIEWS, NEWS, WATCHLIST_CHANGES
 from namesieve.sources.table import Table
 from namesieve.streaming.job import file_stream
 from namesieve.streaming.screening import BurstStream, DailyHitStream, HitStream
@@ -45,7 +47,31 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(args: Namespace) -> None:
     """Bring the stored state, hits and reports up to date."""
     settings = _settings(args, Settings())
-    refresh(build_session(), args.news, args.watchlist, args.state, settings).counts.read().show()
+    store = refresh(build_session(), args.news, args.watchlist, args.state, settings, args.views)
+    store.counts.read().show()
+
+
+def _daily(args: Namespace) -> None:
+    """Apply a day's feed files and list edits to a refresh, and log how the alerts changed."""
+    spark, settings = build_session(), _settings(args, Settings())
+    edits = scan(spark, args.edits, WATCHLIST_CHANGES, "edits") if args.edits else None
+    log = daily_run(spark, read_news_files(spark, args.files), edits, args.state, settings).read()
+    log.where(log.run_date == settings.run_date).groupBy("outcome").count().show()
+
+
+def _lookup(args: Namespace) -> None:
+    """Look names up in a finished refresh; without names, show the hits of the riskiest ones."""
+    spark = build_session()
+    desk = AnalystDesk(spark, args.state)
+    requests = spark.createDataFrame([(name,) for name in args.names], "name string")
+    (desk.risk_report(requests) if args.names else desk.risk_drilldown()).show(200, truncate=40)
+
+
+def _triage(args: Namespace) -> None:
+    """Apply analysts' verdicts to the hits of a finished refresh, and queue the unreviewed ones."""
+    spark = build_session()
+    reviews = scan(spark, args.reviews, MATCH_REVIEWS, "reviews")
+    AnalystDesk(spark, args.state).triage(reviews, args.out).groupBy("status").count().show()
 
 
 def _stream(args: Namespace) -> None:
@@ -53,6 +79,7 @@ def _stream(args: Namespace) -> None:
     spark = build_session()
     watchlist = watchlist_scan(spark, args.watchlist)
     job = _STREAM_JOBS[args.keep](spark, args.state, watchlist, _settings(args, Settings()))
+    job.follows_clock = args.run_date is None
     articles = file_stream(spark, args.news, NEWS, maxBytesPerTrigger=args.batch_bytes)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(articles, **trigger).awaitTermination()
@@ -129,7 +156,14 @@ def _parser() -> ArgumentParser:
             added.add_argument(option, required=True, metavar="PATH")
         return added
 
-    command("refresh", _refresh, "--news", "--watchlist", "--state", tuned=True)
+    command("refresh", _refresh, "--news", "--watchlist", "--state", tuned=True).add_argument(
+        "--views", metavar="NAMESPACE", help="keep the seven views in this part of the catalog"
+    )
+    command("daily", _daily, "--files", "--state", tuned=True).add_argument(
+        "--edits", metavar="PATH", help="the watchlist changes"
+    )
+    command("lookup", _lookup, "--state").add_argument("names", nargs="*", metavar="NAME")
+    command("triage", _triage, "--state", "--reviews", "--out")
     stream = command("stream", _stream, "--news", "--watchlist", "--state", tuned=True)
     stream.add_argument("--keep", choices=_STREAM_JOBS, default="hits", help="what to store")
     stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.operators.neighbours import ANY_DISTANCE, NeighbourSearch, QuerySteps
-from namesieve.runtime import checkpoint, measure, spread
+from namesieve.runtime import measure, measure_stored, spread
 from namesieve.vectors.block_search import CELL, CELLS, Ranking
 
 DEFAULT_PROBE_FRACTION = 0.1
@@ -32,8 +32,12 @@ class VectorIndex:
     members: DataFrame
 
     def probes(self, fraction: float) -> int:
-        """How many lists make up a fraction of the index, rounded up."""
-        return max(1, math.ceil(round(fraction * len(self.centres), 9)))
+        return probe_count(len(self.centres), fraction)
+
+
+def probe_count(lists: int, fraction: float) -> int:
+    """How many lists make up a fraction of an index, rounded up."""
+    return max(1, math.ceil(round(fraction * lists, 9)))
 
 
 def build_ivf(vectors: DataFrame, lists: int = 100, seed: int = 0) -> VectorIndex:
@@ -41,8 +45,13 @@ def build_ivf(vectors: DataFrame, lists: int = 100, seed: int = 0) -> VectorInde
     # A fixed order makes the seeded clustering repeatable.
     stored = measure(spread(vectors, *vectors.columns).sortWithinPartitions("embedding"))
     centres = _learn_centres(stored.frame, lists, seed) if stored.rows else np.empty((0, 0))
-    placed = QuerySteps(centres=centres).apply(stored.frame)
-    return VectorIndex(centres, placed.withColumn("list_id", F.col(CELLS)[0]).drop(CELLS))
+    return VectorIndex(centres, assign_lists(stored.frame, centres))
+
+
+def assign_lists(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``list_id`` of the centre that is nearest to each ``embedding``."""
+    placed = QuerySteps(centres=centres).apply(vectors)
+    return placed.withColumn("list_id", F.col(CELLS)[0]).drop(CELLS)
 
 
 def _learn_centres(vectors: DataFrame, lists: int, seed: int) -> np.ndarray:
@@ -51,7 +60,7 @@ def _learn_centres(vectors: DataFrame, lists: int, seed: int) -> np.ndarray:
     peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     peaks = F.array_repeat(peak, F.size("embedding"))
     scaled = F.zip_with("embedding", peaks, lambda value, peak: value / peak)
-    points = checkpoint(vectors.select(array_to_vector(scaled).alias("features")))
+    points = vectors.select(array_to_vector(scaled).alias("features"))
     # KMeans wants two centres at least; a single list holds everything whatever its centre.
     kmeans = KMeans(k=max(lists, 2), distanceMeasure="cosine", maxIter=_KMEANS_PASSES, seed=seed)
     return np.array(kmeans.fit(points).clusterCenters())[:lists]
@@ -68,7 +77,8 @@ def knn_ivf(
 
     Distances are exact; only neighbours in unvisited lists are missed.
     """
-    search = NeighbourSearch(index.members.withColumnRenamed("list_id", CELL), ranking)
+    members = measure_stored(index.members.withColumnRenamed("list_id", CELL))
+    search = NeighbourSearch(members, ranking)
     steps = QuerySteps(centres=index.centres, probes=index.probes(fraction))
     return search.nearest(queries, max_distance, steps)
 

@@ -1,25 +1,35 @@
 """Nearest-neighbour joins by cosine distance.
 
 Vectors are compared by matrix products inside tasks, and only the best ``k`` rows per query come
-out. A side that is measured to be small is broadcast. When it is not, both sides are cut into
-blocks of bounded size, which meet in a cogroup.
+out. Candidates are measured, and broadcast in one or a few bounded blocks that pass over the
+queries where these lie. Only when there are too many blocks are both sides shuffled, to meet in
+tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from namesieve.operators.joins import lookup_join
+from namesieve.operators.joins import lookup_join, union_all
 from namesieve.operators.ranking import top_per_group
-from namesieve.runtime import VECTORS_PER_BLOCK, checkpoint, measure, partition_by
+from namesieve.runtime import (
+    BROADCAST_BYTES,
+    VECTORS_PER_BLOCK,
+    Measured,
+    checkpoint,
+    measure,
+    partition_by,
+)
 from namesieve.sources.schemas import DOUBLE, INT, VECTOR, columns, no_rows
 from namesieve.vectors.block_search import (
     CELL,
@@ -27,6 +37,7 @@ from namesieve.vectors.block_search import (
     SEARCH_COLUMNS,
     CandidateBlock,
     Ranking,
+    pairs_within,
     sort_rows,
     with_nearest_cells,
 )
@@ -36,6 +47,9 @@ from namesieve.vectors.models import TextModel, embed_batches
 # No cosine distance is greater.
 ANY_DISTANCE = 2.0
 
+# The most blocks of candidates that are broadcast. Each costs one scan of the queries.
+_MAX_PASSES = 32
+
 
 @dataclass(frozen=True)
 class QuerySteps:
@@ -76,12 +90,11 @@ class NeighbourSearch:
     ``cell`` column: then a query meets only those in the cells that its ``cells`` array lists.
     """
 
-    def __init__(self, candidates: DataFrame, ranking: Ranking):
-        self._candidates, self._ranking = measure(candidates), ranking
-        self._broadcast = None
-        if self._candidates.rows and self._candidates.fits_broadcast:
-            context = candidates.sparkSession.sparkContext
-            self._broadcast = context.broadcast(self._candidates.frame.toArrow())
+    def __init__(self, candidates: DataFrame | Measured, ranking: Ranking):
+        if isinstance(candidates, DataFrame):
+            candidates = measure(candidates)
+        self._candidates, self._ranking = candidates, ranking
+        self._blocks = _broadcast_blocks(candidates) if candidates.rows else []
 
     def nearest(
         self,
@@ -93,21 +106,62 @@ class NeighbourSearch:
 
         A query is identified by its columns other than the vector, so these must be distinct.
         """
-        candidates, ranking, broadcast = self._candidates.frame, self._ranking, self._broadcast
+        candidates, ranking = self._candidates.frame, self._ranking
         schema = _result_schema(queries, candidates)
         if not self._candidates.rows:
             return no_rows(queries.sparkSession, schema)
-        if broadcast is None:
+        if not self._blocks:
             ready = checkpoint(steps.apply(queries))
-            return _search_in_blocks(ready, candidates, ranking, max_distance)
+            return _search_in_tiles(ready, candidates, ranking, max_distance)
+        if len(self._blocks) > 1 and steps.model:
+            queries, steps = checkpoint(steps.apply(queries)), QuerySteps()
+
+        def one_pass(broadcast: Broadcast) -> DataFrame:
+            def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                block = None
+                for batch in steps.run(batches):
+                    block = block or CandidateBlock(broadcast.value, ranking)
+                    yield from block.nearest(batch, max_distance).to_batches()
+
+            return queries.mapInArrow(search, schema)
+
+        found = union_all(map(one_pass, self._blocks))
+        return found if len(self._blocks) == 1 else _merge_partial_results(found, queries, ranking)
+
+
+def _broadcast_blocks(candidates: Measured) -> list[Broadcast]:
+    """The candidates in blocks that are fetched one at a time; none if it would take too many."""
+    rows, count = candidates.frame, 1
+    if not candidates.fits_broadcast:
+        by_rows = candidates.rows / VECTORS_PER_BLOCK.of(rows.sparkSession)
+        count = math.ceil(max(by_rows, candidates.bytes / BROADCAST_BYTES.default))
+    if count > _MAX_PASSES:
+        return []
+    # The rows are stored, so they are numbered alike in every scan.
+    number = (F.monotonically_increasing_id() + F.spark_partition_id()) % count
+    blocks = (rows.where(number == block).toArrow() for block in range(count))
+    return [rows.sparkSession.sparkContext.broadcast(block) for block in blocks if block.num_rows]
+
+
+def all_within(queries: Measured, candidates: DataFrame, max_distance: float) -> DataFrame:
+    """Every query with every candidate in its ``cells`` that is within ``max_distance``.
+
+    Few queries are broadcast, and then the candidates stay where they are.
+    """
+    schema = columns(_payload(queries.frame), _payload(candidates), distance=DOUBLE)
+    if not queries.rows:
+        return no_rows(candidates.sparkSession, schema)
+    if not queries.fits_broadcast:
+        return _meet_in_tiles(
+            queries.frame, candidates, lambda a, b: pairs_within(a, b, max_distance), schema
+        )
+    broadcast = candidates.sparkSession.sparkContext.broadcast(queries.frame.toArrow())
 
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = None
-            for batch in steps.run(batches):
-                block = block or CandidateBlock(broadcast.value, ranking)
-                yield from block.nearest(batch, max_distance).to_batches()
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pairs_within(broadcast.value, batch, max_distance).to_batches()
 
-        return queries.mapInArrow(search, schema)
+    return candidates.mapInArrow(search, schema)
 
 
 def nearest_among_many(queries: DataFrame, candidates: DataFrame, k: int, key: str) -> DataFrame:
@@ -120,7 +174,7 @@ def nearest_among_many(queries: DataFrame, candidates: DataFrame, k: int, key: s
     if not asked.rows:
         return no_rows(spark, schema)
     if not asked.fits_broadcast:
-        return _search_in_blocks(asked.frame, checkpoint(candidates), ranking, ANY_DISTANCE)
+        return _search_in_tiles(asked.frame, checkpoint(candidates), ranking, ANY_DISTANCE)
     table = asked.frame.toArrow()
     broadcast = spark.sparkContext.broadcast(table.append_column("_query", [np.arange(len(table))]))
 
@@ -136,11 +190,23 @@ def nearest_among_many(queries: DataFrame, candidates: DataFrame, k: int, key: s
     return _merge_partial_results(candidates.mapInArrow(search, schema), queries, ranking)
 
 
-def _search_in_blocks(
+def _search_in_tiles(
     queries: DataFrame, candidates: DataFrame, ranking: Ranking, max_distance: float
+) -> DataFrame:
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return CandidateBlock(offered, ranking).nearest(asked, max_distance)
+
+    partial = _meet_in_tiles(queries, candidates, search, _result_schema(queries, candidates))
+    return _merge_partial_results(partial, queries, ranking)
+
+
+def _meet_in_tiles(
+    queries: DataFrame,
+    candidates: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: T.StructType,
 ) -> DataFrame:
     """Let each block of a cell's queries meet each block of its candidates."""
-    schema = _result_schema(queries, candidates)
     if CELL in candidates.columns:
         asking = queries.withColumn(CELL, F.explode(CELLS)).drop(CELLS)
     else:
@@ -160,16 +226,14 @@ def _search_in_blocks(
         )
         return partition_by(placed, *tile)
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+    def meet(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not asked.num_rows or not offered.num_rows:
             return pa.table({})
-        block = CandidateBlock(offered.drop_columns(tile), ranking)
-        return block.nearest(asked.drop_columns(tile), max_distance)
+        return search(asked.drop_columns(tile), offered.drop_columns(tile))
 
     query_tiles = tiled(asking, "query", "candidate").groupBy(*tile)
     candidate_tiles = tiled(candidates, "candidate", "query").groupBy(*tile)
-    partial = query_tiles.cogroup(candidate_tiles).applyInArrow(search, schema)
-    return _merge_partial_results(partial, queries, ranking)
+    return query_tiles.cogroup(candidate_tiles).applyInArrow(meet, schema)
 
 
 def blocks_per_cell(rows: DataFrame, out: str) -> DataFrame:

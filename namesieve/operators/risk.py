@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.names import NameRule, has_text, trim_white_space
@@ -15,6 +15,8 @@ from namesieve.operators.reports import combined_coverage
 from namesieve.runtime import checkpoint, measure, spread, together
 from namesieve.settings import Settings
 
+_DRILLDOWN = ("risk_rank", "entity_norm", "match_type", "distance", "risk_score")
+
 
 def hits_export(hits: DataFrame) -> DataFrame:
     """The columns that analysts work with, still one row per hit."""
@@ -45,9 +47,34 @@ def risk_drilldown(mentions: DataFrame, matches: DataFrame, n: int = 10) -> Data
     """
     top = top_risky(entity_risk(matches), n).select("entity_norm", "risk_rank")
     top_matches = score_matches(lookup_join(matches, top, "entity_norm"))
-    return lookup_join(mentions, top_matches, "entity_norm").select(
-        "risk_rank", "entity_norm", "match_type", "distance", "risk_score"
+    return lookup_join(mentions, top_matches, "entity_norm").select(*_DRILLDOWN)
+
+
+def drill_into_hits(hits: DataFrame, risk: DataFrame, n: int = 10) -> DataFrame:
+    """As :func:`risk_drilldown`, from stored hits and each name's ``risk``."""
+    top = top_risky(risk, n).select("entity_norm", "risk_rank")
+    return score_matches(lookup_join(hits, top, "entity_norm")).select(*_DRILLDOWN)
+
+
+def risk_report(requests: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each request with every party that its ``name``, as typed, has hits for in the news.
+
+    A request that finds none keeps one row, with a ``risk_score`` and ``hits`` of 0.
+    """
+    answers = totals.select(
+        F.col("entity_norm").alias("typed_name"),
+        *("sanction_id", "entity_norm", "sanction_name", "match_type", "distance"),
+        risk_score().alias("risk_score"),
+        F.col("mentions").alias("hits"),
+        *("first_seen", "last_seen"),
     )
+    asked = requests.withColumn("typed_name", _as_typed(F.col("name")))
+    answered = lookup_join(asked, answers, "typed_name", "left").drop("typed_name")
+    return answered.fillna(0, ["risk_score", "hits"])
+
+
+def _as_typed(name: Column) -> Column:
+    return F.lower(trim_white_space(name))
 
 
 def risk_lookup(requests: DataFrame, risk: DataFrame, rule: NameRule = NameRule()) -> DataFrame:
@@ -57,7 +84,7 @@ def risk_lookup(requests: DataFrame, risk: DataFrame, rule: NameRule = NameRule(
     looks up its full key, which also forgives punctuation and spacing.
     """
     name, scores, scored = F.col("name"), measure(risk), requests
-    keys = {"risk_score": F.lower(trim_white_space(name)), "normalized_score": rule.key(name)}
+    keys = {"risk_score": _as_typed(name), "normalized_score": rule.key(name)}
     for score, key in keys.items():
         lookup = scores.select("entity_norm", F.col("risk_score").alias(score))
         scored = lookup_join(scored.withColumn("entity_norm", key), lookup, "entity_norm", "left")

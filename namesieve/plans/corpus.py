@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.operators.joins import lookup_join
+from namesieve.operators.joins import lookup_join, union_all
 from namesieve.operators.mentions import corpus_window
 from namesieve.plans.ingest import FEED_ARTICLES, append_new_lines, latest_lines
 from namesieve.runtime import checkpoint, measure, together
@@ -36,7 +36,8 @@ class Corpus:
         """Apply the latest accepted line of each record, and expire the dates before ``start``.
 
         Only dates that hold a superseded row are rewritten, and all of it lands in one commit.
-        Returns each applied ``gkgrecordid`` with its ``origin``, ``inserted`` or ``updated``.
+        Returns each applied ``gkgrecordid`` with its ``d`` and ``origin``: ``inserted`` or
+        ``updated``.
         """
         parsed = parse_news_lines(lines)
         accepted = parsed.where(is_accepted()).select(*FEED_ARTICLES.names)
@@ -58,7 +59,21 @@ class Corpus:
         )
 
         updated = superseded.select("gkgrecordid", F.lit("updated").alias("origin")).distinct()
-        return ids.frame.join(updated, "gkgrecordid", "left").fillna({"origin": "inserted"})
+        applied = winners.select("gkgrecordid", "d").join(updated, "gkgrecordid", "left")
+        return applied.fillna({"origin": "inserted"})
+
+    def read_with_origins(self, applied: DataFrame) -> DataFrame:
+        """All articles with the ``origin`` that an upsert returned for them, or else ``kept``.
+
+        The dates that the upsert added nothing to bypass the join.
+        """
+        origins, dates = measure(applied), set(self._dates())
+        added_to = dates & {d for (d,) in origins.frame.select("d").distinct().collect()}
+        touched, untouched = map(self.table.read_partitions, (added_to, dates - added_to))
+        labelled = lookup_join(
+            touched, origins.select("gkgrecordid", "origin"), "gkgrecordid", "left"
+        )
+        return union_all([labelled, untouched]).fillna({"origin": "kept"})
 
     def _dates(self) -> list[date]:
         return [date.fromisoformat(label) for label in self.table.partitions()]

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from namesieve.operators import matching, reports
+from namesieve.functions.names import has_text
+from namesieve.operators import embedding, matching, reports
 from namesieve.operators.changes import match_differences
-from namesieve.operators.dictionary import name_dictionary
-from namesieve.operators.embedding import embed_dictionary
+from namesieve.operators.dictionary import list_fingerprint, name_dictionary
 from namesieve.operators.index import knn_ivf
 from namesieve.operators.mentions import entity_mentions
 from namesieve.operators.tuning import distance_histogram
 from namesieve.plans.corpus import Corpus
 from namesieve.plans.lexicon import EmbeddingReport, Lexicon, NameVectors
 from namesieve.plans.vector_stores import StoredIndex
-from namesieve.plans.views import Relations
-from namesieve.runtime import together
+from namesieve.plans.views import Relations, publish_in_catalog
+from namesieve.plans.watchlist import StoredWatchlist
+from namesieve.runtime import measure, together
 from namesieve.settings import Settings
 from namesieve.sources import schemas
 from namesieve.sources.inputs import Source, news_scan, watchlist_scan
@@ -34,20 +39,23 @@ class QuotaExhausted(RuntimeError):
 class ScreeningStore:
     """The tables of a screening under one folder, and the steps that bring each up to date.
 
-    Every step reads what earlier steps stored and can be repeated without harm.
+    Every step reads what earlier steps stored and can be repeated without harm. A table notes the
+    ``basis`` that it was made from, and is left alone for as long as that holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
-        self.spark, self.settings = spark, settings
+        self.spark, self.folder, self.settings = spark, folder, settings
         self.corpus = Corpus(spark, f"{folder}/corpus")
         self.lexicon = Lexicon(spark, f"{folder}/lexicon")
         self.name_vectors = NameVectors(spark, f"{folder}/name_vectors", settings.model)
+        self.watchlist = StoredWatchlist(spark, f"{folder}/watchlist")
         self.dictionary = Table(spark, f"{folder}/dictionary", schemas.DICTIONARY)
         self.watchlist_vectors = Table(spark, f"{folder}/watchlist_vectors")
         self.index = StoredIndex(spark, f"{folder}/index")
         self.neighbours = Table(spark, f"{folder}/neighbours")
         self.matches = Table(spark, f"{folder}/matches", schemas.MATCHES)
         self.hits = Table(spark, f"{folder}/hits", schemas.HITS)
+        self.totals = Table(spark, f"{folder}/totals")
         self.leaderboard = Table(spark, f"{folder}/leaderboard")
         self.daily = Table(spark, f"{folder}/daily")
         self.histogram = Table(spark, f"{folder}/histogram")
@@ -87,29 +95,86 @@ class ScreeningStore:
             raise QuotaExhausted(report)
 
     def take_watchlist(self, watchlist: DataFrame) -> None:
-        """Replace the dictionary and its vectors, and the index if one is used or exists."""
-        settings = self.settings
-        self.dictionary.replace(name_dictionary(watchlist, settings.names))
-        self.watchlist_vectors.replace(embed_dictionary(self.dictionary.read(), settings.model))
-        if settings.probe_fraction or self.index.members.version:
-            dimension = settings.model.dimension
+        """Switch to a complete list. An unchanged one sends no text to the model again."""
+        basis = self._list_basis(watchlist)
+        if _is_stale(self.dictionary, basis):
+            self.watchlist.replace(watchlist)
+        self._follow_watchlist(basis)
+
+    def take_edits(self, edits: DataFrame | None) -> None:
+        """Merge additions, changes and removals, if there are any, into the stored list."""
+        if edits is not None:
+            self.watchlist.merge(edits)
+        self._follow_watchlist(self._list_basis(self.watchlist.read()))
+
+    def _list_basis(self, watchlist: DataFrame) -> str:
+        return f"{list_fingerprint(watchlist)}/{self.settings.names}"
+
+    def _follow_watchlist(self, basis: str) -> None:
+        """Update the dictionary and its vectors, and the index if one is used or exists."""
+        settings, dimension = self.settings, self.settings.model.dimension
+        if _is_stale(self.dictionary, basis):
+            spellings = name_dictionary(self.watchlist.read(), settings.names)
+            self.dictionary.replace(spellings, basis=basis)
+        self._embed_dictionary()
+        basis = f"{self.watchlist_vectors.version}/{settings.neighbours}/{settings.index_lists}"
+        members = self.index.members
+        if (settings.probe_fraction or members.version) and _is_stale(members, basis):
             candidates = matching.search_candidates(
                 self.watchlist_vectors.read(), dimension, settings.neighbours
             )
-            self.index.rebuild(candidates, dimension, settings.index_lists)
+            self.index.rebuild(candidates, dimension, settings.index_lists, basis=basis)
+
+    def _embed_dictionary(self) -> None:
+        """Embed the texts that are new, or that the model failed on before."""
+        table, model = self.watchlist_vectors, self.settings.model
+        dictionary = self.dictionary.read()
+        made_from = {
+            "basis": str(self.dictionary.version), "model": f"{model.name}/{model.dimension}"
+        }
+        if table.properties.get("model") != made_from["model"]:
+            table.replace(embedding.embed_dictionary(dictionary, model), **made_from)
+            return
+        has_vector = F.size("embedding") > 0
+        known = table.read().where(has_vector).select(
+            F.col("norm_name").alias("content"), "embedding"
+        )
+        missing = embedding.distinct_texts(dictionary, "norm_name").join(
+            known, "content", "left_anti"
+        )
+        is_stale = _is_stale(table, made_from["basis"])
+        asked = missing if is_stale else missing.where(has_text(F.col("content")))
+        replies = measure(embedding.embed_text(asked, model))
+        if is_stale or (replies.rows and not replies.frame.where(has_vector).isEmpty()):
+            vectors = known.dropDuplicates(["content"]).unionByName(replies.frame)
+            table.replace(embedding.attach_embeddings(dictionary, vectors), **made_from)
 
     def rematch(self) -> None:
-        """Match the whole lexicon against the stored watchlist, from stored vectors."""
+        """Search for the new names, or for all if the watchlist or the search has changed."""
+        settings, runs = self.settings, self.name_vectors.runs
+        index = settings.probe_fraction and (settings.probe_fraction, self.index.members.version)
+        basis = f"{self.watchlist_vectors.version}/{settings.neighbours}/{index}"
+        names = self.name_vectors.table.read()
+        if _is_stale(self.neighbours, basis):
+            self.neighbours.replace(self._nearest(names), basis=basis, runs=runs)
+        elif (searched := self.neighbours.properties["runs"]) < runs:
+            self.neighbours.append(
+                self._nearest(names.where(F.col("run_no") > searched)), runs=runs
+            )
+
+        sources = (self.lexicon.table, self.dictionary, self.neighbours)
+        basis = f"{[table.version for table in sources]}/{settings.max_distance}"
+        if _is_stale(self.matches, basis):
+            tagged = matching.union_matches(self.exact_matches(), self.vector_matches())
+            self.matches.replace(matching.resolve_matches(tagged), basis=basis)
+
+    def _nearest(self, name_vectors: DataFrame) -> DataFrame:
         k, fraction = self.settings.neighbours, self.settings.probe_fraction
-        names = self.name_vectors.table.read().select("entity_norm", "embedding")
+        names = name_vectors.select("entity_norm", "embedding")
         if fraction:
-            found = knn_ivf(names, self.index.load(), Ranking(k, matching.PARTY), fraction)
-        else:
-            spellings, dimension = self.watchlist_vectors.read(), self.settings.model.dimension
-            found = matching.exact_search(spellings, dimension, k).nearest(names)
-        self.neighbours.replace(found)
-        tagged = matching.union_matches(self.exact_matches(), self.vector_matches())
-        self.matches.replace(matching.resolve_matches(tagged))
+            return knn_ivf(names, self.index.load(), Ranking(k, matching.PARTY), fraction)
+        spellings, dimension = self.watchlist_vectors.read(), self.settings.model.dimension
+        return matching.exact_search(spellings, dimension, k).nearest(names)
 
     def rescreen(self, watchlist: DataFrame) -> DataFrame:
         """Switch to an edited watchlist, and return the matches that it adds, clears or changes."""
@@ -118,12 +183,17 @@ class ScreeningStore:
         self.rematch()
         return match_differences(old, self.matches.read())
 
-    def publish(self) -> None:
-        """Replace the hits, the reports on them and the checks of match quality."""
+    def publish(self, namespace: str | None = None) -> None:
+        """Replace the hits, the reports on them and the checks of match quality.
+
+        The catalog views in ``namespace``, or in the one that was last given, then show the new
+        state.
+        """
         self.hits.replace(matching.article_hits(self.mentions(), self.matches.read()))
         hits, cutoff = self.hits.read(), self.settings.max_distance
         together(
             self.spark,
+            lambda: self.totals.replace(reports.match_totals(hits)),
             lambda: self.leaderboard.replace(reports.mentions_top(reports.match_totals(hits))),
             lambda: self.daily.replace(reports.mentions_daily(hits)),
             lambda: self.histogram.replace(distance_histogram(self.neighbours.read(), cutoff)),
@@ -131,20 +201,50 @@ class ScreeningStore:
                 reports.nest_samples(reports.match_context(self.vector_matches(), hits))
             ),
         )
-        self.counts.replace(reports.sanity_counts(hits, self.leaderboard.read(), self.daily.read()))
+        namespace = namespace or self.counts.properties.get("namespace")
+        # The counts come last, and tell readers which versions make up a finished refresh.
+        self.counts.replace(
+            reports.sanity_counts(hits, self.leaderboard.read(), self.daily.read()),
+            hits=self.hits.version,
+            totals=self.totals.version,
+            rule=asdict(self.settings.names),
+            namespace=namespace,
+        )
+        if namespace:
+            self._publish_views(namespace)
+
+    def _publish_views(self, namespace: str) -> None:
+        relations, derived = self.relations(), ("mentions", "exact_matches", "vector_matches")
+        tables = {name: Table(self.spark, f"{self.folder}/{name}") for name in derived}
+        together(self.spark, *(partial(tables[n].replace, getattr(relations, n)) for n in derived))
+        tables |= {
+            name: getattr(self, name) for name in ("dictionary", "hits", "leaderboard", "daily")
+        }
+        publish_in_catalog(tables, namespace, f"{self.folder}/catalog")
+
+
+def _is_stale(table: Table, basis: str) -> bool:
+    return table.properties.get("basis") != basis
 
 
 def refresh(
-    spark: SparkSession, news: Source, watchlist: Source, folder: str, settings: Settings
+    spark: SparkSession,
+    news: Source,
+    watchlist: Source,
+    folder: str,
+    settings: Settings,
+    namespace: str | None = None,
 ) -> ScreeningStore:
     """Bring the screening under ``folder`` up to date, starting from whatever is stored there.
 
     ``news`` and ``watchlist`` are DataFrames, paths or table names. Both are checked before
-    anything is written, and the previous hits stay in place until the new ones are complete.
+    anything is written, and the previous hits stay in place until the new ones are complete. Once a
+    ``namespace`` is given, this and every later refresh keep the seven views in that part of the
+    catalog current.
     """
     news, watchlist = news_scan(spark, news), watchlist_scan(spark, watchlist)
     store = ScreeningStore(spark, folder, settings)
     together(spark, lambda: store.take_news(news), lambda: store.take_watchlist(watchlist))
     store.rematch()
-    store.publish()
+    store.publish(namespace)
     return store

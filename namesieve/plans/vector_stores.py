@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from namesieve.functions.vectors import vector_status
 from namesieve.operators.embedding import compact_vectors, valid_vectors
 from namesieve.operators.index import VectorIndex, build_ivf
 from namesieve.plans.ingest import Ingested
-from namesieve.runtime import measure, together
+from namesieve.runtime import together
 from namesieve.sources.schemas import INT, VECTOR, columns
 from namesieve.sources.table import Table
 
@@ -41,24 +42,39 @@ def compact_vector_table(table: Table, dimension: int) -> int:
     return table.replace(compacted.select(F.col("entity_norm").alias("doc_id"), "*"))
 
 
+@dataclass(frozen=True)
+class IndexUpdate:
+    """How many vectors were ``added`` to an index, and how many offered ones were ``invalid``."""
+
+    added: int
+    invalid: int
+
+
 class StoredIndex:
     """A vector index as two tables. The members name the version of the centres they belong to."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, folder_per_list: bool = False):
         self.centres = Table(spark, f"{folder}/centres", CENTRES)
-        self.members = Table(spark, f"{folder}/members")
+        self.members = Table(
+            spark, f"{folder}/members", partition_by="list_id" if folder_per_list else None
+        )
 
-    def rebuild(self, vectors: DataFrame, dimension: int, lists: int) -> int:
-        """Replace the index, and return how many invalid vectors were left out."""
-        spark, offered = vectors.sparkSession, measure(vectors)
-        index = build_ivf(valid_vectors(offered.frame, dimension), lists)
+    def rebuild(self, vectors: DataFrame, dimension: int, lists: int, **properties) -> IndexUpdate:
+        """Replace the index. Invalid vectors are left out and counted."""
+        spark = vectors.sparkSession
+        offered, index = together(
+            spark, vectors.count, lambda: build_ivf(valid_vectors(vectors, dimension), lists)
+        )
         centres = {"list_id": np.arange(len(index.centres)), "centre": index.centres.tolist()}
         self.centres.replace(spark.createDataFrame(pa.table(centres), CENTRES).coalesce(1))
-        indexed = self.members.replace(index.members, centres=self.centres.version)
-        log.info("indexed %d vectors and left out %d invalid ones", indexed, offered.rows - indexed)
-        return offered.rows - indexed
+        added = self.members.replace(index.members, centres=self.centres.version, **properties)
+        update = IndexUpdate(added, offered - added)
+        log.info("indexed %d vectors and left out %d invalid ones", update.added, update.invalid)
+        return update
 
     def load(self) -> VectorIndex:
-        members = self.members.read()
+        return VectorIndex(self.load_centres(), self.members.read())
+
+    def load_centres(self) -> np.ndarray:
         centres = sorted(self.centres.read(self.members.properties["centres"]).collect())
-        return VectorIndex(np.array([centre for _, centre in centres]), members)
+        return np.array([centre for _, centre in centres])

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from namesieve.operators.joins import union_all
+from namesieve.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -37,3 +41,31 @@ def publish_views(relations: Relations) -> list[str]:
     for relation, view in VIEW_NAMES.items():
         getattr(relations, relation).createOrReplaceTempView(view)
     return list(VIEW_NAMES.values())
+
+
+def publish_in_catalog(tables: Mapping[str, Table], namespace: str, location: str) -> None:
+    """Create or replace catalog views, which other sessions read without this library.
+
+    ``tables`` has an unpartitioned table for each relation, and a view shows its current version.
+    A missing namespace is created at ``location``.
+    """
+    spark = tables["hits"].spark
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {{at}}", at=location)
+    for relation, view in VIEW_NAMES.items():
+        table = tables[relation]
+        nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in table.read().dtypes)
+        parts = [f"SELECT * FROM parquet.{_quoted(folder)}" for folder in table.locations()]
+        rows = " UNION ALL ".join(parts) or f"SELECT {', '.join(nulls)} WHERE false"
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{view} AS {rows}")
+
+
+def view_sizes(spark: SparkSession, namespace: str | None = None) -> DataFrame:
+    """The ``row_count`` that SQL sees under each ``view_name``, in a namespace or the session."""
+    count_rows = "SELECT :view AS view_name, count(*) AS row_count FROM IDENTIFIER(:name)"
+    prefix = f"{_quoted(namespace)}." if namespace else ""
+    arguments = ({"view": view, "name": prefix + view} for view in VIEW_NAMES.values())
+    return union_all(spark.sql(count_rows, args=args) for args in arguments)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -18,11 +18,13 @@ from namesieve.queries import (
     scores,
     search,
     streams,
+    upkeep,
     watchlists,
 )
 
 _MODULES = (
     refreshes,
+    upkeep,
     news,
     watchlists,
     embeddings,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from namesieve.operators.changes import edited_watchlist
 from namesieve.operators.dictionary import name_dictionary
 from namesieve.operators.embedding import attach_embeddings, compact_vectors
 from namesieve.operators.mentions import corpus_window, entity_mentions
+from namesieve.plans.refresh import ScreeningStore, refresh
 from namesieve.plans.screening import Screening
 from namesieve.runtime import scratch_folder
 from namesieve.settings import Settings
@@ -24,12 +26,36 @@ DEFAULTS = Settings(run_date=date(2025, 9, 30))
 # The length of the hosted model's vectors in ``entity_embeddings`` and ``watchlist_vectors``.
 HOSTED_DIMENSION = 64
 
+# The feed lines cover this many days after the run date.
+FEED_DAYS = 3
+
 
 def screening_of(spark: SparkSession, data_dir: str, settings: Settings) -> Screening:
     news, watchlist = load(spark, data_dir, "news_articles"), load(spark, data_dir, "watchlist")
     return Screening(news, watchlist, settings)
 
 
+def refresh_from(
+    spark: SparkSession, data_dir: str, folder: str, settings: Settings
+) -> ScreeningStore:
+    news, watchlist = load(spark, data_dir, "news_articles"), load(spark, data_dir, "watchlist")
+    return refresh(spark, news, watchlist, folder, settings)
+
+
+def monthly_runs(
+    spark: SparkSession, data_dir: str, settings: Settings
+) -> list[tuple[DataFrame, DataFrame, Settings]]:
+    """The news, watchlist and settings at the end of last month, and now with the list edited."""
+    news, month_start = load(spark, data_dir, "news_articles"), settings.run_date.replace(day=1)
+    # A record id starts with the time of delivery.
+    delivered_by_then = news.where(F.col("gkgrecordid") < f"{month_start:%Y%m%d}")
+    last_month = replace(settings, run_date=month_start - timedelta(1))
+    return [
+        (delivered_by_then, load(spark, data_dir, "watchlist"), last_month),
+        (news, edited_watchlist_of(spark, data_dir), settings),
+    ]
+
+
 def corpus_of(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return corpus_window(load(spark, data_dir, "news_articles"), settings.window_start)
 

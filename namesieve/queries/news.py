@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.operators import audits, mentions, reports
-from namesieve.operators.joins import lookup_join
 from namesieve.plans.corpus import Corpus
 from namesieve.plans.ingest import ingest_news, news_quarantine
 from namesieve.plans.lexicon import Lexicon
-from namesieve.queries.common import DEFAULTS, corpus_of, mentions_of
+from namesieve.queries.common import DEFAULTS, FEED_DAYS, corpus_of, mentions_of
 from namesieve.runtime import scratch_folder
 from namesieve.settings import Settings
 from namesieve.sources.feeds import OK
@@ -20,9 +19,6 @@ from namesieve.sources.inputs import load
 from namesieve.sources.schemas import LEXICON, NEWS
 from namesieve.sources.table import Table
 
-# The feed lines cover this many days after the run date.
-FEED_DAYS = 3
-
 
 def news_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All articles, with their 13 columns checked against the declared schema."""
@@ -73,9 +69,7 @@ def corpus_upsert(
     start = settings.window_start + timedelta(FEED_DAYS)
     quarantine = news_quarantine(spark, f"{folder}/quarantine")
     origins = corpus.upsert(load(spark, data_dir, "news_feed_lines"), start, quarantine)
-    return lookup_join(corpus.read(start), origins, "gkgrecordid", "left").select(
-        *NEWS.names, F.coalesce("origin", F.lit("kept")).alias("origin")
-    )
+    return corpus.read_with_origins(origins)
 
 
 def _stored_corpus(

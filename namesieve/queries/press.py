@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators import coverage, reports, trends
-from namesieve.operators.joins import union_all
 from namesieve.operators.mentions import name_totals
 from namesieve.plans import views
 from namesieve.queries.common import DEFAULTS, replace_table, screening_of
@@ -33,9 +32,8 @@ def sanity_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def publish_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the seven views, and count the rows that SQL users see in each."""
-    published = views.publish_views(screening_of(spark, data_dir, settings).relations())
-    count_rows = "SELECT :view AS view_name, count(*) AS row_count FROM IDENTIFIER(:view)"
-    return union_all(spark.sql(count_rows, args={"view": view}) for view in published)
+    views.publish_views(screening_of(spark, data_dir, settings).relations())
+    return views.view_sizes(spark)
 
 
 def daily_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

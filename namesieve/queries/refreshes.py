@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from contextlib import suppress
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from namesieve.learning.romanisation import learn_romanisation
 from namesieve.operators.index import DEFAULT_PROBE_FRACTION
 from namesieve.operators.reports import rows_per_name
-from namesieve.plans.refresh import QuotaExhausted, ScreeningStore, refresh
-from namesieve.queries.common import DEFAULTS, edited_watchlist_of, mentions_of
+from namesieve.plans.refresh import QuotaExhausted, refresh
+from namesieve.queries.common import DEFAULTS, mentions_of, monthly_runs, refresh_from
 from namesieve.runtime import scratch_folder
 from namesieve.settings import Quota, Settings
 from namesieve.sources.inputs import load
 from namesieve.vectors.onnx_model import OnnxModel
 
+log = logging.getLogger(__name__)
+
 # The session setting that names the folder of a pretrained multilingual encoder.
 MODEL_FOLDER = "spark.namesieve.modelFolder"
 
@@ -28,7 +30,7 @@ def screening_refresh(
 ) -> DataFrame:
     """Run the refresh, storing all state and reports, and return the hits."""
     folder = folder or scratch_folder(spark, "screening")
-    return _refresh(spark, data_dir, folder, settings).hits.read()
+    return refresh_from(spark, data_dir, folder, settings).hits.read()
 
 
 def screening_refresh_indexed(
@@ -48,9 +50,10 @@ def semantic_screening(
     Without one, a model is learned from the watchlist that matches across alphabets by spelling
     alone.
     """
-    if folder := spark.conf.get(MODEL_FOLDER, None):
-        model = OnnxModel.from_folder(folder)
+    if encoder_folder := spark.conf.get(MODEL_FOLDER, None):
+        model = OnnxModel.from_folder(encoder_folder)
     else:
+        log.warning("%s is not set, so names match by spelling and not by meaning", MODEL_FOLDER)
         model = learn_romanisation(load(spark, data_dir, "watchlist"))
     multilingual = replace(settings, model=model, names=replace(settings.names, keep_scripts=True))
     hits = screening_refresh(spark, data_dir, multilingual, folder)
@@ -68,9 +71,9 @@ def screening_refresh_resume(
     names = mentions_of(spark, data_dir, settings).select("entity_norm").distinct().count()
     half = Quota(shards=1, per_shard=max(names // 2, 1), max_runs=1)
     with suppress(QuotaExhausted):
-        _refresh(spark, data_dir, folder, replace(settings, quota=half))
-    _refresh(spark, data_dir, folder, settings)
-    store = _refresh(spark, data_dir, folder, settings)
+        refresh_from(spark, data_dir, folder, replace(settings, quota=half))
+    refresh_from(spark, data_dir, folder, settings)
+    store = refresh_from(spark, data_dir, folder, settings)
     return rows_per_name(
         lexicon_rows=store.lexicon.table.read(),
         vector_rows=store.name_vectors.table.read(),
@@ -85,20 +88,11 @@ def screening_refresh_rollover(
 
     Returns each lexicon name with the date it was added on, and its mentions, matches and hits now.
     """
-    folder, news = scratch_folder(spark, "screening"), load(spark, data_dir, "news_articles")
-    month_start = settings.run_date.replace(day=1)
-    # A record id starts with the time of delivery.
-    delivered_by_then = news.where(F.col("gkgrecordid") < f"{month_start:%Y%m%d}")
-    last_month = replace(settings, run_date=month_start - timedelta(1))
-    refresh(spark, delivered_by_then, load(spark, data_dir, "watchlist"), folder, last_month)
-    store = refresh(spark, news, edited_watchlist_of(spark, data_dir), folder, settings)
+    folder = scratch_folder(spark, "screening")
+    for news, watchlist, then in monthly_runs(spark, data_dir, settings):
+        store = refresh(spark, news, watchlist, folder, then)
 
     current = rows_per_name(
         mentions=store.mentions(), matched_ids=store.matches.read(), hits=store.hits.read()
     )
     return store.lexicon.table.read().join(current, "entity_norm", "left").fillna(0)
-
-
-def _refresh(spark: SparkSession, data_dir: str, folder: str, settings: Settings) -> ScreeningStore:
-    news, watchlist = load(spark, data_dir, "news_articles"), load(spark, data_dir, "watchlist")
-    return refresh(spark, news, watchlist, folder, settings)

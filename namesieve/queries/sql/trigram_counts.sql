@@ -1,7 +1,9 @@
--- uses: usable_items, name_dictionary, change_spellings, normalize_names
+-- uses: usable_items, feed_mentions, name_dictionary, change_spellings, normalize_names
 WITH texts(content) AS (
     SELECT entity_norm FROM usable_items
+    UNION SELECT entity_norm FROM feed_mentions
     UNION SELECT entity_norm FROM entity_lexicon
+    UNION SELECT entity_norm FROM entity_embeddings
     UNION SELECT norm_name FROM name_dictionary
     UNION SELECT norm_name FROM change_spellings
     UNION SELECT name_key FROM normalize_names

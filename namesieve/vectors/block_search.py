@@ -100,6 +100,25 @@ class CandidateBlock:
         return self._cells[cell]
 
 
+def pairs_within(queries: Rows, candidates: Rows, max_distance: float) -> pa.Table:
+    """Query columns, candidate columns and ``distance`` of all close pairs that share a cell."""
+    asking, offered = Vectors(to_matrix(queries["embedding"])), to_matrix(candidates["embedding"])
+    askers = dict(_rows_by_cell(queries))
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for cell, positions in _rows_by_cell(candidates):
+        members = Vectors(offered[positions])
+        for rows, columns in asking.shortlist(askers.get(cell, []), members, None, max_distance):
+            distances = asking.distances(rows, members, columns)
+            close = distances <= max_distance
+            found.append((rows[close], positions[columns[close]], distances[close]))
+    rows, positions, distances = map(np.concatenate, zip(*found))
+    asked, answers = pa.table(_payload(queries).take(rows)), _payload(candidates).take(positions)
+    return pa.table(
+        [*asked.columns, *answers.columns, distances],
+        [*asked.column_names, *answers.column_names, "distance"],
+    )
+
+
 def with_nearest_cells(batch: pa.RecordBatch, centres: np.ndarray, count: int) -> pa.RecordBatch:
     """Append ``cells``: the numbers of each row's ``count`` nearest centres, nearest first."""
     vectors = Vectors(to_matrix(batch["embedding"]))

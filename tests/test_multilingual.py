@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from namesieve.learning.romanisation import learn_romanisation
 from namesieve.queries.refreshes import MODEL_FOLDER, semantic_screening
+from namesieve.sources.table import Table
 from namesieve.vectors.onnx_model import OnnxModel
 from tests import odd_tables
 from tests.support import article, bag, configured, watchlist
@@ -73,13 +76,17 @@ def test_encoder_averages_over_the_whole_text(model_folder):
     assert np.allclose(vectors, [[0.5, 0.5, 0], [0, 1, 0], [299 / 300, 1 / 300, 0], [0, 0, 0]])
 
 
-def test_pretrained_encoder_matches_translated_names(spark, tmp_path, model_folder):
+def test_pretrained_encoder_matches_translated_names(spark, tmp_path, folder, model_folder):
     tables = {
         "news_articles": [article("a", orgs="Северная Верфь;Quiet Bakery")],
         "watchlist": [("W1", "Company", "Northern Shipyard")],
     }
     with configured(spark, {MODEL_FOLDER: model_folder}):
-        (hit,) = semantic_screening(spark, odd_tables.write(tmp_path, tables)).collect()
+        (hit,) = semantic_screening(
+            spark, odd_tables.write(tmp_path, tables), folder=folder
+        ).collect()
+    assert Table(spark, f"{folder}/hits").read().count() == 1
+    assert sorted(os.listdir(model_folder)) == ["model.onnx", "tokenizer.json"]
     assert (hit.entity_norm, hit.sanction_id, hit.distance) == ("северная верфь", "W1", 0)
     assert hit.model.startswith("onnx-")
 
@@ -89,7 +96,8 @@ def test_letters_are_learned_from_aliases(spark):
     assert (model.foreign, model.latin) == ("авеклмнорт", "aveklmnort")
 
 
-def test_without_an_encoder_names_match_across_alphabets(spark, tmp_path):
+def test_without_an_encoder_names_match_across_alphabets(spark, tmp_path, folder, caplog):
     tables = {"news_articles": [article("a", persons="Роман Ковалев")], "watchlist": BILINGUAL_LIST}
-    hits = semantic_screening(spark, odd_tables.write(tmp_path, tables))
+    hits = semantic_screening(spark, odd_tables.write(tmp_path, tables), folder=folder)
+    assert Table(spark, f"{folder}/hits").version and "not by meaning" in caplog.text
     assert bag(hits, "sanction_id", "match_type", "distance") == {("W3", "vector", 0): 1}

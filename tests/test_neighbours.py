@@ -59,6 +59,11 @@ def test_exact_search_equals_brute_force(queries, candidates, max_distance, any_
     assert bag(found) == bag(brute_force(max_distance))
 
 
+def test_too_many_blocks_meet_the_queries_in_tiles(queries, candidates, as_if_large, monkeypatch):
+    monkeypatch.setattr("namesieve.operators.neighbours._MAX_PASSES", 2)
+    assert bag(NeighbourSearch(candidates, RANKING).nearest(queries)) == bag(brute_force())
+
+
 def test_one_place_per_party(queries, candidates, any_size):
     ranking = Ranking(3, RANKING.ties, one_per="party")
     found = NeighbourSearch(candidates, ranking).nearest(queries, 0.3)
@@ -158,7 +163,7 @@ def test_rebuild_replaces_the_index_and_counts_invalid_vectors(spark, folder, ke
 
     stored = StoredIndex(spark, folder)
     stored.rebuild(vectors([[0.0, 1.0], [1.0, 1.0]]), 2, lists=1)
-    assert stored.rebuild(vectors([*kept, None, [0.0, 0.0]]), 2, lists=100) == 2
+    assert stored.rebuild(vectors([*kept, None, [0.0, 0.0]]), 2, lists=100).invalid == 2
     index = stored.load()
     assert sorted(row.embedding for row in index.members.collect()) == sorted(kept)
     assert len(index.centres) == len({tuple(vector) for vector in kept})
@@ -186,6 +191,10 @@ def test_a_tenth_of_the_index_finds_most_neighbours(spark, data_root):
     assert sum(row.distance <= reach[row.entity_norm] for row in found) >= 0.9 * len(exact)
     assert max(Counter(row.entity_norm for row in found).values()) == 3
 
+    recalls = {row.probe_pct: row for row in search.index_recall(spark, data_dir).collect()}
+    assert recalls[100].found_matches == sum(row.distance <= 0.22 for row in exact)
+    assert recalls[100].recall == 1 and recalls[10].recall >= 0.9
+
     for row in search.distance_quantiles(spark, data_dir).collect():
         ranked = sorted(r.distance for r in exact if r.neighbour_rank == row.neighbour_rank)
         positions = [n for n, distance in enumerate(ranked, 1) if distance == row.distance]

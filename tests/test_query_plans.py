@@ -12,15 +12,15 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from namesieve.operators.joins import SALT, HotKeys, lookup_join
-from namesieve.operators.neighbours import QuerySteps
+from namesieve.operators.joins import SALT, lookup_join
+from namesieve.operators.neighbours import NeighbourSearch, QuerySteps
 from namesieve.queries.catalog import QUERIES
 from namesieve.runtime import BROADCAST_BYTES, measure, shared_folder
 from namesieve.sources.feeds import is_accepted, parse_news_lines
 from namesieve.sources.inputs import load
 from namesieve.vectors.block_search import CandidateBlock, Ranking
 from namesieve.vectors.models import TrigramModel
-from tests.support import configured
+from tests.support import bag, configured, run_sql
 
 
 @pytest.fixture
@@ -73,16 +73,29 @@ def test_a_shuffled_join_is_salted_only_if_a_key_is_hot(spark, plan_of, as_if_la
     assert (is_salted("id"), is_salted("id % 2")) == (False, True)
 
 
-def test_rows_without_a_partner_are_filtered_before_the_shuffle(spark, as_if_large, monkeypatch):
-    shuffled = []
+def test_a_large_upsert_never_checkpoints_article_text(spark, odd_dir, as_if_large, monkeypatch):
+    frame_type, stored = type(spark.range(0)), set()
+    checkpoint = frame_type.checkpoint
 
-    def note_shuffled_rows(rows, keys):
-        shuffled.append(rows.count())
-        return HotKeys(rows, keys)
+    def note_columns(rows):
+        stored.update(rows.columns)
+        return checkpoint(rows)
 
-    monkeypatch.setattr("namesieve.operators.joins.HotKeys", note_shuffled_rows)
-    assert lookup_join(spark.range(100_000), spark.range(1000), "id", "left").count() == 100_000
-    assert 1000 <= shuffled[0] < 2500
+    monkeypatch.setattr(frame_type, "checkpoint", note_columns)
+    assert bag(QUERIES["corpus_upsert"](spark, odd_dir)) == bag(
+        run_sql(odd_dir, "corpus_upsert")[1]
+    )
+    assert "gkgrecordid" in stored and not stored & {"text_stub", "persons", "url"}
+
+
+def test_blocks_of_a_large_dictionary_pass_over_names_that_stay_put(spark, plan_of, as_if_large):
+    def vectors(label):
+        return spark.range(60).selectExpr(f"id AS {label}", "array(1D, id) AS embedding")
+
+    search = NeighbourSearch(vectors("party"), Ranking(3, ("party",)))
+    plan = plan_of(search.nearest(vectors("name")))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert plan.count(") MapInArrow") == 3 and len(shuffled) == 1 and "embedding" not in shuffled[0]
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -105,7 +118,8 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     assert output.strip() == b"1"
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

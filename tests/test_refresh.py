@@ -8,11 +8,13 @@ import pytest
 from namesieve import Quota
 from namesieve.cli import main
 from namesieve.plans.refresh import QuotaExhausted, ScreeningStore, refresh
+from namesieve.plans.screening import Screening
 from namesieve.plans.views import publish_views
 from namesieve.queries import matches, refreshes
 from namesieve.queries.catalog import QUERIES
 from namesieve.sources.schemas import SchemaError
 from namesieve.sources.table import Table
+from namesieve.vectors.models import FunctionModel
 from tests.support import SETTINGS, article, bag, counting_model, news, run_sql, watchlist
 
 
@@ -79,10 +81,42 @@ def test_resumed_refresh_embeds_only_what_is_left(spark, folder, odd_dir, as_if_
 
     sent.value = 0
     store = refresh(spark, *inputs(odd_dir), folder, settings)
-    assert sent.value == stop.value.report.backlog + len(run_sql(odd_dir, "distinct_texts")[1])
+    assert sent.value == stop.value.report.backlog
     assert bag(store.hits.read()) == bag(run_sql(odd_dir, "article_hits")[1])
 
 
+def test_refresh_embeds_and_searches_only_what_has_changed(spark, folder, monkeypatch):
+    model, sent = counting_model(spark)
+    settings, searched, nearest = replace(SETTINGS, model=model), [], ScreeningStore._nearest
+
+    def count_names(store, names):
+        searched.append(names.count())
+        return nearest(store, names)
+
+    def work_of(articles, entries):
+        sent.value, searched[:] = 0, []
+        articles, entries = news(spark, article("a", persons=articles)), watchlist(spark, *entries)
+        hits = refresh(spark, articles, entries, folder, settings).hits.read()
+        assert bag(hits) == bag(Screening(articles, entries, SETTINGS).hits())
+        return sent.value, sum(searched)
+
+    monkeypatch.setattr(ScreeningStore, "_nearest", count_names)
+    entries, added = [("W1", None, "Marko Velten", "?")], ("W2", None, "Norvik Shipping")
+    assert work_of("Marko Veltens;Norvik Shippings", entries) == (4, 2)
+    assert work_of("Marko Veltens;Norvik Shippings;Marko Veltena", entries) == (1, 1)
+    assert work_of("Norvik Shippings", entries) == (0, 0)
+    assert work_of("Norvik Shippings", [entries[0][:3], added]) == (1, 3)
+
+
+def test_failed_watchlist_texts_are_tried_again(spark, folder):
+    entries = watchlist(spark, ("W1", None, "Marko Velten"))
+    for reply in (None, [1.0]):
+        model = FunctionModel("hosted", 1, lambda texts, reply=reply: [reply] * len(texts))
+        store = ScreeningStore(spark, folder, replace(SETTINGS, model=model))
+        store.take_watchlist(entries)
+        assert [row.embedding for row in store.watchlist_vectors.read().collect()] == [reply or []]
+
+
 def test_index_follows_the_watchlist(spark, folder):
     settings = replace(SETTINGS, probe_fraction=0.1)
     articles = news(spark, article("a", persons="Marko Veltens", orgs="Norvik Shippings"))
