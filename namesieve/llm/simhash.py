@@ -23,7 +23,7 @@ from namesieve.llm.bk_tree import BkTree
 from namesieve.llm.expressions import sliced_udf
 from namesieve.llm.rows import KEY, ROW, one_per_key, pack_documents, unpack
 from namesieve.operators.joins import lookup_join
-from namesieve.runtime import Measured, checkpoint, measure, spread
+from namesieve.runtime import Measured, checkpoint, measure, partition_by
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
@@ -98,13 +98,11 @@ def _group_members(docs: DataFrame, shingle_words: int, radius: int, tree_size:
     prints = checkpoint(packed.select(*KEY, "doc_id", value))
     distinct = measure(prints.select("value").distinct())
     links = _search(_plant_trees(distinct, radius, tree_size), radius)
-    groups = connected_components(
-        distinct.frame.select(_hexadecimal("value").alias("node")),
-        links.select(*(_hexadecimal(end).alias(end) for end in links.columns)),
-    )
-    joined = groups.where(F.col("size") > 1).select(F.col("node").alias("fingerprint"), "group")
+    links = checkpoint(links.select(*(_hexadecimal(end).alias(end) for end in links.columns)))
+    linked = links.select(F.explode(F.array(*links.columns)).alias("node")).distinct()
+    groups = connected_components(linked, links).select(F.col("node").alias("fingerprint"), "group")
     named = prints.select(*KEY, "doc_id", _hexadecimal("value").alias("fingerprint"))
-    members = lookup_join(named, joined, "fingerprint", "left")
+    members = lookup_join(named, groups, "fingerprint", "left")
     return members.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
@@ -134,24 +132,24 @@ def _plant_trees(distinct: Measured, radius: int, tree_size: int) -> Measured:
     )
     parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"))
     split = lookup_join(dealt, parts, "shard").select(
-        "shard", F.pmod(F.xxhash64("value"), "parts").alias("part"), "value"
+        "value", "shard", "parts", F.pmod(F.xxhash64("value"), "parts").alias("part")
     )
 
     def plant(rows: pa.Table) -> pa.Table:
         tree = BkTree.build(rows["value"].to_numpy().view(np.uint64))
         arrays = {"values": [tree.values.tobytes()], "edges": [tree.edges.tobytes()]}
-        return pa.table({"shard": rows["shard"][:1], "part": rows["part"][:1], **arrays})
+        return pa.table({name: rows[name][:1] for name in ("shard", "parts", "part")} | arrays)
 
-    schema = "shard long, part long, values binary, edges binary"
+    schema = "shard long, parts long, part long, values binary, edges binary"
     return measure(split.groupBy("shard", "part").applyInArrow(plant, schema))
 
 
 def _search(trees: Measured, radius: int) -> DataFrame:
     """Links that connect the same fingerprints as all close pairs would, but are far fewer."""
-    probes = trees.frame.select(
-        "shard", F.col("part").alias("from"), F.col("values").alias("probes")
-    )
-    meetings = lookup_join(probes, trees, "shard").where(F.col("from") <= F.col("part"))
+    # The fingerprints of each part probe their own tree and those of the shard's later parts.
+    visited = F.explode(F.sequence("part", F.col("parts") - 1)).alias("part")
+    probes = trees.frame.select("shard", visited, F.col("values").alias("probes"))
+    meetings = lookup_join(partition_by(probes, "shard", "part"), trees, ["shard", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +157,7 @@ def _search(trees: Measured, radius: int) -> DataFrame:
                 values, edges, probing = (np.frombuffer(cell.as_py(), np.uint64) for cell in row)
                 yield _spanning_links(BkTree(values, edges), probing, radius)
 
-    return spread(meetings, "shard", "from", "part").mapInArrow(search, "left long, right long")
+    return meetings.mapInArrow(search, "left long, right long")
 
 
 def _spanning_links(tree: BkTree, probes: np.ndarray, radius: int) -> pa.RecordBatch:
