@@ -139,11 +139,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unpack(judged, lang_pred=F.col("verdict.lang"), score=F.col("verdict.score"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The unchanged rows whose language is identified with at least ``min_score``.
 
-    Two tossed coins would score 0.25. A model that knows no language rejects only the texts that
-    have no letter.
+    A text in a script that the model has never seen scores about as two tossed coins, 0.25. A model
+    that knows no language rejects only the texts that have no letter.
     """
     if not model.languages:
         return docs.where(as_text("text").rlike(_LETTER))

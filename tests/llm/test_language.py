@@ -67,6 +67,11 @@ def test_odd_rows_get_a_verdict_from_their_whole_text(spark, model):
     assert keep_identified(docs, model, min_score=1.0).collect() == []
 
 
+def test_an_unknown_script_is_rejected(spark, model):
+    docs = documents(spark, [(1, "这是一个编造的句子"), (2, prose("no", 200))])
+    assert bag(keep_identified(docs, model), "doc_id") == {(2,): 1}
+
+
 def test_one_language_and_none_need_no_contest(spark):
     docs = documents(spark, [(1, "word", "en"), (2, "42", None)])
     only = identify_language(docs, train_language_model(docs))
