@@ -137,8 +137,7 @@ def _broadcast_blocks(candidates: Measured) -> list[Broadcast]:
         count = math.ceil(max(by_rows, candidates.bytes / BROADCAST_BYTES.default))
     if count > _MAX_PASSES:
         return []
-    # The rows are stored, so they are numbered alike in every scan.
-    number = (F.monotonically_increasing_id() + F.spark_partition_id()) % count
+    number = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
     blocks = (rows.where(number == block).toArrow() for block in range(count))
     return [rows.sparkSession.sparkContext.broadcast(block) for block in blocks if block.num_rows]
 
