@@ -64,9 +64,8 @@ def _settle(
     best, qualities = state, [-math.inf]
     for sweep in count():
         moves = scratch_table(_sweep(graph, state, total, sweep))
-        quality, promised = moves.agg(
-            *(F.zeroifnull(F.sum(c)) for c in ("quality", "promise"))
-        ).first()
+        sums = (F.zeroifnull(F.sum(name)) for name in ("quality", "promise"))
+        quality, promised = moves.agg(*sums).first()
         paid = quality - qualities[-1]
         if paid > 0:
             best = state

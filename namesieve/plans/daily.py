@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namesieve.operators.triage import alert_changes, article_alerts
 from namesieve.plans.ingest import news_quarantine
-from namesieve.plans.refresh import ScreeningStore
+from namesieve.plans.refresh import NoFinishedRefresh, ScreeningStore
 from namesieve.runtime import checkpoint, together
 from namesieve.settings import Settings
 from namesieve.sources.schemas import DATE, DOUBLE, NEWS_FEED_LINES, TEXT, columns, conform
@@ -32,17 +32,17 @@ def daily_run(
     if there are any. Only the dates that the lines touch are rewritten, and only new names are
     embedded. A run that stopped is simply started again; repeating a finished one logs nothing.
     """
-    lines, store = conform(
-        lines, NEWS_FEED_LINES, "news feed"
-    ), ScreeningStore(spark, folder, settings)
+    lines = conform(lines, NEWS_FEED_LINES, "news feed")
+    store = ScreeningStore(spark, folder, settings)
+    if not (store.counts.version and store.watchlist.table.version):
+        raise NoFinishedRefresh(f"{folder} holds no finished refresh to start from")
     alerts, log = Table(spark, f"{folder}/alerts"), Table(spark, f"{folder}/alert_log", ALERT_LOG)
     if not alerts.version:
         alerts.replace(article_alerts(store.hits.read()))
 
     def take_lines() -> None:
-        store.corpus.upsert(
-            lines, settings.window_start, news_quarantine(spark, f"{folder}/quarantine")
-        )
+        quarantine = news_quarantine(spark, f"{folder}/quarantine")
+        store.corpus.upsert(lines, settings.window_start, quarantine)
         store.take_names(store.mentions())
 
     together(spark, take_lines, lambda: store.take_edits(edits))
@@ -50,8 +50,7 @@ def daily_run(
     store.publish()
 
     current = checkpoint(article_alerts(store.hits.read()))
-    # The log notes which alerts it was compared with, in case the job stops before they are
-    # replaced.
+    # The log notes which alerts it compared with, in case the job stops before replacing them.
     if log.properties.get("compared_with") != alerts.version:
         changes = alert_changes(alerts.read(), current, store.corpus.read(settings.window_start))
         log.append(

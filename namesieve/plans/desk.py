@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from namesieve.functions.names import NameRule
 from namesieve.operators import risk, triage
 from namesieve.operators.joins import lookup_join
+from namesieve.plans.refresh import NoFinishedRefresh
 from namesieve.runtime import measure, together
 from namesieve.sources import schemas
 from namesieve.sources.table import Table
 
 
-class NoFinishedRefresh(FileNotFoundError):
-    """A folder holds no refresh that got as far as publishing its results."""
-
-
 class AnalystDesk:
     """The results of the last finished refresh in a folder. Nothing there is ever changed."""
 

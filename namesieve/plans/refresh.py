@@ -36,6 +36,10 @@ class QuotaExhausted(RuntimeError):
         self.report = report
 
 
+class NoFinishedRefresh(FileNotFoundError):
+    """A folder holds no refresh that got as far as publishing its results."""
+
+
 class ScreeningStore:
     """The tables of a screening under one folder, and the steps that bring each up to date.
 
@@ -97,8 +101,8 @@ class ScreeningStore:
     def take_watchlist(self, watchlist: DataFrame) -> None:
         """Switch to a complete list. An unchanged one sends no text to the model again."""
         basis = self._list_basis(watchlist)
-        if _is_stale(self.dictionary, basis):
-            self.watchlist.replace(watchlist)
+        if _is_stale(self.watchlist.table, basis):
+            self.watchlist.replace(watchlist, basis)
         self._follow_watchlist(basis)
 
     def take_edits(self, edits: DataFrame | None) -> None:
@@ -129,25 +133,20 @@ class ScreeningStore:
         """Embed the texts that are new, or that the model failed on before."""
         table, model = self.watchlist_vectors, self.settings.model
         dictionary = self.dictionary.read()
-        made_from = {
-            "basis": str(self.dictionary.version), "model": f"{model.name}/{model.dimension}"
-        }
-        if table.properties.get("model") != made_from["model"]:
-            table.replace(embedding.embed_dictionary(dictionary, model), **made_from)
+        basis, identity = str(self.dictionary.version), f"{model.name}/{model.dimension}"
+        store = partial(table.replace, basis=basis, model=identity)
+        if table.properties.get("model") != identity:
+            store(embedding.embed_dictionary(dictionary, model))
             return
-        has_vector = F.size("embedding") > 0
-        known = table.read().where(has_vector).select(
-            F.col("norm_name").alias("content"), "embedding"
-        )
-        missing = embedding.distinct_texts(dictionary, "norm_name").join(
-            known, "content", "left_anti"
-        )
-        is_stale = _is_stale(table, made_from["basis"])
+        has_vector, is_stale = F.size("embedding") > 0, _is_stale(table, basis)
+        known = table.read().selectExpr("norm_name AS content", "embedding").where(has_vector)
+        texts = embedding.distinct_texts(dictionary, "norm_name")
+        missing = texts.join(known, "content", "left_anti")
         asked = missing if is_stale else missing.where(has_text(F.col("content")))
         replies = measure(embedding.embed_text(asked, model))
         if is_stale or (replies.rows and not replies.frame.where(has_vector).isEmpty()):
             vectors = known.dropDuplicates(["content"]).unionByName(replies.frame)
-            table.replace(embedding.attach_embeddings(dictionary, vectors), **made_from)
+            store(embedding.attach_embeddings(dictionary, vectors))
 
     def rematch(self) -> None:
         """Search for the new names, or for all if the watchlist or the search has changed."""
@@ -158,9 +157,8 @@ class ScreeningStore:
         if _is_stale(self.neighbours, basis):
             self.neighbours.replace(self._nearest(names), basis=basis, runs=runs)
         elif (searched := self.neighbours.properties["runs"]) < runs:
-            self.neighbours.append(
-                self._nearest(names.where(F.col("run_no") > searched)), runs=runs
-            )
+            new_names = names.where(F.col("run_no") > searched)
+            self.neighbours.append(self._nearest(new_names), runs=runs)
 
         sources = (self.lexicon.table, self.dictionary, self.neighbours)
         basis = f"{[table.version for table in sources]}/{settings.max_distance}"

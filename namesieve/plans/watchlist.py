@@ -15,14 +15,14 @@ class StoredWatchlist:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, WATCHLIST_CHANGES)
 
-    def replace(self, watchlist: DataFrame) -> None:
-        """Start over from a complete list."""
-        self.table.replace(unstamped(watchlist))
+    def replace(self, watchlist: DataFrame, basis: str | None = None) -> None:
+        """Start over from a complete list. The table notes the ``basis`` until the first merge."""
+        self.table.replace(unstamped(watchlist), basis=basis)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply additions, edits and removals. Late and redelivered changes do no harm."""
         changes = conform(changes, WATCHLIST_CHANGES, "watchlist changes")
-        self.table.replace(apply_changes(self.table.read(), changes))
+        self.table.replace(apply_changes(self.table.read(), changes), basis=None)
 
     def read(self) -> DataFrame:
         return current_entries(self.table.read())

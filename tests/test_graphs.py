@@ -93,9 +93,7 @@ def test_crowded_bucket_is_compared_in_full(spark, monkeypatch, any_size):
 @pytest.mark.parametrize("count", [400, 40_000])
 def test_vectors_are_shuffled_a_fixed_number_of_times_into_small_buckets(spark, count):
     values = F.array(*(F.randn(seed * 100) for seed in range(32)))
-    vectors = spark.range(count).select(
-        F.col("id").cast("string"), values
-    ).toDF("node", "embedding")
+    vectors = spark.range(count).selectExpr("string(id) AS node").withColumn("embedding", values)
     sizes = dict(variants._hash_into_buckets(measure(vectors), 8).groupBy("cell").count().collect())
     assert sum(sizes.values()) == 8 * count and max(sizes.values()) < 4 * count**0.5
 

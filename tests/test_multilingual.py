@@ -81,10 +81,9 @@ def test_pretrained_encoder_matches_translated_names(spark, tmp_path, folder, mo
         "news_articles": [article("a", orgs="Северная Верфь;Quiet Bakery")],
         "watchlist": [("W1", "Company", "Northern Shipyard")],
     }
+    data_dir = odd_tables.write(tmp_path, tables)
     with configured(spark, {MODEL_FOLDER: model_folder}):
-        (hit,) = semantic_screening(
-            spark, odd_tables.write(tmp_path, tables), folder=folder
-        ).collect()
+        (hit,) = semantic_screening(spark, data_dir, folder=folder).collect()
     assert Table(spark, f"{folder}/hits").read().count() == 1
     assert sorted(os.listdir(model_folder)) == ["model.onnx", "tokenizer.json"]
     assert (hit.entity_norm, hit.sanction_id, hit.distance) == ("северная верфь", "W1", 0)

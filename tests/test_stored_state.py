@@ -13,10 +13,10 @@ from namesieve import Quota
 from namesieve.cli import main
 from namesieve.operators.embedding import valid_vectors
 from namesieve.plans.daily import daily_run
-from namesieve.plans.desk import AnalystDesk, NoFinishedRefresh
+from namesieve.plans.desk import AnalystDesk
 from namesieve.plans.migration import VectorState, migrate
 from namesieve.plans.name_index import NameIndex
-from namesieve.plans.refresh import QuotaExhausted, refresh
+from namesieve.plans.refresh import NoFinishedRefresh, QuotaExhausted, refresh
 from namesieve.plans.vector_stores import IndexUpdate
 from namesieve.plans.views import view_sizes
 from namesieve.queries import upkeep
@@ -65,6 +65,8 @@ def test_a_folder_without_a_finished_refresh_is_refused(spark, folder):
     Table(spark, f"{folder}/hits").replace(spark.range(1))
     with pytest.raises(NoFinishedRefresh):
         AnalystDesk(spark, folder)
+    with pytest.raises(NoFinishedRefresh):
+        daily_run(spark, frame(spark, schemas.NEWS_FEED_LINES, []), None, folder, SETTINGS)
 
 
 def test_triage_sets_cleared_hits_aside_and_can_be_repeated(spark, odd_dir, state, folder):
@@ -75,9 +77,8 @@ def test_triage_sets_cleared_hits_aside_and_can_be_repeated(spark, odd_dir, stat
     cleared, others, queue = (
         Table(spark, f"{folder}/{t}").read() for t in ("cleared", "open", "queue")
     )
-    assert set(
-        bag(cleared, "entity_norm", "sanction_id", "review_id")
-    ) == {("marko velten", "W1", 1)}
+    deciding = bag(cleared, "entity_norm", "sanction_id", "review_id")
+    assert set(deciding) == {("marko velten", "W1", 1)}
     assert bag(cleared.union(others), *desk.hits.columns) == bag(desk.hits)
     expected = run_sql(odd_dir, "alert_triage")[1]
     assert bag(queue) == bag((*row[:4], row[-1]) for row in expected if row[4] == "new")
@@ -106,9 +107,7 @@ def test_daily_run_logs_each_change_once_even_after_a_stop(spark, folder, monkey
     refresh(spark, articles, watchlist(spark, ("W1", None, "Marko Velten")), folder, settings)
 
     names = {"fixed": "", "misspelt": "Marko Veltens", "new": "Marko Velten"}
-    texts = [
-        feed_line(record_id, persons=name) for record_id, name in names.items()
-    ] + ["cut short"]
+    texts = ["cut short", *(feed_line(key, persons=name) for key, name in names.items())]
     rows = [(n, "f", datetime(2025, 10, 1), text) for n, text in enumerate(texts)]
     lines = frame(spark, schemas.NEWS_FEED_LINES, rows)
     next_day, sent.value = replace(settings, run_date=RUN_DATE + timedelta(1)), 0
