@@ -55,9 +55,8 @@ class BkTree:
             found.append(np.stack([probe[near], node[near]]))
             edges = self.edges[node]
             skipped = np.bitwise_count(edges & _UP_TO.take(distance - radius - 1, mode="clip"))
-            followed = np.bitwise_count(
-                edges & _UP_TO.take(distance + radius, mode="clip")
-            ) - skipped
+            reached = np.bitwise_count(edges & _UP_TO.take(distance + radius, mode="clip"))
+            followed = reached - skipped
             starts = first_child[node] + skipped - offsets_of(followed)[:-1]
             probe = np.repeat(probe, followed)
             node = np.repeat(starts, followed) + np.arange(len(probe))

@@ -105,9 +105,8 @@ class ChatTemplate:
                 name_start, opening = opening.end(), next(markers, None)
                 if not opening or opening[0] != self.other_role[1]:
                     return None
-                role, expected = self.unescape(
-                    text[name_start : opening.start()]
-                ), self.other_role[2]
+                role = self.unescape(text[name_start : opening.start()])
+                expected = self.other_role[2]
             closing = next(markers, None)
             if not closing or closing[0] != expected:
                 return None
@@ -193,11 +192,8 @@ def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     long = measure(counts.where(F.col("count") > turns_per_part).select("conversation"))
     if not long.rows:
         return rows.withColumns(whole)
-    numbered = number_in_order(
-        lookup_join(
-            rows, long, "conversation", "left_semi"
-        ), ["conversation"], ["turn"], "nth", "all"
-    )
+    in_long = lookup_join(rows, long, "conversation", "left_semi")
+    numbered = number_in_order(in_long, ["conversation"], ["turn"], "nth", "all")
     cut = numbered.select(
         *rows.columns,
         F.floor((F.col("nth") - 1) / turns_per_part).alias("part"),

@@ -109,9 +109,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fair_queue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the ``standard_mix`` takes."""
-    return standard_mix(
-        read_table(spark, data_dir, "documents", "doc_id", "source", "text")
-    ).report()
+    docs = read_table(spark, data_dir, "documents", "doc_id", "source", "text")
+    return standard_mix(docs).report()
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:

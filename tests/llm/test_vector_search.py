@@ -100,9 +100,8 @@ def test_recall_over_shards_with_unequal_lengths_and_a_crowd_of_near_copies(spar
 def test_recall_of_the_approximate_query(spark, data_root):
     table = pq.read_table(f"{data_root}/sf0.1/embeddings.parquet")
     found = queries.hnsw_neighbours(spark, f"{data_root}/sf0.1").collect()
-    assert recall(
-        found, table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
-    ) >= 0.98
+    matrix = np.array(table["embedding"].to_pylist())
+    assert recall(found, table["vec_id"].to_numpy(), matrix) >= 0.98
 
 
 @pytest.mark.parametrize(
