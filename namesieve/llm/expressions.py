@@ -16,9 +16,8 @@ _SLICE_ROWS = 512
 def words(text: Column) -> Column:
     """The runs of anything but ASCII white space in a text, in order."""
     # Splitting at one literal character bypasses the regex engine and is several times faster.
-    at_spaces = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
-    anywhere = F.split(text, r"[\x20\x09-\x0D]")
-    return F.array_remove(F.when(text.rlike(r"[\x09\x0B-\x0D]"), anywhere).otherwise(at_spaces), "")
+    anywhere = F.when(text.rlike(r"[\x09-\x0D]"), F.split(text, r"\s"))
+    return F.array_remove(anywhere.otherwise(F.split(text, " ")), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 from namesieve.llm.expressions import let, words
 from namesieve.llm.rows import KEY, ROW, pack_documents, unpack
 from namesieve.operators.joins import SALT, HotKeys, lookup_join
-from namesieve.runtime import ROWS_PER_TASK, checkpoint, freeing_shuffles, measure, scratch_table
+from namesieve.runtime import (
+    ROWS_PER_TASK,
+    Measured,
+    checkpoint,
+    freeing_shuffles,
+    measure,
+    scratch_table,
+)
 
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 # Lines that agree in these columns have the same set of words.
 _SET = ("set_hash", "bitmap", "size")
 # Lines are ordered by these columns.
@@ -35,6 +41,11 @@ _QUARTERS = ("quarter0", "quarter1", "quarter2")
 # For every so many words, a prefix gets one more token and must share one more (Wang, Li and Feng,
 # SIGMOD 2012). Two long lines often share a single rare word by chance.
 _WORDS_PER_WITNESS = 64
+# How many of its prefix entries a set tries first.
+_LEAD_ENTRIES = 2
+# A set of up to this many words carries them along with each entry. For larger ones that would take
+# quadratic space, so their candidates are paired up first.
+_CARRIED_WORDS = 400
 
 
 def remove_similar_lines(
@@ -71,7 +82,7 @@ def without_similar_lines(
 ) -> DataFrame:
     """``remove_similar_lines`` as a filter: it adds no column, and drops the rows it empties."""
     cleaned = _cleaned(docs, threshold, rarity_bits)
-    lines_with_words = F.regexp_count(F.col(ROW)["text"], F.lit(rf"{_WORD_CHARACTER}[^\n]*+"))
+    lines_with_words = F.regexp_count(F.col(ROW)["text"], F.lit(r"\S[^\n]*+"))
     emptied = F.col("removed").isNotNull() & (F.size("removed") == lines_with_words)
     return unpack(cleaned.where(~emptied), text=F.col("text"))
 
@@ -94,7 +105,7 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:
 
 def _removed_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
     """The numbers of the lines to be ``removed``, per document that has any."""
-    lines = scratch_table(_describe_lines(packed, rarity_bits, rule))
+    lines = scratch_table(_describe_lines(packed, rarity_bits, rule)).where(F.col("size") > 0)
     sets = scratch_table(
         lines.groupBy(*_SET)
         .agg(
@@ -135,6 +146,9 @@ class _Jaccard:
     def reached(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap * (self.shared + self.total) >= both_sizes * self.shared
 
+    def holds(self, one: Column, other: Column) -> Column:
+        return self.reached(F.size(F.array_intersect(one, other)), F.size(one) + F.size(other))
+
     def possible(self) -> Column:
         """Whether the prefix entries ``a`` and ``b`` can bear witness to similar sets."""
         one, other = (F.col(f"{side}.size").cast("double") for side in "ab")
@@ -159,20 +173,21 @@ def _witnesses(size: Column) -> Column:
 
 
 def _word_hashes(line: Column) -> Column:
-    return F.array_distinct(F.transform(words(line), lambda word: F.xxhash64(word)))
+    return F.transform(words(line), lambda word: F.xxhash64(word))
 
 
-def _commonness(lines: DataFrame, buckets: int) -> Column:
+def _commonness(packed: DataFrame, buckets: int) -> Column:
     """An array with a number per hash bucket, whose top byte is a logarithm of its word count."""
-    counted = lines.select(F.explode(words(F.col("content"))).alias("word"))
+    one_line = F.replace("text", F.lit("\n"), F.lit(" "))
+    counted = packed.select(F.explode(words(one_line)).alias("word"))
     counted = counted.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("id"))
-    counts = counted.union(lines.sparkSession.range(buckets)).groupBy("id").count()
+    counts = counted.union(packed.sparkSession.range(buckets)).groupBy("id").count()
     coded = F.sort_array(F.collect_list(F.col("id") * 256 + F.floor(2 * F.log2("count"))))
     return counts.agg(F.transform(coded, lambda code: F.shiftleft(code, 56))).scalar()
 
 
 def _describe_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
-    """Each line that has a word, with its place, the identity of its set, and its ``prefix``."""
+    """Each line with its place, the identity of its set, and its ``prefix``."""
 
     def token(word_hash: Column) -> Column:
         """A number for a word, by which rare words sort first."""
@@ -184,10 +199,9 @@ def _describe_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> Data
         return F.when(F.size("short") >= _LARGE_SET, _bitmap(members))
 
     lines = packed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    by_rarity = F.sort_array(F.transform(_word_hashes(F.col("content")), token))
+    by_rarity = F.sort_array(F.array_distinct(F.transform(_word_hashes(F.col("content")), token)))
     ordered = (
-        lines.where(F.col("content").rlike(_WORD_CHARACTER))
-        .withColumn("commonness", _commonness(lines, 2**rarity_bits))
+        lines.withColumn("commonness", _commonness(packed, 2**rarity_bits))
         .select(*_PLACE, by_rarity.alias("tokens"))
         # Once they are in order, shorter tokens can only add candidates, and halve the bytes moved.
         .withColumn("short", F.transform("tokens", lambda member: F.hash(member)))
@@ -213,26 +227,27 @@ def _bitmap(members: Column) -> Column:
 def _sets_with_earlier_match(packed: DataFrame, sets: DataFrame, rule: _Jaccard) -> DataFrame:
     """The ``set_id`` of each set that is similar to one which occurs earlier.
 
-    One earlier match settles a set. So each is first tried against the earliest set of each of its
-    tokens, which settles a large group of near copies without pairing its members up. Only the sets
-    that are left are compared with all others.
+    One earlier match settles a set, so the joins stop at the first, and a large group of near
+    copies is never paired up. Most such sets are settled by their rarest shared tokens alone.
     """
     exploded = sets.select("*", F.posexplode("prefix").alias("pos", "token"))
     entries = exploded.drop("set_hash", "first", "copies", "prefix")
     hot = HotKeys(entries, ["token"], min(_SETS_PER_TASK, ROWS_PER_TASK.of(sets.sparkSession)))
     suspects = checkpoint(_suspects(entries, hot, rule))
     suspects = checkpoint(suspects.join(sets.select("set_id", "first"), "set_id"))
-    members = checkpoint(_members(packed, suspects))
-
-    entry = F.struct("first", *entries.columns[:-1])
-    earliest = suspects.groupBy("token").agg(F.min(entry).alias("b"))
-    probes = hot.scatter(suspects.select("token", entry.alias("a")))
-    settled = measure(_verify(probes.join(hot.replicate(earliest), ["token", SALT]), members, rule))
+    whole_sets = checkpoint(_with_members(packed, suspects, rule))
+    leads = _bucketed(hot.scatter(whole_sets.select("*", F.inline("leads")).drop("leads")))
+    settled = measure(_matched(leads, leads, rule))
 
     unsettled = lookup_join(suspects, settled, "set_id", "left_anti")
-    probes = hot.replicate(unsettled.select("token", entry.alias("a")))
-    index = hot.scatter(suspects.select("token", entry.alias("b")))
-    return settled.frame.union(_verify(probes.join(index, ["token", SALT]), members, rule))
+    probes, index = _bucketed(hot.replicate(unsettled)), _bucketed(hot.scatter(suspects))
+    members = whole_sets.select("set_id", "members")
+    return settled.frame.union(_search_all(probes, index, members, rule))
+
+
+def _bucketed(salted: DataFrame) -> DataFrame:
+    """Keep the salt of a hot token as ``bucket``, out of the way of later joins' salts."""
+    return salted.withColumnRenamed(SALT, "bucket")
 
 
 def _suspects(entries: DataFrame, hot: HotKeys, rule: _Jaccard) -> DataFrame:
@@ -243,9 +258,18 @@ def _suspects(entries: DataFrame, hot: HotKeys, rule: _Jaccard) -> DataFrame:
     return found.unionByName(hot.only_hot(entries)) if hot else found
 
 
-def _members(packed: DataFrame, suspects: DataFrame) -> DataFrame:
-    """All ``members`` of each suspect set, read again from the line where it first occurs."""
-    places = suspects.select("set_id", "first.*").distinct()
+def _with_members(packed: DataFrame, suspects: DataFrame, rule: _Jaccard) -> DataFrame:
+    """The sets with enough suspect entries: the ``leads`` of those, and all ``members``.
+
+    The members are read again from the line where the set first occurs.
+    """
+    entry = F.struct("pos", "token", "bitmap", *_QUARTERS)
+    counted = suspects.groupBy("set_id", "size", "first").agg(
+        F.slice(F.sort_array(F.collect_list(entry)), 1, _LEAD_ENTRIES).alias("leads"),
+        (F.count("*") >= _witnesses(F.col("size") * rule.shared / rule.total)).alias("enough"),
+    )
+    sets = checkpoint(counted.where("enough").drop("enough"))
+    places = sets.select("set_id", "first.*")
     wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct("set_id", "line")).alias("wanted"))
 
     def pick(lines: Column) -> Column:
@@ -253,23 +277,49 @@ def _members(packed: DataFrame, suspects: DataFrame) -> DataFrame:
 
     texts = lookup_join(packed.select(*KEY, "text"), wanted, KEY)
     picked = texts.select(F.inline(let(F.split("text", "\n"), pick)))
-    return picked.select("set_id", _word_hashes(F.col("content")).alias("members"))
+    members = F.array_distinct(_word_hashes(F.col("content"))).alias("members")
+    return sets.join(picked.select("set_id", members), "set_id")
+
+
+def _meets_earlier(rule: _Jaccard) -> Column:
+    same_bucket = (F.col("a.token") == F.col("b.token")) & (F.col("a.bucket") == F.col("b.bucket"))
+    return same_bucket & rule.possible() & (F.col("a.first") > F.col("b.first"))
+
+
+def _matched(probes: DataFrame, index: DataFrame, rule: _Jaccard) -> DataFrame:
+    """The ``set_id`` of each probe that meets a similar, earlier set, by their ``members``."""
+    is_match = _meets_earlier(rule) & rule.holds(F.col("a.members"), F.col("b.members"))
+    matched = probes.alias("a").join(index.alias("b"), is_match, "left_semi")
+    return matched.select("set_id").distinct()
+
+
+def _search_all(
+    probes: DataFrame, index: DataFrame, members: DataFrame, rule: _Jaccard
+) -> DataFrame:
+    """As ``_matched``, but ``members`` are fetched only for the entries that pass the filters."""
+    hopeful = measure(probes.alias("a").join(index.alias("b"), _meets_earlier(rule), "left_semi"))
+    probed = measure(lookup_join(index, hopeful.select("token"), "token", "left_semi"))
+
+    def carrying(entries: Measured, most: float) -> DataFrame:
+        return lookup_join(members.where(F.size("members") <= most), entries, "set_id")
+
+    partner_words = _CARRIED_WORDS * rule.total / rule.shared
+    matched = _matched(carrying(hopeful, _CARRIED_WORDS), carrying(probed, partner_words), rule)
+    large = hopeful.frame.where(F.col("size") > _CARRIED_WORDS)
+    pairs = measure(_candidates(large, probed.frame, rule))
+    return matched.union(_verify(pairs.frame, members, rule)) if pairs.rows else matched
 
 
-def _candidates(meetings: DataFrame, rule: _Jaccard) -> DataFrame:
+def _candidates(probes: DataFrame, index: DataFrame, rule: _Jaccard) -> DataFrame:
     """The pairs of ``set_id`` and ``earlier_id`` that enough pairs of entries bear witness to."""
-    witnesses = meetings.where(rule.possible() & (F.col("a.first") > F.col("b.first")))
+    witnesses = probes.alias("a").join(index.alias("b"), _meets_earlier(rule))
     needed = _witnesses(F.least("a.size", "b.size")).alias("needed")
     counted = witnesses.groupBy("a.set_id", F.col("b.set_id").alias("earlier_id"), needed).count()
     return counted.where(F.col("count") >= F.col("needed")).select("set_id", "earlier_id")
 
 
-def _verify(meetings: DataFrame, members: DataFrame, rule: _Jaccard) -> DataFrame:
-    """The distinct ``set_id`` of the entries ``a`` that meet a similar, earlier set ``b``."""
-    pairs = checkpoint(_candidates(meetings, rule))
-    paired = pairs.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).distinct()
-    members = lookup_join(members, paired, "set_id", "left_semi")
+def _verify(pairs: DataFrame, members: DataFrame, rule: _Jaccard) -> DataFrame:
+    """The distinct ``set_id`` of the pairs whose sets are similar."""
     filled = pairs.join(members.toDF("earlier_id", "earlier"), "earlier_id").join(members, "set_id")
-    overlap = F.size(F.array_intersect("members", "earlier"))
-    similar = filled.where(rule.reached(overlap, F.size("members") + F.size("earlier")))
+    similar = filled.where(rule.holds(F.col("members"), F.col("earlier")))
     return similar.select("set_id").distinct()

@@ -5,7 +5,6 @@ import re
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from namesieve.llm import line_dedup, queries, sql
 from namesieve.llm.line_dedup import remove_similar_lines, without_similar_lines
@@ -43,9 +42,12 @@ def mutated_corpus(seed):
 
 
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_result_equals_brute_force(spark, request, threshold):
+def test_result_equals_brute_force(spark, request, monkeypatch, threshold):
     if threshold == "0.5":
+        # No set is settled early, hot tokens are split, and the longer lines are paired up.
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(line_dedup, "_LEAD_ENTRIES", 0)
+        monkeypatch.setattr(line_dedup, "_CARRIED_WORDS", 9)
     docs = mutated_corpus(threshold)
     cleaned = remove_similar_lines(documents(spark, docs), float(threshold), rarity_bits=8)
     assert bag(cleaned, "doc_id", "text") == bag(brute_force(docs, Fraction(threshold)))
@@ -97,13 +99,12 @@ def test_near_copies_are_not_paired_up_and_stay_in_the_jvm(spark, monkeypatch, c
 
     monkeypatch.setattr(line_dedup, "_candidates", count_pairs)
     monkeypatch.setattr(line_dedup, "scratch_table", note_plan)
-    shared = " ".join(f"w{n}" for n in range(30))
-    docs = spark.range(25_000).select(
-        F.col("id").alias("doc_id"), F.concat("id", F.lit(f" {shared}"))
-    )
-    cleaned = without_similar_lines(docs.toDF("doc_id", "text"), rarity_bits=12)
-    assert bag(cleaned, "doc_id") == {(0,): 1}
-    assert sum(verified) < 30_000
+    # Each line has one of 14 words replaced, and is similar only to those with it in the same
+    # place.
+    line = "array_join(transform(sequence(0, 13), n -> string(if(n = id % 14, id, ~n))), ' ')"
+    docs = spark.range(25_000).selectExpr("id AS doc_id", f"{line} AS text")
+    assert bag(without_similar_lines(docs, rarity_bits=12), "doc_id") == bag(zip(range(14)))
+    assert sum(verified) < 25_000
     # As a column, the table of word counts would be copied into every row.
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|commonness#", "".join(plans))
 
