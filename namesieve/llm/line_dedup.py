@@ -178,8 +178,9 @@ def _word_hashes(line: Column) -> Column:
 
 def _commonness(packed: DataFrame, buckets: int) -> Column:
     """An array with a number per hash bucket, whose top byte is a logarithm of its word count."""
-    one_line = F.replace("text", F.lit("\n"), F.lit(" "))
-    counted = packed.select(F.explode(words(one_line)).alias("word"))
+    # Rarer white space is not split at here. That may misjudge a word, but changes no result.
+    spaced = F.replace(F.replace("text", F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
+    counted = packed.select(F.explode(F.split(spaced, " ")).alias("word"))
     counted = counted.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("id"))
     counts = counted.union(packed.sparkSession.range(buckets)).groupBy("id").count()
     coded = F.sort_array(F.collect_list(F.col("id") * 256 + F.floor(2 * F.log2("count"))))
@@ -200,6 +201,7 @@ def _describe_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> Data
 
     lines = packed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
     by_rarity = F.sort_array(F.array_distinct(F.transform(_word_hashes(F.col("content")), token)))
+    # A lambda may not hold a subquery. As a column that is used once, the planner moves it there.
     ordered = (
         lines.withColumn("commonness", _commonness(packed, 2**rarity_bits))
         .select(*_PLACE, by_rarity.alias("tokens"))
