@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,11 +64,8 @@ MATCHES = columns(
     match_type=TEXT,
     distance=DOUBLE,
 )
-_OCCURRENCE = columns(
-    gkgrecordid=TEXT, d=DATE, url=TEXT, source_name=TEXT, entity_type=TEXT, entity_raw=TEXT
-)
-MENTIONS = columns(_OCCURRENCE, LEXICON)
-HITS = columns(_OCCURRENCE, MATCHES)
+_AS_PRINTED = columns(entity_type=TEXT, entity_raw=TEXT)
+HITS = columns(columns(gkgrecordid=TEXT, d=DATE, url=TEXT, source_name=TEXT), _AS_PRINTED, MATCHES)
 
 LOOKUP_REQUESTS = columns(request_id=LONG, requested_at=TIME, desk=TEXT, name=TEXT)
 MATCH_REVIEWS = columns(
@@ -87,6 +86,11 @@ _ALSO_ACCEPTED = {
 }
 
 
+def mentions(article_columns: Sequence[str]) -> T.StructType:
+    """The schema of mentions that keep the named columns of their article."""
+    return columns(T.StructType([NEWS[name] for name in article_columns]), _AS_PRINTED, LEXICON)
+
+
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 

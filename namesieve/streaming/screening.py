@@ -16,7 +16,7 @@ from namesieve.operators.dictionary import list_fingerprint, name_dictionary
 from namesieve.operators.joins import lookup_join
 from namesieve.operators.mentions import CITATION, corpus_window, entity_mentions, lexicon_delta
 from namesieve.plans.lexicon import Lexicon, NameVectors
-from namesieve.runtime import Measured, checkpoint, measure, spread
+from namesieve.runtime import Measured, measure
 from namesieve.settings import Settings
 from namesieve.sources import schemas
 from namesieve.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, columns
@@ -100,27 +100,28 @@ class LexiconStream(_ArticleJob):
             self.failed.replace(failed.frame, batch=batch_id)
 
 
-class HitStream(LexiconStream):
-    """Appends the hits of arriving articles. Only names not seen before are embedded and matched.
+class _ScreeningStream(LexiconStream):
+    """Finds the hits of arriving articles. Only names not seen before are embedded and matched.
 
     The mentions of a name that has no vector yet are ``held``, and get their vector hits when it
     has. When the job is restarted with another watchlist, the known names are matched again from
-    their stored vectors. Hits that are already stored stay as they are.
+    their stored vectors. What is already stored about hits stays as it is.
     """
 
-    article_columns = CITATION
-
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame, settings: Settings):
         super().__init__(spark, folder, settings)
         self.matches = Table(spark, f"{folder}/matches", schemas.MATCHES)
-        self.hits = Table(spark, f"{folder}/hits", schemas.HITS)
-        self.held = Table(spark, f"{folder}/held_mentions", schemas.MENTIONS)
+        self.held = Table(spark, f"{folder}/held_mentions", schemas.mentions(self.article_columns))
         dictionary = name_dictionary(watchlist, settings.names)
         self._matcher = matching.Matcher(dictionary, settings)
         self._basis = f"{list_fingerprint(watchlist)}/{settings.neighbours}/{settings.max_distance}"
         if self.matches.properties.get("basis", self._basis) != self._basis:
             self._rematch_known_names()
 
+    @abstractmethod
+    def store(self, hits: DataFrame, batch_id: int) -> None:
+        """Add a batch's hits to the job's output, unless it already has that batch."""
+
     def _rematch_known_names(self) -> None:
         names = self.lexicon.names()
         settled = lexicon_delta(names, self.failed.read())
@@ -134,15 +135,12 @@ class HitStream(LexiconStream):
         hits = matching.article_hits(batch, lookup_join(matches, names, "entity_norm", "left_semi"))
         if not self.held.is_empty:
             hits = hits.unionByName(matching.article_hits(held, matches.where(~is_exact())))
-        append_once(self.hits, hits, batch_id)
+        self.store(hits, batch_id)
         if not (self.held.is_empty and self.failed.is_empty) and not has_batch(self.held, batch_id):
             mentions = held.unionByName(batch)
             waiting = lookup_join(mentions, self.failed.read(), "entity_norm", "left_semi")
             self.held.replace(waiting, batch=batch_id)
 
-    def result(self) -> DataFrame:
-        return self.hits.read()
-
     def _take_in(self, new: Measured, due: Measured, vectors: DataFrame, batch_id: int) -> None:
         vectors = lookup_join(vectors, due, "entity_norm", "left_semi")
         matches = self._matcher.matches(due.frame, vectors)
@@ -154,14 +152,26 @@ class HitStream(LexiconStream):
         append_once(self.matches, matches, batch_id, basis=self._basis)
 
 
-class _HitSummaryStream(_ArticleJob):
-    """A job that matches each batch on its own and upserts a summary of its hits."""
+class HitStream(_ScreeningStream):
+    """Appends each hit of the arriving articles exactly once."""
 
-    summaries: UpsertTable
+    article_columns = CITATION
 
-    def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame, settings: Settings):
-        super().__init__(spark, folder, settings)
-        self._matcher = matching.Matcher(name_dictionary(watchlist, settings.names), settings)
+    @cached_property
+    def hits(self) -> Table:
+        return Table(self.spark, f"{self.folder}/hits", schemas.HITS)
+
+    def store(self, hits: DataFrame, batch_id: int) -> None:
+        append_once(self.hits, hits, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.hits.read()
+
+
+class _HitSummaryStream(_ScreeningStream):
+    """Upserts a summary of each batch's hits, and does not keep the hits themselves."""
+
+    summaries: UpsertTable
 
     @abstractmethod
     def summarise(self, hits: DataFrame) -> DataFrame:
@@ -171,9 +181,7 @@ class _HitSummaryStream(_ArticleJob):
     def merge(self, summaries: DataFrame) -> DataFrame:
         """Fold stored and added rows together."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        names = checkpoint(spread(batch.select("entity_norm").distinct(), "entity_norm"))
-        hits = matching.article_hits(batch, self._matcher.matches(names))
+    def store(self, hits: DataFrame, batch_id: int) -> None:
         self.summaries.upsert(self.summarise(hits), self.merge, batch_id)
 
     def result(self) -> DataFrame:

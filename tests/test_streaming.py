@@ -139,15 +139,20 @@ def test_upsert_stores_no_superseded_row_and_rewrites_only_touched_buckets(spark
         assert len(set(totals.table.locations()) - before) == buckets
 
 
-def test_hits_are_made_up_for_after_the_model_was_down(spark, tmp_path, folder, odd_dir):
-    outage, encode = tmp_path / "outage", TrigramModel().load()
+def with_flaky_model(outage):
+    """Settings whose model fails on every text for as long as the file ``outage`` exists."""
+    encode = TrigramModel().load()
 
     def unless_down(texts):
         if outage.exists():
             raise ConnectionError("made up for the test")
         return encode(texts)
 
-    settings = replace(SETTINGS, model=FunctionModel("flaky", TrigramModel.dimension, unless_down))
+    return replace(SETTINGS, model=FunctionModel("flaky", TrigramModel.dimension, unless_down))
+
+
+def test_hits_are_made_up_for_after_the_model_was_down(spark, tmp_path, folder, odd_dir):
+    settings = with_flaky_model(outage := tmp_path / "outage")
     job = HitStream(spark, folder, load(spark, odd_dir, "watchlist"), settings)
     outage.touch()
     job.catch_up(deliver(spark, tmp_path / "in", schemas.NEWS, odd_tables.NEWS[:6]))
@@ -161,6 +166,25 @@ def test_hits_are_made_up_for_after_the_model_was_down(spark, tmp_path, folder,
     assert bag(job.result()) == bag(run_sql(odd_dir, "article_hits")[1])
 
 
+@pytest.mark.parametrize("summary", [DailyHitStream, BurstStream])
+def test_summaries_are_made_up_for_after_the_model_was_down(spark, tmp_path, folder, summary):
+    def arrival(record, **names):
+        rows = [article(record, dt=datetime(2025, 9, 1, 12), **names)]
+        return deliver(spark, tmp_path / "in", schemas.NEWS, rows)
+
+    settings = with_flaky_model(outage := tmp_path / "outage")
+    listed = watchlist(spark, ("exact", None, "Marko Velten"), ("near", None, "Norvik Shippings"))
+    job = summary(spark, folder, listed, settings)
+    outage.touch()
+    job.catch_up(arrival("a1", persons="Marko Velten", orgs="Norvik Shipping"))
+    assert bag(job.result(), "sanction_id", "hits") == bag([("exact", 1)])
+
+    outage.unlink()
+    job.catch_up(arrival("a2", persons="Marko Velten"))
+    assert bag(job.result(), "sanction_id", "hits") == bag([("exact", 2), ("near", 1)])
+    assert job.failed.is_empty and job.held.is_empty
+
+
 def test_window_can_follow_the_clock(spark, tmp_path, folder):
     today = datetime.now(UTC).date()
     arrivals = [article("a", str(today - timedelta(age)), f"Aged {age:04}") for age in (88, 92)]
