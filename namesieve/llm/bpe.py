@@ -20,21 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import PreTokenizer
 
 from namesieve.llm.expressions import offsets_of, sliced_udf
 from namesieve.llm.rows import as_text, column, pack, unpack
+from namesieve.llm.word_splitting import WordSplitter
 
 _PACKED_ID = np.dtype("<u4")
 _NO_MERGE = np.iinfo(np.int64).max
 _CACHED_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 150
 
-# Unicode's white space. Pre-tokenizers never join a word to the white space that follows it.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-
 # Vocabulary files spell visible Latin-1 bytes as themselves, and the others from U+0100 upwards.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE)), start=0x100))
@@ -97,8 +92,7 @@ class Vocabulary:
         pieces: What each id decodes to; ``separator`` goes between them.
     """
 
-    normalizer: Normalizer | None
-    pre_tokenizer: PreTokenizer
+    splitter: WordSplitter
     special_ids: dict[str, int]
     byte_ids: np.ndarray
     joinable: np.ndarray
@@ -134,8 +128,7 @@ class Vocabulary:
         joins_bytes = spec["decoder"] is not None
         spelled = [_bytes_of(t) if joins_bytes and t not in special_ids else t for t in tokens]
         return cls(
-            normalizer=library.normalizer,
-            pre_tokenizer=library.pre_tokenizer,
+            splitter=WordSplitter(spec, library),
             special_ids=special_ids,
             byte_ids=np.array(byte_ids, np.int64),
             joinable=joinable,
@@ -155,12 +148,6 @@ class Vocabulary:
         joined = pc.binary_join(spelled, self.separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def words(self, chunk: str) -> list[str]:
-        """The words of a piece of text, spelled as in the vocabulary file."""
-        if self.normalizer:
-            chunk = self.normalizer.normalize_str(chunk)
-        return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(chunk)]
-
     def forced_cuts(self, data: np.ndarray) -> np.ndarray:
         """For each byte, whether no token can hold it together with the byte before."""
         return np.append(True, ~self.joinable[data[:-1], data[1:]])
@@ -169,8 +156,9 @@ class Vocabulary:
         """The ids of all ``words`` end to end, and the offsets of each word's ids among them."""
         if not words:
             return np.empty(0, np.int64), offsets_of([])
-        data = np.frombuffer(_bytes_of("".join(words)), np.uint8)
-        bounds = offsets_of([*map(len, words)])
+        spelled = [*map(str.encode, words)]
+        data = np.frombuffer(b"".join(spelled), np.uint8)
+        bounds = offsets_of([*map(len, spelled)])
         starts_word = np.zeros(len(data) + 1, np.int8)
         starts_word[bounds] = 1
         fragments = np.cumsum(starts_word[:-1] | self.forced_cuts(data))
@@ -207,7 +195,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts chunk by chunk, and remembers a bounded number of chunks within a task."""
+    """Encodes texts word by word, and remembers a bounded number of words within a task."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -216,30 +204,31 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        special = self._vocabulary.special_ids.items()
-        self._known = {token: number.to_bytes(4, "little") for token, number in special}
+        special = self._vocabulary.special_ids.values()
+        self._known = {number: number.to_bytes(4, "little") for number in special}
         self._held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self._held > _CACHED_BYTES:
             self._forget()
-        chunked = [self._chunks(text) for text in texts]
-        self._learn([*set().union(*chunked).difference(self._known)])
-        return [b"".join(map(self._known.__getitem__, chunks)) for chunks in chunked]
-
-    def _chunks(self, text: str) -> list[str]:
-        chunks = []
+        split = [self._words(text) for text in texts]
+        self._learn([*set().union(*split).difference(self._known)])
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+
+    def _words(self, text: str) -> list[str | int]:
+        """The words of a text, with the id of each special token in its place among them."""
+        special_ids, splitter = self._vocabulary.special_ids, self._vocabulary.splitter
+        words = []
         for number, part in enumerate(self._special.split(text)):
-            chunks += [part] if number % 2 else _CHUNK.findall(part)
-        return chunks
+            words += [special_ids[part]] if number % 2 else splitter.split(part)
+        return words
 
-    def _learn(self, chunks: list[str]) -> None:
-        words = [*map(self._vocabulary.words, chunks)]
-        ids, word_bounds = self._vocabulary.encode_words([word for some in words for word in some])
-        bounds = (word_bounds[offsets_of([*map(len, words)])] * _PACKED_ID.itemsize).tolist()
+    def _learn(self, words: list[str]) -> None:
+        ids, word_bounds = self._vocabulary.encode_words(words)
+        bounds = (word_bounds * _PACKED_ID.itemsize).tolist()
         data = ids.astype(_PACKED_ID).tobytes()
-        self._known.update(zip(chunks, (data[a:b] for a, b in zip(bounds, bounds[1:]))))
-        self._held += len(data) + sum(map(len, chunks)) + _BYTES_PER_ENTRY * len(chunks)
+        self._known.update(zip(words, (data[a:b] for a, b in zip(bounds, bounds[1:]))))
+        self._held += len(data) + sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
 
 
 def _unpacked(rows: list[bytes | None]) -> pa.ListArray:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
@@ -14,13 +15,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from namesieve.llm import bpe, queries
+from namesieve.llm import bpe, queries, word_splitting
 from tests.llm.support import documents, plan_text, with_clashing_columns
 from tests.support import bag, frame
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 PIECES = [*"aAeß'sİΣ1!.<|>_ \n\t\x1c\x85\xa0\u2003\u0301😀", "'ll", "<|endoftext|>", "</w>", "the"]
+COMMON = re.findall(f"[{word_splitting.COMMON}]", "".join(map(chr, range(0x3000))))
 ODD_TEXTS = [
     None,
     "",
@@ -44,15 +46,41 @@ def expected(library, text):
     return ids, library.decode(ids, skip_special_tokens=False)
 
 
+def assert_encoded_as_in(library, vocabulary, texts):
+    encoded = bpe.Encoder(vocabulary).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [
+        expected(library, text)[0] for text in texts
+    ]
+
+
 @pytest.mark.parametrize("file", FILES)
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join)))
 def test_any_texts_encode_as_in_the_library(file, texts):
     vocabulary, library = both(file)
-    encoded = bpe.Encoder(vocabulary).encode(texts)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [
-        expected(library, text)[0] for text in texts
-    ]
+    assert_encoded_as_in(library, vocabulary, texts)
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_every_common_character_is_split_as_in_the_library(file):
+    vocabulary, library = both(file)
+    texts = ["_a_b 1_2 ._! _ '_ __  _\n_".replace("_", character) for character in COMMON]
+    assert_encoded_as_in(library, vocabulary, texts)
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_common_and_other_passages_join_up(file):
+    vocabulary, library = both(file)
+    pick, usual = random.Random(1), [*"Aé'sЖ1.   \n\t", "'ll", "the"] * 200 + [" " * 300] * 5
+    texts = ["".join(pick.choices(usual + PIECES, k=2000)) for _ in range(40)]
+    assert_encoded_as_in(library, vocabulary, texts)
+
+
+def test_other_normalisers_are_left_to_the_library(tmp_path):
+    spec = json.loads(both(FILES[0])[1].to_str()) | {"normalizer": {"type": "NFD"}}
+    (tmp_path / "decomposed.json").write_text(json.dumps(spec))
+    vocabulary = bpe.Vocabulary.load("decomposed.json", str(tmp_path))
+    assert_encoded_as_in(Tokenizer.from_str(json.dumps(spec)), vocabulary, ["Café crème"])
 
 
 def test_words_are_cut_only_where_no_token_could_span():
@@ -63,7 +91,7 @@ def test_words_are_cut_only_where_no_token_could_span():
     assert set(cuts) <= {start for start, _ in library.encode(word).offsets}
 
 
-def test_forgetting_chunks_changes_nothing(monkeypatch):
+def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(bpe, "_CACHED_BYTES", 0)
     encoder = bpe.Encoder(both(FILES[0])[0])
     assert encoder.encode(ODD_TEXTS[1:5]) == encoder.encode(ODD_TEXTS[1:5])
