@@ -1,9 +1,9 @@
 """Nearest-neighbour joins by cosine distance.
 
-Vectors are compared by matrix products inside tasks, and only the best ``k`` rows per query come
-out. Candidates are measured, and broadcast in one or a few bounded blocks that pass over the
-queries where these lie. Only when there are too many blocks are both sides shuffled, to meet in
-tiles.
+Vectors are compared block by block inside tasks, and only the best ``k`` rows per query come out.
+Candidates are measured. Few are broadcast, and pass over the queries where these lie. Many stay on
+the executors: both sides are packed into bounded blocks, which Spark pairs up. A very large index
+is shuffled by cell instead, to meet its queries in tiles.
 """
 
 from __future__ import annotations
@@ -43,13 +43,17 @@ from namesieve.vectors.block_search import (
 )
 from namesieve.vectors.cosine import places
 from namesieve.vectors.models import TextModel, embed_batches
+from namesieve.vectors.packing import pack_blocks, search_blocks
 
 # No cosine distance is greater.
 ANY_DISTANCE = 2.0
 
-# The most blocks of candidates that are broadcast. Each costs one scan of the queries.
+# The most blocks that are broadcast, or that an index is cut into. Each meets all the queries.
 _MAX_PASSES = 32
 
+# A task that pairs up blocks holds this many bytes of packed candidates.
+_PACKED_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class QuerySteps:
@@ -95,6 +99,8 @@ class NeighbourSearch:
             candidates = measure(candidates)
         self._candidates, self._ranking = candidates, ranking
         self._blocks = _broadcast_blocks(candidates) if candidates.rows else []
+        is_large = candidates.rows and not self._blocks
+        self._packed = _pack_candidates(candidates) if is_large else None
 
     def nearest(
         self,
@@ -110,6 +116,12 @@ class NeighbourSearch:
         schema = _result_schema(queries, candidates)
         if not self._candidates.rows:
             return no_rows(queries.sparkSession, schema)
+        if self._packed is not None:
+            asked = _pack(queries, steps)
+            offered = self._packed.toDF("offered").hint("shuffle_replicate_nl")
+            pairs = asked.frame.repartition(max(asked.rows, 1)).crossJoin(offered)
+            found = pairs.mapInArrow(lambda run: search_blocks(run, ranking, max_distance), schema)
+            return _merge_partial_results(found, queries, ranking)
         if not self._blocks:
             ready = checkpoint(steps.apply(queries))
             return _search_in_tiles(ready, candidates, ranking, max_distance)
@@ -130,18 +142,36 @@ class NeighbourSearch:
 
 
 def _broadcast_blocks(candidates: Measured) -> list[Broadcast]:
-    """The candidates in blocks that are fetched one at a time; none if it would take too many."""
+    """The candidates in blocks that are fetched one at a time; none if they are too much in all."""
     rows, count = candidates.frame, 1
     if not candidates.fits_broadcast:
-        by_rows = candidates.rows / VECTORS_PER_BLOCK.of(rows.sparkSession)
-        count = math.ceil(max(by_rows, candidates.bytes / BROADCAST_BYTES.default))
-    if count > _MAX_PASSES:
-        return []
+        count = _block_count(candidates)
+        if count > _MAX_PASSES or candidates.bytes > BROADCAST_BYTES.default:
+            return []
     number = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
     blocks = (rows.where(number == block).toArrow() for block in range(count))
     return [rows.sparkSession.sparkContext.broadcast(block) for block in blocks if block.num_rows]
 
 
+def _block_count(vectors: Measured) -> int:
+    return math.ceil(vectors.rows / VECTORS_PER_BLOCK.of(vectors.frame.sparkSession))
+
+
+def _pack_candidates(candidates: Measured) -> DataFrame | None:
+    """The candidates in packed blocks; none for an index that is better searched by cell."""
+    count = _block_count(candidates)
+    if count > _MAX_PASSES and CELL in candidates.frame.columns:
+        return None
+    packed = _pack(candidates.frame.repartition(count), QuerySteps())
+    return packed.frame.repartition(math.ceil(packed.bytes / _PACKED_BYTES_PER_TASK))
+
+
+def _pack(vectors: DataFrame, steps: QuerySteps) -> Measured:
+    size = VECTORS_PER_BLOCK.of(vectors.sparkSession)
+    packed = vectors.mapInArrow(lambda rows: pack_blocks(steps.run(rows), size), "block binary")
+    return measure(packed)
+
+
 def all_within(queries: Measured, candidates: DataFrame, max_distance: float) -> DataFrame:
     """Every query with every candidate in its ``cells`` that is within ``max_distance``.
 

@@ -48,7 +48,7 @@ class CandidateBlock:
         if ranking.one_per:
             self._rivals = encode(candidates[ranking.one_per])[1]
 
-    def nearest(self, queries: Rows, max_distance: float) -> pa.Table:
+    def nearest(self, queries: Rows, max_distance: float | np.ndarray) -> pa.Table:
         """Query columns, ``neighbour_rank``, candidate columns and ``distance``."""
         nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         found = [nothing, *self._search_cells(queries, max_distance)]
@@ -59,7 +59,7 @@ class CandidateBlock:
             [*asked.column_names, "neighbour_rank", *answers.column_names, "distance"],
         )
 
-    def _search_cells(self, queries: Rows, max_distance: float) -> Iterator[tuple]:
+    def _search_cells(self, queries: Rows, max_distance: float | np.ndarray) -> Iterator[tuple]:
         """The best of each cell, as arrays of query rows, candidate positions and distances."""
         vectors, k = Vectors(to_matrix(queries["embedding"])), self._ranking.k
         # The k nearest vectors could all compete for one place, so then only the cutoff prunes.

@@ -20,12 +20,13 @@ _CELLS_PER_MEASURED_PAIR = 300
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of vectors as one matrix."""
+    """A non-empty column of vectors as one matrix: of doubles, unless the values are bytes."""
     lengths = pc.unique(pc.list_value_length(vectors)).to_pylist()
     if len(lengths) != 1 or not lengths[0]:
         raise ValueError(f"expected vectors of one length, found lengths {lengths}")
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return values.astype(np.float64, copy=False).reshape(len(vectors), lengths[0])
+    kind = np.uint8 if values.dtype == np.uint8 else np.float64
+    return values.astype(kind, copy=False).reshape(len(vectors), lengths[0])
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
@@ -38,12 +39,16 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 def _in_safe_range(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows, rescaled if their squares would leave the range of a double, and their squares."""
-    squares = np.einsum("ij,ij->i", matrix, matrix)
+    squares = _row_dots(matrix, matrix)
     if ((squares > 1e-100) & (squares < 1e100)).all():
         return matrix, squares
     # Scaling by a power of two is exact.
     scaled = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None])
-    return scaled, np.einsum("ij,ij->i", scaled, scaled)
+    return scaled, _row_dots(scaled, scaled)
+
+
+def _row_dots(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", one, other, dtype=np.float64)
 
 
 def _has_direction(squares: np.ndarray) -> np.ndarray:
@@ -85,7 +90,7 @@ class Vectors:
         """The distance from each of ``rows`` to the corresponding one of ``columns``."""
         dots = np.empty(len(rows))
         for part in _slices(len(rows), width=self.exact.shape[1]):
-            dots[part] = np.einsum("ij,ij->i", self.exact[rows[part]], other.exact[columns[part]])
+            dots[part] = _row_dots(self.exact[rows[part]], other.exact[columns[part]])
         distances = 1 - dots / np.sqrt(self._squares[rows] * other._squares[columns])
         scale = 10.0**DISTANCE_DECIMALS
         return np.floor(np.clip(distances, 0, 2) * scale + 0.5) / scale
