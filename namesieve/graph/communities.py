@@ -17,6 +17,9 @@ from namesieve.graph.exposure import CoMentionNetwork
 from namesieve.operators.joins import lookup_join
 from namesieve.runtime import Measured, measure, scratch_table
 
+# About how often the sweeps and levels of one run send out a state, at three times a sweep.
+_PASSES = 32
+
 
 def co_mention_communities(network: CoMentionNetwork) -> DataFrame:
     """Each linked name with its ``community``, and how many names and listed names that holds."""
@@ -60,7 +63,8 @@ def _settle(
 
     A state has each ``node``'s ``strength`` and ``label``, and that community's ``mass``.
     """
-    state = measure(nodes.withColumns({"label": F.col("node"), "mass": F.col("strength")}))
+    alone = nodes.withColumns({"label": F.col("node"), "mass": F.col("strength")})
+    state = measure(alone).in_loop(_PASSES)
     best, qualities = state, [-math.inf]
     for sweep in count():
         moves = scratch_table(_sweep(graph, state, total, sweep))
@@ -74,7 +78,8 @@ def _settle(
             return best, qualities[-1] - qualities[1]
         moved = moves.select("node", "strength", "label")
         masses = moved.groupBy("label").agg(F.round(F.sum("strength"), 9).alias("mass"))
-        state = measure(lookup_join(moved, masses, "label"))
+        weighed = lookup_join(moved, measure(masses).in_loop(_PASSES), "label")
+        state = measure(weighed).in_loop(_PASSES)
 
 
 def _sweep(graph: Graph, state: Measured, total: float, sweep: int) -> DataFrame:
@@ -96,7 +101,7 @@ def _sweep(graph: Graph, state: Measured, total: float, sweep: int) -> DataFrame
     others = F.col("mass") - F.when(is_home, strength).otherwise(0.0)
     gain = F.round(F.col("pull") - strength * others / total, 9)
     choices = (
-        lookup_join(pulls, home, "node")
+        graph.attach(pulls, home)
         .groupBy("node", "strength", "home")
         .agg(
             F.max(F.struct(gain.alias("gain"), option.alias("option"))).alias("best"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ class Graph:
     def __init__(self, links: DataFrame):
         ends = F.stack(F.lit(2), "left", "right", "right", "left").alias("node", "neighbour")
         self.edges = measure(links.select(ends, "weight"), as_table=True)
-        self._hubs: HotKeys | None = None
         self._partitioned: DataFrame | None = None
 
     def __enter__(self) -> Graph:
@@ -43,11 +44,32 @@ class Graph:
         """
         if values.fits_broadcast:
             return self.edges.frame.join(F.broadcast(values.frame), "node")
-        if self._hubs is None:
-            self._hubs = HotKeys(self.edges.frame, ["node"])
-            salted = partition_by(self._hubs.scatter(self.edges.frame), "node", SALT)
-            self._partitioned = salted.sortWithinPartitions("node", SALT).persist()
-        return self._partitioned.join(self._hubs.replicate(values.frame), ["node", SALT]).drop(SALT)
+        if self._partitioned is None:
+            placed = partition_by(self._scatter(self.edges.frame), *self._keys)
+            self._partitioned = placed.sortWithinPartitions(*self._keys).persist()
+        return self._merge(self._partitioned, values)
+
+    def attach(self, rows: DataFrame, values: Measured) -> DataFrame:
+        """As :meth:`send`, onto ``rows`` that a ``node`` has about as many of as it has edges."""
+        if values.fits_broadcast:
+            return rows.join(F.broadcast(values.frame), "node")
+        return self._merge(self._scatter(rows), values)
+
+    @cached_property
+    def _hubs(self) -> HotKeys:
+        return HotKeys(self.edges.frame, ["node"])
+
+    @property
+    def _keys(self) -> list[str]:
+        return ["node", SALT] if self._hubs else ["node"]
+
+    def _scatter(self, rows: DataFrame) -> DataFrame:
+        return self._hubs.scatter(rows) if self._hubs else rows
+
+    def _merge(self, scattered: DataFrame, values: Measured) -> DataFrame:
+        copies = self._hubs.replicate(values.frame) if self._hubs else values.frame
+        # Spark sees one pass at a time, and might broadcast in each.
+        return scattered.join(copies.hint("merge"), self._keys).drop(SALT)
 
 
 def relabel(links: DataFrame, labels: Measured) -> DataFrame:

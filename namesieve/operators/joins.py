@@ -40,10 +40,16 @@ def lookup_join(
         raise TypeError(f"the keys {keys} must have the same types on both sides")
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), keys, how)
+
+    def shuffled(side: DataFrame) -> DataFrame:
+        # Spark sees one pass of a loop at a time, and might broadcast in each.
+        return side.hint("merge") if lookup.passes > 1 else side
+
     hot = HotKeys(rows, keys)
     if not hot:
-        return rows.join(lookup.frame, keys, how)
-    return hot.scatter(rows).join(hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
+        return rows.join(shuffled(lookup.frame), keys, how)
+    copies = shuffled(hot.replicate(lookup.frame))
+    return hot.scatter(rows).join(copies, [*keys, SALT], how).drop(SALT)
 
 
 class HotKeys:

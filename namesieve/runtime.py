@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -140,19 +140,27 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Rows that were computed into the shared folder, with their true size."""
+    """Rows that were computed into the shared folder, with their true size.
+
+    A loop sends such rows out again in each of its ``passes``, which share one broadcast limit.
+    """
 
     frame: DataFrame
     rows: int
     bytes: int
+    passes: int = 1
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.bytes <= broadcast_limit(self.frame.sparkSession)
+        return self.bytes * self.passes <= broadcast_limit(self.frame.sparkSession)
+
+    def in_loop(self, passes: int) -> Measured:
+        """The same rows, for a loop that sends out as much about ``passes`` times."""
+        return replace(self, passes=passes)
 
     def select(self, *columns: str | Column) -> Measured:
         """Rename or drop columns; the measured size stays an upper bound."""
-        return Measured(self.frame.select(*columns), self.rows, self.bytes)
+        return replace(self, frame=self.frame.select(*columns))
 
 
 def measure(rows: DataFrame, *, as_table: bool = False) -> Measured:
