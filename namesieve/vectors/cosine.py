@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from namesieve.vectors.counts import CountIndex, as_counts
+
 # Distances are rounded before any comparison, so that ties do not depend on summation order.
 DISTANCE_DECIMALS = 9
 
@@ -18,6 +20,9 @@ _CELLS_AT_A_TIME = 2_000_000
 # Measuring a shortlisted pair costs as much as this many cells of a matrix product.
 _CELLS_PER_MEASURED_PAIR = 300
 
+# With fewer candidates than this, a matrix product is faster than adding up counts.
+_COUNTED_CANDIDATES = 4096
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of vectors as one matrix: of doubles, unless the values are bytes."""
@@ -86,6 +91,16 @@ class Vectors:
         groups = np.eye((dimension + 3) // 4, dtype=np.float32)[np.arange(dimension) // 4]
         return np.sqrt(np.square(self.unit) @ groups)
 
+    @cached_property
+    def _counts(self) -> np.ndarray | None:
+        return as_counts(self.exact)
+
+    @cached_property
+    def _count_index(self) -> CountIndex | None:
+        if len(self) < _COUNTED_CANDIDATES or self._counts is None:
+            return None
+        return CountIndex(self._counts, self._squares)
+
     def distances(self, rows: np.ndarray, other: Vectors, columns: np.ndarray) -> np.ndarray:
         """The distance from each of ``rows`` to the corresponding one of ``columns``."""
         dots = np.empty(len(rows))
@@ -98,14 +113,34 @@ class Vectors:
     def shortlist(
         self, rows: np.ndarray, other: Vectors, k: int | None, reach: float | np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs sure to include each row's ``k`` nearest, or all, within its ``reach``.
+        """Pairs sure to include each row's ``k`` nearest, or all, within its ``reach``."""
+        if self.exact.shape[1] != other.exact.shape[1]:
+            raise ValueError("the two sides of a search have vectors of different lengths")
+        floors = (1 - self._slack - np.broadcast_to(reach, len(rows))).astype(np.float32)
+        if other._count_index and self._counts is not None and len(rows):
+            suited = other._count_index.suits(self._counts[rows], self._squares[rows])
+            yield from self._by_counts(rows[suited], other, k, floors[suited])
+            rows, floors = rows[~suited], floors[~suited]
+        yield from self._by_products(rows, other, k, floors)
+
+    def _by_counts(
+        self, rows: np.ndarray, other: Vectors, k: int | None, floors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in _slices(len(rows), width=len(other)):
+            some, lengths = rows[part], np.sqrt(self._squares[rows[part]])
+            found, columns = other._count_index.shortlist(
+                self._counts[some], k, floors[part] * lengths, self._slack * lengths
+            )
+            yield some[found], columns
+
+    def _by_products(
+        self, rows: np.ndarray, other: Vectors, k: int | None, floors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The shortlist for any vectors.
 
         For sparse vectors and a tight cutoff, the Cauchy-Schwarz bound of the folded vectors rules
         out nearly all pairs at a quarter of the arithmetic. It is used for as long as it does.
         """
-        if self.exact.shape[1] != other.exact.shape[1]:
-            raise ValueError("the two sides of a search have vectors of different lengths")
-        floors = (1 - self._slack - np.broadcast_to(reach, len(rows))).astype(np.float32)
         looks_sparse = not other.exact[0].all()
         bound_pays = looks_sparse and (floors > 0).all() and len(other) > _CELLS_PER_MEASURED_PAIR
         for part in _slices(len(rows), width=len(other)):

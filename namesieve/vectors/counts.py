@@ -1,12 +1,74 @@
-"""Count vectors, such as those of character trigrams."""
+"""Exact dot products of sparse count vectors, such as those of character trigrams.
+
+A matrix product spends nearly all its work on their zeros. Here a query adds up just the dimensions
+that it has, in one or two bytes per candidate.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
+# So many candidates of similar length are ruled out together, by their greatest dot product.
+_GROUP = 32
+
+# Dot products with a vector whose squares add up to more than this seldom fit a byte.
+_SHORT_SQUARES = 1000
+
 
 def as_counts(values: np.ndarray) -> np.ndarray | None:
     """The values as bytes, if all are whole numbers from 0 to 255."""
     with np.errstate(invalid="ignore"):
         counts = values.astype(np.uint8, copy=False)
     return counts if counts is values or (counts == values).all() else None
+
+
+class CountIndex:
+    """Count vectors stored by dimension, in groups of similar length."""
+
+    def __init__(self, counts: np.ndarray, squares: np.ndarray):
+        by_length = np.pad(np.argsort(squares), (0, -len(counts) % _GROUP), constant_values=-1)
+        self._members = by_length.reshape(-1, _GROUP)
+        self._scales = np.where(self._members >= 0, squares[self._members] ** -0.5, np.nan)
+        self._least = np.nanmin(self._scales, axis=1).astype(np.float32)
+        self._greatest = np.nanmax(self._scales, axis=1).astype(np.float32)
+
+        self._kind = np.uint8 if squares.max() <= _SHORT_SQUARES else np.uint16
+        self._most_squares = np.iinfo(self._kind).max ** 2 / squares.max()
+        table = np.empty((counts.shape[1], _GROUP, len(self._members)), self._kind)
+        for place, members in enumerate(self._members.T):
+            table[:, place] = (counts[members] * (members >= 0)[:, None]).T
+        self._dimensions = list(table.reshape(len(table), -1))
+
+    def suits(self, counts: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """Which queries are sparse, and short enough that no dot product can overflow."""
+        return (3 * counts.sum(axis=1) <= counts.shape[1]) & (squares <= self._most_squares)
+
+    def shortlist(
+        self, counts: np.ndarray, k: int | None, floors: np.ndarray, slack: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a candidate that include each query's ``k`` highest scores, or all.
+
+        A score is the cosine times the query's length. Those below its floor are left out, and
+        those within its ``slack`` count as tied.
+        """
+        dots = self._dots(counts)
+        peaks = dots.max(axis=1)
+        if k and k <= peaks.shape[1]:
+            assured = np.partition(peaks * self._least, -k, axis=1)[:, -k]
+            floors = np.maximum(floors, assured - slack)
+        hopeful = np.flatnonzero(peaks * self._greatest >= floors[:, None])
+        rows, groups = np.divmod(hopeful, peaks.shape[1])
+        pair, place = np.nonzero(dots[rows, :, groups] * self._scales[groups] >= floors[rows, None])
+        return rows[pair], self._members[groups[pair], place]
+
+    def _dots(self, counts: np.ndarray) -> np.ndarray:
+        """The dot products by query, place in the group and group."""
+        dots = np.zeros((len(counts), self._members.size), self._kind)
+        # Going by dimension keeps each in the processor's cache for all the queries that have it.
+        by_dimension = counts.T.ravel()
+        filled = np.flatnonzero(by_dimension > 0)
+        positions, rows = np.divmod(np.repeat(filled, by_dimension[filled]), len(counts))
+        totals, dimensions, add = list(dots), self._dimensions, np.add
+        for row, position in zip(rows.tolist(), positions.tolist()):
+            add(totals[row], dimensions[position], totals[row])
+        return dots.reshape(len(counts), _GROUP, -1)
