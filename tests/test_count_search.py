@@ -48,3 +48,10 @@ def test_names_need_no_matrix_product(max_distance, multiplied):
     queries = ["x" + name[1:] for name in NAMES[::20]] + [NAMES[0], "z"]
     assert_equals_brute_force(queries, NAMES + NAMES[:9], max_distance)
     assert multiplied == []
+
+
+@pytest.mark.parametrize(("repeats", "left_over"), [(30, [1, 2]), (250, [2]), (300, [0, 1, 2])])
+def test_large_counts_do_not_overflow(repeats, left_over, multiplied):
+    queries = ["abcde edcba", "a" * 40, " ".join(NAMES[::200])]
+    assert_equals_brute_force(queries, [*NAMES, "a" * repeats], 2.0)
+    assert multiplied == left_over
