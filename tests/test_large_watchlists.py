@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 
 from namesieve.operators.neighbours import NeighbourSearch
+from namesieve.plans.refresh import ScreeningStore
+from namesieve.settings import Settings
 from namesieve.vectors.block_search import CandidateBlock, Ranking
 from namesieve.vectors.cosine import from_matrix
 from namesieve.vectors.packing import pack_blocks, search_blocks
-from tests.support import bag
+from tests.support import bag, frame
 
 
 @pytest.fixture
@@ -68,3 +70,21 @@ def test_packed_blocks_lose_no_neighbour(one_per, max_distance):
     found, expected = (t.drop_columns("neighbour_rank").to_pylist() for t in (found, expected))
     assert expected and all(found.count(row) == 1 for row in expected)
     assert all(row["distance"] <= max_distance for row in found)
+
+
+def test_rescreening_does_not_collect_a_grown_list(spark, folder, collected_rows):
+    def parties(count):
+        # The parties and their names are made up for the test.
+        name = "if(id = 34000, 'marko velten', md5(string(id))) AS name"
+        blanks = (f"string(NULL) AS {c}" for c in ("schema", "aliases", "program_ids", "dataset"))
+        return spark.range(count).selectExpr("string(id) AS id", name, *blanks)
+
+    store = ScreeningStore(spark, folder, Settings())
+    store.take_names(frame(spark, "entity_norm string", [("marko veltens",), ("nobody known",)]))
+    store.take_watchlist(parties(5))
+    store.rematch()
+    changes = store.rescreen(parties(35_000))
+    assert bag(changes, "entity_norm", "sanction_id", "outcome", "new_match_type") == bag(
+        [("marko veltens", "34000", "new", "vector")]
+    )
+    assert sum(collected_rows) < 100
