@@ -124,7 +124,7 @@ def risk_propagation(
         # A listed name without links only ever holds the common share, so the share follows from
         # the previous one and needs no sum over the graph.
         share = 1 / max(listed, 1)
-        scores = measure(restart(share))
+        scores = measure(restart(share)).in_loop(passes)
         for done in range(1, passes + 1):
             share = (1 - damping + damping * unlinked * share) / max(listed, 1)
             handed = damping * F.col("score") * F.col("weight") / F.col("strength")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from namesieve.graph import communities
+from namesieve.graph import communities, exposure
 from namesieve.runtime import BROADCAST_BYTES
 from tests.support import configured, frame
-from tests.test_graphs import LINKS
+from tests.test_graphs import LINKS, network_of
 
 PAIRS = [(f"a{n:03}", f"b{n:03}") for n in range(200)]
 
@@ -40,3 +40,14 @@ def test_sweeps_share_one_broadcast_limit(spark, stored_plans):
         labels = dict(communities.find_communities(links).collect())
     assert all(labels[a] == labels[b] for a, b in PAIRS) and len(set(labels.values())) == 200
     assert sweeps and "Broadcast" not in "".join(sweeps + states)
+
+
+def test_propagation_passes_share_one_broadcast_limit(spark, stored_plans):
+    network = network_of(spark, PAIRS * 2, {"a000": "party"})
+    plans = stored_plans(exposure, "checkpoint")
+    with configured(spark, LIMIT):
+        scores = exposure.risk_propagation(network, passes=8).where("score > 0").collect()
+    assert sorted(row.entity_norm for row in scores) == ["a000", "b000"]
+    assert sum(row.score for row in scores) == pytest.approx(1)
+    _members, _nodes, *passes = plans
+    assert passes and "Broadcast" not in "".join(passes)
