@@ -15,6 +15,9 @@ from namesieve.vectors.cosine import from_matrix
 
 Encoder = Callable[[list[str]], np.ndarray | Sequence[Sequence[float] | None]]
 
+# A vector is far larger than its text, and a task holds several copies of those that it works on.
+_VECTORS_AT_A_TIME = 1024
+
 
 class TextModel(Protocol):
     """A picklable description of a model.
@@ -75,12 +78,19 @@ class TrigramModel:
         return counts
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices whose vectors take little memory, however full Spark's batches are."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _VECTORS_AT_A_TIME):
+            yield batch.slice(start, _VECTORS_AT_A_TIME)
+
+
 def embed_batches(
     batches: Iterable[pa.RecordBatch], model: TextModel, column: str
 ) -> Iterator[pa.RecordBatch]:
     """Append ``embedding`` to each batch. Null and failed texts get an empty vector."""
     encoder = None
-    for batch in batches:
+    for batch in small_batches(batches):
         encoder = encoder or _GuardedEncoder(model)
         texts = batch[column].dictionary_encode()
         vectors = from_matrix(encoder.encode(texts.dictionary.to_pylist()))
