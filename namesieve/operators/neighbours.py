@@ -42,7 +42,7 @@ from namesieve.vectors.block_search import (
     with_nearest_cells,
 )
 from namesieve.vectors.cosine import places
-from namesieve.vectors.models import TextModel, embed_batches
+from namesieve.vectors.models import TextModel, embed_batches, small_batches
 from namesieve.vectors.packing import pack_blocks, search_blocks
 
 # No cosine distance is greater.
@@ -69,6 +69,7 @@ class QuerySteps:
     probes: int = 1
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = small_batches(batches)
         for batch in embed_batches(batches, self.model, self.text) if self.model else batches:
             if self.model:
                 embedded = pc.greater(pc.list_value_length(batch["embedding"]), 0)

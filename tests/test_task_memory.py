@@ -6,6 +6,8 @@ import tracemalloc
 
 import pyarrow as pa
 
+from namesieve.operators.neighbours import QuerySteps
+from namesieve.vectors.block_search import CandidateBlock, Ranking
 from namesieve.vectors.models import TrigramModel, embed_batches
 
 # Made-up names, as many as Spark puts into one batch. Their vectors take 20 MB.
@@ -23,3 +25,15 @@ def rows_and_peak_mb(batches) -> tuple[int, float]:
 def test_a_full_batch_is_embedded_in_little_memory():
     rows, peak = rows_and_peak_mb(embed_batches([FULL_BATCH], TrigramModel(), "entity_norm"))
     assert rows == 10_000 and peak < 12
+
+
+def searched(batches, steps):
+    parties = pa.table({"party": ["p"], "embedding": [[1.0] * 256]})
+    block = CandidateBlock(parties, Ranking(1, ("party",)))
+    return (block.nearest(batch, 2.0) for batch in steps.run(batches))
+
+
+def test_a_full_batch_of_stored_vectors_is_searched_in_little_memory():
+    stored = pa.Table.from_batches(embed_batches([FULL_BATCH], TrigramModel(), "entity_norm"))
+    rows, peak = rows_and_peak_mb(searched(stored.combine_chunks().to_batches(), QuerySteps()))
+    assert rows == 10_000 and peak < 12
