@@ -37,3 +37,8 @@ def test_a_full_batch_of_stored_vectors_is_searched_in_little_memory():
     stored = pa.Table.from_batches(embed_batches([FULL_BATCH], TrigramModel(), "entity_norm"))
     rows, peak = rows_and_peak_mb(searched(stored.combine_chunks().to_batches(), QuerySteps()))
     assert rows == 10_000 and peak < 12
+
+
+def test_a_full_batch_of_names_is_embedded_and_searched_in_little_memory():
+    rows, peak = rows_and_peak_mb(searched([FULL_BATCH], QuerySteps(TrigramModel())))
+    assert rows == 10_000 and peak < 12
