@@ -81,7 +81,7 @@ class TrigramModel:
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in slices whose vectors take little memory, however full Spark's batches are."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _VECTORS_AT_A_TIME):
+        for start in range(0, max(batch.num_rows, 1), _VECTORS_AT_A_TIME):
             yield batch.slice(start, _VECTORS_AT_A_TIME)
 
 
