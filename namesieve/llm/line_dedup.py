@@ -9,14 +9,16 @@ words. Words are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.expressions import let, words
+from namesieve.llm.expressions import let
 from namesieve.llm.rows import KEY, ROW, pack_documents, unpack
 from namesieve.operators.joins import SALT, HotKeys, lookup_join
 from namesieve.runtime import (
@@ -172,8 +174,12 @@ def _witnesses(size: Column) -> Column:
     return F.floor(size / _WORDS_PER_WITNESS) + 1
 
 
-def _word_hashes(line: Column) -> Column:
-    return F.transform(words(line), lambda word: F.xxhash64(word))
+def _word_set(line: Column, number: Callable[[Column], Column]) -> Column:
+    """The distinct numbers of a line's words."""
+    # Looking for single bytes, and splitting at one, bypasses the regex engine.
+    is_mixed = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
+    pieces = F.when(is_mixed, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    return F.array_distinct(F.transform(F.array_remove(pieces, ""), lambda word: number(word)))
 
 
 def _commonness(packed: DataFrame, buckets: int) -> Column:
@@ -190,30 +196,30 @@ def _commonness(packed: DataFrame, buckets: int) -> Column:
 def _describe_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
     """Each line with its place, the identity of its set, and its ``prefix``."""
 
-    def token(word_hash: Column) -> Column:
+    def token(word: Column) -> Column:
         """A number for a word, by which rare words sort first."""
+        word_hash = F.xxhash64(word)
         level = F.col("commonness")[word_hash.bitwiseAND(2**rarity_bits - 1)]
-        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+        # Spark sorts an array as plain numbers only if its type rules out nulls.
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
 
     def quarter(number: int) -> Column:
-        members = F.filter("short", lambda member: F.shiftrightunsigned(member, 30) == number)
-        return F.when(F.size("short") >= _LARGE_SET, _bitmap(members))
+        members = F.filter("tokens", lambda member: member.bitwiseAND(3 << 6) == number << 6)
+        return F.when(F.size("tokens") >= _LARGE_SET, _bitmap(members))
 
     lines = packed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    by_rarity = F.sort_array(F.array_distinct(F.transform(_word_hashes(F.col("content")), token)))
+    by_rarity = F.sort_array(_word_set(F.col("content"), token))
     # A lambda may not hold a subquery. As a column that is used once, the planner moves it there.
-    ordered = (
-        lines.withColumn("commonness", _commonness(packed, 2**rarity_bits))
-        .select(*_PLACE, by_rarity.alias("tokens"))
-        # Once they are in order, shorter tokens can only add candidates, and halve the bytes moved.
-        .withColumn("short", F.transform("tokens", lambda member: F.hash(member)))
-    )
+    rated = lines.withColumn("commonness", _commonness(packed, 2**rarity_bits))
+    ordered = rated.select(*_PLACE, by_rarity.alias("tokens"))
+    prefix = F.slice("tokens", 1, rule.prefix_length(F.size("tokens")))
     return ordered.select(
         *_PLACE,
         F.xxhash64("tokens").alias("set_hash"),
-        F.size("short").alias("size"),
-        F.slice("short", 1, rule.prefix_length(F.size("short"))).alias("prefix"),
-        _bitmap(F.col("short")).alias("bitmap"),
+        F.size("tokens").alias("size"),
+        # Once they are in order, shorter tokens can only add candidates, and halve the bytes moved.
+        F.transform(prefix, lambda member: F.hash(member)).alias("prefix"),
+        _bitmap(F.col("tokens")).alias("bitmap"),
         *(quarter(number).alias(name) for number, name in enumerate(_QUARTERS)),
     )
 
@@ -221,9 +227,11 @@ def _describe_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> Data
 def _bitmap(members: Column) -> Column:
     """A long in which each member has flipped the bit that its lowest six bits name."""
     zero, one = (F.lit(number).cast("long") for number in (0, 1))
-    return F.aggregate(
-        members, zero, lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", one, at))
-    )
+
+    def flip(bits: Column, member: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, member.bitwiseAND(63)))
+
+    return F.aggregate(members, zero, flip)
 
 
 def _sets_with_earlier_match(packed: DataFrame, sets: DataFrame, rule: _Jaccard) -> DataFrame:
@@ -279,7 +287,7 @@ def _with_members(packed: DataFrame, suspects: DataFrame, rule: _Jaccard) -> Dat
 
     texts = lookup_join(packed.select(*KEY, "text"), wanted, KEY)
     picked = texts.select(F.inline(let(F.split("text", "\n"), pick)))
-    members = F.array_distinct(_word_hashes(F.col("content"))).alias("members")
+    members = _word_set(F.col("content"), F.xxhash64).alias("members")
     return sets.join(picked.select("set_id", members), "set_id")
 
 

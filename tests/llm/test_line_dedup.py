@@ -125,3 +125,17 @@ def test_query_equals_its_statement_and_shuffles_prefixes_once(
     data_dir = f"{data_root}/sf0.001"
     found = sorted(map(tuple, queries.line_dedup(spark, data_dir).collect()))
     assert found == sorted(run_sql(data_dir, sql.TEXTS_WITHOUT_SIMILAR_LINES))
+
+
+def test_any_white_space_parts_words_without_a_regex_scan_of_each_line(spark, monkeypatch, capsys):
+    plans, store = [], line_dedup.scratch_table
+
+    def note_plan(rows):
+        plans.append(plan_text(rows, capsys))
+        return store(rows)
+
+    monkeypatch.setattr(line_dedup, "scratch_table", note_plan)
+    texts = [f"{space}a{space * 2}b c" for space in " \t\v\f\r "]
+    kept = without_similar_lines(documents(spark, list(enumerate(texts))), rarity_bits=8)
+    assert bag(kept, "doc_id") == bag([(0,), (5,)])
+    assert plans and "RLIKE" not in "".join(plans)
