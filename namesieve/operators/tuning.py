@@ -24,22 +24,28 @@ BAND_EDGES = (0.0, 0.05, 0.10, 0.15, 0.20, 0.22, 0.30, math.inf)
 
 
 def distance_histogram(
-    neighbours: DataFrame, max_distance: float, edges: Sequence[float] = BAND_EDGES
+    neighbours: DataFrame,
+    max_distance: float,
+    edges: Sequence[float] = BAND_EDGES,
+    total: int | None = None,
 ) -> DataFrame:
     """Per half-open band, the ``neighbours`` in it and the ``matches`` among them.
 
-    Matches stop at the cutoff; the neighbours show what a higher one would let in.
+    Matches stop at the cutoff; the neighbours show what a higher one would let in. If their
+    ``total`` number is given, those in the last band need not be listed unless they are matches.
     """
     distance, bands = F.col("distance"), []
+    unlisted = 0 if total is None else total - F.count("*")
     for number, (low, high) in enumerate(pairwise(edges), 1):
         inside = (distance >= low) & (distance < high)
         upper = "+∞" if math.isinf(high) else f"{high:.2f}"
+        count = F.count_if(inside) + (unlisted if high == edges[-1] else 0)
         bands.append(
             F.struct(
                 F.lit(number).alias("bin_no"),
                 F.lit(f"[{low:.2f},{upper})").alias("label"),
                 F.count_if(inside & (distance <= max_distance)).alias("matches"),
-                F.count_if(inside).alias("neighbours"),
+                count.alias("neighbours"),
             )
         )
     return neighbours.agg(F.array(*bands).alias("bands")).select(F.inline("bands"))

@@ -14,7 +14,7 @@ from namesieve.operators.changes import match_differences
 from namesieve.operators.dictionary import list_fingerprint, name_dictionary
 from namesieve.operators.index import knn_ivf
 from namesieve.operators.mentions import entity_mentions
-from namesieve.operators.tuning import distance_histogram
+from namesieve.operators.tuning import BAND_EDGES, distance_histogram
 from namesieve.plans.corpus import Corpus
 from namesieve.plans.lexicon import EmbeddingReport, Lexicon, NameVectors
 from namesieve.plans.vector_stores import StoredIndex
@@ -152,13 +152,14 @@ class ScreeningStore:
         """Search for the new names, or for all if the watchlist or the search has changed."""
         settings, runs = self.settings, self.name_vectors.runs
         index = settings.probe_fraction and (settings.probe_fraction, self.index.members.version)
-        basis = f"{self.watchlist_vectors.version}/{settings.neighbours}/{index}"
+        basis = f"{self.watchlist_vectors.version}/{settings.neighbours}/{index}/{self._reach}"
         names = self.name_vectors.table.read()
         if _is_stale(self.neighbours, basis):
-            self.neighbours.replace(self._nearest(names), basis=basis, runs=runs)
+            total = self._neighbour_count(names)
+            self.neighbours.replace(self._nearest(names), basis=basis, runs=runs, total=total)
         elif (searched := self.neighbours.properties["runs"]) < runs:
-            new_names = names.where(F.col("run_no") > searched)
-            self.neighbours.append(self._nearest(new_names), runs=runs)
+            new_names, total = names.where(F.col("run_no") > searched), self._neighbour_count(names)
+            self.neighbours.append(self._nearest(new_names), runs=runs, total=total)
 
         sources = (self.lexicon.table, self.dictionary, self.neighbours)
         basis = f"{[table.version for table in sources]}/{settings.max_distance}"
@@ -172,7 +173,20 @@ class ScreeningStore:
         if fraction:
             return knn_ivf(names, self.index.load(), Ranking(k, matching.PARTY), fraction)
         spellings, dimension = self.watchlist_vectors.read(), self.settings.model.dimension
-        return matching.exact_search(spellings, dimension, k).nearest(names)
+        return matching.exact_search(spellings, dimension, k).nearest(names, self._reach)
+
+    @property
+    def _reach(self) -> float:
+        """A neighbour further off is no match and lies in the histogram's last band."""
+        return max(self.settings.max_distance, BAND_EDGES[-2])
+
+    def _neighbour_count(self, name_vectors: DataFrame) -> int | None:
+        """How many neighbours the names have at any distance; none if an index lists them all."""
+        if self.settings.probe_fraction:
+            return None
+        spellings, dimension = self.watchlist_vectors.read(), self.settings.model.dimension
+        places = embedding.valid_vectors(spellings, dimension).limit(self.settings.neighbours)
+        return name_vectors.count() * places.count()
 
     def rescreen(self, watchlist: DataFrame) -> DataFrame:
         """Switch to an edited watchlist, and return the matches that it adds, clears or changes."""
@@ -189,12 +203,13 @@ class ScreeningStore:
         """
         self.hits.replace(matching.article_hits(self.mentions(), self.matches.read()))
         hits, cutoff = self.hits.read(), self.settings.max_distance
+        neighbours, total = self.neighbours.read(), self.neighbours.properties.get("total")
         together(
             self.spark,
             lambda: self.totals.replace(reports.match_totals(hits)),
             lambda: self.leaderboard.replace(reports.mentions_top(reports.match_totals(hits))),
             lambda: self.daily.replace(reports.mentions_daily(hits)),
-            lambda: self.histogram.replace(distance_histogram(self.neighbours.read(), cutoff)),
+            lambda: self.histogram.replace(distance_histogram(neighbours, cutoff, total=total)),
             lambda: self.preview.replace(
                 reports.nest_samples(reports.match_context(self.vector_matches(), hits))
             ),

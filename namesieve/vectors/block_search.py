@@ -91,11 +91,14 @@ class CandidateBlock:
     def _cell(self, cell: object) -> tuple[Vectors, np.ndarray]:
         """A cell's distinct vectors, and the first ``k`` candidates with each, padded with -1."""
         if cell not in self._cells:
-            k, by_vector = self._ranking.k, {}
-            for position in self._positions[cell]:
-                firsts = by_vector.setdefault(self._matrix[position].tobytes(), {})
-                firsts.setdefault(self._rivals[position], position)
-            holders = np.array([[*firsts.values(), *[-1] * k][:k] for firsts in by_vector.values()])
+            k, positions = self._ranking.k, self._positions[cell]
+            distinct, vectors = encode(_as_bytes(self._matrix).take(positions))
+            contests = vectors.astype(np.int64) * len(self._rivals) + self._rivals[positions]
+            firsts = np.unique(contests, return_index=True)[1]
+            firsts = firsts[np.lexsort((firsts, vectors[firsts]))]
+            firsts = firsts[places(vectors[firsts]) < k]
+            holders = np.full((len(distinct), k), -1)
+            holders[vectors[firsts], places(vectors[firsts])] = positions[firsts]
             self._cells[cell] = Vectors(self._matrix[holders[:, 0]]), holders
         return self._cells[cell]
 
@@ -141,6 +144,12 @@ def encode(values: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return distinct, pc.index_in(values, distinct).to_numpy()
 
 
+def _as_bytes(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    values = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, values])
+
+
 def _payload(rows: Rows) -> Rows:
     return rows.select([name for name in rows.column_names if name not in SEARCH_COLUMNS])
 

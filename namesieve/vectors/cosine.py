@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from namesieve.vectors.counts import CountIndex, as_counts
+from namesieve.vectors.overlap import OverlapIndex
 
 # Distances are rounded before any comparison, so that ties do not depend on summation order.
 DISTANCE_DECIMALS = 9
@@ -23,6 +24,9 @@ _CELLS_PER_MEASURED_PAIR = 300
 # With fewer candidates than this, a matrix product is faster than adding up counts.
 _COUNTED_CANDIDATES = 4096
 
+# From this cosine on, so few count vectors share enough dimensions that it pays to find them first.
+_SELECTIVE_COSINE = 0.65
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of vectors as one matrix: of doubles, unless the values are bytes."""
@@ -101,6 +105,12 @@ class Vectors:
             return None
         return CountIndex(self._counts, self._squares)
 
+    @cached_property
+    def _overlap_index(self) -> OverlapIndex | None:
+        if len(self) < _COUNTED_CANDIDATES or self._counts is None:
+            return None
+        return OverlapIndex(self._counts, self._squares) if _is_sparse(self._counts) else None
+
     def distances(self, rows: np.ndarray, other: Vectors, columns: np.ndarray) -> np.ndarray:
         """The distance from each of ``rows`` to the corresponding one of ``columns``."""
         dots = np.empty(len(rows))
@@ -117,12 +127,30 @@ class Vectors:
         if self.exact.shape[1] != other.exact.shape[1]:
             raise ValueError("the two sides of a search have vectors of different lengths")
         floors = (1 - self._slack - np.broadcast_to(reach, len(rows))).astype(np.float32)
-        if other._count_index and self._counts is not None and len(rows):
+        tight = floors >= _SELECTIVE_COSINE
+        if tight.any() and other._overlap_index and self._counts is not None:
+            crowded = yield from self._by_overlap(rows[tight], other, floors[tight])
+            left = ~tight
+            left[tight] = crowded
+            rows, floors = rows[left], floors[left]
+        if len(rows) and other._count_index and self._counts is not None:
             suited = other._count_index.suits(self._counts[rows], self._squares[rows])
             yield from self._by_counts(rows[suited], other, k, floors[suited])
             rows, floors = rows[~suited], floors[~suited]
         yield from self._by_products(rows, other, k, floors)
 
+    def _by_overlap(
+        self, rows: np.ndarray, other: Vectors, floors: np.ndarray
+    ) -> Generator[tuple[np.ndarray, np.ndarray], None, np.ndarray]:
+        """Returns which rows it left out, as they have too many pairs to measure one by one."""
+        index, crowded = other._overlap_index, np.zeros(len(rows), bool)
+        for found, columns in index.shortlist(self._counts[rows], self._squares[rows], floors):
+            crowded[found[places(found) * _CELLS_PER_MEASURED_PAIR > len(other)]] = True
+            few = ~crowded[found]
+            if few.any():
+                yield rows[found[few]], columns[few]
+        return crowded
+
     def _by_counts(
         self, rows: np.ndarray, other: Vectors, k: int | None, floors: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -155,6 +183,10 @@ class Vectors:
             yield some[cells // len(other)], cells % len(other)
 
 
+def _is_sparse(matrix: np.ndarray) -> bool:
+    return 6 * np.count_nonzero(matrix) <= matrix.size
+
+
 def _slices(rows: int, width: int) -> Iterator[slice]:
     step = max(1, _CELLS_AT_A_TIME // width)
     return (slice(start, start + step) for start in range(0, rows, step))

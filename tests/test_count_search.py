@@ -55,3 +55,30 @@ def test_large_counts_do_not_overflow(repeats, left_over, multiplied):
     queries = ["abcde edcba", "a" * 40, " ".join(NAMES[::200])]
     assert_equals_brute_force(queries, [*NAMES, "a" * repeats], 2.0)
     assert multiplied == left_over
+
+
+@pytest.fixture
+def added_up(monkeypatch) -> list[int]:
+    """The queries whose dot product with every candidate is added up."""
+    seen, add_up = [], Vectors._by_counts
+
+    def note_rows(vectors, rows, *rest):
+        seen.extend(rows.tolist())
+        return add_up(vectors, rows, *rest)
+
+    monkeypatch.setattr(Vectors, "_by_counts", note_rows)
+    return seen
+
+
+@pytest.mark.parametrize("max_distance", [0.0, 0.22, 0.3])
+def test_a_close_search_does_not_score_every_candidate(max_distance, added_up, multiplied):
+    odd = ["z", "a" * 40, "a" * 250, "abab" * 9, " ".join(NAMES[::200]), " ".join(NAMES[::100])]
+    edited = [name[:3] + "xy"[: n % 3] + name[4:] for n, name in enumerate(NAMES[::7])]
+    assert_equals_brute_force(edited + odd, NAMES + NAMES[:9] + odd, max_distance)
+    assert len(added_up + multiplied) < len(edited) / 2
+
+
+def test_a_name_with_a_crowd_of_near_copies_is_scored_against_all(added_up):
+    crowd = [f"norvik shipping holdings {n}" for n in range(300)]
+    assert_equals_brute_force([NAMES[7], "norvik shipping holdings"], NAMES + crowd, 0.1)
+    assert added_up == [1]

@@ -7,6 +7,7 @@ import pytest
 
 from namesieve import Quota
 from namesieve.cli import main
+from namesieve.operators.tuning import distance_histogram
 from namesieve.plans.refresh import QuotaExhausted, ScreeningStore, refresh
 from namesieve.plans.screening import Screening
 from namesieve.plans.views import publish_views
@@ -140,3 +141,22 @@ def test_indexed_refresh_keeps_exact_hits_and_most_vector_hits(spark, data_root)
     assert bag(of_type(indexed, "exact")) == bag(of_type(exact, "exact"))
     assert len(pairs(exact).items() & pairs(indexed).items()) >= 0.9 * len(pairs(exact))
     assert max(hit.distance for hit in indexed) <= 0.22
+
+
+def test_distant_neighbours_are_counted_without_being_ranked(spark, folder):
+    entries = watchlist(spark, ("W1", None, "Marko Velten", "?"), ("W2", None, "Norvik Shipping"))
+
+    def neighbours_after(persons, settings):
+        articles = news(spark, article("a", persons=persons))
+        store = refresh(spark, articles, entries, folder, settings)
+        all_ranked = Screening(articles, entries, settings).neighbours()
+        expected = distance_histogram(all_ranked, settings.max_distance)
+        assert bag(store.histogram.read()) == bag(expected)
+        return {row.entity_norm for row in store.neighbours.read().collect()}
+
+    names, close = "Marko Veltens;Marko Veltmann", {"marko veltens", "marko valten"}
+    assert neighbours_after(names, SETTINGS) == {"marko veltens"}
+    names += ";Marko Valten;Quite Unknown"
+    assert neighbours_after(names, SETTINGS) == close
+    lenient = replace(SETTINGS, max_distance=0.4)
+    assert neighbours_after(names, lenient) == {*close, "marko veltmann"}
