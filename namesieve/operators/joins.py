@@ -41,14 +41,12 @@ def lookup_join(
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), keys, how)
 
-    def shuffled(side: DataFrame) -> DataFrame:
-        # Spark sees one pass of a loop at a time, and might broadcast in each.
-        return side.hint("merge") if lookup.passes > 1 else side
-
+    # Without the hint Spark might broadcast after all. It sees one pass of a loop at a time, and
+    # takes a checkpoint of vectors to be as small as the texts that they were made from.
     hot = HotKeys(rows, keys)
     if not hot:
-        return rows.join(shuffled(lookup.frame), keys, how)
-    copies = shuffled(hot.replicate(lookup.frame))
+        return rows.join(lookup.frame.hint("merge"), keys, how)
+    copies = hot.replicate(lookup.frame).hint("merge")
     return hot.scatter(rows).join(copies, [*keys, SALT], how).drop(SALT)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from namesieve.operators.joins import SALT, lookup_join
 from namesieve.operators.neighbours import NeighbourSearch, QuerySteps
 from namesieve.queries.catalog import QUERIES
-from namesieve.runtime import BROADCAST_BYTES, measure, shared_folder
+from namesieve.runtime import BROADCAST_BYTES, ROWS_PER_TASK, measure, shared_folder
 from namesieve.sources.feeds import is_accepted, parse_news_lines
 from namesieve.sources.inputs import load
 from namesieve.vectors.block_search import CandidateBlock, Ranking
@@ -65,6 +65,16 @@ def test_broadcast_depends_on_measured_bytes_and_not_on_rows(spark, plan_of):
         assert (is_broadcast(10), is_broadcast(1000)) == (True, False)
 
 
+@pytest.mark.parametrize("key", ["id", "id % 2"])
+def test_a_large_lookup_is_not_broadcast_on_a_low_estimate(spark, plan_of, key):
+    vectors = spark.range(100).selectExpr("id", "array_repeat(double(id), 256) AS embedding")
+    with configured(spark, {BROADCAST_BYTES.key: "100000", ROWS_PER_TASK.key: "200"}):
+        joined = lookup_join(spark.range(5000).selectExpr(f"{key} AS id"), vectors, "id")
+        assert len(joined.collect()) == (100 if key == "id" else 5000)
+    plan = plan_of(joined)
+    assert "SortMergeJoin" in plan and not re.search(r"BroadcastExchange\nInput.*embedding", plan)
+
+
 def test_a_shuffled_join_is_salted_only_if_a_key_is_hot(spark, plan_of, as_if_large):
     def is_salted(key):
         rows = spark.range(100).selectExpr(f"{key} AS id")
