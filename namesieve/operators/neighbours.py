@@ -43,7 +43,7 @@ from namesieve.vectors.block_search import (
 )
 from namesieve.vectors.cosine import places
 from namesieve.vectors.models import TextModel, embed_batches, small_batches
-from namesieve.vectors.packing import pack_blocks, search_blocks
+from namesieve.vectors.packing import narrowed, pack_blocks, search_blocks
 
 # No cosine distance is greater.
 ANY_DISTANCE = 2.0
@@ -151,7 +151,9 @@ def _broadcast_blocks(candidates: Measured) -> list[Broadcast]:
             return []
     number = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
     blocks = (rows.where(number == block).toArrow() for block in range(count))
-    return [rows.sparkSession.sparkContext.broadcast(block) for block in blocks if block.num_rows]
+    # Every Python worker keeps a block, and each of its tasks makes working copies of it.
+    context = rows.sparkSession.sparkContext
+    return [context.broadcast(narrowed(block)) for block in blocks if block.num_rows]
 
 
 def _block_count(vectors: Measured) -> int:

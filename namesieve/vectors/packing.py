@@ -8,7 +8,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 
-from namesieve.vectors.block_search import CandidateBlock, Ranking
+from namesieve.vectors.block_search import CandidateBlock, Ranking, Rows
 from namesieve.vectors.cosine import to_matrix
 from namesieve.vectors.counts import as_counts
 
@@ -19,7 +19,7 @@ _BLOCK_BYTES = 8 * 1024 * 1024
 def pack_blocks(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
     """One binary ``block`` for every ``most_rows`` rows or fewer. No value is changed."""
     held, rows, size = [], 0, 0
-    for rest in (_narrowed(batch) for batch in batches if batch.num_rows):
+    for rest in (narrowed(batch) for batch in batches if batch.num_rows):
         while rest.num_rows:
             if held and (rows == most_rows or size > _BLOCK_BYTES or rest.schema != held[0].schema):
                 yield _packed(held)
@@ -60,13 +60,13 @@ def _nearest_in_any(
     return kept[0].drop_columns("_query")
 
 
-def _narrowed(batch: pa.RecordBatch) -> pa.RecordBatch:
+def narrowed(rows: Rows) -> Rows:
     """Vectors of small counts take one byte per value."""
-    counts = as_counts(to_matrix(batch["embedding"]))
+    counts = as_counts(to_matrix(rows["embedding"]))
     if counts is None:
-        return batch
+        return rows
     vectors = pa.FixedSizeListArray.from_arrays(counts.ravel(), counts.shape[1])
-    return batch.drop_columns("embedding").append_column("embedding", vectors)
+    return rows.drop_columns("embedding").append_column("embedding", vectors)
 
 
 def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

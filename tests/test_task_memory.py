@@ -6,7 +6,8 @@ import tracemalloc
 
 import pyarrow as pa
 
-from namesieve.operators.neighbours import QuerySteps
+from namesieve.operators.embedding import embed_text
+from namesieve.operators.neighbours import NeighbourSearch, QuerySteps
 from namesieve.vectors.block_search import CandidateBlock, Ranking
 from namesieve.vectors.models import TrigramModel, embed_batches
 
@@ -42,3 +43,18 @@ def test_a_full_batch_of_stored_vectors_is_searched_in_little_memory():
 def test_a_full_batch_of_names_is_embedded_and_searched_in_little_memory():
     rows, peak = rows_and_peak_mb(searched([FULL_BATCH], QuerySteps(TrigramModel())))
     assert rows == 10_000 and peak < 12
+
+
+def test_a_task_holds_a_broadcast_watchlist_in_little_memory(spark, monkeypatch):
+    sent, ranking = [], Ranking(3, ("content",))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    spellings = spark.range(6000).selectExpr("left(md5(string(id)), 18) AS content")
+    NeighbourSearch(embed_text(spellings, TrigramModel()), ranking)
+
+    def task():
+        block = CandidateBlock(sent[0], ranking)
+        for batch in QuerySteps(TrigramModel()).run([FULL_BATCH]):
+            yield block.nearest(batch, 0.22)
+
+    assert [block.num_rows for block in sent] == [6000] and sent[0].nbytes < 2e6
+    assert rows_and_peak_mb(task())[1] < 16
