@@ -43,6 +43,8 @@ _QUARTERS = ("quarter0", "quarter1", "quarter2")
 # For every so many words, a prefix gets one more token and must share one more (Wang, Li and Feng,
 # SIGMOD 2012). Two long lines often share a single rare word by chance.
 _WORDS_PER_WITNESS = 64
+# Narrower bands of set sizes mean fewer comparisons, but more entries that visit two bands.
+_BANDS_PER_DOUBLING = 1.25
 # How many of its prefix entries a set tries first.
 _LEAD_ENTRIES = 2
 # A set of up to this many words carries them along with each entry. For larger ones that would take
@@ -148,6 +150,11 @@ class _Jaccard:
     def reached(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap * (self.shared + self.total) >= both_sizes * self.shared
 
+    def largest_partner(self, size: Column, pos: Column) -> Column:
+        """No larger set can be similar by the witness of a set's prefix entry at ``pos``."""
+        overlap = F.least(size, size - pos + _witnesses(size) - 1)
+        return F.greatest(size, F.ceil(overlap * (self.shared + self.total) / self.shared) - size)
+
     def holds(self, one: Column, other: Column) -> Column:
         return self.reached(F.size(F.array_intersect(one, other)), F.size(one) + F.size(other))
 
@@ -184,9 +191,10 @@ def _word_set(line: Column, number: Callable[[Column], Column]) -> Column:
 
 def _commonness(packed: DataFrame, buckets: int) -> Column:
     """An array with a number per hash bucket, whose top byte is a logarithm of its word count."""
+    lines, line = packed.select(F.explode(F.split("text", "\n")).alias("line")), F.col("line")
     # Rarer white space is not split at here. That may misjudge a word, but changes no result.
-    spaced = F.replace(F.replace("text", F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
-    counted = packed.select(F.explode(F.split(spaced, " ")).alias("word"))
+    spaced = F.when(line.contains("\t"), F.replace(line, F.lit("\t"), F.lit(" "))).otherwise(line)
+    counted = lines.select(F.explode(F.split(spaced, " ")).alias("word"))
     counted = counted.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("id"))
     counts = counted.union(packed.sparkSession.range(buckets)).groupBy("id").count()
     coded = F.sort_array(F.collect_list(F.col("id") * 256 + F.floor(2 * F.log2("count"))))
@@ -261,10 +269,20 @@ def _bucketed(salted: DataFrame) -> DataFrame:
 
 
 def _suspects(entries: DataFrame, hot: HotKeys, rule: _Jaccard) -> DataFrame:
-    """The prefix entries that may have a partner: a semi join of one shuffle with itself."""
+    """The prefix entries that may have a partner: a semi join of one shuffle with itself.
+
+    Similar sets have similar sizes, so entries meet only within a band of sizes. An entry also
+    visits the higher bands in which it could have a partner.
+    """
     usual = hot.without_hot(entries) if hot else entries
+    sizes = F.col("size"), rule.largest_partner(F.col("size"), F.col("pos"))
+    bands = F.sequence(*(F.floor(F.log2(size) * _BANDS_PER_DOUBLING) for size in sizes))
+    # As one number, token and band take no more room than the token, and sort as fast.
+    spot = F.shiftleft(F.col("token").cast("long"), 8) + F.col("band")
+    placed = usual.withColumn("band", F.explode(bands)).withColumn("token", spot).drop("band")
     meet = (F.col("a.token") == F.col("b.token")) & (F.col("a.set_id") != F.col("b.set_id"))
-    found = usual.alias("a").join(usual.alias("b"), rule.possible() & meet, "left_semi")
+    found = placed.alias("a").join(placed.alias("b"), rule.possible() & meet, "left_semi")
+    found = found.withColumn("token", F.shiftright("token", 8).cast("int")).distinct()
     return found.unionByName(hot.only_hot(entries)) if hot else found
 
 

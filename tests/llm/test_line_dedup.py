@@ -5,9 +5,11 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from namesieve.llm import line_dedup, queries, sql
 from namesieve.llm.line_dedup import remove_similar_lines, without_similar_lines
+from namesieve.operators.joins import HotKeys
 from tests.llm.support import documents, plain_words, plan_text, run_sql, with_clashing_columns
 from tests.support import bag, configured
 
@@ -139,3 +141,25 @@ def test_any_white_space_parts_words_without_a_regex_scan_of_each_line(spark, mo
     kept = without_similar_lines(documents(spark, list(enumerate(texts))), rarity_bits=8)
     assert bag(kept, "doc_id") == bag([(0,), (5,)])
     assert plans and "RLIKE" not in "".join(plans)
+
+
+def test_lines_of_very_different_lengths_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup._Jaccard, "possible", lambda rule: F.lit(True))
+    sizes = spark.range(1).selectExpr("posexplode(array(3, 15, 17, 200)) AS (set_id, size)")
+    entries = sizes.selectExpr("*", "0 AS pos", "-7 AS token")
+    hot, rule = HotKeys(entries, ["token"]), line_dedup._Jaccard.at_least(0.8)
+    compared = line_dedup._suspects(entries, hot, rule)
+    assert bag(compared, "size", "token") == bag([(15, -7), (17, -7)])
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.3"])
+def test_a_line_of_any_length_meets_its_longest_partner(spark, threshold):
+    def line(size, length):
+        return " ".join(f"s{size}w{n}" for n in range(length))
+
+    sizes = range(1, 150)
+    short = "\n".join(line(size, size) for size in sizes)
+    longest = "\n".join(line(size, size // Fraction(threshold)) for size in sizes)
+    docs = documents(spark, [(1, short), (2, longest)])
+    cleaned = remove_similar_lines(docs, float(threshold), rarity_bits=8)
+    assert bag(cleaned, "doc_id", "n_removed") == bag([(1, 0), (2, len(sizes))])
