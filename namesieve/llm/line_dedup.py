@@ -9,12 +9,13 @@ words. Words are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ _SETS_PER_TASK = 20_000
 # too. The last quarter's follows from the others.
 _LARGE_SET = 90
 _QUARTERS = ("quarter0", "quarter1", "quarter2")
+_QUARTER_BOUNDS = [-(2**62), 0, 2**62]
 # For every so many words, a prefix gets one more token and must share one more (Wang, Li and Feng,
 # SIGMOD 2012). Two long lines often share a single rare word by chance.
 _WORDS_PER_WITNESS = 64
@@ -109,7 +111,7 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:
 
 def _removed_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
     """The numbers of the lines to be ``removed``, per document that has any."""
-    lines = scratch_table(_describe_lines(packed, rarity_bits, rule)).where(F.col("size") > 0)
+    lines = _stored_lines(packed, rarity_bits, rule)
     sets = scratch_table(
         lines.groupBy(*_SET)
         .agg(
@@ -181,54 +183,98 @@ def _witnesses(size: Column) -> Column:
     return F.floor(size / _WORDS_PER_WITNESS) + 1
 
 
-def _word_set(line: Column, number: Callable[[Column], Column]) -> Column:
-    """The distinct numbers of a line's words."""
+def _word_set(line: Column) -> Column:
+    """The distinct hashes of a line's words."""
     # Looking for single bytes, and splitting at one, bypasses the regex engine.
     is_mixed = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
     pieces = F.when(is_mixed, F.split(line, r"\s")).otherwise(F.split(line, " "))
-    return F.array_distinct(F.transform(F.array_remove(pieces, ""), lambda word: number(word)))
+    hashes = F.transform(pieces, lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
-def _commonness(packed: DataFrame, buckets: int) -> Column:
-    """An array with a number per hash bucket, whose top byte is a logarithm of its word count."""
-    lines, line = packed.select(F.explode(F.split("text", "\n")).alias("line")), F.col("line")
-    # Rarer white space is not split at here. That may misjudge a word, but changes no result.
-    spaced = F.when(line.contains("\t"), F.replace(line, F.lit("\t"), F.lit(" "))).otherwise(line)
-    counted = lines.select(F.explode(F.split(spaced, " ")).alias("word"))
-    counted = counted.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("id"))
-    counts = counted.union(packed.sparkSession.range(buckets)).groupBy("id").count()
-    coded = F.sort_array(F.collect_list(F.col("id") * 256 + F.floor(2 * F.log2("count"))))
-    return counts.agg(F.transform(coded, lambda code: F.shiftleft(code, 56))).scalar()
+def _stored_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
+    """The described lines that have words.
+
+    Splitting and hashing the words is costly, so it is done once for both counting and ordering
+    them. The hashes stay on the executors' disks only until the lines are stored.
+    """
+    lines = packed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    hashed = lines.select(*_PLACE, _word_set(F.col("content")).alias("members"))
+    hashed.persist(StorageLevel.DISK_ONLY)
+    try:
+        return scratch_table(_describe_lines(hashed, rarity_bits, rule)).where(F.col("size") > 0)
+    finally:
+        hashed.unpersist(blocking=True)
+
+
+def _rank_masks(hashed: DataFrame, bits: int) -> Column:
+    """An array with a mask per bucket of hashes, which is named by their top ``bits``.
+
+    XOR with the mask replaces these bits by the bucket's rank in rarity. The hashes of rare words
+    then sort first, and different hashes stay different.
+    """
+    buckets = 2**bits
+    words = hashed.select(F.explode("members").alias("member"))
+    seen = words.groupBy(F.shiftrightunsigned("member", 64 - bits).alias("id")).count()
+    # Empty buckets are added after counting, so that the words need not pass through a union.
+    every = hashed.sparkSession.range(buckets).withColumn("count", F.lit(1))
+    counts = seen.union(every).groupBy("id").agg(F.sum("count").alias("count"))
+    by_rarity = F.sort_array(F.collect_list(F.floor(2 * F.log2("count")) * buckets + F.col("id")))
+    ranks = F.transform(by_rarity, lambda code, rank: code.bitwiseAND(buckets - 1) * buckets + rank)
+
+    def mask(code: Column, bucket: Column) -> Column:
+        signed_rank = code - buckets // 2
+        return F.shiftleft(signed_rank.bitwiseXOR(bucket), 64 - bits)
+
+    return counts.agg(F.transform(F.sort_array(ranks), mask)).scalar()
 
 
-def _describe_lines(packed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
+def _describe_lines(hashed: DataFrame, rarity_bits: int, rule: _Jaccard) -> DataFrame:
     """Each line with its place, the identity of its set, and its ``prefix``."""
+    bits = max(rarity_bits, 1)
 
-    def token(word: Column) -> Column:
+    def token(member: Column) -> Column:
         """A number for a word, by which rare words sort first."""
-        word_hash = F.xxhash64(word)
-        level = F.col("commonness")[word_hash.bitwiseAND(2**rarity_bits - 1)]
+        mask = F.col("commonness")[F.shiftrightunsigned(member, 64 - bits)]
         # Spark sorts an array as plain numbers only if its type rules out nulls.
-        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word_hash, 8)), F.lit(0))
+        return F.coalesce(mask.bitwiseXOR(member), F.lit(0))
 
-    def quarter(number: int) -> Column:
-        members = F.filter("tokens", lambda member: member.bitwiseAND(3 << 6) == number << 6)
-        return F.when(F.size("tokens") >= _LARGE_SET, _bitmap(members))
-
-    lines = packed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    by_rarity = F.sort_array(_word_set(F.col("content"), token))
     # A lambda may not hold a subquery. As a column that is used once, the planner moves it there.
-    rated = lines.withColumn("commonness", _commonness(packed, 2**rarity_bits))
-    ordered = rated.select(*_PLACE, by_rarity.alias("tokens"))
+    rated = hashed.withColumn("commonness", _rank_masks(hashed, bits))
+    ordered = rated.select(
+        *_PLACE, "members", F.sort_array(F.transform("members", token)).alias("tokens")
+    )
     prefix = F.slice("tokens", 1, rule.prefix_length(F.size("tokens")))
-    return ordered.select(
+    described = ordered.select(
         *_PLACE,
+        "members",
         F.xxhash64("tokens").alias("set_hash"),
         F.size("tokens").alias("size"),
         # Once they are in order, shorter tokens can only add candidates, and halve the bytes moved.
         F.transform(prefix, lambda member: F.hash(member)).alias("prefix"),
-        _bitmap(F.col("tokens")).alias("bitmap"),
-        *(quarter(number).alias(name) for number, name in enumerate(_QUARTERS)),
+    )
+    return _with_bitmaps(described)
+
+
+def _with_bitmaps(lines: DataFrame) -> DataFrame:
+    """Replace ``members`` by their ``bitmap``, and in a large set by those of its quarters too.
+
+    A small set is one part. A large one is sorted together with the bounds of the quarters and
+    sliced at them. Either way the lambda, which is slow, visits each member only once.
+    """
+    is_large = F.col("size") >= _LARGE_SET
+    marked = F.sort_array(F.concat("members", F.lit(_QUARTER_BOUNDS)))
+    cuts = (F.array_position("marked", bound).cast("int") for bound in _QUARTER_BOUNDS)
+    spans = pairwise([F.lit(0), *cuts, F.size("marked") + 1])
+    quarters = (F.slice("marked", start + 1, end - start - 1) for start, end in spans)
+    names = [*_QUARTERS, "quarter3"]
+    whole = reduce(lambda left, part: left.bitwiseXOR(part), map(F.zeroifnull, names))
+    return (
+        lines.withColumn("marked", F.when(is_large, marked))
+        .withColumn("parts", F.when(is_large, F.array(*quarters)).otherwise(F.array("members")))
+        .withColumns({name: _bitmap(F.get("parts", number)) for number, name in enumerate(names)})
+        .withColumns({"bitmap": whole, "quarter0": F.when(is_large, F.col("quarter0"))})
+        .drop("members", "marked", "parts", "quarter3")
     )
 
 
@@ -251,7 +297,7 @@ def _sets_with_earlier_match(packed: DataFrame, sets: DataFrame, rule: _Jaccard)
     exploded = sets.select("*", F.posexplode("prefix").alias("pos", "token"))
     entries = exploded.drop("set_hash", "first", "copies", "prefix")
     hot = HotKeys(entries, ["token"], min(_SETS_PER_TASK, ROWS_PER_TASK.of(sets.sparkSession)))
-    suspects = checkpoint(_suspects(entries, hot, rule))
+    suspects = _suspects(entries, hot, rule)
     suspects = checkpoint(suspects.join(sets.select("set_id", "first"), "set_id"))
     whole_sets = checkpoint(_with_members(packed, suspects, rule))
     leads = _bucketed(hot.scatter(whole_sets.select("*", F.inline("leads")).drop("leads")))
@@ -282,7 +328,9 @@ def _suspects(entries: DataFrame, hot: HotKeys, rule: _Jaccard) -> DataFrame:
     placed = usual.withColumn("band", F.explode(bands)).withColumn("token", spot).drop("band")
     meet = (F.col("a.token") == F.col("b.token")) & (F.col("a.set_id") != F.col("b.set_id"))
     found = placed.alias("a").join(placed.alias("b"), rule.possible() & meet, "left_semi")
-    found = found.withColumn("token", F.shiftright("token", 8).cast("int")).distinct()
+    found = found.withColumn("token", F.shiftright("token", 8).cast("int"))
+    # One shuffle serves both to drop repeated entries and to join the rest to their sets.
+    found = found.repartition("set_id").distinct()
     return found.unionByName(hot.only_hot(entries)) if hot else found
 
 
@@ -305,7 +353,7 @@ def _with_members(packed: DataFrame, suspects: DataFrame, rule: _Jaccard) -> Dat
 
     texts = lookup_join(packed.select(*KEY, "text"), wanted, KEY)
     picked = texts.select(F.inline(let(F.split("text", "\n"), pick)))
-    members = _word_set(F.col("content"), F.xxhash64).alias("members")
+    members = _word_set(F.col("content")).alias("members")
     return sets.join(picked.select("set_id", members), "set_id")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from namesieve.llm import line_dedup, queries, sql
 from namesieve.llm.line_dedup import remove_similar_lines, without_similar_lines
+from namesieve.llm.rows import pack_documents
 from namesieve.operators.joins import HotKeys
 from tests.llm.support import documents, plain_words, plan_text, run_sql, with_clashing_columns
 from tests.support import bag, configured
@@ -163,3 +164,54 @@ def test_a_line_of_any_length_meets_its_longest_partner(spark, threshold):
     docs = documents(spark, [(1, short), (2, longest)])
     cleaned = remove_similar_lines(docs, float(threshold), rarity_bits=8)
     assert bag(cleaned, "doc_id", "n_removed") == bag([(1, 0), (2, len(sizes))])
+
+
+def test_texts_are_read_once_to_count_and_order_their_words(spark, monkeypatch):
+    reads, stored_after, store = spark.sparkContext.accumulator(0), [], line_dedup.scratch_table
+
+    def read(doc_id):
+        reads.add(1)
+        return f"a b w{doc_id % 10}"
+
+    def note_reads(rows):
+        stored = store(rows)
+        stored_after.append(reads.value)
+        return stored
+
+    monkeypatch.setattr(line_dedup, "scratch_table", note_reads)
+    text = F.udf(read, "string").asNondeterministic()("doc_id")
+    docs = spark.range(30).toDF("doc_id").withColumn("text", text)
+    assert bag(without_similar_lines(docs, rarity_bits=8), "doc_id") == bag(zip(range(10)))
+    assert stored_after[0] == 30
+
+
+def test_the_rarest_word_leads_each_prefix_and_no_hashes_stay_cached(spark, monkeypatch):
+    cached, describe = [], line_dedup._describe_lines
+
+    def note_hashes(hashed, *arguments):
+        cached.append(hashed)
+        return describe(hashed, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_describe_lines", note_hashes)
+    docs = documents(spark, [(n, f"a b c own{n} group{n % 2}") for n in range(20)])
+    lines = line_dedup._stored_lines(pack_documents(docs), 16, line_dedup._Jaccard.at_least(0.8))
+    first, second = zip(*(row.prefix for row in lines.collect()))
+    assert (len(set(first)), len(set(second))) == (20, 2)
+    assert [hashed.storageLevel.useDisk for hashed in cached] == [False]
+
+
+def test_each_member_flips_one_bit_of_the_bitmap_and_of_its_quarter(spark):
+    def expected(members):
+        bitmaps = [0] * 5
+        for member in members:
+            for part in (0, (member >> 62) + 3):
+                bitmaps[part] ^= 1 << member % 64
+        whole, *quarters = ((bits + 2**63) % 2**64 - 2**63 for bits in bitmaps[:4])
+        return len(members), whole, *(quarters if len(members) >= 90 else [None] * 3)
+
+    pick = random.Random(0)
+    hashes = [-(2**62), 0, 2**62, *(pick.randrange(-(2**63), 2**63) for _ in range(300))]
+    sets = [[], hashes[:89], hashes[:90], hashes, list(range(1, 101))]
+    lines = spark.createDataFrame([(len(s), s) for s in sets], "size int, members array<long>")
+    found = line_dedup._with_bitmaps(lines)
+    assert bag(found, "size", "bitmap", *line_dedup._QUARTERS) == bag(map(expected, sets))
