@@ -13,6 +13,7 @@ from namesieve.operators.mentions import coverage
 from namesieve.operators.ranking import top_per_group, top_rows
 from namesieve.runtime import measure
 from namesieve.sources.schemas import MATCHES
+from namesieve.sources.table import Table
 
 # What a sample says about an article, in the order that samples are sorted by.
 SAMPLE = ("d", "source_name", "url")
@@ -82,15 +83,23 @@ def nest_samples(context: DataFrame) -> DataFrame:
     return context.groupBy("match_rank", *MATCH).agg(articles.alias("sample_articles"))
 
 
-def sanity_counts(hits: DataFrame, top: DataFrame, daily: DataFrame) -> DataFrame:
-    """The row counts that show whether a refresh produced output."""
+def sanity_counts(
+    hits: DataFrame | Table, top: DataFrame | Table, daily: DataFrame | Table
+) -> DataFrame:
+    """The row counts that show whether a refresh produced output. Stored tables know theirs."""
     outputs = {"matches_rows": hits, "top_entities_rows": top, "daily_rows": daily}
     return union_all(
-        rows.agg(F.lit(metric).alias("metric"), F.count("*").alias("val"))
+        _row_count(rows).select(F.lit(metric).alias("metric"), "val")
         for metric, rows in outputs.items()
     )
 
 
+def _row_count(rows: DataFrame | Table) -> DataFrame:
+    if isinstance(rows, Table):
+        return rows.spark.sql("SELECT bigint(:rows) AS val", args={"rows": rows.row_count})
+    return rows.agg(F.count("*").alias("val"))
+
+
 def rows_per_name(**tables: DataFrame) -> DataFrame:
     """How many rows each ``entity_norm`` has in each table, in a column named by the keyword."""
     tagged = union_all(

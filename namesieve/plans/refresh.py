@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 
@@ -57,6 +58,8 @@ class ScreeningStore:
         self.watchlist_vectors = Table(spark, f"{folder}/watchlist_vectors")
         self.index = StoredIndex(spark, f"{folder}/index")
         self.neighbours = Table(spark, f"{folder}/neighbours")
+        self.exact = Table(spark, f"{folder}/exact_matches")
+        self.close = Table(spark, f"{folder}/vector_matches")
         self.matches = Table(spark, f"{folder}/matches", schemas.MATCHES)
         self.hits = Table(spark, f"{folder}/hits", schemas.HITS)
         self.totals = Table(spark, f"{folder}/totals")
@@ -66,15 +69,29 @@ class ScreeningStore:
         self.preview = Table(spark, f"{folder}/preview")
         self.counts = Table(spark, f"{folder}/counts")
 
+    @property
+    def namespace(self) -> str | None:
+        """Where the catalog views were last published, if anywhere."""
+        return self.counts.properties.get("namespace")
+
     def mentions(self) -> DataFrame:
         return entity_mentions(self.corpus.read(self.settings.window_start), self.settings.names)
 
     def exact_matches(self) -> DataFrame:
+        if not _is_stale(self.exact, self._match_basis):
+            return self.exact.read()
         return matching.match_exact(self.lexicon.names(), self.dictionary.read())
 
     def vector_matches(self) -> DataFrame:
+        if not _is_stale(self.close, self._match_basis):
+            return self.close.read()
         return matching.match_vector(self.neighbours.read(), self.settings.max_distance)
 
+    @property
+    def _match_basis(self) -> str:
+        sources = (self.lexicon.table, self.dictionary, self.neighbours)
+        return f"{[table.version for table in sources]}/{self.settings.max_distance}"
+
     def relations(self) -> Relations:
         return Relations(
             mentions=self.mentions(),
@@ -148,8 +165,11 @@ class ScreeningStore:
             vectors = known.dropDuplicates(["content"]).unionByName(replies.frame)
             store(embedding.attach_embeddings(dictionary, vectors))
 
-    def rematch(self) -> None:
-        """Search for the new names, or for all if the watchlist or the search has changed."""
+    def rematch(self, for_views: bool = False) -> None:
+        """Search for the new names, or for all if the watchlist or the search has changed.
+
+        ``for_views`` stores the exact and the vector matches on the way, which the catalog shows.
+        """
         settings, runs = self.settings, self.name_vectors.runs
         index = settings.probe_fraction and (settings.probe_fraction, self.index.members.version)
         basis = f"{self.watchlist_vectors.version}/{settings.neighbours}/{index}/{self._reach}"
@@ -161,12 +181,21 @@ class ScreeningStore:
             new_names, total = names.where(F.col("run_no") > searched), self._neighbour_count(names)
             self.neighbours.append(self._nearest(new_names), runs=runs, total=total)
 
-        sources = (self.lexicon.table, self.dictionary, self.neighbours)
-        basis = f"{[table.version for table in sources]}/{settings.max_distance}"
+        if for_views:
+            self._store_match_kinds()
+        basis = self._match_basis
         if _is_stale(self.matches, basis):
             tagged = matching.union_matches(self.exact_matches(), self.vector_matches())
             self.matches.replace(matching.resolve_matches(tagged), basis=basis)
 
+    def _store_match_kinds(self) -> None:
+        basis = self._match_basis
+        together(
+            self.spark,
+            lambda: _update(self.exact, basis, self.exact_matches),
+            lambda: _update(self.close, basis, self.vector_matches),
+        )
+
     def _nearest(self, name_vectors: DataFrame) -> DataFrame:
         k, fraction = self.settings.neighbours, self.settings.probe_fraction
         names = name_vectors.select("entity_norm", "embedding")
@@ -204,20 +233,24 @@ class ScreeningStore:
         self.hits.replace(matching.article_hits(self.mentions(), self.matches.read()))
         hits, cutoff = self.hits.read(), self.settings.max_distance
         neighbours, total = self.neighbours.read(), self.neighbours.properties.get("total")
+
+        def total_and_rank() -> None:
+            self.totals.replace(reports.match_totals(hits))
+            self.leaderboard.replace(reports.mentions_top(self.totals.read()))
+
         together(
             self.spark,
-            lambda: self.totals.replace(reports.match_totals(hits)),
-            lambda: self.leaderboard.replace(reports.mentions_top(reports.match_totals(hits))),
+            total_and_rank,
             lambda: self.daily.replace(reports.mentions_daily(hits)),
             lambda: self.histogram.replace(distance_histogram(neighbours, cutoff, total=total)),
             lambda: self.preview.replace(
                 reports.nest_samples(reports.match_context(self.vector_matches(), hits))
             ),
         )
-        namespace = namespace or self.counts.properties.get("namespace")
+        namespace = namespace or self.namespace
         # The counts come last, and tell readers which versions make up a finished refresh.
         self.counts.replace(
-            reports.sanity_counts(hits, self.leaderboard.read(), self.daily.read()),
+            reports.sanity_counts(self.hits, self.leaderboard, self.daily),
             hits=self.hits.version,
             totals=self.totals.version,
             rule=asdict(self.settings.names),
@@ -227,9 +260,10 @@ class ScreeningStore:
             self._publish_views(namespace)
 
     def _publish_views(self, namespace: str) -> None:
-        relations, derived = self.relations(), ("mentions", "exact_matches", "vector_matches")
-        tables = {name: Table(self.spark, f"{self.folder}/{name}") for name in derived}
-        together(self.spark, *(partial(tables[n].replace, getattr(relations, n)) for n in derived))
+        self._store_match_kinds()
+        mentions = Table(self.spark, f"{self.folder}/mentions")
+        mentions.replace(self.relations().mentions)
+        tables = {"mentions": mentions, "exact_matches": self.exact, "vector_matches": self.close}
         tables |= {
             name: getattr(self, name) for name in ("dictionary", "hits", "leaderboard", "daily")
         }
@@ -240,6 +274,12 @@ def _is_stale(table: Table, basis: str) -> bool:
     return table.properties.get("basis") != basis
 
 
+def _update(table: Table, basis: str, rows: Callable[[], DataFrame]) -> None:
+    """Replace a stale table. The ``rows`` are built only then, since that may already run jobs."""
+    if _is_stale(table, basis):
+        table.replace(rows(), basis=basis)
+
+
 def refresh(
     spark: SparkSession,
     news: Source,
@@ -258,6 +298,6 @@ def refresh(
     news, watchlist = news_scan(spark, news), watchlist_scan(spark, watchlist)
     store = ScreeningStore(spark, folder, settings)
     together(spark, lambda: store.take_news(news), lambda: store.take_watchlist(watchlist))
-    store.rematch()
+    store.rematch(for_views=bool(namespace or store.namespace))
     store.publish(namespace)
     return store

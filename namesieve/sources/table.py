@@ -84,6 +84,16 @@ class Table:
     def is_empty(self) -> bool:
         return not self._commit().folders
 
+    @property
+    def row_count(self) -> int:
+        """As counted by the writes. Takes a scan only if one of them has lost partitions since."""
+        commit = self._commit()
+        live = set(commit.folders)
+        partitioned = commit.rows_by_write.keys() - live
+        if all(live.issuperset(self._partitions_in(write)) for write in partitioned):
+            return sum(commit.rows_by_write.values())
+        return self._scan(commit, commit.folders).count()
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current or an earlier version, which reads the same for as long as it is kept."""
         commit = self._commit(version)
