@@ -18,6 +18,9 @@ from namesieve.sources.table import Table
 # What a sample says about an article, in the order that samples are sorted by.
 SAMPLE = ("d", "source_name", "url")
 
+# The column that says how many rows a row of totals stands for.
+REPEATS = "_repeats"
+
 _CLOSEST_FIRST = ("distance", "entity_norm", *PARTY)
 
 
@@ -101,9 +104,17 @@ def _row_count(rows: DataFrame | Table) -> DataFrame:
 
 
 def rows_per_name(**tables: DataFrame) -> DataFrame:
-    """How many rows each ``entity_norm`` has in each table, in a column named by the keyword."""
-    tagged = union_all(
-        rows.select("entity_norm", F.lit(label).alias("table")) for label, rows in tables.items()
-    )
-    counts = (F.count_if(F.col("table") == label).alias(label) for label in tables)
-    return tagged.groupBy("entity_norm").agg(*counts)
+    """How many rows each ``entity_norm`` has in each table, in a column named by the keyword.
+
+    Totals with a ``REPEATS`` column may stand in for the rows that they were counted from.
+    """
+
+    def tagged(label: str, rows: DataFrame) -> DataFrame:
+        repeats = F.col(REPEATS) if REPEATS in rows.columns else F.lit(1)
+        return rows.select("entity_norm", F.lit(label).alias("table"), repeats.alias(REPEATS))
+
+    def count(label: str) -> Column:
+        return F.sum(F.when(F.col("table") == label, F.col(REPEATS)).otherwise(0)).alias(label)
+
+    every_row = union_all(tagged(label, rows) for label, rows in tables.items())
+    return every_row.groupBy("entity_norm").agg(*map(count, tables))

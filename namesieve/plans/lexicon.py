@@ -87,13 +87,16 @@ class NameVectors:
         """The number of the last run that is stored."""
         return self.table.properties.get("runs", 0)
 
-    def fill(self, names: DataFrame, quota: Quota | None = None) -> EmbeddingReport:
+    def fill(
+        self, names: DataFrame, quota: Quota | None = None, all_new: bool = False
+    ) -> EmbeddingReport:
         """Embed the names that have no vector yet.
 
         What is left to do follows from the table alone, so a stopped job is simply run again. All
         names are stored in one run, unless a ``quota`` divides them so that a stop loses less.
+        Distinct names that are known to be ``all_new`` are not looked up in the table.
         """
-        pending = measure(lexicon_delta(names, self.table.read()))
+        pending = measure(names if all_new else lexicon_delta(names, self.table.read()))
         if not pending.rows:
             return EmbeddingReport(0, 0, 0, pending.frame)
         if quota:

@@ -110,8 +110,21 @@ class ScreeningStore:
 
     def take_names(self, mentions: DataFrame) -> None:
         """Add new names to the lexicon and embed those that lack a vector."""
+        embedded = self._embedded_version()
         self.lexicon.grow(mentions, self.settings.run_date)
-        report = self.name_vectors.fill(self.lexicon.table.read(), self.settings.quota)
+        self._embed_names(since=embedded)
+
+    def _embedded_version(self) -> int | None:
+        """The lexicon's version, if all its names have a vector."""
+        # Only its names get a vector, and only one each, so equal sizes mean that none is missing.
+        names = self.lexicon.table
+        return names.version if names.row_count == self.name_vectors.table.row_count else None
+
+    def _embed_names(self, since: int | None) -> None:
+        """Embed the names added ``since`` a fully embedded version, or else look for any gaps."""
+        table, all_new = self.lexicon.table, since is not None
+        names = table.read_since(since) if all_new else table.read()
+        report = self.name_vectors.fill(names.select("entity_norm"), self.settings.quota, all_new)
         if report.backlog:
             raise QuotaExhausted(report)
 
@@ -175,10 +188,10 @@ class ScreeningStore:
         basis = f"{self.watchlist_vectors.version}/{settings.neighbours}/{index}/{self._reach}"
         names = self.name_vectors.table.read()
         if _is_stale(self.neighbours, basis):
-            total = self._neighbour_count(names)
+            total = self._neighbour_count()
             self.neighbours.replace(self._nearest(names), basis=basis, runs=runs, total=total)
         elif (searched := self.neighbours.properties["runs"]) < runs:
-            new_names, total = names.where(F.col("run_no") > searched), self._neighbour_count(names)
+            new_names, total = names.where(F.col("run_no") > searched), self._neighbour_count()
             self.neighbours.append(self._nearest(new_names), runs=runs, total=total)
 
         if for_views:
@@ -209,13 +222,13 @@ class ScreeningStore:
         """A neighbour further off is no match and lies in the histogram's last band."""
         return max(self.settings.max_distance, BAND_EDGES[-2])
 
-    def _neighbour_count(self, name_vectors: DataFrame) -> int | None:
+    def _neighbour_count(self) -> int | None:
         """How many neighbours the names have at any distance; none if an index lists them all."""
         if self.settings.probe_fraction:
             return None
         spellings, dimension = self.watchlist_vectors.read(), self.settings.model.dimension
         places = embedding.valid_vectors(spellings, dimension).limit(self.settings.neighbours)
-        return name_vectors.count() * places.count()
+        return self.name_vectors.table.row_count * places.count()
 
     def rescreen(self, watchlist: DataFrame) -> DataFrame:
         """Switch to an edited watchlist, and return the matches that it adds, clears or changes."""

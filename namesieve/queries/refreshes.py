@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from namesieve.learning.romanisation import learn_romanisation
 from namesieve.operators.index import DEFAULT_PROBE_FRACTION
-from namesieve.operators.reports import rows_per_name
+from namesieve.operators.reports import REPEATS, rows_per_name
 from namesieve.plans.refresh import QuotaExhausted, refresh
 from namesieve.queries.common import DEFAULTS, mentions_of, monthly_runs, refresh_from
 from namesieve.runtime import scratch_folder
@@ -92,7 +92,6 @@ def screening_refresh_rollover(
     for news, watchlist, then in monthly_runs(spark, data_dir, settings):
         store = refresh(spark, news, watchlist, folder, then)
 
-    current = rows_per_name(
-        mentions=store.mentions(), matched_ids=store.matches.read(), hits=store.hits.read()
-    )
+    hits = store.totals.read().withColumnRenamed("mentions", REPEATS)
+    current = rows_per_name(mentions=store.mentions(), matched_ids=store.matches.read(), hits=hits)
     return store.lexicon.table.read().join(current, "entity_norm", "left").fillna(0)

@@ -99,6 +99,11 @@ class Table:
         commit = self._commit(version)
         return self._scan(commit, commit.folders)
 
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows that were written after ``version``."""
+        commit, earlier = self._commit(), set(self._commit(version).folders)
+        return self._scan(commit, [name for name in commit.folders if name not in earlier])
+
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
         commit, wanted = self._commit(), _labels(values)

@@ -9,11 +9,15 @@ from dataclasses import replace
 import pytest
 
 from namesieve.operators import reports
+from namesieve.plans import lexicon
 from namesieve.plans.refresh import ScreeningStore, refresh
 from namesieve.plans.screening import Screening
 from namesieve.plans.views import VIEW_NAMES
+from namesieve.queries.refreshes import screening_refresh_rollover
+from namesieve.runtime import measure
 from namesieve.sources.table import Table
-from tests.support import SETTINGS, article, bag, news, watchlist
+from namesieve.vectors.models import FunctionModel
+from tests.support import SETTINGS, article, bag, frame, news, run_sql, watchlist
 
 ARTICLES = [
     *[article("twice", persons="Marko Velten;Marko Velten;Marko Veltens", url="u")] * 2,
@@ -28,14 +32,22 @@ ENTRIES = [
 ]
 
 
+def tables_in(rows) -> set[str]:
+    """The stored tables that a plan scans, by the names of their folders."""
+    return set(re.findall(r"(\w+)/write=", " ".join(rows.inputFiles())))
+
+
+def names(spark, *keys):
+    return frame(spark, "entity_norm string", zip(keys))
+
+
 @pytest.fixture
 def sources_of(monkeypatch) -> dict[str, set[str]]:
-    """The stored tables that each table's writes scan, by the names of their folders."""
+    """The stored tables that each table's writes scan."""
     sources, write = defaultdict(set), Table._write
 
     def note_sources(table, rows, *arguments):
-        scanned = re.findall(r"(\w+)/write=", " ".join(rows.inputFiles()))
-        sources[table.path.rpartition("/")[2]].update(scanned)
+        sources[table.path.rpartition("/")[2]].update(tables_in(rows))
         return write(table, rows, *arguments)
 
     monkeypatch.setattr(Table, "_write", note_sources)
@@ -75,3 +87,38 @@ def test_row_count_follows_appends_and_dropped_partitions(spark, folder):
         assert table.row_count == 12
     split.replace_partitions([0], rows.where("id = 0"))
     assert split.row_count == 7
+
+
+def test_stored_vectors_are_looked_up_only_if_some_are_missing(spark, folder, monkeypatch):
+    scanned = set()
+
+    def note_tables(rows):
+        scanned.update(tables_in(rows))
+        return measure(rows)
+
+    def embedded_after(keys, reply):
+        model = FunctionModel("hosted", 1, lambda texts: [reply] * len(texts))
+        store = ScreeningStore(spark, folder, replace(SETTINGS, model=model))
+        store.take_names(names(spark, *keys))
+        return sorted(row.entity_norm for row in store.name_vectors.table.read().collect())
+
+    monkeypatch.setattr(lexicon, "measure", note_tables)
+    assert embedded_after([], [1.0]) == []
+    assert embedded_after(["a", "a", None], [1.0]) == ["a"]
+    assert embedded_after(["a", "b"], [1.0]) == ["a", "b"]
+    assert embedded_after(["c"], None) == ["a", "b"]
+    assert scanned == {"lexicon"}
+    assert embedded_after(["d", ""], [1.0]) == ["", "a", "b", "c", "d"]
+
+
+def test_rollover_counts_hits_from_their_stored_totals(spark, odd_dir):
+    rows = screening_refresh_rollover(spark, odd_dir)
+    assert "hits" not in tables_in(rows)
+    assert bag(rows) == bag(run_sql(odd_dir, "screening_refresh_rollover")[1])
+
+
+def test_totals_count_like_the_rows_behind_them(spark):
+    rows = names(spark, "a", "a", None, None, "")
+    totals = rows.groupBy("entity_norm").count().withColumnRenamed("count", reports.REPEATS)
+    counts = reports.rows_per_name(plain=rows, totalled=totals, empty=names(spark))
+    assert bag(counts) == bag([("a", 2, 2, 0), (None, 2, 2, 0), ("", 1, 1, 0)])
