screening_refresh_resume: keep unchanged tables on a restart

Symptom: A restarted or repeated refresh shuffled and rewrote the whole corpus, extracted its names again and rebuilt the hits and every report, even if nothing had changed.
Evidence: On 300,000 articles, the stopped, resumed and repeated runs wrote the same corpus three times; they read 6,379,190 rows in 63 scans and 121 stages, shuffled 305 MB and wrote 202 MB.
Fix: For a window that was taken in before, compare the news with the stored corpus by row count and a hash of all columns; the lexicon, hits and reports note what they were made from and are rebuilt only when that changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1302 -> 785 s, shuffle 3.15 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.90 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 174 -> 142 MB; at 6 GB of input CPU 4275 -> 2267 s, shuffle 18.17 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 26.38 -> 22.76 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 201 -> 185 MB; with hot keys, at 1 GB of input CPU 1402 -> 888 s, shuffle 3.15 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.90 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 174 -> 142 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.operators.joins import lookup_join, union_all
@@ -26,6 +26,11 @@ class Corpus:
         """Keep the articles dated ``start`` or later, and nothing of the previous corpus."""
         return self.table.replace(corpus_window(conform(news, NEWS, "news"), start))
 
+    def holds(self, news: DataFrame, start: date) -> bool:
+        """Whether :meth:`replace` would store the same articles again. No article is shuffled."""
+        offered = _fingerprint(corpus_window(conform(news, NEWS, "news"), start))
+        return offered.rows == self.table.row_count and offered == _fingerprint(self.table.read())
+
     def read(self, start: date, end: date | None = None) -> DataFrame:
         """The articles from ``start`` to ``end``, inclusive. Other dates are not even listed."""
         if start is None:
@@ -77,3 +82,10 @@ class Corpus:
 
     def _dates(self) -> list[date]:
         return [date.fromisoformat(label) for label in self.table.partitions()]
+
+
+def _fingerprint(articles: DataFrame) -> Row:
+    """The number of ``rows``, and a ``digest`` of them that does not depend on their order."""
+    # The hash skips nulls, and would miss a value that moves to a neighbouring null column.
+    digest = F.xxhash64(*NEWS.names, *map(F.isnull, NEWS.names)).cast("decimal(38, 0)")
+    return articles.agg(F.count("*").alias("rows"), F.sum(digest).alias("digest")).first()

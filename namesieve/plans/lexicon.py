@@ -34,12 +34,12 @@ class Lexicon:
         if not self.table.version:
             self.table.append(names.withColumn("added_on", F.lit(None).cast(DATE)))
 
-    def append(self, new_names: DataFrame, run_date: date) -> int:
-        return self.table.append(new_names.withColumn("added_on", F.lit(run_date)))
+    def append(self, new_names: DataFrame, run_date: date, **properties) -> int:
+        return self.table.append(new_names.withColumn("added_on", F.lit(run_date)), **properties)
 
-    def grow(self, mentions: DataFrame, run_date: date) -> int:
+    def grow(self, mentions: DataFrame, run_date: date, **properties) -> int:
         """Append the mentioned names that are missing, and return how many there were."""
-        return self.append(lexicon_delta(mentions, self.table.read()), run_date)
+        return self.append(lexicon_delta(mentions, self.table.read()), run_date, **properties)
 
     def names(self) -> DataFrame:
         return self.table.read().select("entity_norm").distinct()

@@ -77,6 +77,10 @@ class ScreeningStore:
     def mentions(self) -> DataFrame:
         return entity_mentions(self.corpus.read(self.settings.window_start), self.settings.names)
 
+    @property
+    def _mention_basis(self) -> str:
+        return f"{self.corpus.table.version}/{self.settings.window_start}/{self.settings.names}"
+
     def exact_matches(self) -> DataFrame:
         if not _is_stale(self.exact, self._match_basis):
             return self.exact.read()
@@ -89,8 +93,9 @@ class ScreeningStore:
 
     @property
     def _match_basis(self) -> str:
-        sources = (self.lexicon.table, self.dictionary, self.neighbours)
-        return f"{[table.version for table in sources]}/{self.settings.max_distance}"
+        # The lexicon only grows. Its version would also change for news without a new name.
+        sources = f"{self.lexicon.table.row_count}/{self.dictionary.version}"
+        return f"{sources}/{self.neighbours.version}/{self.settings.max_distance}"
 
     def relations(self) -> Relations:
         return Relations(
@@ -104,14 +109,21 @@ class ScreeningStore:
         )
 
     def take_news(self, news: DataFrame) -> None:
-        """Replace the corpus with the current window and take in its names."""
-        self.corpus.replace(news, self.settings.window_start)
-        self.take_names(self.mentions())
+        """Replace the corpus with the current window and take in its names.
 
-    def take_names(self, mentions: DataFrame) -> None:
+        If the same window was taken in before and has not changed, only embedding can be left.
+        """
+        start = self.settings.window_start
+        if _is_stale(self.lexicon.table, self._mention_basis) or not self.corpus.holds(news, start):
+            self.corpus.replace(news, start)
+            self.take_names(self.mentions(), self._mention_basis)
+        else:
+            self._embed_names(since=self._embedded_version())
+
+    def take_names(self, mentions: DataFrame, basis: str | None = None) -> None:
         """Add new names to the lexicon and embed those that lack a vector."""
         embedded = self._embedded_version()
-        self.lexicon.grow(mentions, self.settings.run_date)
+        self.lexicon.grow(mentions, self.settings.run_date, basis=basis)
         self._embed_names(since=embedded)
 
     def _embedded_version(self) -> int | None:
@@ -238,44 +250,59 @@ class ScreeningStore:
         return match_differences(old, self.matches.read())
 
     def publish(self, namespace: str | None = None) -> None:
-        """Replace the hits, the reports on them and the checks of match quality.
+        """Bring the hits, the reports on them and the checks of match quality up to date.
 
         The catalog views in ``namespace``, or in the one that was last given, then show the new
         state.
         """
-        self.hits.replace(matching.article_hits(self.mentions(), self.matches.read()))
+        basis = f"{self._mention_basis}/{self.matches.version}"
+        if _is_stale(self.hits, basis):
+            hits = matching.article_hits(self.mentions(), self.matches.read())
+            self.hits.replace(hits, basis=basis)
+        self._update_reports()
+        namespace = namespace or self.namespace
+        # The counts come last, and tell readers which versions make up a finished refresh.
+        counted = (self.hits, self.leaderboard, self.daily)
+        basis = f"{[table.version for table in (*counted, self.totals)]}/{namespace}"
+        if _is_stale(self.counts, basis):
+            self.counts.replace(
+                reports.sanity_counts(*counted),
+                basis=basis,
+                hits=self.hits.version,
+                totals=self.totals.version,
+                rule=asdict(self.settings.names),
+                namespace=namespace,
+            )
+        if namespace:
+            self._publish_views(namespace)
+
+    def _update_reports(self) -> None:
+        basis = f"{self.hits.version}/{self._match_basis}"
         hits, cutoff = self.hits.read(), self.settings.max_distance
         neighbours, total = self.neighbours.read(), self.neighbours.properties.get("total")
 
         def total_and_rank() -> None:
-            self.totals.replace(reports.match_totals(hits))
-            self.leaderboard.replace(reports.mentions_top(self.totals.read()))
+            _update(self.totals, basis, lambda: reports.match_totals(hits))
+            _update(self.leaderboard, basis, lambda: reports.mentions_top(self.totals.read()))
+
+        def histogram() -> DataFrame:
+            return distance_histogram(neighbours, cutoff, total=total)
+
+        def preview() -> DataFrame:
+            return reports.nest_samples(reports.match_context(self.vector_matches(), hits))
 
         together(
             self.spark,
             total_and_rank,
-            lambda: self.daily.replace(reports.mentions_daily(hits)),
-            lambda: self.histogram.replace(distance_histogram(neighbours, cutoff, total=total)),
-            lambda: self.preview.replace(
-                reports.nest_samples(reports.match_context(self.vector_matches(), hits))
-            ),
-        )
-        namespace = namespace or self.namespace
-        # The counts come last, and tell readers which versions make up a finished refresh.
-        self.counts.replace(
-            reports.sanity_counts(self.hits, self.leaderboard, self.daily),
-            hits=self.hits.version,
-            totals=self.totals.version,
-            rule=asdict(self.settings.names),
-            namespace=namespace,
+            lambda: _update(self.daily, basis, lambda: reports.mentions_daily(hits)),
+            lambda: _update(self.histogram, basis, histogram),
+            lambda: _update(self.preview, basis, preview),
         )
-        if namespace:
-            self._publish_views(namespace)
 
     def _publish_views(self, namespace: str) -> None:
         self._store_match_kinds()
         mentions = Table(self.spark, f"{self.folder}/mentions")
-        mentions.replace(self.relations().mentions)
+        _update(mentions, self._mention_basis, lambda: self.relations().mentions)
         tables = {"mentions": mentions, "exact_matches": self.exact, "vector_matches": self.close}
         tables |= {
             name: getattr(self, name) for name in ("dictionary", "hits", "leaderboard", "daily")

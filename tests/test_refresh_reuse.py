@@ -8,9 +8,12 @@ from dataclasses import replace
 
 import pytest
 
+from namesieve import Quota
+from namesieve.functions.names import NameRule
 from namesieve.operators import reports
 from namesieve.plans import lexicon
-from namesieve.plans.refresh import ScreeningStore, refresh
+from namesieve.plans.corpus import Corpus
+from namesieve.plans.refresh import QuotaExhausted, ScreeningStore, refresh
 from namesieve.plans.screening import Screening
 from namesieve.plans.views import VIEW_NAMES
 from namesieve.queries.refreshes import screening_refresh_rollover
@@ -122,3 +125,42 @@ def test_totals_count_like_the_rows_behind_them(spark):
     totals = rows.groupBy("entity_norm").count().withColumnRenamed("count", reports.REPEATS)
     counts = reports.rows_per_name(plain=rows, totalled=totals, empty=names(spark))
     assert bag(counts) == bag([("a", 2, 2, 0), (None, 2, 2, 0), ("", 1, 1, 0)])
+
+
+def test_a_repeated_refresh_writes_only_what_is_missing_or_has_changed(spark, folder, sources_of):
+    def written_by(articles, entries, settings=SETTINGS):
+        sources_of.clear()
+        articles, entries = news(spark, *articles), watchlist(spark, *entries)
+        store = refresh(spark, articles, entries, folder, settings)
+        expected = bag(Screening(articles, entries, settings).hits())
+        assert bag(store.hits.read()) == expected
+        assert sum(day.hits for day in store.daily.read().collect()) == expected.total()
+        assert ("matches_rows", expected.total()) in bag(store.counts.read())
+        return set(sources_of)
+
+    with pytest.raises(QuotaExhausted):
+        written_by(ARTICLES, ENTRIES, replace(SETTINGS, quota=Quota(1, 2, max_runs=1)))
+    assert written_by(ARTICLES, ENTRIES).isdisjoint({"corpus", "lexicon"})
+    assert not written_by(ARTICLES[::-1], ENTRIES)
+
+    corrected = [*ARTICLES[:-1], article("nameless", orgs="Norvik Shipping")]
+    assert written_by(corrected, ENTRIES) & {"corpus", "matches"} == {"corpus"}
+    assert written_by(corrected, ENTRIES[:1]) & {"corpus", "matches"} == {"matches"}
+    longer_names = replace(SETTINGS, names=NameRule(min_token_length=6))
+    assert "hits" in written_by(corrected, ENTRIES[:1], longer_names)
+
+
+def test_corpus_tells_its_own_articles_from_nearly_equal_ones(spark, folder):
+    corpus, start = Corpus(spark, folder), SETTINGS.window_start
+    one, other = article("a", persons="Marko Velten"), article(None)
+    assert corpus.holds(news(spark), start)
+    corpus.replace(news(spark, one, one, other), start)
+    assert corpus.holds(news(spark, other, one, article("undated", None), one), start)
+    for articles in (
+        [],
+        [one, other],
+        [one, other, other],
+        [one, one, article("")],
+        [one, article("a", orgs="Marko Velten"), other],
+    ):
+        assert not corpus.holds(news(spark, *articles), start)
